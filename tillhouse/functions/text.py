@@ -1,5 +1,6 @@
 """Building and taking apart names, identifiers and arrays."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -31,6 +32,23 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def csv_fields(line: Column, separator: str) -> Column:
+    """The unquoted fields of one CSV line, or null unless each is free of quotes or wholly quoted.
+
+    ``from_csv`` would guess at broken quoting and needs to know the number of fields.
+    """
+    mark = re.escape(separator)
+    field = rf'("(?:[^"]++|"")*+"|[^"{mark}]*+){mark}'
+    closed = F.concat(line, F.lit(separator))
+
+    def unquoted(text: Column) -> Column:
+        inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inner).otherwise(text)
+
+    quoted_fields = F.transform(F.regexp_extract_all(closed, F.lit(field), 1), unquoted)
+    return F.when(~line.contains('"'), F.split(line, mark)).when(closed.rlike(rf"\A(?:{field})++\z"), quoted_fields)
+
+
 def trigrams(text: Column) -> Column:
     """The distinct substrings of three code points; empty for shorter text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

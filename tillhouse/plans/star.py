@@ -15,7 +15,7 @@ from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.cleaning import cast_columns, dedup_by_key, keep_positive, require_fields
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshaping import compute_once
-from tillhouse.sources.tables import read_extract
+from tillhouse.sources.tables import source_reader
 
 LINE_KEYS = ("transaction_no", "customer_no", "product_no")
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "country_id")
@@ -100,7 +100,7 @@ class Star:
     @classmethod
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> "Star":
         """Clean a folder of Parquet extracts on the fly. The lines keep their ``delivery_date``."""
-        return cls.from_sources(lambda source: read_extract(spark, data_dir, f"raw_{source}"))
+        return cls.from_sources(source_reader(spark, data_dir))
 
     @property
     def fact(self) -> DataFrame:

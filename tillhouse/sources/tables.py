@@ -1,6 +1,6 @@
 """The source tables as Parquet extracts: one ``<name>.parquet`` file or folder each, side by side."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    """A function that scans a sales source (transactions, customers, products or countries) by name."""
+    return lambda source: read_extract(spark, data_dir, f"raw_{source}")
+
+
 def table_from_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType) -> DataFrame:
     """A small table of literal rows, possibly none, with a declared schema.
 
