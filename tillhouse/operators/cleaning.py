@@ -34,15 +34,19 @@ def keep_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(reduce(operator.and_, ((F.col(name) > 0) & (F.col(name) < math.inf) for name in columns)))
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
-    """Keep one whole row per key: the first by ``prefer`` and then by the other columns.
+def first_row(columns: Sequence[str], prefer: Sequence[Column] = ()) -> Column:
+    """Aggregate: ``columns`` of the first row by ``prefer`` and then by themselves, ascending with nulls last."""
+    order = [part for value in (*prefer, *map(F.col, columns)) for part in (value.isNull(), value)]
+    return F.min_by(F.struct(*columns), F.struct(*order))
 
-    Each sorts ascending with nulls last, so the choice does not depend on row order. The choice is an
-    aggregate rather than a window: however often a key repeats, each task sends on one row for it.
+
+def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one whole row per key, the first by the other columns, so that row order does not matter.
+
+    This is an aggregate rather than a window: however often a key repeats, each task sends on one row.
     """
     others = [name for name in df.columns if name not in keys]
     if not others:
         return df.distinct()
-    order = [part for value in (*prefer, *map(F.col, others)) for part in (value.isNull(), value)]
-    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_kept"))
+    kept = df.groupBy(*keys).agg(first_row(others).alias("_kept"))
     return kept.select(*(name if name in keys else F.col("_kept")[name].alias(name) for name in df.columns))

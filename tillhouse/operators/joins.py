@@ -1,8 +1,8 @@
-"""A join that stays balanced when one key holds a large part of the rows."""
+"""Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     aliases = {key: f"_lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
+    """Give each row the columns of its key's latest version with ``valid_from`` at or before its ``day``.
+
+    A null ``valid_from`` means since always; a row without a day or a version gets nulls. Both inputs
+    must hold at most one row per key and date. They are merged into one timeline per key, which the
+    calendar then bounds, instead of pairing every row with every version.
+    """
+    carried = [name for name in versions.columns if name not in keys]
+    asked = rows.select(*keys, F.col(day).alias("_day"), F.struct(*rows.columns).alias("_row"))
+    offered = versions.select(*keys, F.col(valid_from).alias("_day"), F.struct(*carried).alias("_version"))
+    timeline = asked.unionByName(offered, allowMissingColumns=True)
+    versions_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_day"), F.col("_version").isNull())
+    in_force = F.last("_version", ignorenulls=True).over(versions_first.rowsBetween(Window.unboundedPreceding, 0))
+    matched = timeline.withColumn("_version", F.when(F.col("_day").isNotNull(), in_force))
+    return matched.where(F.col("_row").isNotNull()).select("_row.*", "_version.*")

@@ -26,8 +26,8 @@ def with_row_number(
     pieces = rows.groupBy("_piece").agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"))
     offsets = pieces.select(
         "_piece",
-        (_size_before() + 1 - F.col("_first_id")).alias("_offset"),
-        _size_of_group().alias(GROUP_ROWS),
+        (_sum_before("_size") + 1 - F.col("_first_id")).alias("_offset"),
+        _sum_of_group("_size").alias(GROUP_ROWS),
     )
     place = F.col("_id") + F.col("_offset")
     return rows.join(materialize(offsets), "_piece").select(*df.columns, place.alias(name), GROUP_ROWS)
@@ -48,25 +48,35 @@ def with_rank(df: DataFrame, group_by: Sequence[str], value: str, name: str = "r
         F.max("_rank").alias("_last_rank"),
     )
     same_as_before = F.col("_first_value").eqNullSafe(F.lag("_last_value").over(_pieces_in_order()))
-    pieces = pieces.withColumns({"_offset": _size_before(), "_continues_tie": (_size_before() > 0) & same_as_before})
+    pieces = pieces.withColumns({"_offset": _sum_before("_size"), "_continues_tie": (_sum_before("_size") > 0) & same_as_before})
     offset, continues_tie = F.col("_offset"), F.col("_continues_tie")
     # A tie that runs on from earlier pieces has the latest rank that was opened in any of them.
     opened = F.when(~continues_tie | (F.col("_last_rank") > 1), offset + F.col("_last_rank"))
     first_rank = F.when(continues_tie, F.max(opened).over(_earlier_pieces())).otherwise(offset + 1)
-    offsets = pieces.select("_piece", offset, first_rank.alias("_first_rank"), _size_of_group().alias(GROUP_ROWS))
+    offsets = pieces.select("_piece", offset, first_rank.alias("_first_rank"), _sum_of_group("_size").alias(GROUP_ROWS))
     rank = F.when(F.col("_rank") == 1, F.col("_first_rank")).otherwise(offset + F.col("_rank"))
     return rows.join(materialize(offsets), "_piece").select(*df.columns, rank.alias(name), GROUP_ROWS)
 
 
 def with_running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], value: str) -> DataFrame:
-    """Add ``running_total``, the sum of ``value`` up to and including each row, and ``group_total``."""
+    """Add ``row_no``, ``running_total``, the sum of ``value`` through that row, and ``group_total``."""
     so_far = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    within_piece = {"_place": F.row_number().over(so_far), "_so_far": F.coalesce(F.sum(value).over(so_far), F.lit(0))}
     cut = df.repartitionByRange(*group_by, *order_by).select("*", _piece(group_by))
-    rows = checkpoint(cut.withColumn("_so_far", F.coalesce(F.sum(value).over(so_far), F.lit(0))))
-    pieces = rows.groupBy("_piece").agg(F.sum(value).alias("_size"))
-    offsets = pieces.select("_piece", _size_before().alias("_offset"), _size_of_group().alias("group_total"))
-    running_total = (F.col("_offset") + F.col("_so_far")).alias("running_total")
-    return rows.join(materialize(offsets), "_piece").select(*df.columns, running_total, "group_total")
+    rows = checkpoint(cut.withColumns(within_piece))
+    pieces = rows.groupBy("_piece").agg(F.count("*").alias("_size"), F.sum(value).alias("_sum"))
+    offsets = pieces.select(
+        "_piece",
+        _sum_before("_size").alias("_rows_before"),
+        _sum_before("_sum").alias("_sum_before"),
+        _sum_of_group("_sum").alias("group_total"),
+    )
+    return rows.join(materialize(offsets), "_piece").select(
+        *df.columns,
+        (F.col("_rows_before") + F.col("_place")).alias("row_no"),
+        (F.col("_sum_before") + F.col("_so_far")).alias("running_total"),
+        "group_total",
+    )
 
 
 def top_ranked(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], k: int) -> DataFrame:
@@ -117,9 +127,9 @@ def _earlier_pieces() -> WindowSpec:
     return _pieces_in_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _size_before() -> Column:
-    return F.coalesce(F.sum("_size").over(_earlier_pieces()), F.lit(0))
+def _sum_before(column: str) -> Column:
+    return F.coalesce(F.sum(column).over(_earlier_pieces()), F.lit(0))
 
 
-def _size_of_group() -> Column:
-    return F.sum("_size").over(_pieces_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def _sum_of_group(column: str) -> Column:
+    return F.sum(column).over(_pieces_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

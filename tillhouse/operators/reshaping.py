@@ -32,14 +32,14 @@ def flatten_fields(df: DataFrame, paths: Mapping[str, str], drop: Sequence[str]
     return df.withColumns({name: F.col(path) for name, path in paths.items()}).drop(*drop)
 
 
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Append tables that have the same columns in any order. Repeated rows stay."""
-    return reduce(DataFrame.unionByName, dfs)
+def union_by_name(*dfs: DataFrame, fill_missing: bool = False) -> DataFrame:
+    """Append tables by column name. Repeated rows stay. A missing column is an error or, on request, null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), dfs)
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Append tables by column position, under the names of the first. Repeated rows stay."""
-    return reduce(DataFrame.union, dfs)
+    return reduce(lambda top, bottom: top.union(bottom), dfs)
 
 
 def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

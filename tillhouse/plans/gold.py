@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.placement import run_together
-from tillhouse.operators.reshaping import money_as_double
+from tillhouse.operators.reshaping import money_as_double, union_by_name
 from tillhouse.plans import marts
 from tillhouse.plans.silver import RANKING_TABLE, control_totals
 from tillhouse.plans.star import Star
@@ -41,3 +42,10 @@ def build_gold(silver: CatalogDatabase, sink: Sink, names: Iterable[str] = MARTS
 def summarize_gold(sink: Sink, names: Iterable[str] = MARTS) -> DataFrame:
     """Control totals of the published marts."""
     return control_totals({mart: sink.read_table(mart) for mart in names}, "mart")
+
+
+def read_all_marts(sink: Sink) -> DataFrame:
+    """Every published row as one table. Each ``mart`` fills its own columns and leaves the others null."""
+    rows = union_by_name(*(sink.read_table(mart).withColumn("mart", F.lit(mart)) for mart in MARTS), fill_missing=True)
+    keys = ["mart", "year", "month", "country", "product_no", "product_name", "customer_no"]
+    return rows.select(*keys, "rank", "total_orders", "total_quantity", "total_sales")

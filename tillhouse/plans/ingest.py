@@ -7,12 +7,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.placement import rebalance, run_together
+from tillhouse.operators.reshaping import union_by_name
 from tillhouse.sources.files import read_delimited
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.layouts import LAYOUTS
-from tillhouse.sources.raw_layer import read_raw, stamp_load_date, write_raw
+from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw, stamp_load_date, write_raw
 
 FILES_PER_SOURCE = 4
 
@@ -57,3 +59,10 @@ def ingest_sources(
 def read_landed(spark: SparkSession, raw_root: str, source: str) -> DataFrame:
     """All rows of one source in the raw layer, with their load date."""
     return read_raw(spark, f"{raw_root}/{source}", LAYOUTS[source].schema)
+
+
+def read_all_landed(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The whole raw layer as one table. Each ``source_name`` fills its own columns and leaves the others null."""
+    sources = (read_landed(spark, raw_root, name).select(F.lit(name).alias("source_name"), "*") for name in LAYOUTS)
+    landed = union_by_name(*sources, fill_missing=True)
+    return landed.select(*landed.drop(*LOAD_DATE_COLUMNS).columns, *LOAD_DATE_COLUMNS)

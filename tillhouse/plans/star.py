@@ -14,6 +14,7 @@ from tillhouse.functions.dates import parse_sale_date
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.cleaning import cast_columns, dedup_by_key, keep_positive, require_fields
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.reshaping import compute_once
 from tillhouse.sources.tables import source_reader
 
@@ -102,6 +103,10 @@ class Star:
         """Clean a folder of Parquet extracts on the fly. The lines keep their ``delivery_date``."""
         return cls.from_sources(source_reader(spark, data_dir))
 
+    def materialized(self) -> "Star":
+        """The same star with each table computed only once, for jobs that come back to it batch after batch."""
+        return Star(lambda table: materialize(self.table(table)))
+
     @property
     def fact(self) -> DataFrame:
         return self.table("fact_transactions")
