@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part, month_start, months_apart
-from tillhouse.functions.numbers import MONEY, floor_div, ratio, sum_or_zero
+from tillhouse.functions.numbers import MONEY, ratio, sum_or_zero
 from tillhouse.functions.text import ascii_lower, display_name
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize
-from tillhouse.operators.ranking import GROUP_ROWS, top_ranked, with_rank
+from tillhouse.operators.ranking import exact_percentiles, top_ranked
 from tillhouse.plans.marts import customer_lifetime_value
 from tillhouse.plans.star import Star
 
@@ -43,14 +43,23 @@ def rfm_measures(dated_lines: DataFrame, report_date: date) -> DataFrame:
 
 
 def rfm_scores(measures: DataFrame) -> DataFrame:
-    """Score each measure from 1 to 5 by the share of customers who are strictly worse; equals score alike."""
-    badness = {"r_score": F.col("recency_days"), "f_score": -F.col("total_orders"), "m_score": -F.col("total_sales")}
-    stacked = measures.withColumns({score: value.cast(MONEY) for score, value in badness.items()})
-    stacked = stacked.unpivot(measures.columns, list(badness), "score", "badness")
-    worse = F.col("rank") - 1
-    fifth = (1 + floor_div(5 * worse, F.col(GROUP_ROWS))).cast("int")
-    ranked = with_rank(stacked, ["score"], "badness").groupBy(*measures.columns)
-    return ranked.agg(*(F.max(F.when(F.col("score") == score, fifth)).alias(score) for score in badness))
+    """Score each measure from 1 to 5 by the share of customers who are strictly worse; equals score alike.
+
+    That is one point for each exact quintile that a customer beats, so only distinct values are sorted.
+    """
+    customers = materialize(measures)
+    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("total_orders"), "m_score": F.col("total_sales")}
+    values = customers.select(*(merit.cast(MONEY).alias(score) for score, merit in merits.items()))
+    counts = values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
+    percents = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
+    quintiles = exact_percentiles(counts, ["score"], "merit", percents).select("score", F.array(*percents))
+    hurdles = dict(quintiles.collect())
+    return customers.withColumns(
+        {
+            score: sum(((merit > hurdle).cast("int") for hurdle in hurdles.get(score, [])), F.lit(1))
+            for score, merit in merits.items()
+        }
+    )
 
 
 def cohort_retention(dated_lines: DataFrame) -> DataFrame:
@@ -101,11 +110,11 @@ def customer_identity_clusters(accounts: DataFrame, lines: DataFrame) -> DataFra
 
 def monthly_customer_sketches(star: Star) -> DataFrame:
     """Per country and month: the number of lines and a mergeable ``sketch`` of who bought."""
+    month = [date_part(F.col("sold_on"), "year"), date_part(F.col("sold_on"), "month")]
+    buyers = star.with_known_country(star.dated_lines.groupBy("customer_no", *month).count())
     # The sketch would skip an empty number, which is a customer like any other, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_no"), _SKETCH_BITS)
-    month = [date_part(F.col("sold_on"), "year"), date_part(F.col("sold_on"), "month")]
-    lines = star.with_known_country(star.dated_lines)
-    return lines.groupBy("country", *month).agg(F.count("*").alias("line_count"), sketch.alias("sketch"))
+    return buyers.groupBy("country", "year", "month").agg(F.sum("count").alias("line_count"), sketch.alias("sketch"))
 
 
 def approx_active_customers(sketches: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.functions.text import ascii_lower
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.operators.similarity import similar_texts
 from tillhouse.plans.star import Star
@@ -61,25 +62,28 @@ def dormant_products(star: Star, report_date: date, idle_after_days: int = 180)
 
 
 def approx_best_sellers(fact: DataFrame, share: float = 0.005) -> DataFrame:
-    """The products on at least ``share`` of all lines, from one pass with a frequent-items sketch.
+    """The products on at least ``share`` of all lines, and none below four fifths of that, in one pass.
 
-    The sketch miscounts by at most 3.5 / (items tracked) of all lines, here a tenth of ``share``. So every
-    product that reaches the share is reported and none that stays below four fifths of it.
+    Each input split keeps a frequent-items sketch of fixed size and reports its leaders, whose estimates
+    are then added up by product. As a share of the lines, a sketch overcounts by at most 3.5 / (items
+    tracked) and leaves out no product with more than twice that.
     """
-    error = share / 10
-    sketch = F.call_function(
-        "approx_top_k", F.col("product_no"), F.lit(math.ceil(1 / (share - 2 * error))), F.lit(math.ceil(3.5 / error))
-    )
-    leaders = fact.agg(sketch.alias("leaders"), F.count("*").alias("total_lines"))
-    listed = leaders.select(F.inline("leaders").alias("product_no", "estimated_lines"), "total_lines")
-    return listed.where(F.col("estimated_lines") >= (share - error) * F.col("total_lines"))
-
-
-def similar_product_names(products: DataFrame) -> DataFrame:
+    error = share / 15
+    sketch = F.call_function("approx_top_k", "product_no", F.lit(math.ceil(1 / error)), F.lit(math.ceil(3.5 / error)))
+    splits = fact.withColumn("split", F.spark_partition_id()).groupBy("split")
+    splits = materialize(splits.agg(sketch.alias("leaders"), F.count("*").alias("lines")))
+    total_lines = splits.agg(sum_or_zero(F.col("lines"))).first()[0]
+    leaders = splits.select(F.inline("leaders").alias("product_no", "lines"))
+    estimates = leaders.groupBy("product_no").agg(F.sum("lines").alias("estimated_lines"))
+    reported = estimates.where(F.col("estimated_lines") >= (share - 2 * error) * total_lines)
+    return reported.withColumn("total_lines", F.lit(total_lines).cast("bigint"))
+
+
+def similar_product_names(products: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Pairs of nearly identical names, ignoring ASCII case and extra spaces, with the products under each."""
     name = F.trim(F.regexp_replace(ascii_lower(F.col("product_name")), " +", " "))
     names = products.groupBy(name.alias("name")).agg(F.count("*").alias("products"))
-    return similar_texts(names, "name").select(
+    return similar_texts(names, "name", min_similarity).select(
         F.col("a.name").alias("name_a"),
         F.col("b.name").alias("name_b"),
         "similarity",

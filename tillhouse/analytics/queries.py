@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, orders, periods, products, returns
-from tillhouse.analytics.baskets import Baskets
+from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.reshaping import money_as_double, union_by_name
 from tillhouse.plans.marts import monthly_sales
 from tillhouse.plans.queries import EXTRACT_DATE
@@ -114,7 +114,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are bought together, with support, confidence and lift."""
-    return _baskets(spark, data_dir).pairs()
+    return baskets.basket_pairs(_baskets(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +137,4 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
-    return Baskets(Star.from_extracts(spark, data_dir).fact)
+    return baskets.order_baskets(Star.from_extracts(spark, data_dir).fact)

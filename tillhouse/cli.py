@@ -36,6 +36,9 @@ from tillhouse.streaming.fact import StreamedFact
 from tillhouse.streaming.spells import BuyingSpells
 from tillhouse.streaming.weekly import WeeklySales
 
+# One command reads the tables that another wrote, so the catalog has to outlive the process.
+_LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 _CUSTOMER_TABLE = "dim_customers"
 _TABLES_OF_LINES = {"customer_lifetime": CustomerLifetime, "distinct_lines": DistinctLines, "spells": BuyingSpells}
 _TABLES_BY_COUNTRY = {"monthly_sales": MonthlySales, "weekly_sales": WeeklySales, "top_products": TopProducts}
@@ -147,10 +150,10 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     land: ("--input", "--folder"),
     compact: ("--folder", "--max-files"),
     validate: ("--input", "--output"),
-    merge: ("table", "--input", "--folder", "--silver", "--batch-id"),
-    stream: ("table", "--input", "--folder", "--silver", "--interval"),
+    merge: ("table", "--input", "--live", "--silver", "--batch-id"),
+    stream: ("table", "--input", "--live", "--silver", "--interval"),
     stream_fact: ("--input", "--folder", "--interval"),
-    publish: ("table", "--folder", "--silver", *_SINK),
+    publish: ("table", "--live", "--silver", *_SINK),
     harmonize: ("--flat", "--nested", "--output"),
     words: ("--input", "--output"),
     query: ("name", "--input", "--output"),
@@ -172,6 +175,7 @@ _ARGUMENTS = {
     "--files": {"type": int, "default": FILES_PER_SOURCE, "help": "files per source (default: %(default)s)"},
     "--silver": {"default": "silver", "help": "catalog database of the silver tables (default: %(default)s)"},
     "--gold": {"default": "gold", "help": "catalog database of the marts (default: %(default)s)"},
+    "--live": {"default": "live", "help": "catalog database of the tables kept current (default: %(default)s)"},
     "--jdbc": {"action": "store_true", "help": "keep the marts in the database of spark.tillhouse.jdbc.url instead"},
     "--only": {"action": "append", "choices": list(MARTS), "help": "publish just this mart; repeatable"},
     "--until": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
@@ -201,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    settings = dict(setting.partition("=")[::2] for setting in args.conf)
+    settings = _LASTING_CATALOG | dict(setting.partition("=")[::2] for setting in args.conf)
     args.run(build_session(f"tillhouse {args.run.__name__}", settings), args)
 
 
@@ -218,13 +222,14 @@ def _sink(spark: SparkSession, args: Namespace) -> Sink:
 def _merge_target(spark: SparkSession, args: Namespace) -> tuple[MergeTarget, str]:
     """The table to keep current and the schema of the rows that it takes."""
     star = Star(CatalogDatabase(spark, args.silver).read_table)
+    live = CatalogDatabase(spark, args.live)
     if args.table == _CUSTOMER_TABLE:
-        dimension = CustomerDimension(spark, args.folder)
+        dimension = CustomerDimension(live)
         dimension.start_from(star.customers)
         return dimension, SCHEMAS["customer_deliveries"]
     if args.table in _TABLES_BY_COUNTRY:
-        return _TABLES_BY_COUNTRY[args.table](spark, args.folder, star), SCHEMAS["raw_transactions"]
-    return _TABLES_OF_LINES[args.table](spark, args.folder), SCHEMAS["raw_transactions"]
+        return _TABLES_BY_COUNTRY[args.table](live, star), SCHEMAS["raw_transactions"]
+    return _TABLES_OF_LINES[args.table](live), SCHEMAS["raw_transactions"]
 
 
 def _print(few_rows: DataFrame) -> int:

@@ -12,8 +12,8 @@ _PARTS = {"year": F.year, "month": F.month, "day": F.day}
 def parse_sale_date(text: Column, fmt: str = SALE_DATE_FORMAT) -> Column:
     """The calendar day that ``text`` names, or null if it is anything but a real day in ``fmt``.
 
-    The usual format is rearranged into ISO order and cast, which takes half the time of a date
-    formatter and does not depend on the session's time zone or parser policy.
+    The usual format is rearranged into ISO order and cast. Unlike a date formatter, that does not depend
+    on the session's time zone or parser policy.
     """
     if fmt != SALE_DATE_FORMAT:
         return F.try_to_date(text, fmt)

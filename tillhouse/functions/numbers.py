@@ -1,6 +1,7 @@
 """Reading numbers from dirty text, and exact money arithmetic."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 UNIT_PRICE = "decimal(18,4)"
 MONEY = "decimal(38,4)"
 
+# The smallest step of a price.
+_TICK = Decimal("0.0001")
+_TICKS_PER_UNIT = 10_000
+
 # Spark's cast also takes "NaN", "0x1p3" and "2f". No decimal number holds any other character.
 _NOT_DECIMAL = "[^ 0-9eE.+-]"
 
@@ -30,8 +35,14 @@ def unit_price(price: Column) -> Column:
 
 
 def line_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times unit price as a decimal, so that totals and ties never depend on row order."""
-    return quantity * unit_price(price)
+    """Quantity times unit price as a decimal, so that totals and ties never depend on row order.
+
+    Spark casts a double to a decimal by printing it. Nearly every price is a whole number of ticks, and
+    multiplying those as integers gives the same amount in half the time.
+    """
+    ticks = F.rint(price * _TICKS_PER_UNIT)
+    whole_ticks = F.when(ticks / _TICKS_PER_UNIT == price, ticks.try_cast("int"))
+    return F.coalesce(F.try_multiply(quantity.cast("bigint"), whole_ticks) * _TICK, quantity * unit_price(price))
 
 
 def midpoint(low: Column, high: Column) -> Column:

@@ -1,6 +1,6 @@
 """Tables that are kept current batch by batch, without reading earlier input again.
 
-Each has a ``folder``, a ``merge(batch_id, raw_rows)`` and a ``read()``. Merging a batch id again changes
-nothing, and a merge that was stopped halfway is finished by repeating it. The same classes serve
-scheduled loads and, through :func:`tillhouse.streaming.arrivals.keep_current`, streams.
+Each lives in a catalog database and has a ``merge(batch_id, raw_rows)`` and a ``read()``. Merging a batch id
+again changes nothing, and a merge that was stopped halfway is finished by repeating it. The same classes
+serve scheduled loads and, through :func:`tillhouse.streaming.arrivals.keep_current`, streams.
 """

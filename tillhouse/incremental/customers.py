@@ -1,6 +1,6 @@
 """The customer dimension as it changes: its current rows, its history and sales as of their day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part
@@ -8,6 +8,7 @@ from tillhouse.operators.cleaning import dedup_by_key, first_row
 from tillhouse.operators.joins import as_of_join, lookup
 from tillhouse.plans.marts import line_totals, sums_of
 from tillhouse.plans.star import CUSTOMER_ATTRIBUTES, Star, complete_customers
+from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.tables import CUSTOMER
 from tillhouse.sources.versioned import KeyedTable
 
@@ -21,11 +22,11 @@ class CustomerDimension:
     makes the order of batches irrelevant. Nothing is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+    def __init__(self, database: CatalogDatabase):
         original = "struct<first_name: string, last_name: string, email: string, country_id: bigint>"
         schema = f"{CUSTOMER}, last_delivery date, original {original}"
-        self._customers = KeyedTable(spark, f"{folder}/customers", schema, ["customer_no"])
+        self._customers = KeyedTable(database, "customers", schema, ["customer_no"])
+        self.folder = self._customers.folder
 
     def start_from(self, customers: DataFrame) -> None:
         """Store the cleaned customer file, which any delivery overrides. Only the first call has an effect."""

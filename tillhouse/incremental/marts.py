@@ -1,14 +1,15 @@
 """The marts, updated from batches of raw order lines. Late lines raise the period of their sale."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part
 from tillhouse.functions.numbers import MONEY
-from tillhouse.operators.reshaping import money_as_double
+from tillhouse.operators.reshaping import money_as_double, union_by_name
 from tillhouse.plans.marts import PRODUCT_TOTALS, TOP_PRODUCTS, best_products, line_totals, sums_of
 from tillhouse.plans.star import ORDER_KEY, Star, fact_transactions, sale_lines
-from tillhouse.sources.versioned import AppendTable, KeyedTable
+from tillhouse.sources.catalog import CatalogDatabase
+from tillhouse.sources.versioned import FEW_BUCKETS, AppendTable, KeyedTable
 
 _TOTALS = f"total_sales {MONEY}, total_quantity bigint"
 
@@ -19,11 +20,11 @@ class MonthlySales:
     Countries come from the dimensions of ``star``; its fact is not used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, star: Star):
-        self.folder = folder
-        self._star = star
+    def __init__(self, database: CatalogDatabase, star: Star):
         schema = f"year int, month int, country string, {_TOTALS}, last_delivery date"
-        self._months = KeyedTable(spark, f"{folder}/months", schema, ["year", "month", "country"])
+        self._months = KeyedTable(database, "monthly_sales", schema, ["year", "month", "country"], FEW_BUCKETS)
+        self._star = star
+        self.folder = self._months.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
         month = [date_part(F.col("sold_on"), "year"), date_part(F.col("sold_on"), "month")]
@@ -46,26 +47,29 @@ class CustomerLifetime:
     The keys of all orders seen are stored too, so an order that straddles batches counts once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+    def __init__(self, database: CatalogDatabase):
         schema = (
             f"customer_no string, total_orders bigint, total_quantity bigint, total_sales {MONEY},"
             " first_sold_on date, last_sold_on date, last_delivery date"
         )
-        self._customers = KeyedTable(spark, f"{folder}/customers", schema, ["customer_no"])
-        self._orders = AppendTable(spark, f"{folder}/orders", f"{schema}, transaction_no string")
+        self._customers = KeyedTable(database, "customer_lifetime", schema, ["customer_no"])
+        self._orders = AppendTable(database, "counted_orders", "customer_no string, transaction_no string", ORDER_KEY)
+        self.folder = self._customers.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        orders = sale_lines(fact_transactions(raw_lines)).groupBy(*ORDER_KEY)
-        orders = orders.agg(
-            *line_totals(),
-            F.min("sold_on").alias("first_sold_on"),
-            F.max("sold_on").alias("last_sold_on"),
-            F.max("delivery_date").alias("last_delivery"),
+        lines = sale_lines(fact_transactions(raw_lines))
+        self._orders.append_new(batch_id, lines.select(*ORDER_KEY).distinct())
+        new_orders = self._orders.read_batch(batch_id).select("customer_no", F.lit(1).alias("total_orders"))
+        sales = lines.select(
+            "customer_no",
+            F.lit(0).alias("total_orders"),
+            F.col("quantity").alias("total_quantity"),
+            F.col("amount").alias("total_sales"),
+            F.col("sold_on").alias("first_sold_on"),
+            F.col("sold_on").alias("last_sold_on"),
+            F.col("delivery_date").alias("last_delivery"),
         )
-        counted = self._orders.read().where("total_orders = 1").select(*ORDER_KEY, F.lit(0).alias("total_orders"))
-        self._orders.append(batch_id, orders.join(counted, list(ORDER_KEY), "left").fillna(1, "total_orders"))
-        self._customers.merge(batch_id, self._orders.read_batch(batch_id), self._add_up)
+        self._customers.merge(batch_id, union_by_name(sales, new_orders, fill_missing=True), self._add_up)
 
     def read(self) -> DataFrame:
         return money_as_double(self._customers.read())
@@ -86,13 +90,13 @@ class TopProducts:
     Countries and names come from the dimensions of ``star``; its fact is not used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, star: Star, k: int = TOP_PRODUCTS):
-        self.folder = folder
+    def __init__(self, database: CatalogDatabase, star: Star, k: int = TOP_PRODUCTS):
+        totals = f"country string, product_no string, {_TOTALS}"
+        self._totals = KeyedTable(database, "product_totals", totals, ["country", "product_no"])
+        self._top = KeyedTable(database, "top_products", f"{totals}, product_name string, rank int", ["country"])
         self._star = star
         self._k = k
-        product = "country string, product_no string"
-        self._totals = KeyedTable(spark, f"{folder}/totals", f"{product}, {_TOTALS}", ["country", "product_no"])
-        self._top = KeyedTable(spark, f"{folder}/top", f"{product}, product_name string, {_TOTALS}, rank int", ["country"])
+        self.folder = self._top.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
         lines = self._star.with_country(sale_lines(fact_transactions(raw_lines)))

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import Baskets
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.analytics.baskets import order_baskets
+from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import top_ranked, with_row_number
-from tillhouse.operators.reshaping import union_by_name
+from tillhouse.operators.reshaping import both_ways, union_by_name
 
 # A rule "who buys a also buys b" needs this many shared orders and must raise b's chance by this much.
 MIN_RULE_ORDERS = 3
@@ -32,11 +32,12 @@ def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> Dat
     products are either named by a rule or among the most popular. Scoring just those gives the exact top
     ``k`` without pairing every customer with every product.
     """
-    baskets = Baskets(dated_lines.where(F.col("sold_on") < cutoff))
-    products = with_row_number(baskets.product_orders(), [], [F.desc("orders"), F.col("product_no")], "place")
-    popularity = (F.col("orders") / max(baskets.count(), 1)).alias("popularity")
+    baskets = order_baskets(dated_lines.where(F.col("sold_on") < cutoff))
+    products = baskets.support().toDF("product_no", "orders")
+    products = with_row_number(products, [], [F.desc("orders"), F.col("product_no")], "place")
+    popularity = (F.col("orders") / max(baskets.count, 1)).alias("popularity")
     products = materialize(products.select("product_no", "orders", "place", popularity))
-    owned = baskets.items.groupBy("basket.customer_no", F.col("item").alias("product_no"))
+    owned = baskets.items().groupBy("customer_no", F.col("item").alias("product_no"))
     owned = materialize(owned.agg(F.count("*").alias("times")))
     customers = owned.groupBy("customer_no").agg(F.sum("times").alias("purchases"), F.count("*").alias("products"))
 
@@ -59,9 +60,8 @@ def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> Dat
 
 def _rules(baskets: Baskets, products: DataFrame) -> DataFrame:
     """``gain``: how much likelier than usual an order with ``product_no`` is to hold ``suggested``."""
-    ends = (("item_a", "item_b"), ("item_b", "item_a"))
-    both_ways = F.array(*(F.struct(F.col(a).alias("product_no"), F.col(b).alias("suggested")) for a, b in ends))
-    pairs = frequent_pairs(baskets.items, MIN_RULE_ORDERS).select(F.inline(both_ways), "baskets")
+    pairs = baskets.frequent_pairs(MIN_RULE_ORDERS)
+    pairs = pairs.select(both_ways("item_a", "item_b").alias("product_no", "suggested"), "baskets")
     pairs = lookup(pairs, products.select("product_no", "orders"), "product_no")
     pairs = lookup(pairs, products.select(F.col("product_no").alias("suggested"), "popularity"), "suggested")
     gain = F.col("baskets") / (F.col("orders") + _PRIOR_ORDERS) - F.col("popularity")

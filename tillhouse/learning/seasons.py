@@ -1,16 +1,20 @@
 """Forecast each country's monthly sales from its own level and the seasons of the whole business."""
 
 from datetime import date
+from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part, months_apart
-from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.placement import materialize
 
 HISTORY_MONTHS = 24
 
+# One slipped decimal point can double a month. The second fit counts no month as more than this many
+# times what the first fit expects of it.
+_SPIKE = 1.5
+
 
 def forecast_monthly_sales(monthly_mart: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """``predicted_sales`` and ``actual_sales`` for ``months`` months from the cutoff's, per country with a past.
@@ -19,39 +23,35 @@ def forecast_monthly_sales(monthly_mart: DataFrame, cutoff: date, months: int =
     all countries over the last two years. A country's level is its sales in that time, counted from its
     first month, per unit of index. Older months, which are mostly mistyped years, only show that it exists.
     """
-    step = months_apart(F.lit(cutoff), F.make_date("year", "month", F.lit(1)))
-    sales = materialize(monthly_mart.where(F.col("year").isNotNull()).select("country", step.alias("step"), "total_sales"))
-    past = sales.where("step < 0")
-    recent = F.col("step") >= -HISTORY_MONTHS
-    totals = past.where(recent).groupBy("step").agg(sum_or_zero(F.col("total_sales")).cast("double"))
-    indices = F.lit(_seasonal_indices(dict(totals.collect())))
-
-    def index(at: Column) -> Column:
-        return F.get(indices, F.pmod(at, F.lit(12)))
-
-    active_months = F.sequence(F.greatest(F.min("step"), F.lit(-HISTORY_MONTHS)), F.lit(-1))
-    exposure = F.aggregate(active_months, F.lit(0.0), lambda total, month: total + index(month))
-    level = F.try_divide(sum_or_zero(F.col("total_sales"), where=recent).cast("double"), exposure)
-    levels = past.groupBy("country").agg(F.coalesce(level, F.lit(0.0)).alias("level"))
-    ahead = levels.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    step = months_apart(F.lit(cutoff), F.make_date("year", "month", F.lit(1))).alias("step")
+    actual = materialize(monthly_mart.where(F.col("year").isNotNull()).select("country", step, "total_sales"))
+    starts = actual.where("step < 0").groupBy("country").agg(F.min("step").alias("start"))
+    steps = F.sequence(F.greatest("start", F.lit(-HISTORY_MONTHS)), F.lit(months - 1))
+    series = starts.withColumn("step", F.explode(steps)).join(actual, ["country", "step"], "left")
+    known = F.when(F.col("step") < 0, F.zeroifnull("total_sales").cast("double"))
+    series = materialize(series.withColumn("known", known))
+
+    ceiling = _SPIKE * _fitted(series)
+    series = series.withColumn("known", F.when(F.col("known") > ceiling, ceiling).otherwise(F.col("known")))
     month = F.add_months(F.lit(cutoff), "step")
-    return ahead.join(sales, ["country", "step"], "left").select(
+    forecast = series.withColumn("predicted_sales", _fitted(series)).where("step >= 0")
+    return forecast.select(
         "country",
         date_part(month, "year"),
         date_part(month, "month"),
-        (F.col("level") * index(F.col("step"))).alias("predicted_sales"),
-        F.coalesce("total_sales", F.lit(0)).alias("actual_sales"),
+        "predicted_sales",
+        F.zeroifnull("total_sales").alias("actual_sales"),
     )
 
 
-def _seasonal_indices(totals: dict[int, float]) -> list[float]:
-    """The mean sales of each of the twelve months from the cutoff's, given totals by months before it.
-
-    A month that the history is too short to hold is taken to be average.
-    """
-    steps = range(min(totals, default=-1), 0)
-
-    def mean(chosen: list[int] | range) -> float:
-        return sum(totals.get(step, 0.0) for step in chosen) / len(chosen)
-
-    return [mean([step for step in steps if step % 12 == month] or steps) for month in range(12)]
+def _fitted(series: DataFrame) -> Column:
+    """The country's level times the month's index, both learned from the ``known`` sales."""
+    season, known = F.pmod("step", F.lit(12)), F.col("known")
+    seasons = series.where(known.isNotNull()).groupBy(season).agg(F.sum(known) / F.count_distinct("step"))
+    indices = dict(seasons.collect())
+    # A month that the history is too short to hold is taken to be average.
+    average = fmean(indices.values() or [0.0])
+    index = F.get(F.lit([indices.get(month, average) for month in range(12)]), season)
+    country = Window.partitionBy("country")
+    level = F.try_divide(F.sum(known).over(country), F.sum(F.when(known.isNotNull(), index)).over(country))
+    return F.zeroifnull(level) * index

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import RFM_MEASURES
-from tillhouse.operators.placement import checkpoint, materialize
+from tillhouse.operators.placement import checkpoint, materialize, shuffle_partitions
 
 # Training stops once no centre moves by more than this many standard deviations.
 _SETTLED = 0.01
@@ -30,10 +30,12 @@ def customer_segments(measures: DataFrame, segments: int = 5, seed: int = 0) ->
     ).first()
     if count <= 1:
         return customers.withColumn("segment", F.lit(1))
-    point = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
+    point = [
+        (log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True)
+    ]
 
     # The first centres are drawn by position, so the rows are put in an order that does not vary.
-    partitions = int(measures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(measures.sparkSession)
     in_order = customers.repartition(partitions, "customer_no").sortWithinPartitions("customer_no")
     k_means = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_ITERATIONS)
     model = k_means.fit(checkpoint(in_order.select(array_to_vector(F.array(*point)).alias("features"))))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ceil_div
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import cached, checkpoint
+from tillhouse.operators.placement import cached, checkpoint, materialize, shuffle_partitions
+from tillhouse.operators.reshaping import both_ways
 
 # A node with more links has them spread over several tasks.
 LINKS_PER_SHARD = 100_000
@@ -35,12 +36,12 @@ def page_rank(
 ) -> DataFrame:
     """Each linked ``node`` with its number of ``links`` and its PageRank ``score`` by link ``weight``.
 
-    The links are partitioned once and stay put; only the scores travel in each iteration.
+    The links are partitioned once and stay put; only the scores travel in each iteration. A hub's links
+    are cut into shards, each of which gets a copy of its score.
     """
-    arcs = checkpoint(_both_ways(links))
-    nodes = arcs.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-    nodes = checkpoint(nodes)
-    share = 1 / max(nodes.count(), 1)
+    arcs = materialize(_arcs(links))
+    nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength")))
+    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("links") > links_per_shard)).first()
     shards = ceil_div(F.col("links"), links_per_shard)
     targets = nodes.select(F.col("node").alias("other"), F.col("links").alias("other_links"))
     flows = lookup(lookup(arcs, nodes, "node"), targets, "other").select(
@@ -50,14 +51,16 @@ def page_rank(
         "other_links",
         (F.col("weight") / F.col("strength")).alias("fraction"),
     )
+    # Without hubs, new scores are summed where their node's links lie, which spares every other shuffle.
+    place = ["node", "shard"] if hubs else ["node"]
+    share = 1 / max(node_count, 1)
     new_score = (1 - damping) * share + damping * F.sum(F.col("score") * F.col("fraction"))
     scores = nodes.select("node", "links", F.lit(share).alias("score"))
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(flows.repartition(partitions, "node", "shard").sortWithinPartitions("node", "shard")) as placed:
+    with cached(flows.repartition(shuffle_partitions(links.sparkSession), *place).sortWithinPartitions(place)) as flows:
         for step in range(1, iterations + 1):
-            sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-            received = placed.join(sent.hint("merge"), ["node", "shard"]).groupBy("other", "other_links")
-            scores = received.agg(new_score).toDF("node", "links", "score")
+            sent = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))) if hubs else scores
+            received = flows.join(sent.hint("merge"), place).groupBy("other")
+            scores = received.agg(F.max("other_links"), new_score).toDF("node", "links", "score")
             if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 scores = checkpoint(scores)
     return scores
@@ -70,7 +73,7 @@ def label_propagation(links: DataFrame, max_iterations: int = 10) -> DataFrame:
     until none changes. It also votes for its own with the weight of its best link, which keeps two
     nodes from swapping labels for ever. With integer weights the result does not depend on row order.
     """
-    arcs = _both_ways(links)
+    arcs = _arcs(links)
     own_votes = arcs.groupBy("node").agg(F.col("node").alias("other"), F.max("weight").alias("weight"))
     votes = checkpoint(arcs.unionByName(own_votes))
     labels = votes.where("node = other").select("node", F.col("node").alias("label"))
@@ -84,9 +87,8 @@ def label_propagation(links: DataFrame, max_iterations: int = 10) -> DataFrame:
     return labels.select("node", "label")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    ends = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba")))
-    return links.select(F.inline(ends), "weight")
+def _arcs(links: DataFrame) -> DataFrame:
+    return links.select(both_ways("a", "b").alias("node", "other"), "weight")
 
 
 def _lowest_neighbours(downhill: DataFrame) -> DataFrame:

@@ -7,7 +7,12 @@ from contextlib import contextmanager
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.scratch import scratch_folder, scratch_root
+from tillhouse.sources.scratch import scratch_root, temporary_folder
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to spread a large table over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def rebalance(df: DataFrame, partitions: int = 4) -> DataFrame:
@@ -31,10 +36,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared scratch folder and read it from there.
 
     The table outlives lost executors, readers prune its columns, and Spark knows its true size when it
-    decides whether to broadcast it.
+    decides whether to broadcast it. It is removed when the application ends.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = f"{temporary_folder(spark)}/rows"
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -16,65 +16,55 @@ from tillhouse.operators.placement import checkpoint, materialize
 
 GROUP_ROWS = "group_rows"
 
+_PIECE = ["_group", "_partition"]
+
 
 def with_row_number(
     df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], name: str = "row_no"
 ) -> DataFrame:
     """Add each row's place in its group, from 1, and the size of the group as ``group_rows``."""
-    in_order = df.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
-    rows = checkpoint(in_order.select("*", _piece(group_by), F.monotonically_increasing_id().alias("_id")))
-    pieces = rows.groupBy("_piece").agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"))
-    offsets = pieces.select(
-        "_piece",
-        (_sum_before("_size") + 1 - F.col("_first_id")).alias("_offset"),
-        _sum_of_group("_size").alias(GROUP_ROWS),
-    )
-    place = F.col("_id") + F.col("_offset")
-    return rows.join(materialize(offsets), "_piece").select(*df.columns, place.alias(name), GROUP_ROWS)
+    rows = _in_pieces(df, group_by, order_by, _place=F.row_number().over(_within_piece(order_by)))
+    pieces = rows.groupBy(*_PIECE).agg(F.count("*").alias("_rows"))
+    offsets = pieces.select(*_PIECE, _before("_rows").alias("_offset"), _in_group("_rows").alias(GROUP_ROWS))
+    place = F.col("_offset") + F.col("_place")
+    return rows.join(materialize(offsets), _PIECE).select(*df.columns, place.alias(name), GROUP_ROWS)
 
 
-def with_rank(df: DataFrame, group_by: Sequence[str], value: str, name: str = "rank") -> DataFrame:
-    """Add 1 plus the number of the group's rows with a greater ``value``, and ``group_rows``.
+def with_rank(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """Add ``rank``: 1 plus the number of the group's rows with a greater ``value``.
 
     Ties share a rank and leave a gap; nulls come last. A huge tie is spread over pieces too.
     """
-    best_first = F.col(value).desc()
-    cut = df.repartitionByRange(*group_by, best_first, F.xxhash64(*df.columns)).select("*", _piece(group_by))
-    rows = checkpoint(cut.withColumn("_rank", F.rank().over(Window.partitionBy("_piece").orderBy(best_first))))
-    pieces = rows.groupBy("_piece").agg(
-        F.count("*").alias("_size"),
-        F.min_by(value, "_rank").alias("_first_value"),
-        F.max_by(value, "_rank").alias("_last_value"),
-        F.max("_rank").alias("_last_rank"),
+    best_first = F.desc(value)
+    cut_by = [best_first, F.xxhash64(*df.columns)]
+    rows = _in_pieces(df, group_by, cut_by, _rank=F.rank().over(_within_piece([best_first])))
+    ranked_value = F.struct("_rank", F.col(value).alias("_value"))
+    pieces = rows.groupBy(*_PIECE).agg(
+        F.count("*").alias("_rows"), F.array(F.min(ranked_value), F.max(ranked_value)).alias("_ends")
     )
-    same_as_before = F.col("_first_value").eqNullSafe(F.lag("_last_value").over(_pieces_in_order()))
-    pieces = pieces.withColumns({"_offset": _sum_before("_size"), "_continues_tie": (_sum_before("_size") > 0) & same_as_before})
-    offset, continues_tie = F.col("_offset"), F.col("_continues_tie")
-    # A tie that runs on from earlier pieces has the latest rank that was opened in any of them.
-    opened = F.when(~continues_tie | (F.col("_last_rank") > 1), offset + F.col("_last_rank"))
-    first_rank = F.when(continues_tie, F.max(opened).over(_earlier_pieces())).otherwise(offset + 1)
-    offsets = pieces.select("_piece", offset, first_rank.alias("_first_rank"), _sum_of_group("_size").alias(GROUP_ROWS))
-    rank = F.when(F.col("_rank") == 1, F.col("_first_rank")).otherwise(offset + F.col("_rank"))
-    return rows.join(materialize(offsets), "_piece").select(*df.columns, rank.alias(name), GROUP_ROWS)
+    # Only a piece's first value can have begun earlier, and it was then the last value of that piece.
+    ends = pieces.withColumn("_offset", _before("_rows")).select("*", F.posexplode("_ends").alias("_side", "_end"))
+    begun_at = F.min(F.col("_offset") + F.col("_end._rank")).over(Window.partitionBy("_group", "_end._value"))
+    offsets = ends.withColumn("_first_rank", begun_at).where("_side = 0").select(*_PIECE, "_offset", "_first_rank")
+    rank = F.when(F.col("_rank") == 1, F.col("_first_rank")).otherwise(F.col("_offset") + F.col("_rank"))
+    return rows.join(materialize(offsets), _PIECE).select(*df.columns, rank.alias("rank"))
 
 
 def with_running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], value: str) -> DataFrame:
     """Add ``row_no``, ``running_total``, the sum of ``value`` through that row, and ``group_total``."""
-    so_far = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    within_piece = {"_place": F.row_number().over(so_far), "_so_far": F.coalesce(F.sum(value).over(so_far), F.lit(0))}
-    cut = df.repartitionByRange(*group_by, *order_by).select("*", _piece(group_by))
-    rows = checkpoint(cut.withColumns(within_piece))
-    pieces = rows.groupBy("_piece").agg(F.count("*").alias("_size"), F.sum(value).alias("_sum"))
+    so_far = _within_piece(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _in_pieces(df, group_by, order_by, _place=F.row_number().over(so_far), _so_far=F.sum(value).over(so_far))
+    pieces = rows.groupBy(*_PIECE).agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
     offsets = pieces.select(
-        "_piece",
-        _sum_before("_size").alias("_rows_before"),
-        _sum_before("_sum").alias("_sum_before"),
-        _sum_of_group("_sum").alias("group_total"),
+        *_PIECE,
+        _before("_rows").alias("_offset"),
+        _before("_sum").alias("_sum_before"),
+        _in_group("_sum").alias("group_total"),
     )
-    return rows.join(materialize(offsets), "_piece").select(
+    return rows.join(materialize(offsets), _PIECE).select(
         *df.columns,
-        (F.col("_rows_before") + F.col("_place")).alias("row_no"),
-        (F.col("_sum_before") + F.col("_so_far")).alias("running_total"),
+        (F.col("_offset") + F.col("_place")).alias("row_no"),
+        (F.col("_sum_before") + F.zeroifnull("_so_far")).alias("running_total"),
         "group_total",
     )
 
@@ -112,24 +102,23 @@ def exact_percentiles(
     )
 
 
-def _piece(group_by: Sequence[str]) -> Column:
-    """Identifies a group's rows in one range partition. Structs compare equal even if they hold nulls."""
+def _in_pieces(df: DataFrame, group_by: Sequence[str], cut_by: Sequence[Column], **per_piece: Column) -> DataFrame:
+    """Cut the groups into pieces and add columns that are computed within each."""
+    # Structs compare equal even if they hold nulls, so the null group can be joined like any other.
     group = F.struct(*group_by) if group_by else F.lit(0)
-    return F.struct(group.alias("group"), F.spark_partition_id().alias("number")).alias("_piece")
-
-
-def _pieces_in_order() -> WindowSpec:
-    """A window over summary rows, of which a group has at most one per shuffle partition."""
-    return Window.partitionBy("_piece.group").orderBy("_piece.number")
+    cut = df.repartitionByRange(*group_by, *cut_by).withColumns({"_group": group, "_partition": F.spark_partition_id()})
+    return checkpoint(cut.withColumns(per_piece))
 
 
-def _earlier_pieces() -> WindowSpec:
-    return _pieces_in_order().rowsBetween(Window.unboundedPreceding, -1)
+def _within_piece(order_by: Sequence[Column]) -> WindowSpec:
+    return Window.partitionBy(*_PIECE).orderBy(*order_by)
 
 
-def _sum_before(column: str) -> Column:
-    return F.coalesce(F.sum(column).over(_earlier_pieces()), F.lit(0))
+def _before(column: str) -> Column:
+    """The sum over a group's earlier summary rows, of which it has at most one per shuffle partition."""
+    earlier = Window.partitionBy("_group").orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
 
-def _sum_of_group(column: str) -> Column:
-    return F.sum(column).over(_pieces_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def _in_group(column: str) -> Column:
+    return F.sum(column).over(Window.partitionBy("_group"))

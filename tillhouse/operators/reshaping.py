@@ -42,6 +42,12 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.union(bottom), dfs)
 
 
+def both_ways(one: str, other: str) -> Column:
+    """Generator: two columns as they are and swapped. Name its two outputs with ``alias``."""
+    swaps = (F.struct(F.col(a).alias("first"), F.col(b).alias("second")) for a, b in ((one, other), (other, one)))
+    return F.inline(F.array(*swaps))
+
+
 def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions too dear to evaluate twice.
 

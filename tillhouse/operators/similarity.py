@@ -1,102 +1,76 @@
-"""Joins on nearly equal text. Rows meet through signatures that unlike texts seldom share."""
+"""Pairs of texts that share most of their trigrams. Texts meet only in buckets that unlike ones seldom share."""
 
-from collections.abc import Sequence
-from itertools import combinations, product
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import floor_div
 from tillhouse.functions.text import trigrams
 from tillhouse.operators.cooccurrence import pairs_by_block
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import materialize
+from tillhouse.operators.placement import materialize, shuffle_partitions
 
-_SEGMENTS = 6
+# The chance of missing a pair that only just reaches the threshold. It falls steeply for closer ones.
+MISS_RATE = 0.001
 
-# MinHash banding: texts of similarity 0.8 share a band with probability 1 - (1 - 0.8^8)^28 = 99.4%.
-MIN_SIMILARITY = 0.8
-_BANDS = 28
-_HASHES_PER_BAND = 8
+# A bucket with more texts is split before they are compared.
+CROWD = 64
 
 
-def within_two_edits(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
-    """All distinct ``left`` and ``right`` texts of the same ``block`` that are at most two ``edits`` apart.
+def similar_texts(texts: DataFrame, text: str, min_similarity: float, crowd: int = CROWD) -> DataFrame:
+    """Pairs of rows, as structs ``a`` and ``b`` in text order, with the Jaccard ``similarity`` of their trigrams.
 
-    A left text is cut into six segments. Two edits spoil at most two of them, so the other four stand
-    in the right text unchanged, each shifted by the insertions and deletions before it. Only texts that
-    agree on such a set of four are compared, and no match is lost.
+    The texts must be distinct. Candidates come from MinHash, and their similarity is then computed exactly.
     """
-    lefts = _segment_signatures(left.select(block, F.col(text).alias("left")).distinct(), block, "left", [0])
-    rights = _segment_signatures(
-        right.select(block, F.col(text).alias("right")).distinct(), block, "right", [-1, 0, 1]
-    )
-    # Spark's size estimates ignore how many signatures a text has, so neither side may be broadcast.
-    candidates = lefts.join(rights.hint("merge"), ["signature", block])
-    measured = candidates.select(block, "left", "right", F.levenshtein("left", "right", 2).alias("edits"))
-    return measured.where(F.col("edits") >= 0).distinct()
-
-
-def similar_texts(texts: DataFrame, text: str) -> DataFrame:
-    """Pairs of rows, as structs ``a`` and ``b`` in text order, whose trigram sets have a Jaccard
-    ``similarity`` of at least 0.8. The texts must be distinct.
-
-    Similarities are exact. Candidates come from MinHash, which misses about one pair in 170 at the
-    threshold and hardly any above 0.85.
-    """
-    rows = texts.where(F.length(text) >= 3).repartition(texts.sparkSession.sparkContext.defaultParallelism, text)
+    if not 0 < min_similarity < 1:
+        raise ValueError(f"min_similarity must lie between 0 and 1, not {min_similarity}")
     rows = materialize(
-        rows.sortWithinPartitions(text).select(
+        texts.where(F.length(text) >= 3).select(
             F.monotonically_increasing_id().alias("item"),
-            F.struct(*texts.columns).alias("row"),
+            F.struct(text, *texts.drop(text).columns).alias("row"),
             trigrams(F.col(text)).alias("pieces"),
         )
     )
-    hashed = rows.select("item", F.transform("pieces", lambda piece: F.xxhash64(piece)).alias("hashes"))
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-    bucket = F.xxhash64("band", *(_min_hash(number) for number in range(_HASHES_PER_BAND)))
-    buckets = materialize(banded.select(bucket.alias("basket"), "item"))
-    shared = buckets.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    pairs = pairs_by_block(lookup(buckets, shared, "basket", "inner")).distinct()
+    buckets = materialize(_min_hash_buckets(rows, min_similarity))
+    crowded = materialize(buckets.groupBy("basket").count().where(F.col("count") > crowd))
+    if not crowded.isEmpty():
+        split = _split_by_rare_pieces(lookup(buckets, crowded, "basket", "left_semi"), rows, min_similarity)
+        buckets = materialize(lookup(buckets, crowded, "basket", "left_anti").unionByName(split))
+
+    pairs = pairs_by_block(buckets).distinct()
     for end in ("a", "b"):
         pairs = lookup(pairs, rows.toDF(f"item_{end}", f"row_{end}", f"pieces_{end}"), f"item_{end}")
     common = F.size(F.array_intersect("pieces_a", "pieces_b"))
-    in_order = F.col("row_a")[text] < F.col("row_b")[text]
     measured = pairs.select(
-        F.when(in_order, F.col("row_a")).otherwise(F.col("row_b")).alias("a"),
-        F.when(in_order, F.col("row_b")).otherwise(F.col("row_a")).alias("b"),
+        F.least("row_a", "row_b").alias("a"),
+        F.greatest("row_a", "row_b").alias("b"),
         (common / (F.size("pieces_a") + F.size("pieces_b") - common)).alias("similarity"),
     )
-    return measured.where(F.col("similarity") >= MIN_SIMILARITY)
-
+    return measured.where(F.col("similarity") >= min_similarity)
 
-def _min_hash(number: int) -> Column:
-    seed = F.col("band") * _HASHES_PER_BAND + number
-    return F.array_min(F.transform("hashes", lambda value: F.xxhash64(value.bitwiseXOR(seed))))
 
+def _min_hash_buckets(rows: DataFrame, min_similarity: float) -> DataFrame:
+    """A bucket, ``basket``, per item and band. Bands widen with the number of texts to keep chance meetings rare."""
+    width = max(6, round(1.5 * math.log10(rows.count() + 1)))
+    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - min_similarity**width))
+    # Partitioned by item beforehand, the many rows of a text are folded again without a shuffle.
+    by_item = rows.repartition(shuffle_partitions(rows.sparkSession), "item")
+    hashed = by_item.select("item", F.explode("pieces").alias("piece")).withColumn("piece", F.xxhash64("piece"))
+    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minima = (F.min(F.xxhash64("piece", F.col("band") * width + number)) for number in range(width))
+    return banded.groupBy("item", "band").agg(F.xxhash64("band", *minima).alias("basket")).drop("band")
 
-def _segment_signatures(texts: DataFrame, block: str, text: str, growths: Sequence[int]) -> DataFrame:
-    """A ``signature`` per choice of two spoiled segments and of how much each has grown by its edit."""
-    cases = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(("i", "j", "grown_i", "grown_j"), case)))
-        for case in (
-            (*spoiled, *grown) for spoiled in combinations(range(_SEGMENTS), 2) for grown in product(growths, repeat=2)
-        )
-    ]
-    i, j, grown_i, grown_j = map(F.col, ("i", "j", "grown_i", "grown_j"))
-    unedited_length = F.length(text) - grown_i - grown_j
 
-    def segments(first: Column, end: Column, shift: Column) -> Column:
-        start, stop = (floor_div(number * unedited_length, _SEGMENTS).cast("int") for number in (first, end))
-        return F.substr(F.col(text), start + shift + 1, stop - start)
+def _split_by_rare_pieces(buckets: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
+    """Replace each bucket by one per rare trigram of its texts, which parts no two texts that are similar.
 
-    signature = F.xxhash64(
-        block,
-        unedited_length,
-        i,
-        j,
-        segments(F.lit(0), i, F.lit(0)),
-        segments(i + 1, j, grown_i),
-        segments(j + 1, F.lit(_SEGMENTS), grown_i + grown_j),
-    )
-    return texts.select("*", F.inline(F.array(*cases))).select(*texts.columns, signature.alias("signature"))
+    A text lacks only so many of a similar one's trigrams. So if each lists one more than that, rarest
+    first, the lists overlap. Texts that merely follow the same template have no rare trigram in common.
+    """
+    members = rows.join(buckets, "item", "left_semi")
+    pieces = members.select("item", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy("count", "piece"))
+    may_lack = F.ceil(F.col("size") * (1 - min_similarity))
+    rarest = lookup(pieces, pieces.groupBy("piece").count(), "piece").withColumn("place", place)
+    listed = buckets.join(rarest.where(F.col("place") <= may_lack + 1), "item")
+    return listed.select("item", F.xxhash64("basket", "piece").alias("basket"))

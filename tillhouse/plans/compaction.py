@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ceil_div
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import materialize
+from tillhouse.operators.placement import materialize, shuffle_partitions
 from tillhouse.sources.filesystem import Journal, Location
 from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw, write_raw
 
@@ -69,7 +69,7 @@ def _rewrite(rows: DataFrame, target: str, max_files: int, rows_per_file: int) -
         LOAD_DATE_COLUMNS,
     )
     # Consecutive task numbers keep two files of one date from being written as one.
-    tasks = max(max_files, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(max_files, shuffle_partitions(spark))
     task = F.pmod(F.hash(*LOAD_DATE_COLUMNS) + F.pmod("_position", "_files"), F.lit(tasks)).cast("int")
     dealt = planned.repartitionById(tasks, task).select(*rows.columns)
     write_raw(dealt, target)

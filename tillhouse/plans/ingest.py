@@ -1,6 +1,5 @@
 """Land delimited source files in the raw layer, unchanged but stamped with the load date."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,7 +17,7 @@ from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw, stamp_load_
 
 FILES_PER_SOURCE = 4
 
-# One task writes each file, so a source gets more files rather than more CSV than this in each.
+# One task writes each file, so no file is made from more CSV than this.
 MAX_BYTES_PER_FILE = 1 << 30
 
 
@@ -44,13 +43,20 @@ class Source:
 def ingest_sources(
     spark: SparkSession, sources: Sequence[Source], raw_root: str, load_date: date, files: int = FILES_PER_SOURCE
 ) -> None:
-    """Replace ``raw_root/<source>`` with each source's rows, spread evenly over ``files`` files."""
+    """Replace ``raw_root/<source>`` with each source's rows, spread evenly over ``files`` files.
+
+    A source that is too large for so few gets one file per input split instead. Those are even already,
+    so it is not shuffled at all.
+    """
 
     def ingest(source: Source) -> None:
-        needed = math.ceil(Location(spark, source.path).size() / MAX_BYTES_PER_FILE)
-        rows = rebalance(source.read(spark), max(files, needed))
+        rows = source.read(spark)
+        if Location(spark, source.path).size() <= files * MAX_BYTES_PER_FILE:
+            rows = rebalance(rows, files)
         write_raw(stamp_load_date(rows, load_date), f"{raw_root}/{source.name}")
 
+    if files < 1:
+        raise ValueError(f"files must be at least 1, not {files}")
     if len({source.name for source in sources}) < len(sources):
         raise ValueError("each source may be listed only once")
     run_together(spark, [partial(ingest, source) for source in sources])

@@ -133,7 +133,7 @@ class Star:
 
     def with_customer(self, rows: DataFrame) -> DataFrame:
         """Add the customer's attributes and ``country`` by ``customer_no``; null where a lookup fails."""
-        return lookup(rows, lookup(self.customers, self.countries, "country_id"), "customer_no")
+        return lookup(lookup(rows, self.customers, "customer_no"), self.countries, "country_id")
 
     def with_country(self, rows: DataFrame) -> DataFrame:
         """Add only the customer's ``country``, null if unknown."""

@@ -14,7 +14,8 @@ def repeated_sale_lines(fact: DataFrame) -> DataFrame:
     """Each group of identical fact rows, when its copies were delivered and how much they inflate sales."""
     groups = fact.groupBy("transaction_no", "sale_date", "product_no", "customer_no", "quantity", "price").agg(
         F.count("*").alias("copies"),
-        F.count_distinct("delivery_date").alias("deliveries"),
+        # The calendar bounds this set, and a distinct count would shuffle all lines a second time.
+        F.size(F.collect_set("delivery_date")).cast("bigint").alias("deliveries"),
         F.min("delivery_date").alias("first_delivery"),
         F.max("delivery_date").alias("last_delivery"),
     )

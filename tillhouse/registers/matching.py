@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.geo import is_position
 from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.cleaning import dedup_by_key
+from tillhouse.operators.edit_distance import within_edits
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import checkpoint
 from tillhouse.operators.proximity import with_neighbours
-from tillhouse.operators.similarity import within_two_edits
 
 
-def link_registries(flat: DataFrame, nested: DataFrame) -> DataFrame:
-    """Pairs of ids with the same zip whose names are at most two edits apart, with the least distance.
+def link_registries(flat: DataFrame, nested: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of ids with the same zip whose names are at most ``max_edits`` apart, with the least distance.
 
     Both inputs have the columns ``id``, ``name`` and ``zip``. Only a name's ASCII letters and digits
     count, in lower case, and only a zip's first five digits.
     """
     flat, nested = _comparable(flat), _comparable(nested)
-    close = within_two_edits(flat, nested, "zip", "name")
+    close = within_edits(flat, nested, "zip", "name", max_edits)
     flat_ids = flat.withColumnsRenamed({"id": "flat_id", "name": "left"})
     nested_ids = nested.withColumnsRenamed({"id": "nested_id", "name": "right"})
     with_flat = lookup(flat_ids, close, ["zip", "left"], "inner")

@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Order lines compress well and are dear to parse, so a small file deserves several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams repeat more stages than the default hundred compiled classes cover.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

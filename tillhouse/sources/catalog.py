@@ -35,20 +35,21 @@ class CatalogDatabase:
     def save_table(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a table, definition and rows."""
         self.create()
-        df.write.saveAsTable(self._qualified(table), "parquet", "overwrite", list(partition_by) or None)
+        df.write.saveAsTable(self.qualified(table), "parquet", "overwrite", list(partition_by) or None)
 
     def overwrite_table(self, df: DataFrame, table: str) -> None:
         """Replace a table's rows but keep its format, properties and column order; create it if absent."""
-        name = self._qualified(table)
+        name = self.qualified(table)
         if self.spark.catalog.tableExists(name):
             df.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
         else:
             self.save_table(df, table)
 
     def read_table(self, table: str) -> DataFrame:
-        return self.spark.table(self._qualified(table))
+        return self.spark.table(self.qualified(table))
 
-    def _qualified(self, table: str) -> str:
+    def qualified(self, table: str) -> str:
+        """A table's full name, quoted for use in SQL."""
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
 

@@ -34,6 +34,13 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def make_temporary_folder(self) -> None:
+        """Create a folder that is removed when the application ends. Fails if the path is taken."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
     def touch(self) -> None:
         """Create an empty file. Fails if it exists."""
         self._system.create(self._path, False).close()

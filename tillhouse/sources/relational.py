@@ -13,6 +13,7 @@ from tillhouse.sources.scratch import runs_in_one_process, unique_name
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 
 _ROWS_PER_TRIP = "10000"
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,20 @@ class RelationalDatabase:
         """Drop, recreate and fill a table. Readers can see it missing or partly filled meanwhile.
 
         A task that is lost just after its commit runs again and inserts its rows twice. So the rows are
-        counted on both sides, and a mismatch fails the job rather than leave a wrong table unnoticed.
+        counted on both sides, and a table that does not add up is published afresh.
         """
         options = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(self.connections), **self.properties}
         with cached(df) as rows:
             expected = rows.count()
-            rows.write.jdbc(self.url, table, "overwrite", options)
-        stored = self.read_table(f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted").first()[0]
-        if stored != expected:
-            raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; publish it again")
+            for _ in range(_ATTEMPTS):
+                rows.write.jdbc(self.url, table, "overwrite", options)
+                if self.count_rows(table) == expected:
+                    return
+        raise RuntimeError(f"{table} does not hold the {expected} rows written to it, after {_ATTEMPTS} attempts")
+
+    def count_rows(self, table: str) -> int:
+        """Have the database count a table's rows."""
+        return self.read_table(f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted").first()[0]
 
     def read_table(self, table: str) -> DataFrame:
         """Read a table over one connection."""

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tillhouse.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,3 +39,10 @@ def unique_name(label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder. It is not created here."""
     return f"{scratch_root(spark)}/{unique_name(label)}"
+
+
+def temporary_folder(spark: SparkSession) -> str:
+    """Create a fresh folder in the shared one, to be removed with its content when the application ends."""
+    folder = Location(spark, scratch_folder(spark, "temporary"))
+    folder.make_temporary_folder()
+    return folder.path

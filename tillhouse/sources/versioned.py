@@ -1,69 +1,109 @@
-"""Parquet tables that take batches exactly once.
+"""Catalog tables that take batches exactly once and are never shuffled to do so.
 
-Each batch is written to a ``version=<n>`` folder of its own and counts only once the table's journal
-names it. So readers never see half a batch, a write that fails is simply done again, and a batch id
-that the journal already holds is ignored. A table has one writer at a time.
+Every write goes to a fresh ``version`` partition, which counts only once the table's journal names it.
+So readers never see half a batch, a write that fails is simply done again, and a batch id that the
+journal already holds is ignored. A table has one writer at a time.
+
+Rows are bucketed by a hash of their keys. To meet the stored rows, only the batch has to move.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import cached
+from tillhouse.operators.placement import cached, shuffle_partitions
+from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.filesystem import Journal
 
 # Every eighth version of a keyed table holds all its rows. Stored tables depend on this number.
 FULL_COPY_EVERY = 8
 
+# For tables with a row per country and calendar period, which stay small however much is sold.
+FEW_BUCKETS = 2
 
-class VersionedTable:
-    """The folders and the journal that all kinds of table share."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._partition_by = list(partition_by)
-        self._journal = Journal(spark, f"{folder}/_batches")
+class VersionedTable:
+    """Opens table ``name`` or creates it. With ``keys`` it gets, by default, one bucket per shuffle partition."""
 
-    def batch_ids(self) -> list[str]:
-        """The batches taken so far, oldest first."""
-        return self._journal.notes()
+    def __init__(
+        self, database: CatalogDatabase, name: str, schema: str, keys: Sequence[str] = (), buckets: int | None = None
+    ):
+        self.keys = list(keys)
+        self._spark = database.spark
+        self._name = database.qualified(name)
+        self._fields = StructType.fromDDL(schema).fields
+        layout = "USING parquet PARTITIONED BY (version)"
+        if keys:
+            buckets = buckets or shuffle_partitions(self._spark)
+            layout += f" CLUSTERED BY (key_hash) SORTED BY ({keys[0]}) INTO {buckets} BUCKETS"
+        database.create()
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name} ({schema}, key_hash bigint, version string) {layout}")
+        definition = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {self._name} AS JSON").first()[0])
+        self.folder: str = definition["location"]
+        self._buckets: int | None = definition.get("num_buckets")
+        self._journal = Journal(self._spark, f"{self.folder}/_batches")
+
+    def versions(self) -> dict[str, str]:
+        """The version of each batch taken so far, oldest first."""
+        return dict(note.rsplit(" ", 1) for note in self._journal.notes())
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows that were written for one batch."""
-        return self._read_versions([self.batch_ids().index(batch_id)]).drop("version")
+        return self._plain(self._stored([self.versions()[batch_id]]))
 
-    def _commit(self, batch_id: str, rows: DataFrame) -> None:
-        taken = self.batch_ids()
+    def _commit(self, batch_id: str, hashed_rows: DataFrame) -> None:
+        taken = self.versions()
         if batch_id in taken:
             return
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._schema)))
-        typed.write.parquet(self._version_folder(len(taken)), "overwrite", self._partition_by)
-        self._journal.record(batch_id)
+        version = f"{len(taken):010d}-{uuid.uuid4().hex}"
+        placed = hashed_rows.repartition(self._buckets, "key_hash") if self._buckets else hashed_rows
+        placed.withColumn("version", F.lit(version)).write.insertInto(self._name)
+        self._journal.record(f"{batch_id} {version}")
+
+    def _stored(self, versions: Iterable[str]) -> DataFrame:
+        return self._spark.table(self._name).where(F.col("version").isin(*versions))
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        return typed.withColumn("key_hash", F.xxhash64(F.struct(*self.keys)))
 
-    def _read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of some versions, possibly none, with a ``version`` column."""
-        reader = self._spark.read.schema(f"{self._schema}, version int")
-        if not versions:
-            return reader.parquet()
-        return reader.option("basePath", self._folder).parquet(*map(self._version_folder, versions))
+    def _join_on_keys(self, hashed_rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join in which null matches null."""
+        others = others.select(F.col("key_hash").alias("other_hash"), F.struct(*self.keys).alias("other_keys"))
+        # Written as an equality, this would make Spark shuffle both sides by the keys.
+        same_keys = F.struct(*self.keys).between(F.col("other_keys"), F.col("other_keys"))
+        return hashed_rows.join(others, (F.col("key_hash") == F.col("other_hash")) & same_keys, how)
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self._folder}/version={version}"
+    @staticmethod
+    def _plain(stored: DataFrame) -> DataFrame:
+        return stored.drop("key_hash", "version")
 
 
 class AppendTable(VersionedTable):
     """A table that only grows."""
 
     def append(self, batch_id: str, rows: DataFrame) -> None:
-        self._commit(batch_id, rows)
+        self._commit(batch_id, self._hashed(rows))
+
+    def append_new(self, batch_id: str, rows: DataFrame, among: Column | None = None) -> None:
+        """Append the rows whose keys are not stored yet. ``among`` narrows down where they could be."""
+        stored = self._stored(self.versions().values())
+        if among is not None:
+            stored = stored.where(among)
+        self._commit(batch_id, self._join_on_keys(self._hashed(rows), stored, "left_anti"))
 
     def read(self) -> DataFrame:
-        return self._read_versions(range(len(self.batch_ids()))).drop("version")
+        return self._plain(self._stored(self.versions().values()))
+
+    def read_before(self, batch_id: str) -> DataFrame:
+        """The rows of earlier batches whose keys come again in this one."""
+        versions = self.versions()
+        earlier = self._stored(version for version in versions.values() if version < versions[batch_id])
+        return self._plain(self._join_on_keys(earlier, self._stored([versions[batch_id]]), "left_semi"))
 
 
 class KeyedTable(VersionedTable):
@@ -73,47 +113,36 @@ class KeyedTable(VersionedTable):
     copy now and then keeps the number of versions to read small.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, folder, schema)
-        self.keys = list(keys)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally ``only`` those whose keys occur in another table."""
-        rows = self._read_versions(self._live_versions())
-        if only is not None:
-            rows = lookup(rows, only.select(*self.keys), self.keys, "left_semi")
-        return self._latest(rows)
+    def read(self) -> DataFrame:
+        return self._plain(self._latest(self._stored(self.live_versions())))
 
     def upsert(self, batch_id: str, rows: DataFrame) -> None:
         """Replace or insert the keys of ``rows``."""
-        live = self._live_versions()
-        if live and live.stop % FULL_COPY_EVERY == 0:
-            rows = self._latest(self._read_versions(live).unionByName(rows.withColumn("version", F.lit(live.stop))))
+        rows, live = self._hashed(rows), self.live_versions()
+        if len(live) == FULL_COPY_EVERY:
+            newest = rows.withColumn("version", F.lit(f"{live[-1]}+"))
+            rows = self._latest(self._stored(live).unionByName(newest)).drop("version")
         self._commit(batch_id, rows)
 
     def merge(self, batch_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows`` into the stored rows of the same keys.
 
-        ``combine`` reduces rows of the table's columns to one per key. It is applied to the batch and then
+        ``combine`` reduces each key's rows to those that the table keeps. It is applied to the batch and then
         to that result together with the stored rows, so it must not care how its input was grouped before.
         """
-        taken = self.batch_ids()
+        taken = self.versions()
         if not taken:
             self.upsert(batch_id, combine(rows))
         elif batch_id not in taken:
-            with cached(combine(rows)) as changes:
-                # Filling the cache tells Spark the size, so a small batch spares the table a shuffle.
-                changes.count()
-                self.upsert(batch_id, combine(self.read(only=changes).unionByName(changes)))
-
-    def obsolete_folders(self) -> list[str]:
-        """The versions that a full copy has superseded. Retention may clear them once old readers are done."""
-        return [self._version_folder(version) for version in range(self._live_versions().start)]
-
-    def _live_versions(self) -> range:
-        count = len(self.batch_ids())
-        return range(max(count - 1, 0) // FULL_COPY_EVERY * FULL_COPY_EVERY, count)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest = versions.withColumn("newest", F.max("version").over(Window.partitionBy(*self.keys)))
-        return newest.where("version = newest").drop("version", "newest")
+            with cached(self._hashed(combine(rows))) as changes:
+                current = self._latest(self._join_on_keys(self._stored(self.live_versions()), changes, "left_semi"))
+                self.upsert(batch_id, combine(self._plain(changes).unionByName(self._plain(current))))
+
+    def live_versions(self) -> list[str]:
+        """The last full copy and what came after it. Retention may drop all other partitions."""
+        versions = list(self.versions().values())
+        return versions[max(len(versions) - 1, 0) // FULL_COPY_EVERY * FULL_COPY_EVERY :]
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy("key_hash", *self.keys))
+        return stored.withColumn("newest", newest).where("version = newest").drop("newest")

@@ -1,5 +1,6 @@
 """Jobs that follow a folder of arriving files with Structured Streaming.
 
-Sale dates can be weeks late or years off, and every such line must still count. So no watermark decides
-what is kept, and state that has to last for ever lives in tables rather than in executor memory.
+Sale dates can be weeks late or years off, and every such line must still count, so no watermark may decide
+what is kept. State that has to last for ever lives in bucketed tables instead of the state store. That also
+leaves adaptive execution on, which a stateful query would lose and which splits the joins of hot customers.
 """

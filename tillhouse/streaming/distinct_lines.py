@@ -1,10 +1,10 @@
 """Pass each order line on only once, however much later a source sends it again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, parse_sale_date
-from tillhouse.operators.joins import lookup
+from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.layouts import LAYOUTS
 from tillhouse.sources.tables import ORDER_LINE
 from tillhouse.sources.versioned import AppendTable
@@ -13,23 +13,23 @@ from tillhouse.sources.versioned import AppendTable
 class DistinctLines:
     """The distinct raw lines, compared as exact text, each appended by the batch that first brings it.
 
-    Copies share their sale date. So the table is laid out by year of sale, and a batch is compared
-    only with the stored lines of its own months rather than with the whole history.
+    Copies share their sale date. So the stored files are sorted by month of sale, and a batch is compared
+    only with the lines of its own months rather than with the whole history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self._lines = AppendTable(spark, f"{folder}/lines", f"{ORDER_LINE}, first_delivery date, sale_month date")
+    def __init__(self, database: CatalogDatabase):
+        self._line = LAYOUTS["transactions"].columns
+        schema = f"{ORDER_LINE}, first_delivery date, sale_month date"
+        self._lines = AppendTable(database, "distinct_lines", schema, ["sale_month", *self._line])
+        self.folder = self._lines.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        line = LAYOUTS["transactions"].columns
         sale_month = month_start(parse_sale_date(F.col("sale_date"))).alias("sale_month")
         # The calendar bounds this list.
         months = [row.sale_month for row in raw_lines.select(sale_month).distinct().collect()]
-        stored = self._lines.read().where(F.col("sale_month").isin(months) | F.col("sale_month").isNull())
-        arrived = raw_lines.groupBy(*line).agg(F.min("delivery_date").alias("first_delivery"))
-        fresh = lookup(arrived, stored.select(*line), line, "left_anti").select("*", sale_month)
-        self._lines.append(batch_id, fresh.sortWithinPartitions("sale_month"))
+        same_months = F.col("sale_month").isin(months) | F.col("sale_month").isNull()
+        arrived = raw_lines.groupBy(*self._line).agg(F.min("delivery_date").alias("first_delivery"), sale_month)
+        self._lines.append_new(batch_id, arrived, among=same_months)
 
     def read(self) -> DataFrame:
         return self._lines.read().drop("sale_month")

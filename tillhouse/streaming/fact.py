@@ -26,7 +26,7 @@ class StreamedFact:
     def follow(self, inbox: Inbox) -> list[StreamingQuery]:
         """Start or resume the two jobs that fill the tables."""
         lines = inbox.read()
-        accepted = fact_transactions(stamp_delivery_date(lines).hint("rebalance", *LOAD_DATE_COLUMNS))
+        accepted = stamp_delivery_date(fact_transactions(lines))
         writers = {
             "fact": accepted.writeStream.partitionBy(*LOAD_DATE_COLUMNS),
             "quarantine": rejected_lines(lines).writeStream,

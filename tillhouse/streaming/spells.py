@@ -1,57 +1,81 @@
 """Each customer's spells of buying, kept right when a late line extends one or bridges two."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.reshaping import money_as_double
+from tillhouse.functions.numbers import MONEY, sum_or_zero
+from tillhouse.operators.reshaping import money_as_double, union_by_name
+from tillhouse.plans.marts import sums_of
 from tillhouse.plans.star import ORDER_KEY, dated_sale_lines, fact_transactions
+from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.versioned import AppendTable, KeyedTable
 
 MAX_GAP_DAYS = 30
 
+_SPELL = ("customer_no", "first_day", "last_day")
+_TOTALS = ("total_orders", "total_sales")
+
 
 class BuyingSpells:
     """Runs of purchase days at most ``max_gap_days`` apart, with their exact orders and sales.
 
-    Sales are stored per order and day. Each batch redraws the spells of the customers in it.
+    A batch is merged into the stored spells; a customer's earlier purchases are not added up again. An
+    order with lines on several days may count in two spells, and must count once if they are joined. So a
+    spell's orders are stored by ``seen_on``: their last day before the spell, which for most is null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = MAX_GAP_DAYS):
-        self.folder = folder
+    def __init__(self, database: CatalogDatabase, max_gap_days: int = MAX_GAP_DAYS):
+        order_day = f"customer_no string, transaction_no string, sold_on date, amount {MONEY}"
+        spell = (
+            f"customer_no string, first_day date, last_day date, seen_on date, total_orders bigint, total_sales {MONEY}"
+        )
+        self._order_days = AppendTable(database, "order_days", order_day, ORDER_KEY)
+        self._spells = KeyedTable(database, "buying_spells", spell, ["customer_no"])
         self._max_gap_days = max_gap_days
-        purchase = f"customer_no string, transaction_no string, sold_on date, amount {MONEY}"
-        spell = f"customer_no string, first_day date, last_day date, total_orders bigint, total_sales {MONEY}"
-        self._purchases = AppendTable(spark, f"{folder}/purchases", purchase)
-        self._spells = KeyedTable(spark, f"{folder}/spells", spell, ["customer_no"])
+        self.folder = self._spells.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
         lines = dated_sale_lines(fact_transactions(raw_lines))
-        self._purchases.append(batch_id, lines.groupBy(*ORDER_KEY, "sold_on").agg(F.sum("amount").alias("amount")))
-        buyers = self._purchases.read_batch(batch_id).select("customer_no").distinct()
-        purchases = lookup(self._purchases.read(), buyers, "customer_no", "left_semi")
-        self._spells.upsert(batch_id, buying_spells(purchases, self._max_gap_days))
+        self._order_days.append(batch_id, lines.groupBy(*ORDER_KEY, "sold_on").agg(*sums_of("amount")))
+        changes = _one_day_spells(self._order_days.read_batch(batch_id), self._order_days.read_before(batch_id))
+        self._spells.merge(batch_id, changes, self._join_close_spells)
 
     def read(self) -> DataFrame:
         """All spells, those that may still grow included."""
-        return money_as_double(self._spells.read())
+        return money_as_double(self._spells.read().groupBy(*_SPELL).agg(*sums_of(*_TOTALS)))
+
+    def _join_close_spells(self, spells: DataFrame) -> DataFrame:
+        # Once summed, a customer's rows differ only in their dates, so the calendar bounds the windows.
+        spells = spells.groupBy(*_SPELL, "seen_on").agg(*sums_of(*_TOTALS))
+        in_order = Window.partitionBy("customer_no").orderBy("first_day")
+        reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        is_close = F.datediff("first_day", reached) <= self._max_gap_days
+        joined = (
+            spells.withColumn("opens_on", F.when(is_close, None).otherwise(F.col("first_day")))
+            .withColumn("first_day", F.max("opens_on").over(in_order))
+            .withColumn("last_day", F.max("last_day").over(Window.partitionBy("customer_no", "first_day")))
+        )
+        seen_on = F.col("seen_on")
+        new_in_spell = seen_on.isNull() | (seen_on < F.col("first_day"))
+        return joined.groupBy(*_SPELL, F.when(new_in_spell, seen_on).alias("seen_on")).agg(
+            sum_or_zero(F.col("total_orders"), where=new_in_spell).alias("total_orders"), *sums_of("total_sales")
+        )
 
 
-def buying_spells(purchases: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
-    """The spells in dated lines or sums of them.
+def _one_day_spells(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What the ``arrived`` days of some orders change, given the ``earlier`` days of the same orders.
 
-    Spells are drawn over a customer's distinct days, which the calendar bounds, and the orders join
-    them afterwards. A session window would pass all orders of a huge account through one task.
+    Every day of an order is counted with the day before it, and what was counted so far is taken back.
     """
-    in_order = Window.partitionBy("customer_no").orderBy("sold_on")
-    gap = F.datediff("sold_on", F.lag("sold_on").over(in_order))
-    days = purchases.select("customer_no", "sold_on").distinct().withColumn("starts", gap > max_gap_days)
-    days = days.select("customer_no", "sold_on", F.count_if("starts").over(in_order).alias("spell"))
-    spells = lookup(purchases, days, ["customer_no", "sold_on"]).groupBy("customer_no", "spell")
-    return spells.agg(
-        F.min("sold_on").alias("first_day"),
-        F.max("sold_on").alias("last_day"),
-        F.count_distinct("transaction_no").alias("total_orders"),
-        F.sum("amount").alias("total_sales"),
-    ).drop("spell")
+    known = earlier.select(*ORDER_KEY, "sold_on", F.col("sold_on").alias("known_day"))
+    days = union_by_name(arrived, known, fill_missing=True).groupBy(*ORDER_KEY, "sold_on")
+    days = days.agg(*sums_of("amount"), F.max("known_day").alias("known_day"))
+    before = Window.partitionBy(*ORDER_KEY).orderBy("sold_on").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumns({"seen_on": F.max("sold_on").over(before), "was_seen_on": F.max("known_day").over(before)})
+    counted = F.struct("seen_on", F.lit(1).alias("total_orders"), F.col("amount").alias("total_sales"))
+    taken_back = F.struct(
+        F.col("was_seen_on").alias("seen_on"), F.lit(-1).alias("total_orders"), F.lit(None).alias("total_sales")
+    )
+    changes = F.when(F.col("known_day").isNull(), F.array(counted)).otherwise(F.array(counted, taken_back))
+    day = F.col("sold_on")
+    return days.select("customer_no", day.alias("first_day"), day.alias("last_day"), F.inline(changes))

@@ -1,6 +1,6 @@
 """Weekly sales per country that close after a grace period."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
@@ -9,7 +9,8 @@ from tillhouse.operators.placement import run_together
 from tillhouse.operators.reshaping import compute_once, money_as_double
 from tillhouse.plans.marts import line_totals, sums_of
 from tillhouse.plans.star import Star, fact_transactions, sale_lines
-from tillhouse.sources.versioned import AppendTable, KeyedTable
+from tillhouse.sources.catalog import CatalogDatabase
+from tillhouse.sources.versioned import FEW_BUCKETS, AppendTable, KeyedTable
 
 GRACE_DAYS = 28
 
@@ -27,13 +28,13 @@ class WeeklySales:
     the clock or the cut into batches. Countries come from the dimensions of ``star``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, star: Star, grace_days: int = GRACE_DAYS):
-        self.folder = folder
+    def __init__(self, database: CatalogDatabase, star: Star, grace_days: int = GRACE_DAYS):
+        schema = f"week_start date, country string, line_count bigint, total_quantity bigint, total_sales {MONEY}"
+        self._weeks = KeyedTable(database, "weekly_sales", schema, ["week_start", "country"], FEW_BUCKETS)
+        self._set_aside = AppendTable(database, "lines_set_aside", _SET_ASIDE)
         self._star = star
         self._grace_days = grace_days
-        schema = f"week_start date, country string, line_count bigint, total_quantity bigint, total_sales {MONEY}"
-        self._weeks = KeyedTable(spark, f"{folder}/weeks", schema, ["week_start", "country"])
-        self._set_aside = AppendTable(spark, f"{folder}/set_aside", _SET_ASIDE)
+        self.folder = self._weeks.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
         sold_on, delivered = F.col("sold_on"), F.col("delivery_date")
