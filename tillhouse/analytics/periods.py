@@ -1,10 +1,11 @@
-"""Sales over time: subtotals, growth, trailing sums and monthly leaders."""
+"""Sales over time: subtotals, growth and its causes, trailing sums and monthly leaders."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part, month_start
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import ratio, sum_or_zero
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import with_rank
 from tillhouse.plans.marts import TOP_PRODUCTS, line_totals, sums_of
@@ -45,7 +46,7 @@ def monthly_sales_growth(monthly_mart: DataFrame) -> DataFrame:
     Growth is null where the earlier month had no sales or lies before the country's first.
     """
     in_order = Window.partitionBy("country").orderBy("first_day")
-    dated = monthly_mart.where(F.col("year").isNotNull()).withColumn("first_day", F.make_date("year", "month", F.lit(1)))
+    dated = monthly_mart.dropna(subset="year").withColumn("first_day", F.make_date("year", "month", F.lit(1)))
     next_with_sales = F.lead("first_day").over(in_order)
     span = F.coalesce(F.months_between(next_with_sales, "first_day").cast("int"), F.lit(1))
     filled = dated.withColumn("span", span).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
@@ -71,6 +72,36 @@ def monthly_sales_growth(monthly_mart: DataFrame) -> DataFrame:
     )
 
 
+def sales_bridge(star: Star) -> DataFrame:
+    """Why each country's sales differ from the year before, for years with sales in both.
+
+    Four effects lead from ``previous_sales`` to ``total_sales``. Products sold in both years contribute their
+    change in units at the old mean price as volume, and the rest as price. The others are new or lost.
+    """
+    lines = star.dated_lines.withColumn("year", F.year("sold_on"))
+    sold = star.with_known_country(lines, salted_lookup).groupBy("country", "product_no", "year").agg(*line_totals())
+    # Each total appears in its own year and, as the old figure, in the next.
+    twice = sold.withColumn("age", F.explode(F.lit([0, 1]))).withColumn("year", F.col("year") + F.col("age"))
+    products = twice.groupBy("country", "year", "product_no").agg(
+        *(
+            F.max(F.when(F.col("age") == age, F.col(f"total_{figure}"))).alias(prefix + figure)
+            for age, prefix in enumerate(("", "old_"))
+            for figure in ("sales", "quantity")
+        )
+    )
+    sales, old_sales, units, old_units = map(F.col, ("sales", "old_sales", "quantity", "old_quantity"))
+    at_old_price = old_sales * ratio(units, old_units)
+    bridge = products.groupBy("country", "year").agg(
+        F.sum(old_sales).alias("previous_sales"),
+        sum_or_zero(sales - at_old_price).alias("price_effect"),
+        sum_or_zero(at_old_price - old_sales).alias("volume_effect"),
+        sum_or_zero(sales, where=old_units.isNull()).alias("new_products_effect"),
+        sum_or_zero(-old_sales, where=units.isNull()).alias("lost_products_effect"),
+        F.sum(sales).alias("total_sales"),
+    )
+    return bridge.dropna(subset=["previous_sales", "total_sales"])
+
+
 def daily_sales_trend(star: Star) -> DataFrame:
     """Per country and selling day: sales of the day and the last 7 and 28, and exact customers of the last 28.
 
@@ -100,9 +131,9 @@ def daily_sales_trend(star: Star) -> DataFrame:
 
 def monthly_top_products(star: Star, k: int = TOP_PRODUCTS) -> DataFrame:
     """Each country's ``k`` best products of each month, with their rank among all products the month before."""
-    lines = star.with_known_country(star.dated_lines).withColumn("first_day", month_start(F.col("sold_on")))
+    lines = star.dated_lines.withColumn("first_day", month_start(F.col("sold_on")))
     key = ["country", "first_day", "product_no"]
-    totals = lines.groupBy(*key).agg(F.sum("amount").alias("total_sales"))
+    totals = star.with_known_country(lines, salted_lookup).groupBy(*key).agg(F.sum("amount").alias("total_sales"))
     ranked = with_rank(totals, ["country", "first_day"], "total_sales").withColumn("rank", F.col("rank").cast("int"))
     leaders = materialize(ranked.where(F.col("rank") <= k))
     month_before = ranked.select(

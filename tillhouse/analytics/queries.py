@@ -22,6 +22,11 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(periods.monthly_sales_growth(monthly_sales(Star.from_extracts(spark, data_dir))))
 
 
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's yearly change in sales, split into price, volume, new products and lost products."""
+    return money_as_double(periods.sales_bridge(Star.from_extracts(spark, data_dir)))
+
+
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country day by day, with trailing sales and active customers."""
     return money_as_double(periods.daily_sales_trend(Star.from_extracts(spark, data_dir)))

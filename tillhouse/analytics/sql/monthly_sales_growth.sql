@@ -7,7 +7,9 @@ WITH months AS (
 ),
 series AS (
     SELECT country, month_no, coalesce(sales, 0) AS sales
-    FROM (SELECT country, unnest(generate_series(min(month_no), max(month_no))) AS month_no FROM months GROUP BY country)
+    FROM (
+        SELECT country, unnest(generate_series(min(month_no), max(month_no))) AS month_no FROM months GROUP BY country
+    )
     LEFT JOIN months USING (country, month_no)
 )
 SELECT

@@ -1,5 +1,5 @@
 """Inspecting delivered files line by line before they are loaded.
 
 Everything here works on a table of lines: ``source_name``, ``file_name``, ``line_no`` and ``line_text``.
-Each line is judged alone, so a broken one never swallows the next and a huge file is spread over tasks.
+Each line is checked alone, so a broken one never swallows the next and a huge file is spread over tasks.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.deliveries.lines import FILE_KEY
 from tillhouse.functions.text import ascii_lower, csv_fields
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.placement import materialize, run_together
 from tillhouse.operators.reshaping import compute_once
 from tillhouse.sources.layouts import LAYOUTS
@@ -64,37 +64,37 @@ def validate_source_files(lines: DataFrame, output_root: str) -> DataFrame:
     Good lines go to ``output_root/good/<source>`` as text columns, bad ones unchanged and with a
     ``reason`` to ``output_root/quarantine``. Both are replaced. Empty lines are only counted.
     """
-    judged = materialize(_judge(lines))
-    outputs = {"quarantine": judged.where("verdict = 'bad'").select(*FILE_KEY, "line_no", "line_text", "reason")}
+    checked = materialize(_check_lines(lines))
+    outputs = {"quarantine": checked.where("status = 'bad'").select(*FILE_KEY, "line_no", "line_text", "reason")}
     for source, layout in LAYOUTS.items():
         values = [F.nullif(F.get("fields", i), F.lit("")).alias(name) for i, name in enumerate(layout.columns)]
-        good = judged.where((F.col("source_name") == source) & (F.col("verdict") == "good"))
+        good = checked.where((F.col("source_name") == source) & (F.col("status") == "good"))
         outputs[f"good/{source}"] = good.select("file_name", "line_no", *values)
     run_together(
         lines.sparkSession,
         [partial(rows.write.parquet, f"{output_root}/{folder}", "overwrite") for folder, rows in outputs.items()],
     )
-    verdict = F.col("verdict")
-    return judged.groupBy(*FILE_KEY, "header_ok").agg(
-        *(F.count_if(verdict == kind).alias(f"{kind}_lines") for kind in ("good", "bad", "empty")),
-        F.min(F.when(verdict == "bad", F.col("line_no"))).alias("first_bad_line"),
+    status = F.col("status")
+    return checked.groupBy(*FILE_KEY, "header_ok").agg(
+        *(F.count_if(status == kind).alias(f"{kind}_lines") for kind in ("good", "bad", "empty")),
+        F.min(F.when(status == "bad", F.col("line_no"))).alias("first_bad_line"),
     )
 
 
-def _judge(lines: DataFrame) -> DataFrame:
-    """Every CSV line with its ``verdict`` (header, empty, good or bad) and, if bad, the ``reason``."""
+def _check_lines(lines: DataFrame) -> DataFrame:
+    """Every CSV line with its ``status`` (header, empty, good or bad) and, if bad, the ``reason``."""
     reason = (
         F.when(~F.col("header_ok"), "unexpected_header")
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.array_size("fields") != F.array_size("header"), "wrong_field_count")
     )
-    verdict = (
+    status = (
         F.when(F.col("is_header"), "header")
         .when(F.col("line_text") == "", "empty")
         .when(reason.isNull(), "good")
         .otherwise("bad")
     )
-    return _split_lines(lines).withColumns({"verdict": verdict, "reason": reason}).drop("header")
+    return _split_lines(lines).withColumns({"status": status, "reason": reason}).drop("header")
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     )
     headers = first_lines.select(*FILE_KEY, "header_no", _fields().alias("header"))
     headers = headers.withColumn("header_ok", F.transform("header", ascii_lower).eqNullSafe(expected))
-    split = compute_once(lookup(lines, materialize(headers), FILE_KEY), {"fields": _fields()})
+    split = compute_once(salted_lookup(lines, materialize(headers), FILE_KEY), {"fields": _fields()})
     return split.withColumn("is_header", F.col("line_no") == F.col("header_no")).drop("header_no")
 
 

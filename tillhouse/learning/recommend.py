@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import top_ranked, with_row_number
 from tillhouse.operators.reshaping import both_ways, union_by_name
+from tillhouse.plans.marts import sums_of
 
 # A rule "who buys a also buys b" needs this many shared orders and must raise b's chance by this much.
 MIN_RULE_ORDERS = 3
@@ -51,7 +52,7 @@ def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> Dat
         owned.select("customer_no", "product_no", "times"),
         fill_missing=True,
     )
-    candidates = entries.groupBy("customer_no", "product_no").agg(F.sum("pull").alias("pull"), F.max("times").alias("times"))
+    candidates = entries.groupBy("customer_no", "product_no").agg(*sums_of("pull", "times"))
     score = F.col("popularity") + _TASTE_WEIGHT * F.coalesce(F.col("pull").cast("double"), F.lit(0.0))
     scored = lookup(candidates.where(F.col("times").isNull()), products, "product_no").withColumn("score", score)
     best = top_ranked(scored, ["customer_no"], [F.desc("score"), F.col("product_no")], k)

@@ -50,7 +50,7 @@ def unusual_orders(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
     # Buying only familiar products is never suspicious.
     departures = {trait: F.abs(f"{trait}_z") for trait in _LEAST_SPREAD} | {"mix": F.col("mix_z")}
-    greatest = F.greatest(*(F.struct(z.alias("score"), F.lit(trait).alias("reason")) for trait, z in departures.items()))
+    greatest = F.greatest(*(F.struct(z.alias("score"), F.lit(name).alias("reason")) for name, z in departures.items()))
     flagged = scored.withColumns({"score": greatest["score"], "reason": greatest["reason"]})
     return flagged.where(F.col("score") >= threshold)
 

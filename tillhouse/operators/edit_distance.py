@@ -58,7 +58,7 @@ def _sign(texts: DataFrame, cases: list[tuple[int, int, int]], segments: int) ->
     segment, before, after = (F.get("case", place) for place in range(3))
     rest = F.col("rest")
     unedited_length = F.length(rest) - before - after
-    start, end = (floor_div(number * unedited_length, segments).cast("int") + before for number in (segment, segment + 1))
+    start, end = (floor_div(cut * unedited_length, segments).cast("int") + before for cut in (segment, segment + 1))
     signed = {
         "signature": F.xxhash64("signature", unedited_length, segment, F.substr(rest, start + 1, end - start)),
         "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),

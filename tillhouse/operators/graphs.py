@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs, given as links from ``a`` to ``b``.
 
-No node's neighbours are ever gathered, so a hub may touch most of the graph. Iterations are cut by
-reliable checkpoints, so a lost executor costs a few steps and not the whole run.
+No node's neighbours are ever gathered, so a hub may touch most of the graph. Iterations are saved to
+shared storage, so a lost executor costs a few steps and not the whole run.
 """
 
 from pyspark.sql import DataFrame
@@ -25,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond", which about halve the length of a chain each time.
     """
     downhill = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
-    downhill = checkpoint(downhill.where("node <> lower").distinct())
+    downhill = materialize(downhill.where("node <> lower").distinct())
     while not _are_stars(downhill):
-        downhill = checkpoint(_small_star(_large_star(downhill)))
+        downhill = materialize(_small_star(_large_star(downhill)))
     return downhill.withColumnRenamed("lower", "component")
 
 
@@ -66,25 +66,24 @@ def page_rank(
     return scores
 
 
-def label_propagation(links: DataFrame, max_iterations: int = 10) -> DataFrame:
+def label_propagation(links: DataFrame, iterations: int = 8) -> DataFrame:
     """A community ``label`` for each linked ``node``, after Raghavan, Albert and Kumara (2007).
 
-    Every node repeatedly takes the label with the most link ``weight`` behind it, the least on a tie,
-    until none changes. It also votes for its own with the weight of its best link, which keeps two
-    nodes from swapping labels for ever. With integer weights the result does not depend on row order.
+    Every node repeatedly takes the label with the most link ``weight`` behind it, the least on a tie. A vote
+    for its own label, as heavy as its best link, keeps two nodes from swapping labels for ever, but would
+    also keep the halves of a community apart. So a hash lets it count half of the time, and at the end.
+    With integer weights the result does not depend on row order.
     """
-    arcs = _arcs(links)
-    own_votes = arcs.groupBy("node").agg(F.col("node").alias("other"), F.max("weight").alias("weight"))
-    votes = checkpoint(arcs.unionByName(own_votes))
-    labels = votes.where("node = other").select("node", F.col("node").alias("label"))
-    for _ in range(max_iterations):
-        tally = lookup(votes, labels.select("node", "label"), "node").groupBy("other", "label")
-        tally = tally.agg((-F.sum("weight")).alias("lost_by"), F.every(F.expr("node <> other")).alias("changed"))
-        winners = tally.groupBy("other").agg(F.min(F.struct("lost_by", "label", "changed")).alias("winner"))
-        labels = checkpoint(winners.select(F.col("other").alias("node"), "winner.label", "winner.changed"))
-        if labels.where("changed").isEmpty():
-            break
-    return labels.select("node", "label")
+    arcs = materialize(_arcs(links))
+    own_votes = materialize(arcs.groupBy("node").agg(F.col("node").alias("other"), F.max("weight").alias("weight")))
+    labels = own_votes.select("node", F.col("node").alias("label"))
+    for step in range(1, iterations + 1):
+        staying = own_votes if step == iterations else own_votes.where(F.xxhash64("node", F.lit(step)) < 0)
+        votes = lookup(arcs.unionByName(staying), labels, "node")
+        tally = votes.groupBy("other", "label").agg(F.sum("weight").alias("weight"))
+        winners = tally.groupBy("other").agg(F.min_by("label", F.struct(-F.col("weight"), "label")))
+        labels = materialize(winners.toDF("node", "label"))
+    return labels
 
 
 def _arcs(links: DataFrame) -> DataFrame:

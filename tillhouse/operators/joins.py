@@ -1,10 +1,18 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.placement import shuffle_partitions
+
+Lookup = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+# So many of the commonest keys are salted, which leaves no other with half a percent of the rows.
+HOT_KEYS = 200
+_SAMPLED_SHARE = 0.01
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table`` on equally named columns. Null matches null.
@@ -15,11 +23,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     just grouped by the key, or the result is grouped by it next. A null-safe comparison hashes
     differently from a grouping, so it always gets shuffles of its own.
     """
-    aliases = {key: f"_lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    aliases = {key: f"_lookup_{key}" for key in _as_list(keys)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`lookup`, for rows that have not been aggregated and may be copies of one another.
+
+    Copies compress so well that adaptive execution, which goes by bytes, does not see their skew. So unless
+    ``table`` is small enough to broadcast, the hottest keys are dealt out over all shuffle partitions and
+    their rows of ``table`` are copied to each. The keys are found in a sample of ``rows`` or, where that is
+    cheaper, of a table ``like`` them. The sample affects the balance only, never the result.
+    """
+    if _is_broadcast(table):
+        return lookup(rows, table, keys, how)
+    key_hash = F.xxhash64(*_as_list(keys))
+    sample = (rows if like is None else like).select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    hottest = sample.groupBy("key").count().orderBy(F.desc("count")).take(HOT_KEYS)
+    salts = F.when(key_hash.isin([row.key for row in hottest]), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*_as_list(keys), "_salt"], how).drop("_salt")
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
     """Give each row the columns of its key's latest version with ``valid_from`` at or before its ``day``.
 
@@ -35,3 +64,13 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: s
     in_force = F.last("_version", ignorenulls=True).over(versions_first.rowsBetween(Window.unboundedPreceding, 0))
     matched = timeline.withColumn("_version", F.when(F.col("_day").isNotNull(), in_force))
     return matched.where(F.col("_row").isNotNull()).select("_row.*", "_version.*")
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -7,12 +7,16 @@ from contextlib import contextmanager
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.scratch import scratch_root, temporary_folder
+from tillhouse.sources.scratch import runs_in_one_process, scratch_root, temporary_folder
+
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session is set to spread a large table over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to spread a large table over: the session's setting or, if a local one has none, its cores."""
+    if runs_in_one_process(spark):
+        return int(spark.conf.get(_SHUFFLE_SETTING, str(spark.sparkContext.defaultParallelism)))
+    return int(spark.conf.get(_SHUFFLE_SETTING))
 
 
 def rebalance(df: DataFrame, partitions: int = 4) -> DataFrame:
@@ -45,7 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint. It starts faster than a table, which suits loops."""
+    """Cut the lineage with a reliable checkpoint, which starts faster than a table and keeps the partitions.
+
+    It also keeps Spark's estimate of the size. A loop that joins its result with itself squares that number
+    each time until planning stalls, so such a loop must use :func:`materialize`.
+    """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_root(df.sparkSession))

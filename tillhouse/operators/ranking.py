@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ceil_div
-from tillhouse.operators.placement import checkpoint, materialize
+from tillhouse.operators.placement import checkpoint, materialize, shuffle_partitions
 
 GROUP_ROWS = "group_rows"
 
@@ -23,11 +23,12 @@ def with_row_number(
     df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], name: str = "row_no"
 ) -> DataFrame:
     """Add each row's place in its group, from 1, and the size of the group as ``group_rows``."""
-    rows = _in_pieces(df, group_by, order_by, _place=F.row_number().over(_within_piece(order_by)))
-    pieces = rows.groupBy(*_PIECE).agg(F.count("*").alias("_rows"))
-    offsets = pieces.select(*_PIECE, _before("_rows").alias("_offset"), _in_group("_rows").alias(GROUP_ROWS))
-    place = F.col("_offset") + F.col("_place")
-    return rows.join(materialize(offsets), _PIECE).select(*df.columns, place.alias(name), GROUP_ROWS)
+    in_order = df.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+    rows = checkpoint(_mark_pieces(in_order, group_by).withColumn("_id", F.monotonically_increasing_id()))
+    pieces = rows.groupBy(*_PIECE).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+    offset = _before("_rows") + 1 - F.col("_first_id")
+    offsets = pieces.select(*_PIECE, offset.alias("_offset"), _in_group("_rows").alias(GROUP_ROWS))
+    return _with_offsets(rows, offsets).select(*df.columns, (F.col("_id") + F.col("_offset")).alias(name), GROUP_ROWS)
 
 
 def with_rank(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
@@ -47,7 +48,7 @@ def with_rank(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     begun_at = F.min(F.col("_offset") + F.col("_end._rank")).over(Window.partitionBy("_group", "_end._value"))
     offsets = ends.withColumn("_first_rank", begun_at).where("_side = 0").select(*_PIECE, "_offset", "_first_rank")
     rank = F.when(F.col("_rank") == 1, F.col("_first_rank")).otherwise(F.col("_offset") + F.col("_rank"))
-    return rows.join(materialize(offsets), _PIECE).select(*df.columns, rank.alias("rank"))
+    return _with_offsets(rows, offsets).select(*df.columns, rank.alias("rank"))
 
 
 def with_running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], value: str) -> DataFrame:
@@ -61,7 +62,7 @@ def with_running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequenc
         _before("_sum").alias("_sum_before"),
         _in_group("_sum").alias("group_total"),
     )
-    return rows.join(materialize(offsets), _PIECE).select(
+    return _with_offsets(rows, offsets).select(
         *df.columns,
         (F.col("_offset") + F.col("_place")).alias("row_no"),
         (F.col("_sum_before") + F.zeroifnull("_so_far")).alias("running_total"),
@@ -102,12 +103,22 @@ def exact_percentiles(
     )
 
 
-def _in_pieces(df: DataFrame, group_by: Sequence[str], cut_by: Sequence[Column], **per_piece: Column) -> DataFrame:
-    """Cut the groups into pieces and add columns that are computed within each."""
+def _in_pieces(df: DataFrame, group_by: Sequence[str], cut_by: Sequence[Column], **windowed: Column) -> DataFrame:
+    """Cut the groups into pieces and add columns that windows compute within each."""
+    cut = _mark_pieces(df.repartitionByRange(*group_by, *cut_by), group_by)
+    # Left alone, the window would hash the pieces and pile several into one task.
+    return checkpoint(cut.repartitionById(shuffle_partitions(df.sparkSession), "_partition").withColumns(windowed))
+
+
+def _mark_pieces(cut: DataFrame, group_by: Sequence[str]) -> DataFrame:
     # Structs compare equal even if they hold nulls, so the null group can be joined like any other.
     group = F.struct(*group_by) if group_by else F.lit(0)
-    cut = df.repartitionByRange(*group_by, *cut_by).withColumns({"_group": group, "_partition": F.spark_partition_id()})
-    return checkpoint(cut.withColumns(per_piece))
+    return cut.withColumns({"_group": group, "_partition": F.spark_partition_id()})
+
+
+def _with_offsets(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Storing the offsets tells Spark their size. Unless there are very many groups, the rows then stay put."""
+    return rows.join(materialize(offsets), _PIECE, "left")
 
 
 def _within_piece(order_by: Sequence[Column]) -> WindowSpec:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.ranking import top_ranked, with_rank
 from tillhouse.plans.star import Star
 
@@ -21,10 +22,14 @@ def sums_of(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def product_totals(star: Star) -> DataFrame:
+    """Totals per country and product number. Sales without a country form a group too."""
+    return star.with_country(star.lines, salted_lookup).groupBy("country", "product_no").agg(*line_totals())
+
+
 def sales_by_product(star: Star) -> DataFrame:
-    """Totals per country and product. Sales without a country or a product name form groups too."""
-    totals = star.with_country(star.lines).groupBy("country", "product_no").agg(*line_totals())
-    return star.with_product_name(totals).select("country", *PRODUCT_TOTALS)
+    """The product totals with each product's name, null if unknown."""
+    return star.with_product_name(product_totals(star)).select("country", *PRODUCT_TOTALS)
 
 
 def product_ranking(product_sales: DataFrame) -> DataFrame:
@@ -38,9 +43,10 @@ def top_products(ranking: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     return ranking.where(F.col("rank") <= k).select(F.col("country_name").alias("country"), *PRODUCT_TOTALS, "rank")
 
 
-def best_products(product_sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """The rows of :func:`top_products` straight from the totals, which spares ranking all the others."""
-    return top_ranked(product_sales, ["country"], [F.desc("total_sales")], k)
+def best_products(star: Star, totals: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+    """The rows of :func:`top_products` straight from the totals, which spares ranking and naming all the others."""
+    best = top_ranked(totals, ["country"], [F.desc("total_sales")], k)
+    return star.with_product_name(best).select("country", *PRODUCT_TOTALS, "rank")
 
 
 def sales_by_country_year(star: Star) -> DataFrame:

@@ -54,7 +54,8 @@ def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's five best-selling products, without storing anything on the way."""
-    return money_as_double(marts.best_products(marts.sales_by_product(Star.from_extracts(spark, data_dir))))
+    tables = Star.from_extracts(spark, data_dir)
+    return money_as_double(marts.best_products(tables, marts.product_totals(tables)))
 
 
 def sales_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:

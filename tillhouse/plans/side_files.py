@@ -33,7 +33,8 @@ def rate_midpoints(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     loads = union_all(*(read_delimited(spark, path, schema=RATE_FILE_SCHEMA) for path in paths))
     low, high = F.col("lcl"), F.col("ucl")
-    return conform_columns(loads, SHORT_LIMIT_NAMES).withColumns({"avg": midpoint(low, high), "lcl2": low, "ucl2": high})
+    derived = {"avg": midpoint(low, high), "lcl2": low, "ucl2": high}
+    return conform_columns(loads, SHORT_LIMIT_NAMES).withColumns(derived)
 
 
 def count_words(spark: SparkSession, text_folder: str, output_folder: str) -> DataFrame:

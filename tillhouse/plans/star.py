@@ -5,7 +5,7 @@ Text is never trimmed or recased, because keys differ by case and leading zeros.
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import parse_sale_date
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.cleaning import cast_columns, dedup_by_key, keep_positive, require_fields
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup, salted_lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.reshaping import compute_once
 from tillhouse.sources.tables import source_reader
@@ -131,26 +131,31 @@ class Star:
     def products(self) -> DataFrame:
         return self.table("dim_products").select("product_no", "product_name")
 
-    def with_customer(self, rows: DataFrame) -> DataFrame:
-        """Add the customer's attributes and ``country`` by ``customer_no``; null where a lookup fails."""
-        return lookup(lookup(rows, self.customers, "customer_no"), self.countries, "country_id")
+    def with_customer(self, rows: DataFrame, join: Lookup = lookup) -> DataFrame:
+        """Add the customer's attributes and ``country`` by ``customer_no``; null where a lookup fails.
 
-    def with_country(self, rows: DataFrame) -> DataFrame:
+        Here and below, single lines rather than totals should be joined with ``salted_lookup``.
+        """
+        return lookup(join(rows, self.customers, "customer_no"), self.countries, "country_id")
+
+    def with_country(self, rows: DataFrame, join: Lookup = lookup) -> DataFrame:
         """Add only the customer's ``country``, null if unknown."""
-        return self.with_customer(rows).select(*rows.columns, "country")
+        homes = self.customers.select("customer_no", "country_id")
+        return lookup(join(rows, homes, "customer_no"), self.countries, "country_id").drop("country_id")
 
-    def with_known_country(self, rows: DataFrame) -> DataFrame:
+    def with_known_country(self, rows: DataFrame, join: Lookup = lookup) -> DataFrame:
         """Add the customer's ``country`` and drop the rows that have none."""
-        return self.with_country(rows).where(F.col("country").isNotNull())
+        return self.with_country(rows, join).where(F.col("country").isNotNull())
 
-    def with_product_name(self, rows: DataFrame) -> DataFrame:
+    def with_product_name(self, rows: DataFrame, join: Lookup = lookup) -> DataFrame:
         """Add ``product_name`` by ``product_no``, null if unknown."""
-        return lookup(rows, self.products, "product_no")
+        return join(rows, self.products, "product_no")
 
 
 def enrich_sales(star: Star) -> DataFrame:
     """Every fact row with its day, product name, country and amount. None is lost or multiplied."""
-    return star.with_product_name(star.with_customer(star.lines)).select(
+    join = partial(salted_lookup, like=star.fact)
+    return star.with_product_name(star.with_customer(star.lines, join), join).select(
         "transaction_no",
         "sold_on",
         "product_no",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, numbers, text
 from tillhouse.operators import cleaning, counting, reshaping
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.reshaping import money_as_double
 from tillhouse.plans.star import LINE_KEYS, Star
 from tillhouse.registers.harmonize import FLAT_CONSTANTS, FLAT_DROPS, FLAT_RENAMES, NESTED_PATHS
@@ -56,9 +57,8 @@ def parse_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way in which a sale date is written, its number of lines, and the day, year and month read from it."""
     spellings = read_extract(spark, data_dir, "raw_transactions").groupBy("sale_date")
     day = dates.parse_sale_date(F.col("sale_date"))
-    return spellings.agg(
-        F.count("*").alias("line_count"), day.alias("sold_on"), dates.date_part(day, "year"), dates.date_part(day, "month")
-    )
+    parts = (dates.date_part(day, part) for part in ("year", "month"))
+    return spellings.agg(F.count("*").alias("line_count"), day.alias("sold_on"), *parts)
 
 
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,13 @@ def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with its customer's details, null for unknown customers."""
     star = Star.from_extracts(spark, data_dir)
-    return star.with_customer(star.fact)
+    return star.with_customer(star.fact, salted_lookup)
 
 
 def sales_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that reach a country, which are all that the yearly and monthly marts count."""
     star = Star.from_extracts(spark, data_dir)
-    return star.with_known_country(star.fact)
+    return star.with_known_country(star.fact, salted_lookup)
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,15 @@ DIMENSIONS = (
     Dimension("country", "countries", "country_id", "country_name"),
 )
 
+_KEY = ["dimension", "key_value"]
+
+
+def used_keys(star: Star) -> DataFrame:
+    """The lines and sales of each customer and product number in the fact, from one scan."""
+    lines = star.lines.select(F.col("customer_no").alias("customer"), F.col("product_no").alias("product"), "amount")
+    by_key = lines.unpivot("amount", ["customer", "product"], *_KEY).groupBy(*_KEY)
+    return by_key.agg(F.count("*").alias("line_count"), F.sum("amount").alias("total_sales"))
+
 
 def orphan_keys(read_source: Callable[[str], DataFrame]) -> DataFrame:
     """Each key that sales refer to but its dimension lacks, with the lines and sales at stake.
@@ -33,32 +42,22 @@ def orphan_keys(read_source: Callable[[str], DataFrame]) -> DataFrame:
     ``cause`` is ``incomplete`` if the source has the key but cleaning dropped it, otherwise ``absent``.
     """
     star = Star.from_sources(read_source)
-    key = ["dimension", "missing_key"]
-    used = (
-        star.lines.select(F.col("customer_no").alias("customer"), F.col("product_no").alias("product"), "amount")
-        .unpivot("amount", ["customer", "product"], *key)
-        .groupBy(*key)
-        .agg(F.count("*").alias("line_count"), F.sum("amount").alias("total_sales"))
-    )
     # The sales of a known customer refer on to that customer's country.
-    onward = star.customers.select(
-        F.lit("customer").alias("dimension"),
-        F.col("customer_no").alias("missing_key"),
-        F.struct(F.lit("country").alias("dimension"), F.col("country_id").cast("string").alias("missing_key")).alias(
-            "onward"
-        ),
-    )
+    home = F.struct(F.lit("country").alias("dimension"), F.col("country_id").cast("string").alias("key_value"))
+    onward = star.customers.select(F.lit("customer"), "customer_no", home).toDF(*_KEY, "onward")
     needed = (
-        used.join(onward, key, "left")
-        .withColumn("needed", F.coalesce("onward", F.struct(*key)))
-        .where(F.col("needed.missing_key").isNotNull())
-        .groupBy("needed.dimension", "needed.missing_key")
+        used_keys(star)
+        .join(onward, _KEY, "left")
+        .withColumn("needed", F.coalesce("onward", F.struct(*_KEY)))
+        .where(F.col("needed.key_value").isNotNull())
+        .groupBy("needed.dimension", "needed.key_value")
         .agg(*sums_of("line_count", "total_sales"))
     )
-    delivered = _delivered_keys(read_source).withColumnRenamed("key_value", "missing_key")
     complete_versions = F.col("complete_versions")
     cause = F.when(complete_versions.isNull(), "absent").when(complete_versions == 0, "incomplete")
-    explained = needed.join(delivered, key, "left").select(*key, cause.alias("cause"), "line_count", "total_sales")
+    explained = needed.join(_delivered_keys(read_source), _KEY, "left").select(
+        "dimension", F.col("key_value").alias("missing_key"), cause.alias("cause"), "line_count", "total_sales"
+    )
     return explained.where(F.col("cause").isNotNull())
 
 

@@ -1,11 +1,11 @@
 """Valid order lines that still distort the marts: copies, latecomers and implausible prices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
-from tillhouse.functions.numbers import line_amount, sum_or_zero, unit_price
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.dates import date_part, month_start
+from tillhouse.functions.numbers import line_amount, ratio, sum_or_zero, unit_price
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import GROUP_ROWS, exact_percentiles
 
@@ -38,6 +38,29 @@ def late_arrivals(lines: DataFrame, usual_lag_days: int = 7) -> DataFrame:
     )
 
 
+def monthly_restatements(dated_lines: DataFrame) -> DataFrame:
+    """How each delivery changed a month's sales, and the share of today's figure that was known after it.
+
+    ``days_after_month`` runs from the month's last day to the delivery, so rows with a positive one restate
+    a month that had already ended.
+    """
+    changes = dated_lines.groupBy(F.last_day("sold_on").alias("month_end"), "delivery_date").agg(
+        F.count("*").alias("added_lines"), F.sum("amount").alias("added_sales")
+    )
+    month = Window.partitionBy("month_end")
+    reported = F.sum("added_sales").over(month.orderBy("delivery_date"))
+    return changes.select(
+        date_part(F.col("month_end"), "year"),
+        date_part(F.col("month_end"), "month"),
+        "delivery_date",
+        F.datediff("delivery_date", "month_end").alias("days_after_month"),
+        "added_lines",
+        "added_sales",
+        reported.alias("reported_sales"),
+        ratio(reported, F.sum("added_sales").over(month)).alias("completeness"),
+    )
+
+
 def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
     """The lines priced more than ``factor`` times above or below their product's exact median price.
 
@@ -50,5 +73,6 @@ def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 5) -> Dat
     medians = exact_percentiles(counts, ["product_no"], "price", {"median_price": 50})
     usual = materialize(medians.where(F.col(GROUP_ROWS) >= min_lines).drop(GROUP_ROWS))
     price, median = F.col("price"), F.col("median_price")
-    outliers = lookup(priced, usual, "product_no", "inner").where((price > median * factor) | (price * factor < median))
+    compared = salted_lookup(priced, usual, "product_no", "inner")
+    outliers = compared.where((price > median * factor) | (price * factor < median))
     return outliers.withColumn("amount", line_amount(F.col("quantity"), price))

@@ -6,7 +6,7 @@ from tillhouse.operators.reshaping import money_as_double
 from tillhouse.plans.gold import CUSTOMER_MART, MONTHLY_MART, YEARLY_MART, build_gold
 from tillhouse.plans.queries import EXTRACT_DATE, scratch_silver
 from tillhouse.plans.star import Star
-from tillhouse.quality import keys, lines, profile, quarantine, reconcile
+from tillhouse.quality import keys, lines, profile, quarantine, reconcile, repairs
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.layouts import LAYOUTS
 from tillhouse.sources.tables import read_extract, source_reader
@@ -24,6 +24,16 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(keys.orphan_keys(source_reader(spark, data_dir)))
 
 
+def key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown customer and product numbers that are misspellings of a known one, with the sales to be won back."""
+    return money_as_double(repairs.key_repairs(Star.from_extracts(spark, data_dir)))
+
+
+def sale_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable and implausible sale dates, with the day that was probably meant."""
+    return money_as_double(repairs.sale_date_repairs(Star.from_extracts(spark, data_dir).lines))
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with several rows in a source file, and whether those rows disagree."""
     return keys.dimension_conflicts(source_reader(spark, data_dir))
@@ -39,6 +49,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(lines.late_arrivals(Star.from_extracts(spark, data_dir).lines))
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sales as they stood after every delivery, to show when a month can be trusted."""
+    return money_as_double(lines.monthly_restatements(Star.from_extracts(spark, data_dir).dated_lines))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines priced more than five times above or below their product's median."""
     return money_as_double(lines.price_outliers(Star.from_extracts(spark, data_dir).fact))

@@ -1,32 +1,66 @@
-"""Establishments that are listed twice, and establishments that stand close together."""
+"""Establishments that are listed twice, and establishments that stand close together.
 
-from pyspark.sql import DataFrame
+Listings have the columns ``id``, ``name``, ``zip`` and ``address``. Only a name's ASCII letters and digits
+count, in lower case, and only a zip's first five digits.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import is_position
-from tillhouse.functions.text import ascii_lower
+from tillhouse.functions.text import ascii_lower, composite_id
 from tillhouse.operators.cleaning import dedup_by_key
 from tillhouse.operators.edit_distance import within_edits
+from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import checkpoint
 from tillhouse.operators.proximity import with_neighbours
+from tillhouse.operators.reshaping import union_by_name
 
+MAX_EDITS = 2
 
-def link_registries(flat: DataFrame, nested: DataFrame, max_edits: int = 2) -> DataFrame:
-    """Pairs of ids with the same zip whose names are at most ``max_edits`` apart, with the least distance.
 
-    Both inputs have the columns ``id``, ``name`` and ``zip``. Only a name's ASCII letters and digits
-    count, in lower case, and only a zip's first five digits.
-    """
-    flat, nested = _comparable(flat), _comparable(nested)
-    close = within_edits(flat, nested, "zip", "name", max_edits)
-    flat_ids = flat.withColumnsRenamed({"id": "flat_id", "name": "left"})
-    nested_ids = nested.withColumnsRenamed({"id": "nested_id", "name": "right"})
-    with_flat = lookup(flat_ids, close, ["zip", "left"], "inner")
-    pairs = lookup(with_flat, nested_ids, ["zip", "right"], "inner")
+def link_registries(flat: DataFrame, nested: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Pairs of ids with the same zip whose names are at most ``max_edits`` apart, with the least distance."""
+    flat, nested = _comparable(flat, _zip()), _comparable(nested, _zip())
+    close = within_edits(flat, nested, "place", "name", max_edits)
+    with_flat = lookup(flat.toDF("flat_id", "place", "left"), close, ["place", "left"], "inner")
+    pairs = lookup(with_flat, nested.toDF("nested_id", "place", "right"), ["place", "right"], "inner")
     return pairs.groupBy("flat_id", "nested_id").agg(F.min("edits").alias("edits"))
 
 
+def establishment_ids(flat: DataFrame, nested: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """One ``establishment_id`` for all ids, in either ``register``, that stand for the same establishment.
+
+    The outlets of a chain share a name and often a zip, so here the house number must agree as well. Ids are
+    joined through equal names and, between the registers, through close ones, in chains of any length.
+    """
+    place = composite_id(_zip(), F.nullif(F.regexp_extract("address", r"\A *([0-9]+)", 1), F.lit("")))
+    registers = {"flat": flat, "nested": nested}
+    named = {register: _comparable(listings, place) for register, listings in registers.items()}
+
+    # Names are nodes too, which spares pairing up all ids of a name. They sort after the ids.
+    def name_node(name: str) -> Column:
+        return composite_id(F.lit("place"), F.col("place"), F.col(name))
+
+    def id_node(register: str) -> Column:
+        return composite_id(F.lit(register), F.col("id"))
+
+    close = within_edits(named["flat"], named["nested"], "place", "name", max_edits)
+    links = union_by_name(
+        close.select(name_node("left").alias("a"), name_node("right").alias("b")),
+        *(rows.select(id_node(register).alias("a"), name_node("name").alias("b")) for register, rows in named.items()),
+    )
+    ids = union_by_name(
+        *(
+            listings.select(F.lit(register).alias("register"), "id", id_node(register).alias("node"))
+            for register, listings in registers.items()
+        )
+    )
+    placed = ids.dropna().distinct().join(connected_components(links), "node", "left")
+    return placed.select("register", "id", F.coalesce("component", "node").alias("establishment_id"))
+
+
 def nearby_establishments(flat: DataFrame, radius: float = 500.0) -> DataFrame:
     """For each located site, the number of others within ``radius`` metres and the nearest one's distance.
 
@@ -38,10 +72,11 @@ def nearby_establishments(flat: DataFrame, radius: float = 500.0) -> DataFrame:
     return with_neighbours(sites, radius).select("objectid", "neighbours", "nearest_metres")
 
 
-def _comparable(records: DataFrame) -> DataFrame:
-    reduced = records.select(
-        "id",
-        ascii_lower(F.regexp_replace("name", "[^A-Za-z0-9]+", "")).alias("name"),
-        F.regexp_extract("zip", r"\A *([0-9]{5})", 1).alias("zip"),
-    )
-    return reduced.where(F.col("id").isNotNull() & (F.col("name") != "") & (F.col("zip") != "")).distinct()
+def _zip() -> Column:
+    return F.nullif(F.regexp_extract("zip", r"\A *([0-9]{5})", 1), F.lit(""))
+
+
+def _comparable(listings: DataFrame, place: Column) -> DataFrame:
+    """The distinct ``id``, ``place`` and reduced ``name`` of the listings that have all three."""
+    name = F.nullif(ascii_lower(F.regexp_replace("name", "[^A-Za-z0-9]+", "")), F.lit(""))
+    return listings.select("id", place.alias("place"), name.alias("name")).dropna().distinct()

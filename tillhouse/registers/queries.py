@@ -9,14 +9,23 @@ from tillhouse.sources.tables import read_extract
 
 def link_registries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Establishments that both registers list under different ids."""
-    flat = read_extract(spark, data_dir, "registry_flat")
-    nested = read_extract(spark, data_dir, "registry_nested").select("record_fields.*")
-    return matching.link_registries(
-        select_as(flat, {"id": "hsisid", "name": "facility_name", "zip": "postalcode"}),
-        select_as(nested, {"id": "id", "name": "premise_name", "zip": "premise_zip"}),
-    )
+    return matching.link_registries(*_listings(spark, data_dir))
+
+
+def establishment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One common id per establishment across both registers, by which the merged table is rid of doubles."""
+    return matching.establishment_ids(*_listings(spark, data_dir))
 
 
 def nearby_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each establishment's neighbours within 500 metres, to show where outlets crowd."""
     return matching.nearby_establishments(read_extract(spark, data_dir, "registry_flat"))
+
+
+def _listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    flat = read_extract(spark, data_dir, "registry_flat")
+    nested = read_extract(spark, data_dir, "registry_nested").select("record_fields.*")
+    return (
+        select_as(flat, {"id": "hsisid", "name": "facility_name", "zip": "postalcode", "address": "address1"}),
+        select_as(nested, {"id": "id", "name": "premise_name", "zip": "premise_zip", "address": "premise_address1"}),
+    )

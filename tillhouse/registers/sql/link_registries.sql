@@ -4,7 +4,10 @@ WITH records (register, id, name, zip) AS (
     SELECT 'nested', record_fields.id, record_fields.premise_name, record_fields.premise_zip FROM registry_nested
 ),
 reduced AS (
-    SELECT register, id, lower(regexp_replace(name, '[^A-Za-z0-9]', '', 'g')) AS letters, left(trim(zip, ' '), 5) AS zip5
+    SELECT
+        register, id,
+        lower(regexp_replace(name, '[^A-Za-z0-9]', '', 'g')) AS letters,
+        left(trim(zip, ' '), 5) AS zip5
     FROM records
     WHERE id IS NOT NULL AND letters <> '' AND regexp_full_match(zip5, '[0-9]{5}')
 )

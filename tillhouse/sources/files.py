@@ -20,9 +20,8 @@ def read_delimited(
     With a ``schema``, a file whose header names other columns fails the job instead of being bound by
     position. Without one, types are inferred, which costs a second pass and turns ``007`` into 7.
     """
-    return spark.read.csv(
-        path, schema=schema, sep=separator, inferSchema=schema is None, enforceSchema=False, **_CSV_DIALECT
-    )
+    typing = {"inferSchema": True} if schema is None else {"schema": schema, "enforceSchema": False}
+    return spark.read.csv(path, sep=separator, **typing, **_CSV_DIALECT)
 
 
 def write_delimited(df: DataFrame, path: str, separator: str = ",") -> None:

@@ -60,11 +60,11 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = Location(spark, folder)
+        self.folder = Location(spark, folder)
 
     def notes(self) -> list[str]:
         """All notes, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in self._folder.names() if name[0].isdigit()]
+        return [unquote(name.partition("-")[2]) for name in self.folder.names() if name[0].isdigit()]
 
     def record(self, note: str) -> None:
-        (self._folder / f"{len(self.notes()):010d}-{quote(note, safe='')}").touch()
+        (self.folder / f"{len(self.notes()):010d}-{quote(note, safe='')}").touch()

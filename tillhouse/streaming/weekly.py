@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.numbers import MONEY
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.placement import run_together
 from tillhouse.operators.reshaping import compute_once, money_as_double
 from tillhouse.plans.marts import line_totals, sums_of
@@ -47,7 +48,7 @@ class WeeklySales:
         lines = compute_once(sale_lines(fact_transactions(raw_lines)), {"reason": reason, "week_start": week})
         on_time = lines.where(F.col("reason").isNull()).groupBy("customer_no", "week_start")
         on_time = self._star.with_known_country(on_time.agg(F.count("*").alias("line_count"), *line_totals()))
-        others = self._star.with_known_country(lines.where(F.col("reason").isNotNull()))
+        others = self._star.with_known_country(lines.where(F.col("reason").isNotNull()), salted_lookup)
         run_together(
             raw_lines.sparkSession,
             [
