@@ -41,7 +41,8 @@ _TRANSACTIONS = [
     line("S1", "3/1/2023", "RET"),
     line("S2", "3/1/2023", "RET"),
     line("S0", "3/9/2023", "RET"),
-    *(line("R1", day, "RET", quantity="-1") for day in ("2/1/2023", "3/1/2023", "3/8/2023", "3/8/2023", "4/1/2023", None)),
+    *(line("R1", day, "RET", quantity="-1") for day in ("2/1/2023", "3/1/2023", "3/8/2023", "3/8/2023", "4/1/2023")),
+    line("R1", None, "RET", quantity="-1"),
     line("R2", product="ONLY RETURNED", quantity="-2.9"),
     # Purchases 30 and 31 days apart, and deliveries on and after the last day of a week's grace period.
     *(line(f"G{day}", day, customer="C5", delivered=date(2023, 5, 1)) for day in ("1/1/2023", "1/31/2023", "3/3/2023")),
@@ -147,7 +148,7 @@ _FLAT = [
 
 _NESTED = [
     {"record_fields": {"id": "N1", "premise_name": "CAFE BAR NO 12", "premise_zip": "00001", "geolocation": [1.0]}},
-    {"record_fields": {"id": "N1", "premise_name": "CAFBARNO1", "premise_zip": "00001", "geolocation": [None, 2.0, 3.0]}},
+    {"record_fields": {"id": "N1", "premise_name": "CAFBARNO1", "premise_zip": "00001", "geolocation": [None, 2, 3]}},
     {"record_fields": {"id": "N2", "premise_name": "xy", "premise_zip": "00001", "type_description": "1 - "}},
     {"record_fields": {"id": "", "premise_state": "", "premise_city": "a\nb", "type_description": "1 - a - b"}},
     {"record_fields": {"type_description": "plain", "geolocation": [math.nan, math.inf]}},

@@ -53,6 +53,12 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def no_broadcasts(settings):
+    """Joins tiny tables in the way that large ones are joined."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def database(spark):
     return CatalogDatabase.in_scratch(spark, "test")

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,6 +94,11 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def partition_sizes(df):
+    """The number of rows in each partition that has any."""
+    return list(Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect()).values())
+
+
 class Interrupted(Exception):
     """Stands in for a job being killed."""
 
