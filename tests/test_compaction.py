@@ -28,10 +28,16 @@ def test_identical_rows_are_spread_over_even_files_up_to_the_limit(spark, folder
     assert bag(read_raw(spark, folder)) == before
 
 
+def test_dates_outside_the_range_keep_their_files(spark, folder):
+    january = {path for path in read_raw(spark, folder).inputFiles() if "month=1" in path}
+    compact_raw_layer(spark, folder, first=date(2023, 2, 1))
+    assert len(set(read_raw(spark, folder).inputFiles()) ^ january) == 1
+
+
 @pytest.mark.parametrize(
     ("owner", "method", "when"),
     [
-        (Journal, "record", lambda _, note: note == "counted"),
+        (Journal, "record", lambda _, note: note != "swapped"),
         (Location, "move_to", lambda source, _: "fresh" in source.path),
         (Location, "move_to", lambda source, _: "month=2" in source.path),
         (Journal, "record", lambda _, note: note == "swapped"),

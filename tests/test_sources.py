@@ -14,7 +14,7 @@ from tillhouse.sources.tables import ORDER_LINE, table_from_rows
 
 
 def test_delimited_files_carry_awkward_text_unchanged(spark, tmp_path):
-    rows = [("007", " padded "), ('say "hi"', "a;b"), ("back\\", "#😀"), (None, None)]
+    rows = [("007", " padded "), ('say "hi"', "a;b"), ("back\\", "#😀"), ('\0"', '""'), (None, None)]
     files.write_delimited(frame(spark, rows, "a string, b string"), f"{tmp_path}/csv", ";")
     assert_rows(files.read_delimited(spark, f"{tmp_path}/csv", ";", "a string, b string"), rows)
 

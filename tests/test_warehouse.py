@@ -86,7 +86,7 @@ def test_reconciling_points_to_the_country_whose_mart_is_wrong(cleaned, database
 def test_the_marts_read_only_the_columns_and_rows_that_they_need(cleaned, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     star = Star(cleaned.read_table)
-    assert "LessThanOrEqual(rank,5)" in final_plan(gold.MARTS[gold.TOP_PRODUCTS_MART](star))
+    assert "LessThanOrEqual(rank,5)" in final_plan(marts.top_products(cleaned.read_table(silver.RANKING_TABLE)))
     monthly = final_plan(marts.monthly_sales(star))
     assert "ReadSchema: struct<sale_date:string,customer_no:string,quantity:int,price:double>" in monthly
     assert "ReadSchema: struct<customer_no:string,country_id:bigint>" in monthly

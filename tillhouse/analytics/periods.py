@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_part, month_start
+from tillhouse.functions.dates import date_part, month_start, months_apart
 from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.placement import materialize
@@ -48,7 +48,7 @@ def monthly_sales_growth(monthly_mart: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("country").orderBy("first_day")
     dated = monthly_mart.dropna(subset="year").withColumn("first_day", F.make_date("year", "month", F.lit(1)))
     next_with_sales = F.lead("first_day").over(in_order)
-    span = F.coalesce(F.months_between(next_with_sales, "first_day").cast("int"), F.lit(1))
+    span = F.coalesce(months_apart(F.col("first_day"), next_with_sales), F.lit(1))
     filled = dated.withColumn("span", span).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
     series = filled.select(
         "country",

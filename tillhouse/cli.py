@@ -91,13 +91,14 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a raw dataset into a few even files per load date."""
-    print("the replaced files are in", compact_raw_layer(spark, args.folder, max_files=args.max_files))
+    replaced = compact_raw_layer(spark, args.folder, max_files=args.max_files, first=args.first, last=args.last)
+    print("the replaced files are in", replaced)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Sort the lines of the CSV files in INPUT/<source>/ into good and quarantined ones, with a report."""
     report = validate_source_files(read_lines(spark, args.input), args.output)
-    report.write.parquet(f"{args.output}/report", "overwrite")
+    report.write.parquet(f"{args.output}/report")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +149,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     page: ("mart", *_SINK, "--page", "--size"),
     chart: ("mart", *_SINK),
     land: ("--input", "--folder"),
-    compact: ("--folder", "--max-files"),
+    compact: ("--folder", "--max-files", "--first", "--last"),
     validate: ("--input", "--output"),
     merge: ("table", "--input", "--live", "--silver", "--batch-id"),
     stream: ("table", "--input", "--live", "--silver", "--interval"),
@@ -185,6 +186,8 @@ _ARGUMENTS = {
     "--output": {"required": True},
     "--folder": {"required": True, "help": "where the table is stored"},
     "--max-files": {"type": int, "default": MAX_FILES, "help": "files per load date (default: %(default)s)"},
+    "--first": {"type": date.fromisoformat, "help": "first load date (default: the earliest)"},
+    "--last": {"type": date.fromisoformat, "help": "last load date (default: the latest)"},
     "--batch-id": {"required": True, "help": "a batch with an id that was merged before is skipped"},
     "--interval": {"help": "keep running and look this often, such as '1 minute' (default: catch up and stop)"},
     "--flat": {"required": True, "help": "CSV file or folder"},

@@ -62,7 +62,7 @@ def validate_source_files(lines: DataFrame, output_root: str) -> DataFrame:
     """Check each CSV file against its source's layout, sort its lines and return one report row per file.
 
     Good lines go to ``output_root/good/<source>`` as text columns, bad ones unchanged and with a
-    ``reason`` to ``output_root/quarantine``. Both are replaced. Empty lines are only counted.
+    ``reason`` to ``output_root/quarantine``. The folders must be new. Empty lines are only counted.
     """
     checked = materialize(_check_lines(lines))
     outputs = {"quarantine": checked.where("status = 'bad'").select(*FILE_KEY, "line_no", "line_text", "reason")}
@@ -70,10 +70,8 @@ def validate_source_files(lines: DataFrame, output_root: str) -> DataFrame:
         values = [F.nullif(F.get("fields", i), F.lit("")).alias(name) for i, name in enumerate(layout.columns)]
         good = checked.where((F.col("source_name") == source) & (F.col("status") == "good"))
         outputs[f"good/{source}"] = good.select("file_name", "line_no", *values)
-    run_together(
-        lines.sparkSession,
-        [partial(rows.write.parquet, f"{output_root}/{folder}", "overwrite") for folder, rows in outputs.items()],
-    )
+    writes = [partial(rows.write.parquet, f"{output_root}/{folder}") for folder, rows in outputs.items()]
+    run_together(lines.sparkSession, writes)
     status = F.col("status")
     return checked.groupBy(*FILE_KEY, "header_ok").agg(
         *(F.count_if(status == kind).alias(f"{kind}_lines") for kind in ("good", "bad", "empty")),

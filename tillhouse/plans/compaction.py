@@ -1,5 +1,7 @@
 """Rewrite a raw dataset of many small, uneven files into a few even files per load date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize, shuffle_partitions
 from tillhouse.sources.filesystem import Journal, Location
 from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw, write_raw
+from tillhouse.sources.scratch import unique_name
 
 MAX_FILES = 4
 ROWS_PER_FILE = 250_000
 
+_SWAPPED = "swapped"
+
 
 def compact_raw_layer(
     spark: SparkSession,
@@ -19,30 +24,34 @@ def compact_raw_layer(
     schema: str | None = None,
     max_files: int = MAX_FILES,
     rows_per_file: int = ROWS_PER_FILE,
+    first: date | None = None,
+    last: date | None = None,
 ) -> str:
-    """Give each load date one file per ``rows_per_file`` rows, but no more than ``max_files``.
+    """Give each load date from ``first`` through ``last`` one file per ``rows_per_file`` rows, up to ``max_files``.
 
-    The new files are written aside, counted against the old ones and only then swapped in, folder by
-    folder. A run that stops before the count is done again; one that stops during the swap is completed
-    by the next call. Nothing else may use the dataset until then.
+    The new files are written aside, counted against the old ones and only then swapped in, folder by folder,
+    which needs a file system that renames atomically. If a run stops during the swap, the next call just
+    completes it. Nothing else may use those dates until then.
 
     The replaced files are kept. Returns their folder, which readers ignore, for retention to clear.
     """
     if max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
     live = Location(spark, path)
-    journal = Journal(spark, f"{live.path}/_compaction/journal")
-    notes = journal.notes()
-    run = live / f"_compaction/run-{notes.count('swapped')}"
-    fresh, replaced = run / "fresh", run / "replaced"
-    if notes[-1:] != ["counted"]:
-        _rewrite(read_raw(spark, path, schema), fresh.path, max_files, rows_per_file)
-        journal.record("counted")
+    workspace = live / "_compaction"
+    # The journal names a run once its files are counted, and notes when they have all been swapped in.
+    journal = Journal(spark, f"{workspace.path}/journal")
+    *_, run = _SWAPPED, *journal.notes()
+    if run == _SWAPPED:
+        run = unique_name("run")
+        _rewrite(read_raw(spark, path, schema, first, last), f"{workspace.path}/{run}/fresh", max_files, rows_per_file)
+        journal.record(run)
+    fresh, replaced = workspace / run / "fresh", workspace / run / "replaced"
     for folder in _day_folders(fresh):
         if not (replaced / folder).exists():
             (live / folder).move_to(replaced / folder)
         (fresh / folder).move_to(live / folder)
-    journal.record("swapped")
+    journal.record(_SWAPPED)
     return replaced.path
 
 

@@ -21,22 +21,39 @@ YEARLY_MART = "gold_sales_country_year"
 MONTHLY_MART = "gold_monthly_sales"
 CUSTOMER_MART = "gold_customer_lifetime_value"
 
-MARTS: dict[str, Callable[[Star], DataFrame]] = {
-    TOP_PRODUCTS_MART: lambda silver: marts.top_products(silver.table(RANKING_TABLE)),
-    YEARLY_MART: marts.sales_by_country_year,
-    MONTHLY_MART: marts.monthly_sales,
-    CUSTOMER_MART: lambda silver: marts.customer_lifetime_value(silver.lines),
-}
 
+def publish_top_products(silver: CatalogDatabase, sink: Sink) -> None:
+    """Replace the mart of each country's five best products, from the stored ranking."""
+    sink.save_table(marts.top_products(silver.read_table(RANKING_TABLE)), TOP_PRODUCTS_MART)
+
+
+def publish_yearly_sales(silver: CatalogDatabase, sink: Sink) -> None:
+    """Replace the mart of sales per year and country."""
+    sink.save_table(money_as_double(marts.sales_by_country_year(Star(silver.read_table))), YEARLY_MART)
+
+
+def publish_monthly_sales(silver: CatalogDatabase, sink: Sink) -> None:
+    """Replace the mart of sales per month and country."""
+    sink.save_table(money_as_double(marts.monthly_sales(Star(silver.read_table))), MONTHLY_MART)
 
-def publish_mart(silver: CatalogDatabase, sink: Sink, mart: str) -> None:
-    """Replace one mart in the sink."""
-    sink.save_table(money_as_double(MARTS[mart](Star(silver.read_table))), mart)
+
+def publish_customer_lifetime(silver: CatalogDatabase, sink: Sink) -> None:
+    """Replace the mart of orders, units and sales per customer."""
+    sink.save_table(money_as_double(marts.customer_lifetime_value(Star(silver.read_table).lines)), CUSTOMER_MART)
+
+
+# Each mart's table with the job that publishes it.
+MARTS: dict[str, Callable[[CatalogDatabase, Sink], None]] = {
+    TOP_PRODUCTS_MART: publish_top_products,
+    YEARLY_MART: publish_yearly_sales,
+    MONTHLY_MART: publish_monthly_sales,
+    CUSTOMER_MART: publish_customer_lifetime,
+}
 
 
 def build_gold(silver: CatalogDatabase, sink: Sink, names: Iterable[str] = MARTS) -> None:
     """Replace the named marts, by default all four, side by side."""
-    run_together(silver.spark, [partial(publish_mart, silver, sink, mart) for mart in names])
+    run_together(silver.spark, [partial(MARTS[mart], silver, sink) for mart in dict.fromkeys(names)])
 
 
 def summarize_gold(sink: Sink, names: Iterable[str] = MARTS) -> DataFrame:

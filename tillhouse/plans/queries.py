@@ -146,5 +146,5 @@ def _ranked(spark: SparkSession, data_dir: str) -> CatalogDatabase:
 
 def _published(database: CatalogDatabase, mart: str) -> DataFrame:
     sink = CatalogDatabase.in_scratch(database.spark, "gold")
-    gold.publish_mart(database, sink, mart)
+    gold.MARTS[mart](database, sink)
     return sink.read_table(mart)

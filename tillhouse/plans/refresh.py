@@ -7,7 +7,7 @@ from datetime import date
 from functools import partial
 from itertools import takewhile
 
-from tillhouse.plans.gold import MARTS, Sink, publish_mart
+from tillhouse.plans.gold import MARTS, Sink
 from tillhouse.plans.ingest import Source, ingest_sources
 from tillhouse.plans.silver import build_silver
 from tillhouse.sources.catalog import CatalogDatabase
@@ -37,7 +37,7 @@ def full_refresh(
     jobs = {
         "ingest": partial(ingest_sources, silver.spark, sources, raw_root, load_date),
         "silver": partial(build_silver, raw_root, silver),
-        **{mart: partial(publish_mart, silver, sink, mart) for mart in MARTS},
+        **{mart: partial(publish, silver, sink) for mart, publish in MARTS.items()},
     }
     journal = Journal(silver.spark, f"{raw_root}/_refresh")
     finished = _resume_or_start(journal, _run_name(sources, silver, sink, load_date))

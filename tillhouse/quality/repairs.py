@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import parse_sale_date
 from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.reshaping import union_all
+from tillhouse.operators.reshaping import compute_once, union_all
 from tillhouse.plans.star import Star
 from tillhouse.quality.keys import used_keys
 
@@ -53,13 +53,12 @@ def sale_date_repairs(lines: DataFrame, max_lag_days: int = 180) -> DataFrame:
     def plausible(day: Column) -> Column:
         return F.datediff("delivery_date", day).between(0, max_lag_days)
 
-    as_written = parse_sale_date(F.col("sale_date"))
+    as_written = F.col("sold_on")
     readings = [(name, parse_sale_date(F.regexp_replace("sale_date", *how))) for name, how in _DATE_REWRITES.items()]
     years_off = F.year("delivery_date") - F.year(as_written)
     readings += [("wrong_year", F.add_months(as_written, 12 * years)) for years in (years_off, years_off - 1)]
-    repairs = [
-        F.when(plausible(day), F.struct(day.alias("repaired_on"), F.lit(method).alias("method")))
-        for method, day in readings
-    ]
-    doubtful = spellings.where(~F.coalesce(plausible(as_written), F.lit(False)))
-    return doubtful.withColumn("repair", F.coalesce(*repairs)).select(*spellings.columns, "repair.*")
+    repairs = F.array(*(F.struct(day.alias("repaired_on"), F.lit(method).alias("method")) for method, day in readings))
+    repair = F.get(F.filter(repairs, lambda reading: plausible(reading["repaired_on"])), 0)
+    parsed = compute_once(spellings, {"sold_on": parse_sale_date(F.col("sale_date"))})
+    doubtful = parsed.where(as_written.isNull() | ~plausible(as_written))
+    return doubtful.withColumn("repair", repair).select(*spellings.columns, "repair.*")

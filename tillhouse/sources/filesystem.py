@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import copy
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -9,13 +10,14 @@ class Location:
     """A file or folder, addressed by a local path or a URI such as ``hdfs://`` or ``s3a://``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

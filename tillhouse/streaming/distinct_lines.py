@@ -19,12 +19,12 @@ class DistinctLines:
 
     def __init__(self, database: CatalogDatabase):
         self._line = LAYOUTS["transactions"].columns
-        schema = f"{ORDER_LINE}, first_delivery date, sale_month date"
+        schema = f"{ORDER_LINE}, first_delivery date, sale_month int"
         self._lines = AppendTable(database, "distinct_lines", schema, ["sale_month", *self._line])
         self.folder = self._lines.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        sale_month = month_start(parse_sale_date(F.col("sale_date"))).alias("sale_month")
+        sale_month = F.unix_date(month_start(parse_sale_date(F.col("sale_date")))).alias("sale_month")
         # The calendar bounds this list.
         months = [row.sale_month for row in raw_lines.select(sale_month).distinct().collect()]
         same_months = F.col("sale_month").isin(months) | F.col("sale_month").isNull()
