@@ -114,3 +114,15 @@ def interrupt(monkeypatch, owner, method, when=lambda *args: True):
         return original(*args, **kwargs)
 
     monkeypatch.setattr(owner, method, failing)
+
+
+def record_results(monkeypatch, owner, function):
+    """A list that receives whatever the function returns from now on."""
+    original, results = getattr(owner, function), []
+
+    def recording(*args):
+        results.append(original(*args))
+        return results[-1]
+
+    monkeypatch.setattr(owner, function, recording)
+    return results

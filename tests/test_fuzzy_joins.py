@@ -1,11 +1,12 @@
 """The joins on edit distance, trigram similarity and nearness against comparing everything with everything."""
 
 import random
+import string
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, record_results
 from tillhouse.operators import edit_distance, proximity, similarity
 
 
@@ -43,6 +44,18 @@ def test_similar_texts_equal_brute_force(spark, crowd):
     assert_rows(pairs.select("a.text", "b.text", "similarity"), [(*pair, value) for pair, value in expected.items()])
 
 
+def test_names_from_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    chance = random.Random(13)
+    tags = {"".join(chance.choices(string.ascii_letters, k=8)) for _ in range(2000)}
+    names = frame(spark, [("x", f"enamel cake stand with a lid {tag}") for tag in tags], "block string, name string")
+    by_trigrams = record_results(monkeypatch, similarity, "pairs_by_block")
+    by_segments = record_results(monkeypatch, edit_distance, "union_by_name")
+    similarity.similar_texts(names, "name", 0.8)
+    edit_distance.within_edits(names, names, "block", "name", 2)
+    assert by_trigrams[0].distinct().count() < len(tags) ** 2 / 100
+    assert by_segments[0].distinct().count() < len(tags) ** 2 / 20
+
+
 @pytest.mark.parametrize("leaf_positions", [proximity.LEAF_POSITIONS, 2])
 def test_neighbours_equal_brute_force_in_a_crowd_at_the_date_line_and_at_the_pole(spark, leaf_positions):
     chance = random.Random(9)

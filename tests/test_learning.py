@@ -1,6 +1,7 @@
 """The models against simple rivals on sales that they have not seen, and on hardly any data."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -27,6 +28,35 @@ def purchases(spark, sample_dir):
     return to_pandas(Star.from_extracts(spark, sample_dir).dated_lines.select("customer_no", "product_no", "sold_on"))
 
 
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    """Customers who buy from one family of products about monthly until they leave, and some broken lines."""
+    chance = random.Random(14)
+    lines = [line(day=None), line(day="1/5/2032"), line(customer=None), line(quantity="-1"), line(price="n/a")]
+    for customer in range(400):
+        family = [f"F{customer % 20}-{member}" for member in range(12)]
+        day, leaves_on = (date(2021, 1, 1) + timedelta(days) for days in sorted(chance.sample(range(1600), 2)))
+        while day < min(leaves_on, date(2024, 1, 1)):
+            products, units = chance.sample(family, 2), str(1 + customer % 7)
+            lines += [line(str(day), f"{day:%m/%d/%Y}", product, f"C{customer}", units) for product in products]
+            day += timedelta(chance.randint(20, 40))
+    return write_extracts(tmp_path_factory.mktemp("planted"), raw_transactions=lines)
+
+
+def test_churn_scores_tell_who_has_left(spark, planted_dir):
+    scores = to_pandas(queries.churn_scores(spark, planted_dir))
+    assert 0.2 < scores.churned.mean() < 0.8
+    assert ((scores.churn_probability > 0.5) == scores.churned).mean() > 0.9
+
+
+def test_the_first_recommendation_comes_from_the_customers_own_family(spark, planted_dir):
+    offers = to_pandas(queries.recommend_products(spark, planted_dir))
+    own_family = offers.product_no.str.extract(r"F(\d+)")[0].astype(int) == offers.customer_no.str[1:].astype(int) % 20
+    best_ranks = offers[own_family].groupby("customer_no")["rank"].min()
+    assert len(best_ranks) > 100
+    assert (best_ranks == 1).all()
+
+
 def test_churn_scores_rank_better_than_recency_and_beat_any_constant(spark, sample_dir, purchases):
     scores = to_pandas(queries.churn_scores(spark, sample_dir)).set_index("customer_no").sort_index()
     last_days = purchases[purchases.sold_on < CUTOFF].groupby("customer_no").sold_on.max()

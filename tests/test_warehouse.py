@@ -44,7 +44,7 @@ def test_ingesting_again_replaces_the_earlier_load_in_the_given_number_of_files(
     assert_rows(counts, [("countries", 5), ("customers", 6), ("products", 9), ("transactions", 17)])
 
 
-def test_a_large_source_gets_a_file_per_split(spark, tmp_path, settings, monkeypatch):
+def test_a_large_source_gets_more_files_than_asked_for(spark, tmp_path, settings, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_BYTES_PER_FILE", 100)
     settings({"spark.sql.files.maxPartitionBytes": "100"})
     ingest.ingest_sources(spark, small_shop.deliver(tmp_path), f"{tmp_path}/raw", LOAD_DATE, files=2)
@@ -92,6 +92,10 @@ def test_the_marts_read_only_the_columns_and_rows_that_they_need(cleaned, settin
     assert "ReadSchema: struct<customer_no:string,country_id:bigint>" in monthly
 
 
+def test_missing_keys_are_filtered_out_in_the_scan(spark, awkward_dir):
+    assert "PushedFilters: [IsNotNull(transaction_no)" in final_plan(Star.from_extracts(spark, awkward_dir).fact)
+
+
 def test_periods_come_from_the_sale_date_and_not_the_load_date(cleaned):
     assert marts.monthly_sales(Star(cleaned.read_table)).where(F.col("year") == LOAD_DATE.year).isEmpty()
 

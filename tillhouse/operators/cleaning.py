@@ -16,7 +16,8 @@ _NUMBER_PARSERS = {"int": parse_int, "double": parse_double}
 
 def require_fields(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of ``columns`` is null or NaN."""
-    return df.dropna(subset=list(columns))
+    # ``dropna`` alone would do, but only a plain null test is pushed down to the files.
+    return df.where(reduce(operator.and_, map(F.isnotnull, columns))).dropna(subset=list(columns))
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import trigrams
@@ -16,6 +16,8 @@ MISS_RATE = 0.001
 # A bucket with more texts is split before they are compared.
 CROWD = 64
 
+_ROUNDING = 1e-12
+
 
 def similar_texts(texts: DataFrame, text: str, min_similarity: float, crowd: int = CROWD) -> DataFrame:
     """Pairs of rows, as structs ``a`` and ``b`` in text order, with the Jaccard ``similarity`` of their trigrams.
@@ -31,13 +33,13 @@ def similar_texts(texts: DataFrame, text: str, min_similarity: float, crowd: int
             trigrams(F.col(text)).alias("pieces"),
         )
     )
-    buckets = materialize(_min_hash_buckets(rows, min_similarity))
+    buckets = materialize(_min_hash_buckets(rows, min_similarity)).withColumn("lead", F.lit(True))
     crowded = materialize(buckets.groupBy("basket").count().where(F.col("count") > crowd))
     if not crowded.isEmpty():
         split = _split_by_rare_pieces(lookup(buckets, crowded, "basket", "left_semi"), rows, min_similarity)
         buckets = materialize(lookup(buckets, crowded, "basket", "left_anti").unionByName(split))
 
-    pairs = pairs_by_block(buckets).distinct()
+    pairs = pairs_by_block(buckets, F.col("lead")).distinct()
     for end in ("a", "b"):
         pairs = lookup(pairs, rows.toDF(f"item_{end}", f"row_{end}", f"pieces_{end}"), f"item_{end}")
     common = F.size(F.array_intersect("pieces_a", "pieces_b"))
@@ -64,13 +66,18 @@ def _min_hash_buckets(rows: DataFrame, min_similarity: float) -> DataFrame:
 def _split_by_rare_pieces(buckets: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
     """Replace each bucket by one per rare trigram of its texts, which parts no two texts that are similar.
 
-    A text lacks only so many of a similar one's trigrams. So if each lists one more than that, rarest
-    first, the lists overlap. Texts that merely follow the same template have no rare trigram in common.
+    Only so many of a text's trigrams can be missing from a similar text. So if each lists one more than
+    that, rarest first, the lists overlap, while texts that merely follow one template share no rare trigram.
+    The shorter text of a pair can do with fewer, and is a ``lead`` for just those (Xiao et al., 2008).
     """
+
+    def is_listed(missing_share: float) -> Column:
+        return F.col("place") <= F.col("size") * (missing_share + _ROUNDING) + 1
+
     members = rows.join(buckets, "item", "left_semi")
     pieces = members.select("item", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
     place = F.row_number().over(Window.partitionBy("item").orderBy("count", "piece"))
-    may_lack = F.ceil(F.col("size") * (1 - min_similarity))
-    rarest = lookup(pieces, pieces.groupBy("piece").count(), "piece").withColumn("place", place)
-    listed = buckets.join(rarest.where(F.col("place") <= may_lack + 1), "item")
-    return listed.select("item", F.xxhash64("basket", "piece").alias("basket"))
+    ranked = lookup(pieces, pieces.groupBy("piece").count(), "piece").withColumn("place", place)
+    listed = buckets.join(ranked.where(is_listed(1 - min_similarity)), "item")
+    lead = is_listed((1 - min_similarity) / (1 + min_similarity))
+    return listed.select("item", F.xxhash64("basket", "piece").alias("basket"), lead.alias("lead"))

@@ -1,5 +1,6 @@
 """Land delimited source files in the raw layer, unchanged but stamped with the load date."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -45,14 +46,14 @@ def ingest_sources(
 ) -> None:
     """Replace ``raw_root/<source>`` with each source's rows, spread evenly over ``files`` files.
 
-    A source that is too large for so few gets one file per input split instead. Those are even already,
-    so it is not shuffled at all.
+    A source that is too large for so few gets more. Its input splits are even already, so they are
+    packed into files as they are, without a shuffle.
     """
 
     def ingest(source: Source) -> None:
         rows = source.read(spark)
-        if Location(spark, source.path).size() <= files * MAX_BYTES_PER_FILE:
-            rows = rebalance(rows, files)
+        needed = math.ceil(Location(spark, source.path).size() / MAX_BYTES_PER_FILE)
+        rows = rows.coalesce(needed) if needed > files else rebalance(rows, files)
         write_raw(stamp_load_date(rows, load_date), f"{raw_root}/{source.name}")
 
     if files < 1:

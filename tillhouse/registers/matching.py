@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import is_position
-from tillhouse.functions.text import ascii_lower, composite_id
+from tillhouse.functions.text import composite_id
 from tillhouse.operators.cleaning import dedup_by_key
 from tillhouse.operators.edit_distance import within_edits
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import checkpoint
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.proximity import with_neighbours
-from tillhouse.operators.reshaping import union_by_name
+from tillhouse.operators.reshaping import compute_once, union_by_name
 
 MAX_EDITS = 2
 
@@ -68,7 +68,7 @@ def nearby_establishments(flat: DataFrame, radius: float = 500.0) -> DataFrame:
     """
     positions = flat.select("objectid", F.col("coord_x").alias("longitude"), F.col("coord_y").alias("latitude"))
     located = positions.where(F.col("objectid").isNotNull() & is_position(F.col("longitude"), F.col("latitude")))
-    sites = checkpoint(dedup_by_key(located, ["objectid"]))
+    sites = materialize(dedup_by_key(located, ["objectid"]))
     return with_neighbours(sites, radius).select("objectid", "neighbours", "nearest_metres")
 
 
@@ -78,5 +78,6 @@ def _zip() -> Column:
 
 def _comparable(listings: DataFrame, place: Column) -> DataFrame:
     """The distinct ``id``, ``place`` and reduced ``name`` of the listings that have all three."""
-    name = F.nullif(ascii_lower(F.regexp_replace("name", "[^A-Za-z0-9]+", "")), F.lit(""))
-    return listings.select("id", place.alias("place"), name.alias("name")).dropna().distinct()
+    name = F.nullif(F.lower(F.regexp_replace("name", "[^A-Za-z0-9]+", "")), F.lit(""))
+    reduced = compute_once(listings, {"place": place, "name": name}).select("id", "place", "name")
+    return materialize(reduced.dropna().distinct())
