@@ -91,6 +91,13 @@ def test_a_published_table_comes_back_whole_in_any_number_of_slices(spark, sink,
     assert len(partition_sizes(read_back)) == slices
 
 
+def test_a_whole_table_is_read_evenly_over_all_connections(spark, sink):
+    rows = [(None, None), (-7, -(2**63)), (1, 2**63 - 1), *((1, units) for units in range(800))]
+    sink.save_table(frame(spark, rows, "rank int, total_quantity bigint"), "mart")
+    assert_rows(sink.read_table("mart"), rows)
+    assert max(partition_sizes(sink.read_table("mart"))) < 1.1 * len(rows) / sink.connections
+
+
 def test_rows_inserted_twice_make_the_table_be_published_again(spark, sink, monkeypatch):
     write = DataFrameWriter.jdbc
 

@@ -92,6 +92,10 @@ def test_the_marts_read_only_the_columns_and_rows_that_they_need(cleaned, settin
     assert "ReadSchema: struct<customer_no:string,country_id:bigint>" in monthly
 
 
+def test_small_stored_dimensions_spare_the_fact_a_shuffle(cleaned):
+    assert final_plan(marts.sales_by_product(Star(cleaned.read_table))).count("Exchange hashpartitioning") == 1
+
+
 def test_missing_keys_are_filtered_out_in_the_scan(spark, awkward_dir):
     assert "PushedFilters: [IsNotNull(transaction_no)" in final_plan(Star.from_extracts(spark, awkward_dir).fact)
 

@@ -1,12 +1,14 @@
 """The reports, run on a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, orders, periods, products, returns
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.reshaping import money_as_double, union_by_name
+from tillhouse.plans.extracts import EXTRACT_DATE
 from tillhouse.plans.marts import monthly_sales
-from tillhouse.plans.queries import EXTRACT_DATE
 from tillhouse.plans.star import Star
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.tables import read_extract
@@ -47,9 +49,9 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_price_history(Star.from_extracts(spark, data_dir).dated_lines)
 
 
-def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormant_products(spark: SparkSession, data_dir: str, report_date: date = EXTRACT_DATE) -> DataFrame:
     """Catalogue products that have never sold or have not sold for half a year."""
-    return products.dormant_products(Star.from_extracts(spark, data_dir), EXTRACT_DATE)
+    return products.dormant_products(Star.from_extracts(spark, data_dir), report_date)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +94,9 @@ def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(customers.top_customers_by_country(Star.from_extracts(spark, data_dir)))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, data_dir: str, report_date: date = EXTRACT_DATE) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and for how much each customer bought."""
-    measures = customers.rfm_measures(Star.from_extracts(spark, data_dir).dated_lines, EXTRACT_DATE)
+    measures = customers.rfm_measures(Star.from_extracts(spark, data_dir).dated_lines, report_date)
     return money_as_double(customers.rfm_scores(measures))
 
 

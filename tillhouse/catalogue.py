@@ -1,26 +1,32 @@
-"""All queries that run on a folder of extracts, found by name.
+"""All queries that run on a folder of extracts, by name.
 
-A query is a public function in a subpackage's ``queries`` module that takes a session and the folder
-and returns a DataFrame.
+A query is a public function in a package's ``queries`` module. It takes a session and the folder and returns
+a DataFrame.
 """
 
-import importlib
 import inspect
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics import queries as analytics
+from tillhouse.deliveries import queries as deliveries
+from tillhouse.incremental import queries as incremental
+from tillhouse.learning import queries as learning
+from tillhouse.plans import queries as plans
+from tillhouse.previews import queries as previews
+from tillhouse.quality import queries as quality
+from tillhouse.registers import queries as registers
+from tillhouse.serving import queries as serving
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query by name, grouped by subpackage."""
-    found = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and inspect.signature(function).return_annotation is DataFrame:
-                found[name] = function
-    return found
+    """Every query by name, grouped by package."""
+    return {
+        name: function
+        for module in (plans, serving, deliveries, quality, incremental, analytics, learning, registers, previews)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

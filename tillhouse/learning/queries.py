@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics.customers import rfm_measures
 from tillhouse.learning import outlook, recommend, seasons, segments, unusual
 from tillhouse.operators.reshaping import money_as_double
+from tillhouse.plans.extracts import EXTRACT_DATE
 from tillhouse.plans.marts import monthly_sales
-from tillhouse.plans.queries import EXTRACT_DATE
 from tillhouse.plans.star import Star
 
 CUTOFF = date(2023, 7, 1)

@@ -1,45 +1,35 @@
 """The warehouse's tables and marts, built from a folder of extracts in databases of the run's own."""
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.placement import run_together
 from tillhouse.operators.reshaping import money_as_double
 from tillhouse.plans import gold, marts, silver, star
+from tillhouse.plans.extracts import land_extracts, store_ranking, store_silver, store_star
 from tillhouse.plans.star import Star
 from tillhouse.sources.catalog import CatalogDatabase
-from tillhouse.sources.layouts import LAYOUTS
-from tillhouse.sources.raw_layer import stamp_load_date, write_raw
 from tillhouse.sources.relational import RelationalDatabase
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import read_extract
-
-# The day on which the extracts were taken. It is their load date and the date that reports look back from.
-EXTRACT_DATE = date(2024, 1, 15)
 
 _SALES_BY_COUNTRY_TABLES = ("fact_transactions", "dim_customers", "dim_countries")
 
 
 def dim_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored country dimension: one named row per country id."""
-    return _stored(spark, data_dir, "dim_countries").read_table("dim_countries")
+    return store_star(spark, data_dir, ["dim_countries"]).read_table("dim_countries")
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension: one row per customer who has an e-mail."""
-    return _stored(spark, data_dir, "dim_customers").read_table("dim_customers")
+    return store_star(spark, data_dir, ["dim_customers"]).read_table("dim_customers")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product dimension: one named row per product number."""
-    return _stored(spark, data_dir, "dim_products").read_table("dim_products")
+    return store_star(spark, data_dir, ["dim_products"]).read_table("dim_products")
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: every order line with its keys and a positive quantity and price."""
-    return _stored(spark, data_dir, "fact_transactions").read_table("fact_transactions")
+    return store_star(spark, data_dir, ["fact_transactions"]).read_table("fact_transactions")
 
 
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,42 +65,40 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ranking of all products within their country."""
-    return _ranked(spark, data_dir).read_table(silver.RANKING_TABLE)
+    return store_ranking(spark, data_dir).read_table(silver.RANKING_TABLE)
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extracts, run the cleaning job and give the control totals of its five tables."""
-    raw_root = scratch_folder(spark, "raw")
-    run_together(spark, [partial(write_raw, _loaded(spark, data_dir, name), f"{raw_root}/{name}") for name in LAYOUTS])
     database = CatalogDatabase.in_scratch(spark, "silver")
-    silver.build_silver(raw_root, database)
+    silver.build_silver(land_extracts(spark, data_dir), database)
     return silver.summarize_silver(database)
 
 
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart of each country's five best-selling products."""
-    return _published(_ranked(spark, data_dir), gold.TOP_PRODUCTS_MART)
+    return _published(store_ranking(spark, data_dir), gold.TOP_PRODUCTS_MART)
 
 
 def gold_sales_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart of sales and units per year and country."""
-    return _published(_stored(spark, data_dir, *_SALES_BY_COUNTRY_TABLES), gold.YEARLY_MART)
+    return _published(store_star(spark, data_dir, _SALES_BY_COUNTRY_TABLES), gold.YEARLY_MART)
 
 
 def gold_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart of sales and units per month and country."""
-    return _published(_stored(spark, data_dir, *_SALES_BY_COUNTRY_TABLES), gold.MONTHLY_MART)
+    return _published(store_star(spark, data_dir, _SALES_BY_COUNTRY_TABLES), gold.MONTHLY_MART)
 
 
 def gold_customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart of orders, units and sales per customer."""
-    return _published(_stored(spark, data_dir, "fact_transactions"), gold.CUSTOMER_MART)
+    return _published(store_star(spark, data_dir, ["fact_transactions"]), gold.CUSTOMER_MART)
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all four marts to the relational database and give their control totals."""
     sink = RelationalDatabase.from_session_or_embedded(spark)
-    gold.build_gold(scratch_silver(spark, data_dir), sink)
+    gold.build_gold(store_silver(spark, data_dir), sink)
     return gold.summarize_gold(sink)
 
 
@@ -121,29 +109,6 @@ def read_published_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read_in_slices(gold.MONTHLY_MART, "year", lowest=2021, highest=2023, slices=4)
 
 
-def scratch_silver(spark: SparkSession, data_dir: str) -> CatalogDatabase:
-    """All five silver tables, in a database of this run's own."""
-    database = _stored(spark, data_dir, *star.STAR_TABLES)
-    silver.save_ranking(Star(database.read_table), database)
-    return database
-
-
-def _loaded(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return stamp_load_date(read_extract(spark, data_dir, f"raw_{source}").drop("delivery_date"), EXTRACT_DATE)
-
-
-def _stored(spark: SparkSession, data_dir: str, *tables: str) -> CatalogDatabase:
-    database = CatalogDatabase.in_scratch(spark, "silver")
-    silver.save_star(Star.from_sources(partial(_loaded, spark, data_dir)), database, tables)
-    return database
-
-
-def _ranked(spark: SparkSession, data_dir: str) -> CatalogDatabase:
-    database = CatalogDatabase.in_scratch(spark, "silver")
-    silver.save_ranking(Star.from_extracts(spark, data_dir), database)
-    return database
-
-
 def _published(database: CatalogDatabase, mart: str) -> DataFrame:
     sink = CatalogDatabase.in_scratch(database.spark, "gold")
     gold.MARTS[mart](database, sink)

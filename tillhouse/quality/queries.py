@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.reshaping import money_as_double
+from tillhouse.plans.extracts import EXTRACT_DATE, store_silver
 from tillhouse.plans.gold import CUSTOMER_MART, MONTHLY_MART, YEARLY_MART, build_gold
-from tillhouse.plans.queries import EXTRACT_DATE, scratch_silver
 from tillhouse.plans.star import Star
 from tillhouse.quality import keys, lines, profile, quarantine, reconcile, repairs
 from tillhouse.sources.catalog import CatalogDatabase
@@ -67,6 +67,6 @@ def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and show per country that the ranking and the marts agree with the fact."""
-    silver, sink = scratch_silver(spark, data_dir), CatalogDatabase.in_scratch(spark, "gold")
+    silver, sink = store_silver(spark, data_dir), CatalogDatabase.in_scratch(spark, "gold")
     build_gold(silver, sink, [YEARLY_MART, MONTHLY_MART, CUSTOMER_MART])
     return reconcile.reconcile_marts(silver, sink)

@@ -36,6 +36,9 @@ class CatalogDatabase:
         """Replace a table, definition and rows."""
         self.create()
         df.write.saveAsTable(self.qualified(table), "parquet", "overwrite", list(partition_by) or None)
+        if partition_by:
+            # Spark takes a partitioned table to be huge until its size is recorded.
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS NOSCAN")
 
     def overwrite_table(self, df: DataFrame, table: str) -> None:
         """Replace a table's rows but keep its format, properties and column order; create it if absent."""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.placement import cached
 from tillhouse.sources.scratch import runs_in_one_process, unique_name
 
-# Session settings with this prefix describe the connection: ``url``, ``user``, ``password`` and any
-# other option of Spark's JDBC source.
+# Session settings with this prefix describe the connection: ``url``, ``connections``, ``user``,
+# ``password`` and any other option of Spark's JDBC source.
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 
 _ROWS_PER_TRIP = "10000"
@@ -18,7 +18,10 @@ _ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class RelationalDatabase:
-    """A database that marts are published to. ``connections`` caps the tasks that write to a table at once."""
+    """A database that marts are published to. ``connections`` caps the tasks that use a table at once.
+
+    It must understand ``MOD`` and double-quoted names, as PostgreSQL does, unless ``connections`` is 1.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -35,7 +38,8 @@ class RelationalDatabase:
         }
         if "url" not in settings:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(spark, settings.pop("url"), settings)
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+        return cls(spark, url, settings, connections)
 
     @classmethod
     def from_session_or_embedded(cls, spark: SparkSession) -> "RelationalDatabase":
@@ -44,6 +48,8 @@ class RelationalDatabase:
         That is Derby, which ships with Spark. No other process can see it, so it is no use on a cluster.
         """
         if runs_in_one_process(spark) and spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+            # Derby would otherwise leave a log file in the working directory.
+            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
             return cls(spark, f"jdbc:derby:memory:{unique_name('marts')};create=true")
         return cls.from_session(spark)
 
@@ -64,11 +70,19 @@ class RelationalDatabase:
 
     def count_rows(self, table: str) -> int:
         """Have the database count a table's rows."""
-        return self.read_table(f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted").first()[0]
+        return self._read(f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted").first()[0]
 
     def read_table(self, table: str) -> DataFrame:
-        """Read a table over one connection."""
-        return self.spark.read.jdbc(self.url, table, properties=self._read_options())
+        """Read a whole table, shared out over all connections by the remainders of its integer columns.
+
+        Unlike ranges, remainders need no knowledge of the values and stay even where those are skewed.
+        """
+        unsplit, ways = self._read(table), self.connections
+        integers = [name for name, type_name in unsplit.dtypes if type_name in ("int", "bigint")]
+        if not integers or ways == 1:
+            return unsplit
+        remainders = " + ".join(f'ABS(MOD(COALESCE("{name}", 0), {ways}))' for name in integers)
+        return self._read(table, predicates=[f"MOD({remainders}, {ways}) = {share}" for share in range(ways)])
 
     def read_in_slices(self, table: str, column: str, lowest: int, highest: int, slices: int) -> DataFrame:
         """Read a table over several connections, each taking a range of an integer column.
@@ -80,9 +94,10 @@ class RelationalDatabase:
             raise ValueError(f"slices must be at least 1, not {slices}")
         # Spark makes fewer slices than asked for unless the bounds are at least that far apart.
         end = max(highest + 1, lowest + slices)
-        return self.spark.read.jdbc(self.url, table, column, lowest, end, slices, properties=self._read_options())
+        return self._read(table, column=column, lowerBound=lowest, upperBound=end, numPartitions=slices)
 
-    def _read_options(self) -> dict[str, str]:
+    def _read(self, table: str, **partitioning: object) -> DataFrame:
         # Derby stores Spark's strings as CLOBs, which it cannot compare, so Spark has to filter them.
         push_filters = not self.url.startswith("jdbc:derby:")
-        return {"fetchsize": _ROWS_PER_TRIP, "pushDownPredicate": str(push_filters), **self.properties}
+        options = {"fetchsize": _ROWS_PER_TRIP, "pushDownPredicate": str(push_filters), **self.properties}
+        return self.spark.read.jdbc(self.url, table, properties=options, **partitioning)
