@@ -1,6 +1,6 @@
 """Audits and reports on a few lines whose answers are worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -47,6 +47,33 @@ def test_the_bridge_leads_from_one_year_to_the_next(spark, tmp_path):
     assert_rows(sales_bridge(spark, folder), [("Alpha", 2023, 27.0, 15.0, 10.0, 4.0, -7.0, 49.0)])
 
 
+def test_gaps_are_found_per_series_and_a_rejected_line_still_proves_its_order(spark, tmp_path):
+    numbers = ["1", "02", "2", "5", "7", "9" * 18, "9" * 19, "R3", "R6", " 3", "", None]
+    folder = write_extracts(tmp_path, raw_transactions=[line(number, price="n/a") for number in numbers])
+    expected = [("", 4, 4, 1), ("", 6, 6, 1), ("", 8, 10**18 - 2, 10**18 - 9), ("R", 4, 5, 2)]
+    assert_rows(queries.missing_order_numbers(spark, folder), expected)
+
+
+def test_a_cut_off_file_and_a_new_date_format_raise_alarms_only_in_their_own_week(spark, tmp_path):
+    mondays = [date(2023, 1, 2) + timedelta(weeks=week) for week in range(8)]
+    sizes, days = {mondays[3]: 4}, {mondays[5]: "2023-02-01"}
+    lines = [
+        line(day=days.get(monday, "1/1/2023"), delivered=monday)
+        for monday in mondays
+        for _ in range(sizes.get(monday, 10))
+    ]
+    health = queries.delivery_health(spark, write_extracts(tmp_path, raw_transactions=lines))
+    expected = [(mondays[3], "rows", 4.0, 10.0), (mondays[5], "undated_share", 1.0, 0.0)]
+    assert_rows(health.where("alarm").drop("alarm"), expected)
+
+
+def test_a_copied_line_with_a_slipped_price_is_corrected_once_for_each(spark, tmp_path):
+    lines = [line(f"T{number}", price="2") for number in range(5)]
+    lines += [line("slipped", price="200"), line("R1", quantity="-1", price="2")] * 2
+    corrections = queries.monthly_sales_corrections(spark, write_extracts(tmp_path, raw_transactions=lines))
+    assert_rows(corrections, [(2023, 1, 410.0, -200.0, -198.0, -2.0, 10.0)])
+
+
 def test_the_split_into_fact_and_quarantine_fails_if_a_line_goes_missing(spark, database, monkeypatch):
     raw = frame(spark, [line("good"), *[line("free", price="0")] * 2])
     quarantine.split_transactions(raw, database, date(2024, 1, 15))

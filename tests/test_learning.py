@@ -1,7 +1,9 @@
 """The models against simple rivals on sales that they have not seen, and on hardly any data."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -118,6 +120,27 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_most_popular(spark
     assert hits > 1.05 * rival_hits
 
 
+def test_recommendations_score_as_high_as_the_best_of_all_products(spark, tmp_path):
+    chance = random.Random(15)
+    shelves = [[f"P{shelf}{place}" for place in range(5)] for shelf in range(8)]
+    orders = [(f"C{chance.randrange(40)}", chance.sample(chance.choice(shelves), 2)) for _ in range(200)]
+    support = Counter(product for _, basket in orders for product in basket)
+    together = Counter(pair for _, basket in orders for pair in permutations(basket))
+    gains = {(a, b): n / (support[a] + 10) - support[b] / len(orders) for (a, b), n in together.items() if n >= 3}
+    expected = []
+    for customer in dict(orders):
+        owned = Counter(product for buyer, basket in orders if buyer == customer for product in basket)
+        scores = {product: count / len(orders) for product, count in support.items() if product not in owned}
+        for (a, b), gain in gains.items():
+            if gain >= 0.05 and b in scores:
+                scores[b] += 2 * gain * owned[a] / (owned.total() + 5)
+        expected += [(customer, *best) for best in enumerate(sorted(scores.values(), reverse=True)[:10], 1)]
+    lines = [line(str(n), "1/5/2023", item, buyer) for n, (buyer, basket) in enumerate(orders) for item in basket]
+    offers = queries.recommend_products(spark, write_extracts(tmp_path, raw_transactions=lines))
+    found = sorted(map(tuple, offers.drop("product_no").collect()))
+    assert found == [(customer, rank, pytest.approx(score, abs=1e-7)) for customer, rank, score in sorted(expected)]
+
+
 def test_a_customer_who_owns_the_popular_products_is_offered_all_the_rest(spark, tmp_path):
     lines = [line(f"T{number}", product=f"P{number:02}", customer="all") for number in range(40)]
     lines += [line(f"T{number}", product=f"P{number:02}", customer="most") for number in range(37)]
@@ -125,9 +148,7 @@ def test_a_customer_who_owns_the_popular_products_is_offered_all_the_rest(spark,
     assert_rows(offers.drop("score"), [("most", 1, "P37"), ("most", 2, "P38"), ("most", 3, "P39")])
 
 
-@pytest.mark.parametrize(
-    "model", [outlook.churn_scores, outlook.forecast_customer_value, recommend.recommend_products]
-)
+@pytest.mark.parametrize("model", [outlook.churn_scores, outlook.forecast_customer_value, recommend.recommend_products])
 def test_sales_from_the_cutoff_on_change_no_prediction(spark, awkward_dir, model):
     lines = Star.from_extracts(spark, awkward_dir).dated_lines
     blind = model(lines.where(F.col("sold_on") < CUTOFF).repartition(3), CUTOFF)

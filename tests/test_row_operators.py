@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import Interrupted, assert_rows, final_plan, frame, partition_sizes
-from tillhouse.operators import cleaning, counting, placement, reshaping
+from tillhouse.operators import changes, cleaning, counting, placement, reshaping
 
 
 def test_require_fields_drops_null_and_nan_but_not_blank_text(spark):
@@ -57,6 +57,13 @@ def test_unions_keep_repeats_and_bind_by_name_or_position(spark):
         reshaping.union_by_name(top, bottom.drop("a"))
 
 
+def test_changed_rows_tell_a_null_value_from_a_missing_row(spark):
+    old = frame(spark, [(None, 1), ("same", None), ("gone", None), ("emptied", 2)], "key string, value int")
+    new = frame(spark, [(None, 1), ("same", None), ("come", None), ("emptied", None)], "key string, value int")
+    expected = [("gone", "deleted", None, None), ("come", "inserted", None, None), ("emptied", "updated", None, 2)]
+    assert_rows(changes.changed_rows(old, new, ["key"]), expected)
+
+
 def test_compute_once_keeps_an_expression_out_of_later_filters(spark):
     rows = reshaping.compute_once(spark.range(5), {"root": F.sqrt("id")}).where("root > 1 AND root < 2")
     assert final_plan(rows).count("SQRT") == 1

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, sum_or_zero
-from tillhouse.operators.cleaning import keep_positive
 from tillhouse.operators.joins import as_of_join, lookup, salted_lookup
 from tillhouse.operators.placement import materialize
-from tillhouse.plans.star import dated_sale_lines, fact_transactions, sale_lines, typed_lines
+from tillhouse.plans.star import dated_sale_lines, fact_transactions, sale_lines, sales_and_returns
 
 
 def net_sales_after_returns(raw: DataFrame) -> DataFrame:
     """Per product: units and money sold and returned, net sales and the return rate in units."""
     quantity, amount = F.col("quantity"), F.col("amount")
-    totals = _sales_and_returns(raw).groupBy("product_no")
+    totals = sale_lines(sales_and_returns(raw)).groupBy("product_no")
     totals = totals.agg(
         sum_or_zero(quantity, where=quantity > 0).alias("sold_quantity"),
         (-sum_or_zero(quantity, where=quantity < 0)).alias("returned_quantity"),
@@ -33,7 +32,7 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
 
     Of several purchases on one day, the one with the greatest order number counts.
     """
-    returns = _sales_and_returns(raw).where(F.col("quantity") < 0)
+    returns = sale_lines(sales_and_returns(raw)).where(F.col("quantity") < 0)
     returns = materialize(
         returns.select(
             F.col("transaction_no").alias("return_no"),
@@ -51,8 +50,3 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     matched = lookup(returns, matches, [*key, "returned_on"])
     days_kept = F.datediff("returned_on", "sold_on").alias("days_kept")
     return matched.select(*returns.columns, "sale_no", "sold_on", days_kept)
-
-
-def _sales_and_returns(raw: DataFrame) -> DataFrame:
-    """The fact's lines together with those that fail only by a negative quantity."""
-    return sale_lines(keep_positive(typed_lines(raw), ["price"]).where(F.col("quantity") != 0))

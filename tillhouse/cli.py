@@ -110,12 +110,13 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in INPUT."""
     target, schema = _merge_target(spark, args)
-    keep_current(Inbox(spark, args.input, schema, args.interval), target).awaitTermination()
+    keep_current(Inbox(spark, args.input, schema, args.interval, args.files_per_batch), target).awaitTermination()
 
 
 def stream_fact(spark: SparkSession, args: Namespace) -> None:
     """Append the order lines that arrive in INPUT to a fact or its quarantine."""
-    await_all(StreamedFact(spark, args.folder).follow(Inbox(spark, args.input, interval=args.interval)))
+    inbox = Inbox(spark, args.input, interval=args.interval, files_per_batch=args.files_per_batch)
+    await_all(StreamedFact(spark, args.folder).follow(inbox))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -152,8 +153,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     compact: ("--folder", "--max-files", "--first", "--last"),
     validate: ("--input", "--output"),
     merge: ("table", "--input", "--live", "--silver", "--batch-id"),
-    stream: ("table", "--input", "--live", "--silver", "--interval"),
-    stream_fact: ("--input", "--folder", "--interval"),
+    stream: ("table", "--input", "--live", "--silver", "--interval", "--files-per-batch"),
+    stream_fact: ("--input", "--folder", "--interval", "--files-per-batch"),
     publish: ("table", "--live", "--silver", *_SINK),
     harmonize: ("--flat", "--nested", "--output"),
     words: ("--input", "--output"),
@@ -190,6 +191,7 @@ _ARGUMENTS = {
     "--last": {"type": date.fromisoformat, "help": "last load date (default: the latest)"},
     "--batch-id": {"required": True, "help": "a batch with an id that was merged before is skipped"},
     "--interval": {"help": "keep running and look this often, such as '1 minute' (default: catch up and stop)"},
+    "--files-per-batch": {"type": int, "help": "take a backlog in steps of this many files (default: all at once)"},
     "--flat": {"required": True, "help": "CSV file or folder"},
     "--nested": {"required": True, "help": "JSON Lines file or folder"},
 }

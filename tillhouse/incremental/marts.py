@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part
 from tillhouse.functions.numbers import MONEY
-from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.reshaping import money_as_double, union_by_name
-from tillhouse.plans.marts import PRODUCT_TOTALS, TOP_PRODUCTS, best_products, line_totals, sums_of
+from tillhouse.plans.marts import PRODUCT_TOTALS, TOP_PRODUCTS, best_products, line_totals, product_totals, sums_of
 from tillhouse.plans.star import ORDER_KEY, Star, fact_transactions, sale_lines
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.versioned import FEW_BUCKETS, AppendTable, KeyedTable
@@ -100,9 +99,8 @@ class TopProducts:
         self.folder = self._top.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        lines = self._star.with_country(sale_lines(fact_transactions(raw_lines)), salted_lookup)
-        lines = lines.withColumnsRenamed({"amount": "total_sales", "quantity": "total_quantity"})
-        self._totals.merge(batch_id, lines, self._add_up)
+        batch = self._star.with_fact(fact_transactions(raw_lines))
+        self._totals.merge(batch_id, product_totals(batch), self._add_up)
         # Totals only grow, so a product that neither led nor sold in this batch cannot lead now.
         changed = self._totals.read_batch(batch_id)
         contenders = changed.unionByName(self._top.read().select(*changed.columns)).groupBy(*self._totals.keys)

@@ -42,7 +42,12 @@ def dim_products(raw: DataFrame) -> DataFrame:
 
 def fact_transactions(raw: DataFrame) -> DataFrame:
     """The valid order lines: no returns, free items or missing keys. Repeats stay and dates are not checked."""
-    return keep_positive(typed_lines(raw), ["quantity", "price"])
+    return keep_positive(_typed_lines(raw), ["quantity", "price"])
+
+
+def sales_and_returns(raw: DataFrame) -> DataFrame:
+    """The fact's lines together with the returns, which fail its rules only by a negative quantity."""
+    return keep_positive(_typed_lines(raw), ["price"]).where(F.col("quantity") != 0)
 
 
 def complete_customers(raw: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def complete_customers(raw: DataFrame) -> DataFrame:
     return require_fields(raw, ["customer_no", "email"])
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def _typed_lines(raw: DataFrame) -> DataFrame:
     """The order lines that have all keys, with quantity and price as numbers or, if unreadable, null."""
     return cast_columns(require_fields(raw, LINE_KEYS), {"quantity": "int", "price": "double"})
 
@@ -107,6 +112,10 @@ class Star:
         """The same star with each table computed only once, for jobs that come back to it batch after batch."""
         return Star(lambda table: materialize(self.table(table)))
 
+    def with_fact(self, fact: DataFrame) -> "Star":
+        """The same dimensions around other fact rows, such as those known at an earlier date."""
+        return Star(lambda table: fact if table == "fact_transactions" else self.table(table))
+
     @property
     def fact(self) -> DataFrame:
         return self.table("fact_transactions")

@@ -1,18 +1,26 @@
 """Valid order lines that still distort the marts: copies, latecomers and implausible prices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part, month_start
 from tillhouse.functions.numbers import line_amount, ratio, sum_or_zero, unit_price
-from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import GROUP_ROWS, exact_percentiles
+from tillhouse.plans.star import sale_lines
+
+# A price is an outlier if it is more than this many times above or below its product's median. A product
+# needs this many lines to have a usual price at all.
+OUTLIER_FACTOR = 5
+MIN_PRICED_LINES = 5
+
+_SAME_LINE = ("transaction_no", "sale_date", "product_no", "customer_no", "quantity", "price")
 
 
 def repeated_sale_lines(fact: DataFrame) -> DataFrame:
     """Each group of identical fact rows, when its copies were delivered and how much they inflate sales."""
-    groups = fact.groupBy("transaction_no", "sale_date", "product_no", "customer_no", "quantity", "price").agg(
+    groups = fact.groupBy(*_SAME_LINE).agg(
         F.count("*").alias("copies"),
         # The calendar bounds this set, and a distinct count would shuffle all lines a second time.
         F.size(F.collect_set("delivery_date")).cast("bigint").alias("deliveries"),
@@ -61,18 +69,43 @@ def monthly_restatements(dated_lines: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
-    """The lines priced more than ``factor`` times above or below their product's exact median price.
+def price_outliers(fact: DataFrame) -> DataFrame:
+    """The lines priced far above or below their product's exact median price."""
+    price = unit_price(F.col("price"))
+    outliers = salted_lookup(fact, _median_prices(fact), "product_no", "inner").where(_is_outlier(price))
+    amount = line_amount(F.col("quantity"), F.col("price")).alias("amount")
+    return outliers.select(
+        "transaction_no", "product_no", "customer_no", "quantity", price.alias("price"), "median_price", amount
+    )
+
+
+def monthly_sales_corrections(sales_and_returns: DataFrame) -> DataFrame:
+    """What each month's sales would be once the known distortions are taken out, one after the other.
 
-    Products with fewer than ``min_lines`` lines have no usual price and give nothing.
+    Three effects lead from ``reported_sales`` to ``corrected_sales``: copies count once, outlying prices give
+    way to the product's median, and returns, treated in the same way, are deducted in their own month.
     """
-    priced = lines.select(
-        "transaction_no", "product_no", "customer_no", "quantity", unit_price(F.col("price")).alias("price")
+    quantity, price = F.col("quantity"), unit_price(F.col("price"))
+    is_sale = quantity > 0
+    distinct = sale_lines(sales_and_returns.groupBy(*_SAME_LINE).agg(F.count("*").alias("copies")))
+    lines = lookup(distinct, _median_prices(sales_and_returns.where(is_sale)), "product_no")
+    amount, copies, fair = F.col("amount"), F.col("copies"), F.col("fair")
+    lines = lines.withColumn("fair", F.when(_is_outlier(price), quantity * F.col("median_price")).otherwise(amount))
+    return lines.groupBy(date_part(F.col("sold_on"), "year"), date_part(F.col("sold_on"), "month")).agg(
+        sum_or_zero(amount * copies, where=is_sale).alias("reported_sales"),
+        sum_or_zero(amount * (1 - copies), where=is_sale).alias("copies_effect"),
+        sum_or_zero(fair - amount, where=is_sale).alias("prices_effect"),
+        sum_or_zero(fair, where=~is_sale).alias("returns_effect"),
+        F.sum(fair).alias("corrected_sales"),
     )
-    counts = priced.groupBy("product_no", "price").count()
+
+
+def _median_prices(fact: DataFrame) -> DataFrame:
+    counts = fact.groupBy("product_no", unit_price(F.col("price")).alias("price")).count()
     medians = exact_percentiles(counts, ["product_no"], "price", {"median_price": 50})
-    usual = materialize(medians.where(F.col(GROUP_ROWS) >= min_lines).drop(GROUP_ROWS))
-    price, median = F.col("price"), F.col("median_price")
-    compared = salted_lookup(priced, usual, "product_no", "inner")
-    outliers = compared.where((price > median * factor) | (price * factor < median))
-    return outliers.withColumn("amount", line_amount(F.col("quantity"), price))
+    return materialize(medians.where(F.col(GROUP_ROWS) >= MIN_PRICED_LINES).drop(GROUP_ROWS))
+
+
+def _is_outlier(price: Column) -> Column:
+    median = F.col("median_price")
+    return (price > median * OUTLIER_FACTOR) | (price * OUTLIER_FACTOR < median)

@@ -17,8 +17,8 @@ from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, stamp_load_date
 QUARANTINE_TABLE = "quarantine_transactions"
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
-    """The lines that the fact does not take, unchanged, each with the first ``reason`` that applies."""
+def with_rejection_reason(raw: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why the fact does not take a line, null if it does."""
     parsed = compute_once(raw, {"_quantity": parse_int(F.col("quantity")), "_price": parse_double(F.col("price"))})
     quantity, price = F.col("_quantity"), F.col("_price")
     reason = (
@@ -28,7 +28,12 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         .when(quantity <= 0, "quantity_not_positive")
         .when(price <= 0, "price_not_positive")
     )
-    return parsed.select(*raw.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return parsed.select(*raw.columns, reason.alias("reason"))
+
+
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """The lines that the fact does not take, unchanged, each with its ``reason``."""
+    return with_rejection_reason(raw).where(F.col("reason").isNotNull())
 
 
 def split_transactions(raw: DataFrame, database: CatalogDatabase, load_date: date) -> None:

@@ -1,12 +1,17 @@
 """The audits, run on a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.changes import changed_rows
 from tillhouse.operators.reshaping import money_as_double
 from tillhouse.plans.extracts import EXTRACT_DATE, store_silver
 from tillhouse.plans.gold import CUSTOMER_MART, MONTHLY_MART, YEARLY_MART, build_gold
-from tillhouse.plans.star import Star
-from tillhouse.quality import keys, lines, profile, quarantine, reconcile, repairs
+from tillhouse.plans.marts import best_products, product_totals
+from tillhouse.plans.star import Star, sales_and_returns
+from tillhouse.quality import completeness, keys, lines, profile, quarantine, reconcile, repairs
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.layouts import LAYOUTS
 from tillhouse.sources.tables import read_extract, source_reader
@@ -59,6 +64,30 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(lines.price_outliers(Star.from_extracts(spark, data_dir).fact))
 
 
+def monthly_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's reported sales, and what is left without copies, slipped prices and returns."""
+    raw = read_extract(spark, data_dir, "raw_transactions")
+    return money_as_double(lines.monthly_sales_corrections(sales_and_returns(raw)))
+
+
+def missing_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each series of order numbers."""
+    return completeness.missing_order_numbers(read_extract(spark, data_dir, "raw_transactions"))
+
+
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's size and shares of bad rows, with an alarm where they depart from the weeks before."""
+    return completeness.delivery_health(read_extract(spark, data_dir, "raw_transactions"))
+
+
+def top_products_changes(spark: SparkSession, data_dir: str, since: date = date(2023, 12, 1)) -> DataFrame:
+    """The rows that the deliveries from ``since`` on have added to, changed in or pushed out of the top products."""
+    now = Star.from_extracts(spark, data_dir)
+    then = now.with_fact(now.fact.where(F.col("delivery_date") < since))
+    old, new = (best_products(star, product_totals(star)).drop("product_name") for star in (then, now))
+    return money_as_double(changed_rows(old, new, ["country", "product_no"]))
+
+
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, padding, lengths and the commonest value of every sales source column."""
     read_source = source_reader(spark, data_dir)
