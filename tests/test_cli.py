@@ -38,6 +38,17 @@ def test_the_stages_run_one_by_one_up_to_a_chart(run, database, tmp_path):
     assert first_bar == {"row_no": 1, "product_name": "Mug", "total_sales": 100.0}
 
 
+def test_a_query_runs_on_the_raw_layer_as_of_a_date(spark, run, tmp_path):
+    run("ingest", *source_arguments(tmp_path), "--raw-root", tmp_path / "raw", "--load-date", "2020-01-27")
+    run("query", "dormant_products", "--input", tmp_path / "raw", "--output", tmp_path / "idle", "--date", "2020-02-01")
+    assert_rows(spark.read.parquet(f"{tmp_path}/idle").select("product_no", "idle_days"), [("p1", 365), ("p2", 365)])
+    late = ("query", "late_arrivals", "--input", tmp_path / "raw", "--output", tmp_path / "late")
+    with pytest.raises(SystemExit, match="takes no --date"):
+        run(*late, "--date", "2020-02-01")
+    run(*late)
+    assert_rows(spark.read.parquet(f"{tmp_path}/late").select("line_count", "late_lines"), [(13, 9)])
+
+
 def test_a_table_is_merged_streamed_and_published(spark, run, database, tmp_path):
     frame(spark, [line("A"), line("B")]).write.parquet(f"{tmp_path}/lines")
     table = ("customer_lifetime", "--live", database.name)

@@ -53,6 +53,7 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     counts = values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
     percents = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
     quintiles = exact_percentiles(counts, ["score"], "merit", percents).select("score", F.array(*percents))
+    # One row of four values per score.
     hurdles = dict(quintiles.collect())
     return customers.withColumns(
         {

@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,8 +137,12 @@ def words(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, audit or model on the extracts in INPUT and write it to a new Parquet folder."""
-    all_queries()[args.name](spark, args.input).write.parquet(args.output)
+    """Run a report, audit or model on the raw layer or the extracts in INPUT, into a new Parquet folder."""
+    run = all_queries()[args.name]
+    dates = {name: args.date for name, kind in get_type_hints(run).items() if kind is date and args.date}
+    if args.date and not dates:
+        raise SystemExit(f"{args.name} takes no --date")
+    run(spark, args.input, **dates).write.parquet(args.output)
 
 
 _SINK = ("--gold", "--jdbc")
@@ -158,7 +163,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     publish: ("table", "--live", "--silver", *_SINK),
     harmonize: ("--flat", "--nested", "--output"),
     words: ("--input", "--output"),
-    query: ("name", "--input", "--output"),
+    query: ("name", "--input", "--output", "--date"),
 }
 
 _ARGUMENTS = {
@@ -187,6 +192,7 @@ _ARGUMENTS = {
     "--output": {"required": True},
     "--folder": {"required": True, "help": "where the table is stored"},
     "--max-files": {"type": int, "default": MAX_FILES, "help": "files per load date (default: %(default)s)"},
+    "--date": {"type": date.fromisoformat, "help": "the report date or cutoff, for queries that have one"},
     "--first": {"type": date.fromisoformat, "help": "first load date (default: the earliest)"},
     "--last": {"type": date.fromisoformat, "help": "last load date (default: the latest)"},
     "--batch-id": {"required": True, "help": "a batch with an id that was merged before is skipped"},

@@ -48,6 +48,7 @@ def _fitted(series: DataFrame) -> Column:
     """The country's level times the month's index, both learned from the ``known`` sales."""
     season, known = F.pmod("step", F.lit(12)), F.col("known")
     seasons = series.where(known.isNotNull()).groupBy(season).agg(F.sum(known) / F.count_distinct("step"))
+    # At most twelve rows.
     indices = dict(seasons.collect())
     # A month that the history is too short to hold is taken to be average.
     average = fmean(indices.values() or [0.0])

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.sources.filesystem import Location
+from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw
+
 ORDER_LINE = (
     "transaction_no string, sale_date string, product_no string, customer_no string, quantity string, price string"
 )
@@ -41,8 +44,17 @@ SCHEMAS = {
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one source table. Its schema is declared, so no job is spent on finding it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan one source table. Its schema is declared, so no job is spent on finding it.
+
+    For the four sales sources, ``data_dir`` may also be the root of a raw layer. The load date then serves
+    as the delivery date.
+    """
+    extract = f"{data_dir}/{name}.parquet"
+    if not name.startswith("raw_") or Location(spark, extract).exists():
+        return spark.read.schema(SCHEMAS[name]).parquet(extract)
+    landed = read_raw(spark, f"{data_dir}/{name.removeprefix('raw_')}", SCHEMAS[name])
+    columns = landed.drop(*LOAD_DATE_COLUMNS).columns
+    return landed.withColumn("delivery_date", F.make_date(*LOAD_DATE_COLUMNS)).select(columns)
 
 
 def source_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:

@@ -16,7 +16,8 @@ class StreamedFact:
     """A fact, partitioned by delivery date, and its quarantine, both under ``folder``.
 
     Spark's file sink logs the files of each finished batch and readers follow that log, so files left
-    by a failed batch are never seen.
+    by a failed batch are never seen. Nothing is shuffled: an arriving file is expected to hold few
+    delivery dates, or it is cut into many small ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
