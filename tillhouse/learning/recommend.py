@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import order_baskets
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import top_ranked, with_row_number
 from tillhouse.operators.reshaping import both_ways, union_by_name
-from tillhouse.plans.marts import sums_of
 
 # A rule "who buys a also buys b" needs this many shared orders and must raise b's chance by this much.
 MIN_RULE_ORDERS = 3
@@ -34,31 +34,38 @@ def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> Dat
     ``k`` without pairing every customer with every product.
     """
     baskets = order_baskets(dated_lines.where(F.col("sold_on") < cutoff))
-    products = baskets.support().toDF("product_no", "orders")
-    products = with_row_number(products, [], [F.desc("orders"), F.col("product_no")], "place")
-    popularity = (F.col("orders") / max(baskets.count, 1)).alias("popularity")
-    products = materialize(products.select("product_no", "orders", "place", popularity))
-    owned = baskets.items().groupBy("customer_no", F.col("item").alias("product_no"))
-    owned = materialize(owned.agg(F.count("*").alias("times")))
-    customers = owned.groupBy("customer_no").agg(F.sum("times").alias("purchases"), F.count("*").alias("products"))
+    products, owned = materialize(_by_popularity(baskets)), materialize(_owned(baskets))
 
     # Summing decimals makes scores, and with them ties, independent of row order.
-    pull = (F.col("gain") * F.col("times") / (F.col("purchases") + _PRIOR_PURCHASES)).cast("decimal(8,8)")
-    owned = lookup(owned, customers, "customer_no")
+    pull = (F.col("gain") * F.col("share")).cast("decimal(8,8)")
     by_rule = lookup(owned, materialize(_rules(baskets, products)), "product_no", "inner")
     entries = union_by_name(
-        by_rule.select("customer_no", F.col("suggested").alias("product_no"), pull.alias("pull")),
+        by_rule.select("customer_no", F.col("suggested").alias("product_no"), "popularity", pull.alias("pull")),
         _most_popular(owned, products, k),
-        owned.select("customer_no", "product_no", "times"),
+        owned.select("customer_no", "product_no", F.lit(True).alias("is_owned")),
         fill_missing=True,
     )
-    candidates = entries.groupBy("customer_no", "product_no").agg(*sums_of("pull", "times"))
-    score = F.col("popularity") + _TASTE_WEIGHT * F.coalesce(F.col("pull").cast("double"), F.lit(0.0))
-    scored = lookup(candidates.where(F.col("times").isNull()), products, "product_no").withColumn("score", score)
-    best = top_ranked(scored, ["customer_no"], [F.desc("score"), F.col("product_no")], k)
+    score = F.max("popularity") + _TASTE_WEIGHT * sum_or_zero(F.col("pull")).cast("double")
+    scored = entries.groupBy("customer_no", "product_no").agg(score.alias("score"), F.count("is_owned").alias("owned"))
+    best = top_ranked(scored.where("owned = 0"), ["customer_no"], [F.desc("score"), F.col("product_no")], k)
     return best.select("customer_no", "rank", "product_no", "score")
 
 
+def _by_popularity(baskets: Baskets) -> DataFrame:
+    """Each product's ``orders``, its ``place`` by them, and its ``popularity``, their share of all."""
+    products = baskets.support().toDF("product_no", "orders")
+    placed = with_row_number(products, [], [F.desc("orders"), F.col("product_no")], "place")
+    return placed.select(*products.columns, "place", (F.col("orders") / max(baskets.count, 1)).alias("popularity"))
+
+
+def _owned(baskets: Baskets) -> DataFrame:
+    """What each customer bought, with its ``share`` of their purchases and their number of ``products``."""
+    bought = baskets.items().groupBy("customer_no", F.col("item").alias("product_no")).count()
+    customers = bought.groupBy("customer_no").agg(F.sum("count").alias("purchases"), F.count("*").alias("products"))
+    share = (F.col("count") / (F.col("purchases") + _PRIOR_PURCHASES)).alias("share")
+    return lookup(bought, customers, "customer_no").select("customer_no", "product_no", share, "products")
+
+
 def _rules(baskets: Baskets, products: DataFrame) -> DataFrame:
     """``gain``: how much likelier than usual an order with ``product_no`` is to hold ``suggested``."""
     pairs = baskets.frequent_pairs(MIN_RULE_ORDERS)
@@ -66,7 +73,7 @@ def _rules(baskets: Baskets, products: DataFrame) -> DataFrame:
     pairs = lookup(pairs, products.select("product_no", "orders"), "product_no")
     pairs = lookup(pairs, products.select(F.col("product_no").alias("suggested"), "popularity"), "suggested")
     gain = F.col("baskets") / (F.col("orders") + _PRIOR_ORDERS) - F.col("popularity")
-    return pairs.select("product_no", "suggested", gain.alias("gain")).where(F.col("gain") >= MIN_RULE_GAIN)
+    return pairs.where(gain >= MIN_RULE_GAIN).select("product_no", "suggested", "popularity", gain.alias("gain"))
 
 
 def _most_popular(owned: DataFrame, products: DataFrame, k: int) -> DataFrame:
@@ -78,4 +85,4 @@ def _most_popular(owned: DataFrame, products: DataFrame, k: int) -> DataFrame:
     first, depth = F.col("first"), F.col("depth")
     runs = depths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
     places = runs.withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, depth))))
-    return lookup(places, products, "place", "inner").select("customer_no", "product_no")
+    return lookup(places, products, "place", "inner").select("customer_no", "product_no", "popularity")
