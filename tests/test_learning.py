@@ -173,9 +173,10 @@ def test_segments_are_tight_and_numbered_by_sales(spark, sample_dir):
     assert distances[customers.index, customers.segment - 1].sum() < 0.3 * (points**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("distinct_points", [1, 3, 5])
-def test_few_distinct_points_each_get_a_segment(spark, distinct_points):
-    sales = [0.1] * 300 + [0.1 + point for point in range(1, distinct_points)]
+@pytest.mark.parametrize("copies", [1, 2, 300])
+@pytest.mark.parametrize("distinct_points", [1, 2, 3, 5])
+def test_few_distinct_points_each_get_a_segment(spark, distinct_points, copies):
+    sales = [0.1] * copies + [0.1 + point for point in range(1, distinct_points)]
     rows = [(f"C{number}", 7, 1, value) for number, value in enumerate(sales)]
     measures = frame(spark, rows, "customer_no string, recency_days int, total_orders bigint, total_sales double")
     found = segments.customer_segments(measures).select("total_sales", "segment").distinct()

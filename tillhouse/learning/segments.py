@@ -14,7 +14,7 @@ from tillhouse.operators.placement import checkpoint, materialize, shuffle_parti
 _SETTLED = 0.01
 _MAX_ITERATIONS = 50
 
-Centre = Sequence[float]
+Centre = list[float]
 
 
 def customer_segments(measures: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -24,44 +24,53 @@ def customer_segments(measures: DataFrame, segments: int = 5, seed: int = 0) ->
     there are fewer distinct points.
     """
     customers = materialize(measures)
-    logs = [F.log1p(F.coalesce(F.col(name).cast("double"), F.lit(0.0))) for name in RFM_MEASURES]
-    count, means, spreads = customers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if count <= 1:
+    logs = [F.log1p(F.zeroifnull(F.col(name).cast("double"))) for name in RFM_MEASURES]
+    moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(spread for _, spread in moments):
         return customers.withColumn("segment", F.lit(1))
-    point = [
-        (log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True)
-    ]
+    point = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    centres = _all_in_use(customers, point, _k_means(customers, point, segments, seed), segments)
+    return customers.withColumn("segment", _nearest(point, centres)["centre"] + 1)
 
+
+def _k_means(customers: DataFrame, point: Sequence[Column], segments: int, seed: int) -> list[Centre]:
     # The first centres are drawn by position, so the rows are put in an order that does not vary.
-    partitions = shuffle_partitions(measures.sparkSession)
+    partitions = shuffle_partitions(customers.sparkSession)
     in_order = customers.repartition(partitions, "customer_no").sortWithinPartitions("customer_no")
-    k_means = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_ITERATIONS)
-    model = k_means.fit(checkpoint(in_order.select(array_to_vector(F.array(*point)).alias("features"))))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    features = checkpoint(in_order.select(array_to_vector(F.array(*point)).alias("features")))
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_ITERATIONS, solver="row").fit(features)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _all_in_use(customers: DataFrame, point: Sequence[Column], centres: list[Centre], segments: int) -> list[Centre]:
+    """Centres that each have customers, ordered by those customers' mean sales coordinate.
 
+    k-means can end with too few or with empty clusters. The worst-served point then opens another.
+    """
     while True:
         nearest = _nearest(point, centres)
         clusters = customers.groupBy(nearest["centre"].alias("centre")).agg(
             F.avg(point[-1]).alias("sales"),
             F.max(F.struct(nearest["distance"].alias("distance"), F.array(*point).alias("point"))).alias("outermost"),
         )
+        # One row per centre.
         used = sorted(clusters.collect(), key=lambda cluster: (cluster.sales, cluster.centre))
+        centres = [centres[cluster.centre] for cluster in used]
         outermost = max(cluster.outermost for cluster in used)
-        if len(used) == segments or outermost.distance == 0:
-            break
-        # k-means can end with too few or with empty clusters; the worst-served point then opens another.
-        centres = [*(centres[cluster.centre] for cluster in used), outermost.point]
-    by_sales = F.lit([cluster.centre for cluster in used])
-    return customers.withColumn("segment", F.array_position(by_sales, nearest["centre"]).cast("int"))
+        if len(centres) == segments or outermost.distance == 0:
+            return centres
+        centres.append(outermost.point)
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Centre]) -> Column:
-    """The squared ``distance`` to the nearest centre, and that ``centre``'s index."""
+    """The squared ``distance`` to the nearest centre, and that ``centre``'s index.
+
+    Ties go by the centres' positions, so reordering the centres moves no customer.
+    """
 
     def to_centre(index: int, centre: Centre) -> Column:
         distance = sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True))
-        return F.struct(distance.alias("distance"), F.lit(index).alias("centre"))
+        return F.struct(distance.alias("distance"), F.lit(centre).alias("position"), F.lit(index).alias("centre"))
 
     return F.array_min(F.array(*(to_centre(index, centre) for index, centre in enumerate(centres))))

@@ -41,8 +41,10 @@ def compact_raw_layer(
     workspace = live / "_compaction"
     # The journal names a run once its files are counted, and notes when they have all been swapped in.
     journal = Journal(spark, f"{workspace.path}/journal")
-    *_, run = _SWAPPED, *journal.notes()
-    if run == _SWAPPED:
+    notes = journal.notes()
+    if notes and notes[-1] != _SWAPPED:
+        run = notes[-1]
+    else:
         run = unique_name("run")
         _rewrite(read_raw(spark, path, schema, first, last), f"{workspace.path}/{run}/fresh", max_files, rows_per_file)
         journal.record(run)

@@ -27,7 +27,10 @@ FEW_BUCKETS = 2
 
 
 class VersionedTable:
-    """Opens table ``name`` or creates it. With ``keys`` it gets, by default, one bucket per shuffle partition."""
+    """Opens table ``name`` or creates it.
+
+    With ``keys`` it gets, by default, one bucket per shuffle partition, and its files are sorted by the first key.
+    """
 
     def __init__(
         self, database: CatalogDatabase, name: str, schema: str, keys: Sequence[str] = (), buckets: int | None = None
@@ -120,6 +123,7 @@ class KeyedTable(VersionedTable):
         """Replace or insert the keys of ``rows``."""
         rows, live = self._hashed(rows), self.live_versions()
         if len(live) == FULL_COPY_EVERY:
+            # Any label will do that sorts after the stored versions.
             newest = rows.withColumn("version", F.lit(f"{live[-1]}+"))
             rows = self._latest(self._stored(live).unionByName(newest)).drop("version")
         self._commit(batch_id, rows)
