@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, bag, final_plan, frame, line, partition_sizes
 from tillhouse.sources import files, raw_layer, scratch
-from tillhouse.sources.filesystem import Journal, Location
+from tillhouse.sources.filesystem import Journal, Location, TemporaryFolder
 from tillhouse.sources.raw_layer import land_deliveries, read_raw, stamp_delivery_date
 from tillhouse.sources.relational import SETTINGS_PREFIX, RelationalDatabase
 from tillhouse.sources.tables import ORDER_LINE, table_from_rows
@@ -135,7 +135,7 @@ def test_an_existing_folder_is_never_made_temporary_or_moved_over(spark, tmp_pat
     (folder / "a").make_folder()
     (folder / "b").make_folder()
     with pytest.raises(FileExistsError):
-        (folder / "a").make_temporary_folder()
+        TemporaryFolder(spark, (folder / "a").path)
     with pytest.raises(OSError, match="cannot move"):
         (folder / "a").move_to(folder / "b")
 

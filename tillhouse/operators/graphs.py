@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ceil_div
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import cached, checkpoint, materialize, shuffle_partitions
+from tillhouse.operators.placement import cached, checkpoint, materialize, release, shuffle_partitions
 from tillhouse.operators.reshaping import both_ways
 
 # A node with more links has them spread over several tasks.
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     downhill = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
     downhill = materialize(downhill.where("node <> lower").distinct())
     while not _are_stars(downhill):
-        downhill = materialize(_small_star(_large_star(downhill)))
+        superseded, downhill = downhill, materialize(_small_star(_large_star(downhill)))
+        release(superseded)
     return downhill.withColumnRenamed("lower", "component")
 
 

@@ -3,14 +3,18 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.filesystem import TemporaryFolder
 from tillhouse.sources.scratch import runs_in_one_process, scratch_root, temporary_folder
 
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to spread a large table over: the session's setting or, if a local one has none, its cores."""
@@ -40,12 +44,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared scratch folder and read it from there.
 
     The table outlives lost executors, readers prune its columns, and Spark knows its true size when it
-    decides whether to broadcast it. It is removed when the application ends.
+    decides whether to broadcast it. It is removed by :func:`release` or when the application ends.
     """
     spark = df.sparkSession
-    folder = f"{temporary_folder(spark)}/rows"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = temporary_folder(spark)
+    df.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

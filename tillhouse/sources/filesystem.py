@@ -36,13 +36,6 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends. Fails if the path is taken."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
-
     def touch(self) -> None:
         """Create an empty file. Fails if it exists."""
         self._system.create(self._path, False).close()
@@ -54,6 +47,22 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
 
+class TemporaryFolder:
+    """A new folder that is removed with its content when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+        if self._folder.exists():
+            raise FileExistsError(path)
+        self._folder.make_folder()
+        self._folder._system.deleteOnExit(self._folder._path)
+        self.path = self._folder.path
+
+    def remove(self) -> None:
+        self._folder._system.delete(self._folder._path, True)
+        self._folder._system.cancelDeleteOnExit(self._folder._path)
+
+
 class Journal:
     """A durable, append-only list of short notes, from which a restarted job learns what is finished.
 

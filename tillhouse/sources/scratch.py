@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.filesystem import Location
+from tillhouse.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,8 +41,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{unique_name(label)}"
 
 
-def temporary_folder(spark: SparkSession) -> str:
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     """Create a fresh folder in the shared one, to be removed with its content when the application ends."""
-    folder = Location(spark, scratch_folder(spark, "temporary"))
-    folder.make_temporary_folder()
-    return folder.path
+    return TemporaryFolder(spark, scratch_folder(spark, "temporary"))
