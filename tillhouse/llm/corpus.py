@@ -12,6 +12,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

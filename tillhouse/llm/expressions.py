@@ -1,4 +1,4 @@
-"""Column expressions on texts, words and spans. All of them run in the JVM."""
+"""Column expressions on texts and arrays. All of them run in the JVM."""
 
 import json
 import string
@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLANKS = string.whitespace
+
 # A word between ASCII white space, and a word between any ASCII characters but digits and small letters.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -35,14 +37,3 @@ def indexes(count: Column) -> Column:
 def nested_literal(value: list | dict, schema: str) -> Column:
     """Lists and dicts as one constant, however many elements they have."""
     return F.from_json(F.lit(json.dumps(value)), schema)
-
-
-def covered_length(spans: Column) -> Column:
-    """How many positions lie in at least one of the spans, which are structs with ``start`` and ``length``."""
-    in_order = F.sort_array(F.transform(spans, lambda span: F.array(span.start, span.start + span.length)))
-
-    def add(so_far: Column, span: Column) -> Column:
-        total, reached = so_far[0], F.greatest(so_far[1], span[0])
-        return F.array(total + F.greatest(span[1] - reached, F.lit(0)), F.greatest(reached, span[1]))
-
-    return F.aggregate(in_order, F.lit([0, 0]).cast("array<bigint>"), add)[0]

@@ -6,11 +6,18 @@ Each returns a compact report: counts and digests stand for the texts, spans and
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.byte_repeats import remove_repeated_bytes
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import find_benchmark_matches
-from tillhouse.llm.expressions import covered_length
+from tillhouse.llm.expressions import SPACED_WORD, words_of
+from tillhouse.llm.jaccard import near_duplicate_groups
 from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.lines import remove_repeated_lines
+from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.quality import apply_quality_rules, learn_quality_rules
+from tillhouse.llm.spans import merged, total_length
+from tillhouse.llm.tokens import default_tokenizer_file
 from tillhouse.llm.toxicity import TOXIC_FROM, fit_toxicity, held_out
 from tillhouse.llm.url_examples import starter_examples
 from tillhouse.llm.urls import Rule, filter_urls
@@ -38,6 +45,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(documents).select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group: those reached by links between sets of five-word shingles that are 80% alike."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and which items they come from."""
     found = find_benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -45,7 +57,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         "n_words",
-        covered_length(F.col("matches")).alias("n_hit"),
+        total_length(merged(F.col("matches"))).alias("n_hit"),
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(_listed(items), 256).alias("items_sha256"),
         (F.size("matches") > 0).alias("contaminated"),
@@ -68,6 +80,43 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words or more that an earlier document has."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    counted = cut.select("doc_id", _removed_length(), words_of(F.col("text"), SPACED_WORD).alias("kept"))
+    return counted.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 1,024 tokens."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+
+
+def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any string of 400 bytes that occurs twice in the corpus."""
+    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents")).select("*", _removed_length())
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without later copies of long lines and of runs of lines, and how many lines went."""
+    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", _removed_length(), F.size("removed").cast("bigint").alias("n_runs"), "text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, whether it is kept, and the learned rule that rejects it."""
     documents = read_table(spark, data_dir, "documents")
@@ -77,5 +126,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _removed_length() -> Column:
+    return total_length(F.col("removed")).alias("n_removed")
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
