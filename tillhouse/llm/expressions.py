@@ -14,11 +14,6 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def words_of(text: Column, pattern: str) -> Column:
     """The words of a text in order; a null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ascii_lower
 from tillhouse.llm.corpus import with_fields
-from tillhouse.llm.expressions import PLAIN_WORD, ascii_lower, indexes, let, nested_literal, words_of
+from tillhouse.llm.expressions import PLAIN_WORD, indexes, let, nested_literal, words_of
 from tillhouse.llm.license_templates import NOTICES, PHRASES, Template
 
 # The index is part of the plan and goes to every task, so its size is bounded.

@@ -61,7 +61,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(_listed(items), 256).alias("items_sha256"),
         (F.size("matches") > 0).alias("contaminated"),
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
 
 
