@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -30,6 +31,14 @@ def test_with_rank_equals_a_window(rows, group_by):
     assert bag(ranking.with_rank(rows, group_by, "value")) == bag(expected)
 
 
+def test_with_rank_shuffles_the_rows_once_and_orders_odd_numbers_as_a_window_does(spark):
+    values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 5e-324, 1.0, math.nextafter(1.0, 2)] * 3
+    rows = frame(spark, list(enumerate(values)), "key int, value double")
+    ranked = ranking.with_rank(rows, [], "value")
+    assert bag(ranked.drop("value")) == bag(rows.select("key", F.rank().over(Window.orderBy(F.desc("value")))))
+    assert re.findall(r"\bExchange \w+", final_plan(ranked)) == ["Exchange hashpartitioning"]
+
+
 def test_with_rank_spreads_a_hot_group_and_a_huge_tie(rows):
     assert max(partition_sizes(ranking.with_rank(rows, ["team"], "value"))) < len(ROWS) / 5
 

@@ -2,12 +2,14 @@
 
 A window sends each group through one task. Here the rows are range-partitioned by group and order, so
 a large group is cut into consecutive *pieces* that are worked on side by side. One summary row per
-piece then tells it what came before. The cut points come from sampling, so the pieces are checkpointed:
-the summaries and the rows must see the same cuts, also after an executor is lost.
+piece then tells it what came before. The summaries and the rows must see the same cuts, also after an
+executor is lost, so pieces whose cut points come from Spark's sampling are checkpointed.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tillhouse.operators.placement import checkpoint, materialize, shuffle_parti
 GROUP_ROWS = "group_rows"
 
 _PIECE = ["_group", "_partition"]
+# Hashing gives some tasks more ranges of values than others, which evens out if each gets several.
+_RANGES_PER_TASK = 8
 
 
 def with_row_number(
@@ -34,21 +38,26 @@ def with_row_number(
 def with_rank(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of the group's rows with a greater ``value``.
 
-    Ties share a rank and leave a gap; nulls come last. A huge tie is spread over pieces too.
+    Ties share a rank and leave a gap; nulls come last. The value must be a number. Its quantiles cut the groups
+    into pieces before any row has moved, so the rows are shuffled only once. Every quantile gets a piece to
+    itself, which catches any huge tie. Such a piece has just one rank and is spread over all tasks.
     """
-    best_first = F.desc(value)
-    cut_by = [best_first, F.xxhash64(*df.columns)]
-    rows = _in_pieces(df, group_by, cut_by, _rank=F.rank().over(_within_piece([best_first])))
-    ranked_value = F.struct("_rank", F.col(value).alias("_value"))
-    pieces = rows.groupBy(*_PIECE).agg(
-        F.count("*").alias("_rows"), F.array(F.min(ranked_value), F.max(ranked_value)).alias("_ends")
-    )
-    # Only a piece's first value can have begun earlier, and it was then the last value of that piece.
-    ends = pieces.withColumn("_offset", _before("_rows")).select("*", F.posexplode("_ends").alias("_side", "_end"))
-    begun_at = F.min(F.col("_offset") + F.col("_end._rank")).over(Window.partitionBy("_group", "_end._value"))
-    offsets = ends.withColumn("_first_rank", begun_at).where("_side = 0").select(*_PIECE, "_offset", "_first_rank")
-    rank = F.when(F.col("_rank") == 1, F.col("_first_rank")).otherwise(F.col("_offset") + F.col("_rank"))
-    return _with_offsets(rows, offsets).select(*df.columns, rank.alias("rank"))
+    rows = materialize(df)
+    ranges = _RANGES_PER_TASK * shuffle_partitions(df.sparkSession)
+    # Subtracting rather than negating gives both zeros the same position.
+    best_first = rows.withColumn("_position", F.nanvl(0 - F.col(value).cast("double"), F.lit(-math.inf)))
+    best_first = best_first.fillna(math.inf, "_position").withColumn("_group", _group(group_by))
+    cuts = best_first.approxQuantile("_position", [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    splits = sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+    rows = Bucketizer(splits=splits, inputCol="_position", outputCol="_partition").transform(best_first)
+    rows = rows.withColumn("_partition", F.when(F.col(value).isNull(), len(splits)).otherwise(F.col("_partition")))
+
+    tied = F.min(value).eqNullSafe(F.max(value))
+    pieces = rows.groupBy(*_PIECE).agg(F.count("*").alias("_rows"), tied.alias("_tied"))
+    placed = _with_offsets(rows, pieces.select(*_PIECE, "_tied", _before("_rows").alias("_offset")))
+    salt = F.when(F.col("_tied"), F.xxhash64(*df.columns))
+    rank = F.col("_offset") + F.rank().over(Window.partitionBy(*_PIECE, salt).orderBy(F.desc(value)))
+    return placed.select(*df.columns, rank.alias("rank"))
 
 
 def with_running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], value: str) -> DataFrame:
@@ -111,9 +120,12 @@ def _in_pieces(df: DataFrame, group_by: Sequence[str], cut_by: Sequence[Column],
 
 
 def _mark_pieces(cut: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    return cut.withColumns({"_group": _group(group_by), "_partition": F.spark_partition_id()})
+
+
+def _group(group_by: Sequence[str]) -> Column:
     # Structs compare equal even if they hold nulls, so the null group can be joined like any other.
-    group = F.struct(*group_by) if group_by else F.lit(0)
-    return cut.withColumns({"_group": group, "_partition": F.spark_partition_id()})
+    return F.struct(*group_by) if group_by else F.lit(0)
 
 
 def _with_offsets(rows: DataFrame, offsets: DataFrame) -> DataFrame:
