@@ -4,8 +4,10 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, record_results
+from tillhouse.operators import graphs
 from tillhouse.operators.graphs import LINKS_PER_SHARD, connected_components, label_propagation, page_rank
+from tillhouse.sources.filesystem import Location
 
 WEIGHTED = "a int, b int, weight bigint"
 
@@ -38,3 +40,12 @@ def test_label_propagation_parts_weakly_joined_cliques_and_settles_a_lone_pair(s
     links = [(*pair, 5) for group in groups for pair in combinations(group, 2)] + [(3, 4, 1)]
     labels = dict(label_propagation(frame(spark, links, WEIGHTED)).collect())
     assert brute_force.groups(labels) == set(map(frozenset, groups))
+
+
+def test_label_propagation_runs_until_every_label_has_settled_and_keeps_one_round(spark, monkeypatch):
+    rounds = record_results(monkeypatch, graphs, "materialize")
+    ever_heavier = [(node, node + 1, node + 1) for node in range(13)]
+    labels = label_propagation(frame(spark, ever_heavier, WEIGHTED))
+    assert labels.select("label").distinct().count() == 1
+    assert len(rounds) > 12
+    assert sum(Location(spark, table.inputFiles()[0]).exists() for table in rounds) == 1

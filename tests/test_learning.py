@@ -102,6 +102,27 @@ def test_the_monthly_forecast_repeats_a_clean_season(spark):
     assert_rows(seasons.forecast_monthly_sales(mart, CUTOFF), expected)
 
 
+def test_the_oldest_months_of_a_long_history_count_too(spark):
+    def forecast(early_sales):
+        months = [(year, month) for year in (2021, 2022, 2023) for month in range(1, 13)]
+        sales = [(*month, "Old", early_sales if month < (2021, 7) else 10.0) for month in months]
+        mart = frame(spark, sales, "year int, month int, country string, total_sales double")
+        steady = mart.withColumns({"country": F.lit("Steady"), "total_sales": F.lit(1000.0)})
+        return seasons.forecast_monthly_sales(mart.union(steady), CUTOFF).where("country = 'Old'").first()
+
+    assert forecast(10.0).predicted_sales == pytest.approx(10)
+    assert 10.1 < forecast(14.0).predicted_sales < 10.8
+
+
+def test_a_handful_of_customers_with_different_outcomes_get_a_model_and_not_a_constant(spark, tmp_path):
+    lines = [line(day="9/1/2022", customer="left")] + [line(day=day) for day in ("11/1/2022", "12/1/2022", "6/1/2023")]
+    folder = write_extracts(tmp_path, raw_transactions=lines)
+    churn = dict(queries.churn_scores(spark, folder).select("customer_no", "churn_probability").collect())
+    value = dict(queries.forecast_customer_value(spark, folder).select("customer_no", "predicted_sales").collect())
+    assert churn["left"] > churn["C1"]
+    assert value["left"] < value["C1"]
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_the_most_popular(spark, sample_dir, purchases):
     past = purchases[purchases.sold_on < CUTOFF]
     owned = past.groupby("customer_no").product_no.agg(set)

@@ -92,14 +92,17 @@ def _features() -> list[Column]:
 
 
 def _fit(snapshots: DataFrame, label: Column, family: str, without_history: float) -> Column:
-    """Fit a ridge-penalised linear model on the training snapshots and return its prediction as a column."""
+    """Fit a ridge-penalised linear model on the training snapshots and return its prediction as a column.
+
+    Labels that do not vary are their own prediction, and without any it is ``without_history``.
+    """
     features = _features()
     examples = snapshots.where("months_back > 0").select(
         array_to_vector(F.array(*features)).alias("features"), label.alias("label")
     )
     with cached(examples):
         count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-        if count <= len(features) or not spread:
+        if not spread:
             return F.lit(mean if count else without_history)
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(examples)
     intercept, *weights = (round(float(w), _COEFFICIENT_DECIMALS) for w in (model.intercept, *model.coefficients))

@@ -7,29 +7,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part, months_apart
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize
 
-HISTORY_MONTHS = 24
+# Months weigh by a bell curve of their age, which has fallen to 1/e after so many.
+MEMORY_MONTHS = 24
 
 # One slipped decimal point can double a month. The second fit counts no month as more than this many
 # times what the first fit expects of it.
 _SPIKE = 1.5
 
 
-def forecast_monthly_sales(monthly_mart: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
+def forecast_monthly_sales(
+    monthly_mart: DataFrame, cutoff: date, months: int = 6, memory_months: float = MEMORY_MONTHS
+) -> DataFrame:
     """``predicted_sales`` and ``actual_sales`` for ``months`` months from the cutoff's, per country with a past.
 
     One country's months are too noisy to show its seasons, so a month's seasonal index is learned from
-    all countries over the last two years. A country's level is its sales in that time, counted from its
-    first month, per unit of index. Older months, which are mostly mistyped years, only show that it exists.
+    all countries. A country's level is its sales since its first month per unit of index. All of the history
+    counts, recent months the most, so that a stray row with a mistyped year weighs next to nothing. A month
+    in which no country sold anything lies outside the business and is not taken for a bad one.
     """
     step = months_apart(F.lit(cutoff), F.make_date("year", "month", F.lit(1))).alias("step")
     actual = materialize(monthly_mart.where(F.col("year").isNotNull()).select("country", step, "total_sales"))
     starts = actual.where("step < 0").groupBy("country").agg(F.min("step").alias("start"))
-    steps = F.sequence(F.greatest("start", F.lit(-HISTORY_MONTHS)), F.lit(months - 1))
-    series = starts.withColumn("step", F.explode(steps)).join(actual, ["country", "step"], "left")
-    known = F.when(F.col("step") < 0, F.zeroifnull("total_sales").cast("double"))
-    series = materialize(series.withColumn("known", known))
+    calendar = starts.withColumn("step", F.explode(F.sequence("start", F.lit(months - 1))))
+    in_business = lookup(calendar, actual.select("step", F.lit(True).alias("traded")).distinct(), "step")
+    series = in_business.where("traded OR step >= 0").join(actual, ["country", "step"], "left")
+    past = F.col("step") < 0
+    known = F.when(past, F.zeroifnull("total_sales").cast("double"))
+    weight = F.when(past, F.exp(-((F.col("step") / memory_months) ** 2)))
+    series = materialize(series.withColumns({"known": known, "weight": weight}))
 
     ceiling = _SPIKE * _fitted(series)
     series = series.withColumn("known", F.when(F.col("known") > ceiling, ceiling).otherwise(F.col("known")))
@@ -45,14 +53,16 @@ def forecast_monthly_sales(monthly_mart: DataFrame, cutoff: date, months: int =
 
 
 def _fitted(series: DataFrame) -> Column:
-    """The country's level times the month's index, both learned from the ``known`` sales."""
-    season, known = F.pmod("step", F.lit(12)), F.col("known")
-    seasons = series.where(known.isNotNull()).groupBy(season).agg(F.sum(known) / F.count_distinct("step"))
+    """The country's level times the month's index, both learned from the ``known`` sales by ``weight``."""
+    season, weight = F.pmod("step", F.lit(12)), F.col("weight")
+    sales = F.sum(weight * F.col("known"))
+    months = series.where(weight > 0).groupBy("step", "weight").agg(sales.alias("sales"))
+    seasons = months.groupBy(season).agg(F.sum("sales") / F.sum(weight))
     # At most twelve rows.
     indices = dict(seasons.collect())
     # A month that the history is too short to hold is taken to be average.
     average = fmean(indices.values() or [0.0])
     index = F.get(F.lit([indices.get(month, average) for month in range(12)]), season)
     country = Window.partitionBy("country")
-    level = F.try_divide(F.sum(known).over(country), F.sum(F.when(known.isNotNull(), index)).over(country))
+    level = F.try_divide(sales.over(country), F.sum(weight * index).over(country))
     return F.zeroifnull(level) * index

@@ -4,6 +4,8 @@ No node's neighbours are ever gathered, so a hub may touch most of the graph. It
 shared storage, so a lost executor costs a few steps and not the whole run.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillhouse.operators.reshaping import both_ways
 LINKS_PER_SHARD = 100_000
 
 _STEPS_PER_CHECKPOINT = 5
+_HELD_BACK_ONE_IN = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -67,24 +70,31 @@ def page_rank(
     return scores
 
 
-def label_propagation(links: DataFrame, iterations: int = 8) -> DataFrame:
+def label_propagation(links: DataFrame) -> DataFrame:
     """A community ``label`` for each linked ``node``, after Raghavan, Albert and Kumara (2007).
 
-    Every node repeatedly takes the label with the most link ``weight`` behind it, the least on a tie. A vote
-    for its own label, as heavy as its best link, keeps two nodes from swapping labels for ever, but would
-    also keep the halves of a community apart. So a hash lets it count half of the time, and at the end.
-    With integer weights the result does not depend on row order.
+    Nodes take the label with the most link ``weight`` behind it, the least on a tie, until every node has that
+    label. Neighbours that moved at once could swap labels for ever. So in every other step labels move only one way
+    along a shuffled order, and in the steps between a hash holds a few nodes back. With integer weights the result
+    does not depend on row order.
     """
     arcs = materialize(_arcs(links))
-    own_votes = materialize(arcs.groupBy("node").agg(F.col("node").alias("other"), F.max("weight").alias("weight")))
-    labels = own_votes.select("node", F.col("node").alias("label"))
-    for step in range(1, iterations + 1):
-        staying = own_votes if step == iterations else own_votes.where(F.xxhash64("node", F.lit(step)) < 0)
-        votes = lookup(arcs.unionByName(staying), labels, "node")
-        tally = votes.groupBy("other", "label").agg(F.sum("weight").alias("weight"))
-        winners = tally.groupBy("other").agg(F.min_by("label", F.struct(-F.col("weight"), "label")))
-        labels = materialize(winners.toDF("node", "label"))
-    return labels
+    labels = arcs.select("node", F.col("node").alias("label")).distinct()
+    for step in count(1):
+        votes = lookup(arcs, labels, "node").groupBy("other", "label").agg(F.sum("weight").alias("weight"))
+        wishes = votes.groupBy("other").agg(F.min_by("label", F.struct(-F.col("weight"), "label")))
+        onwards = F.xxhash64("wish", F.lit(step)) < F.xxhash64("label", F.lit(step))
+        may_move = onwards if step % 2 else onwards | (F.xxhash64("node", F.lit(-step)) % _HELD_BACK_ONE_IN != 0)
+        moved = labels.join(wishes.toDF("node", "wish"), "node").select(
+            "node",
+            F.when(may_move, F.col("wish")).otherwise(F.col("label")).alias("label"),
+            (F.col("wish") == F.col("label")).alias("settled"),
+        )
+        superseded, labels = labels, materialize(moved)
+        release(superseded)
+        if labels.where("NOT settled").isEmpty():
+            release(arcs)
+            return labels.drop("settled")
 
 
 def _arcs(links: DataFrame) -> DataFrame:
