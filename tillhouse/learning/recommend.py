@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import order_baskets
-from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.functions.numbers import ceil_div, sum_or_zero
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize
-from tillhouse.operators.ranking import top_ranked, with_row_number
+from tillhouse.operators.ranking import GROUP_ROWS, top_ranked, with_row_number
 from tillhouse.operators.reshaping import both_ways, union_by_name
 
 # A rule "who buys a also buys b" needs this many shared orders and must raise b's chance by this much.
@@ -23,6 +23,9 @@ _PRIOR_PURCHASES = 5
 
 _TASTE_WEIGHT = 2.0
 _PLACES_PER_ROW = 1_000
+_PRODUCTS_PER_SHARD = 1_000
+# Stands for the orders of a product that the customer already has, and is less than any true number.
+_OWNED = -1
 
 
 def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
@@ -32,57 +35,74 @@ def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> Dat
     by association rules, each weighted by its share of their purchases. Rules only add, so the best
     products are either named by a rule or among the most popular. Scoring just those gives the exact top
     ``k`` without pairing every customer with every product.
+
+    Rules multiply the rows, so customers and products travel as numbers. The rows are shuffled once, to where
+    their customer's scores are summed and the best are kept. A very large account is dealt out by product.
     """
     baskets = order_baskets(dated_lines.where(F.col("sold_on") < cutoff))
-    products, owned = materialize(_by_popularity(baskets)), materialize(_owned(baskets))
+    products = materialize(_by_popularity(baskets))
+    bought = materialize(baskets.items().groupBy("customer_no", F.col("item").alias("product_no")).count())
+    customers = materialize(_numbered_customers(bought))
+    owned = materialize(_owned(bought, customers, products))
 
     # Summing decimals makes scores, and with them ties, independent of row order.
     pull = (F.col("gain") * F.col("share")).cast("decimal(8,8)")
-    by_rule = lookup(owned, materialize(_rules(baskets, products)), "product_no", "inner")
+    by_rule = lookup(owned, materialize(_rules(baskets, products)), "place", "inner")
     entries = union_by_name(
-        by_rule.select("customer_no", F.col("suggested").alias("product_no"), "popularity", pull.alias("pull")),
+        by_rule.select("customer", "products", F.col("suggested").alias("place"), "orders", pull.alias("pull")),
         _most_popular(owned, products, k),
-        owned.select("customer_no", "product_no", F.lit(True).alias("is_owned")),
+        owned.select("customer", "products", "place", F.lit(_OWNED).alias("orders")),
         fill_missing=True,
     )
-    score = F.max("popularity") + _TASTE_WEIGHT * sum_or_zero(F.col("pull")).cast("double")
-    scored = entries.groupBy("customer_no", "product_no").agg(score.alias("score"), F.count("is_owned").alias("owned"))
-    best = top_ranked(scored.where("owned = 0"), ["customer_no"], [F.desc("score"), F.col("product_no")], k)
-    return best.select("customer_no", "rank", "product_no", "score")
+    shard = F.pmod("place", ceil_div(F.col("products"), _PRODUCTS_PER_SHARD))
+    dealt = entries.withColumn("shard", shard).drop("products").repartition("customer", "shard")
+    score = _popularity(F.min("orders"), baskets) + _TASTE_WEIGHT * sum_or_zero(F.col("pull")).cast("double")
+    scored = dealt.groupBy("customer", "shard", "place").agg(score.alias("score"), F.min("orders").alias("orders"))
+    best_first = [F.desc("score"), F.col("place")]
+    best = top_ranked(scored.where(F.col("orders") != _OWNED), ["customer", "shard"], best_first, k)
+    best = top_ranked(best.select("customer", "place", "score"), ["customer"], best_first, k)
+    named = lookup(lookup(best, customers, "customer"), products, "place")
+    return named.select("customer_no", "rank", "product_no", "score")
 
 
 def _by_popularity(baskets: Baskets) -> DataFrame:
-    """Each product's ``orders``, its ``place`` by them, and its ``popularity``, their share of all."""
+    """Each product's ``orders`` and its ``place`` by them."""
     products = baskets.support().toDF("product_no", "orders")
-    placed = with_row_number(products, [], [F.desc("orders"), F.col("product_no")], "place")
-    return placed.select(*products.columns, "place", (F.col("orders") / max(baskets.count, 1)).alias("popularity"))
+    return with_row_number(products, [], [F.desc("orders"), F.col("product_no")], "place").drop(GROUP_ROWS)
 
 
-def _owned(baskets: Baskets) -> DataFrame:
-    """What each customer bought, with its ``share`` of their purchases and their number of ``products``."""
-    bought = baskets.items().groupBy("customer_no", F.col("item").alias("product_no")).count()
+def _popularity(orders: Column, baskets: Baskets) -> Column:
+    return orders / max(baskets.count, 1)
+
+
+def _numbered_customers(bought: DataFrame) -> DataFrame:
     customers = bought.groupBy("customer_no").agg(F.sum("count").alias("purchases"), F.count("*").alias("products"))
+    return customers.withColumn("customer", F.monotonically_increasing_id())
+
+
+def _owned(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """What each customer bought, with its ``share`` of their purchases and their number of ``products``."""
     share = (F.col("count") / (F.col("purchases") + _PRIOR_PURCHASES)).alias("share")
-    return lookup(bought, customers, "customer_no").select("customer_no", "product_no", share, "products")
+    numbered = lookup(lookup(bought, customers, "customer_no"), products, "product_no")
+    return numbered.select("customer", "place", share, "products")
 
 
 def _rules(baskets: Baskets, products: DataFrame) -> DataFrame:
-    """``gain``: how much likelier than usual an order with ``product_no`` is to hold ``suggested``."""
+    """``gain``: how much likelier than usual an order with the product at ``place`` is to hold ``suggested``."""
     pairs = baskets.frequent_pairs(MIN_RULE_ORDERS)
-    pairs = pairs.select(both_ways("item_a", "item_b").alias("product_no", "suggested"), "baskets")
-    pairs = lookup(pairs, products.select("product_no", "orders"), "product_no")
-    pairs = lookup(pairs, products.select(F.col("product_no").alias("suggested"), "popularity"), "suggested")
-    gain = F.col("baskets") / (F.col("orders") + _PRIOR_ORDERS) - F.col("popularity")
-    return pairs.where(gain >= MIN_RULE_GAIN).select("product_no", "suggested", "popularity", gain.alias("gain"))
+    pairs = pairs.select(both_ways("item_a", "item_b").alias("bought", "product_no"), "baskets")
+    pairs = lookup(pairs, products.toDF("bought", "bought_in", "place"), "bought")
+    pairs = lookup(pairs, products.withColumnRenamed("place", "suggested"), "product_no")
+    gain = F.col("baskets") / (F.col("bought_in") + _PRIOR_ORDERS) - _popularity(F.col("orders"), baskets)
+    return pairs.where(gain >= MIN_RULE_GAIN).select("place", "suggested", "orders", gain.alias("gain"))
 
 
 def _most_popular(owned: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """For each customer, enough of the most popular products to hold ``k`` that they do not own."""
-    placed = lookup(owned, products.select("product_no", "place"), "product_no")
     in_the_way = F.count_if(F.col("place") <= k + F.col("products"))
-    depths = placed.groupBy("customer_no").agg((k + in_the_way).alias("depth"))
+    depths = owned.groupBy("customer", "products").agg((k + in_the_way).alias("depth"))
     # Counting in two steps keeps the arrays short for an account that owns most of the range.
     first, depth = F.col("first"), F.col("depth")
     runs = depths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
     places = runs.withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, depth))))
-    return lookup(places, products, "place", "inner").select("customer_no", "product_no", "popularity")
+    return lookup(places, products, "place", "inner").select("customer", "products", "place", "orders")
