@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, frame, line, write_extracts
 from tillhouse.analytics.queries import sales_bridge
 from tillhouse.quality import quarantine, queries
+from tillhouse.quality.completeness import delivery_health
 
 
 def test_a_mangled_key_is_repaired_only_if_one_known_key_fits(spark, tmp_path):
@@ -51,7 +52,28 @@ def test_gaps_are_found_per_series_and_a_rejected_line_still_proves_its_order(sp
     numbers = ["1", "02", "2", "5", "7", "9" * 18, "9" * 19, "R3", "R6", " 3", "", None]
     folder = write_extracts(tmp_path, raw_transactions=[line(number, price="n/a") for number in numbers])
     expected = [("", 4, 4, 1), ("", 6, 6, 1), ("", 8, 10**18 - 2, 10**18 - 9), ("R", 4, 5, 2)]
-    assert_rows(queries.missing_order_numbers(spark, folder), expected)
+    assert_rows(queries.missing_order_numbers(spark, folder).drop("fill_rate", "presumed_lost"), expected)
+
+
+def test_only_the_gaps_of_a_counter_are_lost_orders_and_respelled_numbers_are_present(spark, tmp_path):
+    numbers = ["1", "2.0", *map(str, range(3, 10)), *map(str, range(11, 21)), "R1", "r2", "R10"]
+    folder = write_extracts(tmp_path, raw_transactions=[line(number) for number in numbers])
+    assert_rows(queries.missing_order_numbers(spark, folder), [("", 10, 10, 1, 0.95, True), ("R", 3, 9, 7, 0.3, False)])
+
+
+def test_absent_deliveries_raise_alarms_but_neither_a_late_one_nor_those_after_the_gap(spark):
+    start = date(2023, 1, 2)
+    lines = [line(delivered=start + timedelta(days)) for days in (0, 7, 15, 21, 63, 70)] * 5
+    health = delivery_health(frame(spark, lines), due_through=start + timedelta(80)).where("alarm AND measure = 'rows'")
+    assert_rows(health, [(start + timedelta(days), "rows", 0.0, 5.0, True) for days in (28, 35, 42, 49, 56, 77)])
+
+
+def test_a_peak_raises_no_alarm_when_it_comes_again_a_year_later(spark):
+    sizes = {week: 9 if week in (10, 62, 66) else 2 for week in range(70)}
+    mondays = [date(2021, 1, 4) + timedelta(weeks=week) for week in sizes]
+    lines = [line(delivered=mondays[week]) for week, size in sizes.items() for _ in range(size)]
+    alarms = delivery_health(frame(spark, lines)).where("alarm").select("delivery_date", "measure")
+    assert_rows(alarms, [(mondays[10], "rows"), (mondays[66], "rows")])
 
 
 def test_a_cut_off_file_and_a_new_date_format_raise_alarms_only_in_their_own_week(spark, tmp_path):

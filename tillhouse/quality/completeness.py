@@ -1,43 +1,71 @@
 """Signs that a delivery is incomplete or broken, read from the uncleaned order lines."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_sale_date
 from tillhouse.functions.numbers import floor_div
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import with_row_number
 from tillhouse.quality.quarantine import with_rejection_reason
 
-# An order number: the letters that name its series, then a counter. Padding does not hide an order.
-_ORDER_NUMBER = r"\A *([A-Z]*)([0-9]{1,18}) *\z"
+# An order number: the letters that name its series, then a counter. Padding, small letters and the ".0" that a
+# spreadsheet adds do not hide an order.
+_ORDER_NUMBER = r"\A *([A-Za-z]*)([0-9]{1,18})(?:\.0+)? *\z"
+
+_DAYS_IN_52_WEEKS = 364
+# Fewer earlier deliveries do not show what is usual.
+_MIN_HISTORY = 3
 
 
-def missing_order_numbers(raw: DataFrame) -> DataFrame:
-    """Each run of numbers that a ``series`` skips. Where a source counts without gaps, these orders were lost.
+def missing_order_numbers(raw: DataFrame, min_fill_rate: float = 0.9) -> DataFrame:
+    """Each run of numbers that a ``series`` skips, and whether those orders are ``presumed_lost``.
+
+    They are if the series is a counter: if its ``fill_rate``, the share of the numbers from its first to its last
+    that occur, reaches ``min_fill_rate``. A series that borrows its numbers, as returns do from their sales, is
+    mostly gaps, and they mean nothing.
 
     Every number n opens a stretch at n and closes it at n + 1. Between neighbours that cancels out, so only
     the edges of the gaps are sorted, and a gap is one row however wide it is.
     """
     series, counter = (F.regexp_extract("transaction_no", _ORDER_NUMBER, group) for group in (1, 2))
     numbers = raw.where(F.col("transaction_no").rlike(_ORDER_NUMBER))
-    numbers = numbers.select(series.alias("series"), counter.cast("bigint").alias("number")).distinct()
+    numbers = numbers.select(F.upper(series).alias("series"), counter.cast("bigint").alias("number")).distinct()
     marks = numbers.select("*", F.posexplode(F.lit([1, -1])).alias("step", "opens"))
     edges = marks.groupBy("series", (F.col("number") + F.col("step")).alias("edge")).agg(F.sum("opens").alias("opens"))
     in_order = with_row_number(edges.where("opens <> 0"), ["series"], [F.col("edge")])
+    # The first and last edge of a series have no partner and make gaps of no width.
     gaps = in_order.groupBy("series", floor_div(F.col("row_no"), 2).alias("gap")).agg(
         F.min("edge").alias("first_missing"),
         (F.max("edge") - 1).alias("last_missing"),
         (F.max("edge") - F.min("edge")).alias("missing_orders"),
     )
-    return gaps.where("missing_orders > 0").drop("gap")
+    extent = F.max("first_missing") - F.min("first_missing")
+    rates = gaps.groupBy("series").agg(((extent - F.sum("missing_orders")) / extent).alias("fill_rate"))
+    rated = lookup(gaps.where("missing_orders > 0").drop("gap"), rates, "series")
+    return rated.withColumn("presumed_lost", F.col("fill_rate") >= min_fill_rate)
 
 
-def delivery_health(raw: DataFrame, history: int = 8, factor: float = 2.0, min_rise: float = 0.05) -> DataFrame:
+def delivery_health(
+    raw: DataFrame,
+    history: int = 8,
+    factor: float = 2.0,
+    min_rise: float = 0.05,
+    every_days: int = 7,
+    due_through: date | None = None,
+) -> DataFrame:
     """Each delivery's size and shares of bad rows, against their median over the ``history`` deliveries before.
 
-    There is an ``alarm`` if rows or customers are off by more than ``factor`` either way, as after a cut-off
-    or doubled file, or if the rejected or undated share rises by more than ``min_rise``, as after a change
-    of format.
+    There is an ``alarm``
+
+    - if rows or customers are off by more than ``factor`` either way, as after a cut-off or doubled file, unless
+      the season explains it: that is, unless they are within that factor of the same week a year before;
+    - if the rejected or undated share rises by more than ``min_rise``, as after a change of format;
+    - with sizes of 0, for each delivery that never came. One is due ``every_days`` after the one before, up to
+      the last that did come or up to ``due_through``. It may be less than half that time late.
     """
     sizes = {"rows": F.count("*"), "customers": F.count_distinct("customer_no")}
     shares = {
@@ -46,11 +74,33 @@ def delivery_health(raw: DataFrame, history: int = 8, factor: float = 2.0, min_r
     }
     measures = [figure.cast("double").alias(name) for name, figure in (sizes | shares).items()]
     deliveries = with_rejection_reason(raw).groupBy("delivery_date").agg(*measures)
-    measured = deliveries.unpivot("delivery_date", None, "measure", "value")
-
-    value, usual = F.col("value"), F.col("usual_value")
-    before = Window.partitionBy("measure").orderBy("delivery_date").rowsBetween(-history, -1)
-    out_of_size = ~value.between(usual / factor, usual * factor)
-    alarm = F.when(F.col("measure").isin(*sizes), out_of_size).otherwise(value > usual + min_rise)
-    compared = measured.withColumn("usual_value", F.percentile(value, 0.5).over(before))
-    return compared.withColumn("alarm", usual.isNotNull() & alarm)
+    arrived = materialize(deliveries.unpivot("delivery_date", None, "measure", "value"))
+    is_size = F.col("measure").isin(*sizes)
+    measured = arrived.unionByName(_overdue(arrived.where(is_size), every_days, due_through), allowMissingColumns=True)
+
+    # Absent deliveries have no value and do not count among those before.
+    value, usual, last_year = F.col("value"), F.col("usual_value"), F.col("last_year")
+    by_measure = Window.partitionBy("measure")
+    by_day = by_measure.orderBy(F.unix_date("delivery_date"))
+    numbered = measured.withColumns(
+        {
+            "earlier": F.count(value).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+            "last_year": F.max(value).over(by_day.rangeBetween(-_DAYS_IN_52_WEEKS, -_DAYS_IN_52_WEEKS)),
+        }
+    )
+    before = by_measure.orderBy("earlier").rangeBetween(-history, -1)
+    compared = numbered.withColumn("usual_value", F.percentile(value, 0.5).over(before))
+    as_usual, in_season = (value.between(size / factor, size * factor).eqNullSafe(True) for size in (usual, last_year))
+    unusual = F.when(is_size, ~as_usual & ~in_season).otherwise(value > usual + min_rise)
+    alarm = value.isNull() | ((F.col("earlier") >= _MIN_HISTORY) & unusual)
+    return compared.select("delivery_date", "measure", F.zeroifnull(value).alias("value"), usual, alarm.alias("alarm"))
+
+
+def _overdue(arrived: DataFrame, every_days: int, due_through: date | None) -> DataFrame:
+    """For each measure, the dates on which a delivery was due and did not come."""
+    day = F.col("delivery_date")
+    following = F.lead(day).over(Window.partitionBy("measure").orderBy(day))
+    last_due = F.coalesce(F.date_sub(following, (every_days + 1) // 2), F.lit(due_through).cast("date"))
+    waits = arrived.select("measure", F.date_add(day, every_days).alias("first_due"), last_due.alias("last_due"))
+    due = F.sequence("first_due", "last_due", F.make_dt_interval(F.lit(every_days)).cast("interval day"))
+    return waits.where("first_due <= last_due").select("measure", F.explode(due).alias("delivery_date"))
