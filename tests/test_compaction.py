@@ -60,3 +60,11 @@ def test_new_files_that_lack_rows_never_take_over(spark, folder, monkeypatch):
     with pytest.raises(RuntimeError, match="as many rows"):
         compact_raw_layer(spark, folder)
     assert set(read_raw(spark, folder).inputFiles()) == before
+
+
+def test_a_run_that_completes_an_earlier_swap_still_compacts_its_own_range(spark, folder, monkeypatch):
+    interrupt(monkeypatch, Location, "move_to", lambda source, _: "fresh" in source.path)
+    with pytest.raises(Interrupted):
+        compact_raw_layer(spark, folder, last=date(2023, 1, 31))
+    compact_raw_layer(spark, folder, first=date(2023, 2, 1))
+    assert_rows(describe_files(read_raw(spark, folder)).select("row_count", "file_count"), [(912, 1), (3, 1)])

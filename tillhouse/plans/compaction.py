@@ -30,8 +30,8 @@ def compact_raw_layer(
     """Give each load date from ``first`` through ``last`` one file per ``rows_per_file`` rows, up to ``max_files``.
 
     The new files are written aside, counted against the old ones and only then swapped in, folder by folder,
-    which needs a file system that renames atomically. If a run stops during the swap, the next call just
-    completes it. Nothing else may use those dates until then.
+    which needs a file system that renames atomically. If a run stops during the swap, the next call completes
+    it before it does its own work. Nothing else may use those dates until then.
 
     The replaced files are kept. Returns their folder, which readers ignore, for retention to clear.
     """
@@ -43,18 +43,11 @@ def compact_raw_layer(
     journal = Journal(spark, f"{workspace.path}/journal")
     notes = journal.notes()
     if notes and notes[-1] != _SWAPPED:
-        run = notes[-1]
-    else:
-        run = unique_name("run")
-        _rewrite(read_raw(spark, path, schema, first, last), f"{workspace.path}/{run}/fresh", max_files, rows_per_file)
-        journal.record(run)
-    fresh, replaced = workspace / run / "fresh", workspace / run / "replaced"
-    for folder in _day_folders(fresh):
-        if not (replaced / folder).exists():
-            (live / folder).move_to(replaced / folder)
-        (fresh / folder).move_to(live / folder)
-    journal.record(_SWAPPED)
-    return replaced.path
+        _swap_in(workspace / notes[-1], live, journal)
+    run = unique_name("run")
+    _rewrite(read_raw(spark, path, schema, first, last), f"{workspace.path}/{run}/fresh", max_files, rows_per_file)
+    journal.record(run)
+    return _swap_in(workspace / run, live, journal)
 
 
 def describe_files(rows: DataFrame) -> DataFrame:
@@ -91,6 +84,16 @@ def _rewrite(rows: DataFrame, target: str, max_files: int, rows_per_file: int) -
         raise RuntimeError(f"the files in {target} do not hold as many rows as those they should replace")
 
 
+def _swap_in(run: Location, live: Location, journal: Journal) -> str:
+    fresh, replaced = run / "fresh", run / "replaced"
+    for folder in _day_folders(fresh):
+        if not (replaced / folder).exists():
+            (live / folder).move_to(replaced / folder)
+        (fresh / folder).move_to(live / folder)
+    journal.record(_SWAPPED)
+    return replaced.path
+
+
 def _day_folders(root: Location) -> list[str]:
     """The relative paths of the load dates under ``root``."""
     folders = ["."]
