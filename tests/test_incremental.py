@@ -31,7 +31,7 @@ def merge_roughly(spark, monkeypatch):
         first, second, third = (frame(spark, rows[start::3], SCHEMAS[table]) for start in range(3))
         target.merge("first", first)
         before = target.read().collect()
-        interrupt(monkeypatch, Journal, "record", when=lambda journal, _: journal.folder.path.startswith(target.folder))
+        interrupt(monkeypatch, Journal, "record", when=lambda notes, *_: notes.folder.path.startswith(target.folder))
         with pytest.raises(Interrupted):
             target.merge("second", second)
         assert_rows(target.read(), before)

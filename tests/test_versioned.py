@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Interrupted, assert_rows, final_plan, frame, interrupt
-from tillhouse.sources.filesystem import Journal
-from tillhouse.sources.versioned import FULL_COPY_EVERY, AppendTable, KeyedTable
+from tillhouse.sources import versioned
+from tillhouse.sources.filesystem import Journal, Location
+from tillhouse.sources.versioned import FOLD_EVERY, AppendTable, KeyedTable, Version
 
 SCHEMA = "a string, b string, amount bigint"
 KEYS = ["a", "b"]
@@ -15,9 +16,9 @@ def add_up(rows):
     return rows.groupBy(*KEYS).agg(F.sum("amount").alias("amount"))
 
 
-def test_merges_add_up_across_a_full_copy_and_a_repeated_batch_is_ignored(spark, database):
+def test_merges_add_up_across_a_fold_and_a_repeated_batch_is_ignored(spark, database):
     expected = Counter()
-    for number in range(FULL_COPY_EVERY + 2):
+    for number in range(FOLD_EVERY + 2):
         # The first two keys have the same hash, because hashing skips nulls.
         rows = [("x", None, 1), (None, "x", 10), (None, None, 100)][: number % 4] + [(str(number), "", 5)]
         for _ in range(2):
@@ -49,16 +50,68 @@ def test_a_write_that_was_not_recorded_is_never_read(spark, database, monkeypatc
 def test_append_new_compares_whole_keys_with_null_equal_to_null(spark, database, no_broadcasts):
     table = AppendTable(database, "t", SCHEMA, KEYS)
     table.append_new("first", frame(spark, [("x", None, 1), (None, None, 1)], SCHEMA))
-    table.append_new("second", frame(spark, [("x", None, 2), (None, "x", 2), (None, None, 2)], SCHEMA))
-    assert_rows(table.read_batch("second"), [(None, "x", 2)])
+    new = table.append_new("second", frame(spark, [("x", None, 2), (None, "x", 2), (None, None, 2)], SCHEMA))
+    assert_rows(new, [(None, "x", 2)])
 
 
 def test_stored_rows_are_not_shuffled_even_by_a_session_with_more_partitions(spark, database, no_broadcasts, settings):
     AppendTable(database, "t", SCHEMA, KEYS).append("first", frame(spark, [("x", "y", 1), ("z", "z", 2)], SCHEMA))
     settings({"spark.sql.shuffle.partitions": "20"})
     table = AppendTable(database, "t", SCHEMA, KEYS)
-    for batch_id in ("second", "third"):
-        table.append(batch_id, frame(spark, [("x", "y", 3)], SCHEMA))
-    assert_rows(table.read_before("second"), [("x", "y", 1)])
-    assert "Exchange" not in final_plan(table.read_before("second"))
+    for batch_id in ("second", "third", "second"):
+        _, earlier = table.append_to_earlier(batch_id, frame(spark, [("x", "y", 3)], SCHEMA))
+    assert_rows(earlier, [("x", "y", 1)])
+    assert "Exchange" not in final_plan(earlier)
     assert "Exchange" not in final_plan(KeyedTable(database, "t", SCHEMA, KEYS).read())
+
+
+def test_many_batches_cost_one_short_listing_each_and_leave_few_versions(spark, database, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
+    table, names, listings = AppendTable(database, "t", SCHEMA, KEYS, buckets=1), Location.names, []
+
+    def counted_names(folder):
+        if folder.path.endswith("/_batches"):
+            listings.append(len(names(folder)))
+        return names(folder)
+
+    def send(number):
+        return table.append_new(f"batch {number}", frame(spark, [("x", "y", number), (str(number), "", 0)], SCHEMA))
+
+    monkeypatch.setattr(Location, "names", counted_names)
+    for number in range(17):
+        send(number)
+    assert len(listings) == 17
+    assert max(listings) <= 6
+    assert_rows(send(3), [("3", "", 0)])
+    assert len(table.live_versions()) == 1
+    assert_rows(table.read(), [("x", "y", 0), *((str(number), "", 0) for number in range(17))])
+
+
+def test_a_few_dozen_versions_hold_ten_thousand_batches():
+    live = []
+    for number in range(10_000):
+        new = Version(number, "", "")
+        live = [*(old for old in live if old.number < new.first_number), new]
+        assert [version.first_number for version in live] == [0, *(version.number + 1 for version in live[:-1])]
+        assert len(live) <= 30
+
+
+def test_a_fold_that_stops_before_its_old_versions_are_shelved_doubles_no_row(spark, database, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
+    table = AppendTable(database, "t", SCHEMA)
+    interrupt(monkeypatch, Journal, "shelve")
+    with pytest.raises(Interrupted):
+        for number in range(3):
+            table.append(str(number), frame(spark, [("x", "y", number)], SCHEMA))
+    for number in range(5):
+        table.append(str(number), frame(spark, [("x", "y", number)], SCHEMA))
+        assert_rows(table.read(), [("x", "y", amount) for amount in range(max(number, 2) + 1)])
+
+
+def test_a_batch_reads_only_the_ranges_of_stored_keys_in_which_it_has_some(spark, database, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    table = AppendTable(database, "t", SCHEMA, KEYS, locator=F.col("a").try_cast("bigint"))
+    table.append("old", frame(spark, [(key, "", 1) for key in ("n/a", "-3", *map(str, range(500)))], SCHEMA))
+    _, earlier = table.append_to_earlier("new", frame(spark, [(key, "", 2) for key in ("n/a", "-3", "499")], SCHEMA))
+    assert_rows(earlier, [("n/a", "", 1), ("-3", "", 1), ("499", "", 1)])
+    assert "GreaterThanOrEqual(locator,499)" in final_plan(earlier)

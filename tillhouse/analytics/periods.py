@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part, month_start, months_apart
 from tillhouse.functions.numbers import ratio, sum_or_zero
-from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.placement import materialize
-from tillhouse.operators.ranking import with_rank
+from tillhouse.operators.ranking import top_ranked
 from tillhouse.plans.marts import TOP_PRODUCTS, line_totals, sums_of
 from tillhouse.plans.star import ORDER_KEY, Star
 
@@ -79,7 +79,7 @@ def sales_bridge(star: Star) -> DataFrame:
     change in units at the old mean price as volume, and the rest as price. The others are new or lost.
     """
     lines = star.dated_lines.withColumn("year", F.year("sold_on"))
-    sold = star.with_known_country(lines, salted_lookup).groupBy("country", "product_no", "year").agg(*line_totals())
+    sold = star.with_known_country(lines, star.line_lookup).groupBy("country", "product_no", "year").agg(*line_totals())
     # Each total appears in its own year and, as the old figure, in the next.
     twice = sold.withColumn("age", F.explode(F.lit([0, 1]))).withColumn("year", F.col("year") + F.col("age"))
     products = twice.groupBy("country", "year", "product_no").agg(
@@ -133,13 +133,17 @@ def monthly_top_products(star: Star, k: int = TOP_PRODUCTS) -> DataFrame:
     """Each country's ``k`` best products of each month, with their rank among all products the month before."""
     lines = star.dated_lines.withColumn("first_day", month_start(F.col("sold_on")))
     key = ["country", "first_day", "product_no"]
-    totals = star.with_known_country(lines, salted_lookup).groupBy(*key).agg(F.sum("amount").alias("total_sales"))
-    ranked = with_rank(totals, ["country", "first_day"], "total_sales").withColumn("rank", F.col("rank").cast("int"))
-    leaders = materialize(ranked.where(F.col("rank") <= k))
-    month_before = ranked.select(
-        "country", F.add_months("first_day", 1).alias("first_day"), "product_no", F.col("rank").alias("previous_rank")
-    )
-    compared = leaders.join(month_before.join(leaders, key, "left_semi"), key, "left")
+    totals = star.with_known_country(lines, star.line_lookup).groupBy(*key).agg(F.sum("amount").alias("total_sales"))
+    totals, month = materialize(totals), key[:-1]
+    leaders = materialize(top_ranked(totals, month, [F.desc("total_sales")], k))
+    month_before = totals.withColumn("first_day", F.add_months("first_day", 1))
+    earlier = materialize(month_before.join(leaders, key, "left_semi").toDF(*key, "earlier_sales"))
+
+    # Only the leaders' earlier totals are ranked, each by counting the greater ones.
+    contests = lookup(month_before, earlier.select(*month, "earlier_sales").distinct(), month, "inner")
+    previous_rank = (1 + F.count_if(F.col("total_sales") > F.col("earlier_sales"))).cast("int").alias("previous_rank")
+    ranks = contests.groupBy(*month, "earlier_sales").agg(previous_rank)
+    compared = leaders.join(earlier.join(ranks, [*month, "earlier_sales"]), key, "left")
     return star.with_product_name(compared).select(
         "country",
         date_part(F.col("first_day"), "year"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, sum_or_zero
-from tillhouse.operators.joins import as_of_join, lookup, salted_lookup
+from tillhouse.operators.joins import as_of_join, salted_lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.plans.star import dated_sale_lines, fact_transactions, sale_lines, sales_and_returns
 
@@ -47,6 +47,6 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     sales = dated_sale_lines(fact_transactions(ever_returned))
     sales = sales.groupBy(*key, "sold_on").agg(F.max("transaction_no").alias("sale_no"))
     matches = as_of_join(returns.select(*key, "returned_on").distinct(), sales, key, "returned_on", "sold_on")
-    matched = lookup(returns, matches, [*key, "returned_on"])
+    matched = salted_lookup(returns, matches, [*key, "returned_on"])
     days_kept = F.datediff("returned_on", "sold_on").alias("days_kept")
     return matched.select(*returns.columns, "sale_no", "sold_on", days_kept)

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import date_part
 from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.reshaping import money_as_double, union_by_name
 from tillhouse.plans.marts import PRODUCT_TOTALS, TOP_PRODUCTS, best_products, line_totals, product_totals, sums_of
-from tillhouse.plans.star import ORDER_KEY, Star, fact_transactions, sale_lines
+from tillhouse.plans.star import ORDER_KEY, Star, fact_transactions, order_counter, sale_lines
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.versioned import FEW_BUCKETS, AppendTable, KeyedTable
 
@@ -53,13 +53,14 @@ class CustomerLifetime:
             " first_sold_on date, last_sold_on date, last_delivery date"
         )
         self._customers = KeyedTable(database, "customer_lifetime", schema, ["customer_no"])
-        self._orders = AppendTable(database, "counted_orders", "customer_no string, transaction_no string", ORDER_KEY)
+        order = "customer_no string, transaction_no string"
+        self._orders = AppendTable(database, "counted_orders", order, ORDER_KEY, locator=order_counter())
         self.folder = self._customers.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
         lines = sale_lines(fact_transactions(raw_lines))
-        self._orders.append_new(batch_id, lines.select(*ORDER_KEY).distinct())
-        new_orders = self._orders.read_batch(batch_id).select("customer_no", F.lit(1).alias("total_orders"))
+        new_orders = self._orders.append_new(batch_id, lines.select(*ORDER_KEY).distinct())
+        new_orders = new_orders.select("customer_no", F.lit(1).alias("total_orders"))
         sales = lines.select(
             "customer_no",
             F.lit(0).alias("total_orders"),
@@ -99,13 +100,15 @@ class TopProducts:
         self.folder = self._top.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        batch = self._star.with_fact(fact_transactions(raw_lines))
-        self._totals.merge(batch_id, product_totals(batch), self._add_up)
-        # Totals only grow, so a product that neither led nor sold in this batch cannot lead now.
-        changed = self._totals.read_batch(batch_id)
-        contenders = changed.unionByName(self._top.read().select(*changed.columns)).groupBy(*self._totals.keys)
-        contenders = contenders.agg(*(F.max(total).alias(total) for total in ("total_sales", "total_quantity")))
-        self._top.upsert(batch_id, best_products(self._star, contenders, self._k))
+        changed = self._totals.merge(batch_id, product_totals(self._star.around(raw_lines)), self._add_up)
+
+        def new_leaders(leaders: DataFrame) -> DataFrame:
+            # Totals only grow, so a product that neither led nor sold in this batch cannot lead now.
+            contenders = changed.unionByName(leaders.select(*changed.columns)).groupBy(*self._totals.keys)
+            contenders = contenders.agg(*(F.max(total).alias(total) for total in ("total_sales", "total_quantity")))
+            return best_products(self._star, contenders, self._k)
+
+        self._top.revise(batch_id, new_leaders)
 
     def read(self) -> DataFrame:
         return money_as_double(self._top.read().select("country", *PRODUCT_TOTALS, "rank"))

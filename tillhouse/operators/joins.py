@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.placement import shuffle_partitions
+from tillhouse.operators.ranking import top_ranked
 
 Lookup = Callable[[DataFrame, DataFrame, str], DataFrame]
 
@@ -14,6 +16,30 @@ HOT_KEYS = 200
 _SAMPLED_SHARE = 0.01
 
 
+class HotKeys:
+    """The commonest values of each of several keys, found together in one sample when first asked for.
+
+    The sample affects the balance of a join only, never its result. So it can be drawn from any table with like
+    keys, such as the rows before they are parsed and cleaned, of which just the key columns are read.
+    """
+
+    def __init__(self, load: Callable[[], DataFrame], *keys: str | Sequence[str]):
+        self._load = load
+        self._keys = list(map(_as_list, keys))
+
+    def holds(self, key: str | Sequence[str]) -> Column:
+        """Whether a row has one of the commonest values of ``key``."""
+        number = self._keys.index(_as_list(key))
+        return F.xxhash64(*_as_list(key)).isin([row.value for row in self._hottest if row.key == number])
+
+    @cached_property
+    def _hottest(self) -> list[Row]:
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys))
+        sample = self._load().select(hashes.alias("hashes")).sample(_SAMPLED_SHARE, seed=0)
+        counts = sample.select(F.posexplode("hashes").alias("key", "value")).groupBy("key", "value").count()
+        return top_ranked(counts, ["key"], [F.desc("count"), F.col("value")], HOT_KEYS).collect()
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table`` on equally named columns. Null matches null.
 
@@ -29,21 +55,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """As :func:`lookup`, for rows that have not been aggregated and may be copies of one another.
 
     Copies compress so well that adaptive execution, which goes by bytes, does not see their skew. So unless
     ``table`` is small enough to broadcast, the hottest keys are dealt out over all shuffle partitions and
-    their rows of ``table`` are copied to each. The keys are found in a sample of ``rows`` or, where that is
-    cheaper, of a table ``like`` them. The sample affects the balance only, never the result.
+    their rows of ``table`` are copied to each. Unless they are given as ``hot``, they are sought in ``rows``.
     """
     if _is_broadcast(table):
         return lookup(rows, table, keys, how)
-    key_hash = F.xxhash64(*_as_list(keys))
-    sample = (rows if like is None else like).select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=0)
-    hottest = sample.groupBy("key").count().orderBy(F.desc("count")).take(HOT_KEYS)
-    salts = F.when(key_hash.isin([row.key for row in hottest]), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    is_hot = (hot or HotKeys(lambda: rows, keys)).holds(keys)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, [*_as_list(keys), "_salt"], how).drop("_salt")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_part
-from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import top_ranked, with_rank
 from tillhouse.plans.star import Star
 
@@ -24,7 +24,16 @@ def sums_of(*columns: str) -> list[Column]:
 
 def product_totals(star: Star) -> DataFrame:
     """Totals per country and product number. Sales without a country form a group too."""
-    return star.with_country(star.lines, salted_lookup).groupBy("country", "product_no").agg(*line_totals())
+    return star.with_country(star.lines, star.line_lookup).groupBy("country", "product_no").agg(*line_totals())
+
+
+def product_totals_then_and_now(star: Star, known_then: Column) -> tuple[DataFrame, DataFrame]:
+    """The product totals of the lines that meet ``known_then`` and those of all lines, from one pass."""
+    earlier = (F.sum(F.when(known_then, F.col(name))).alias(f"{name}_then") for name in ("amount", "quantity"))
+    lines = star.with_country(star.lines, star.line_lookup)
+    totals = materialize(lines.groupBy("country", "product_no").agg(*line_totals(), *earlier))
+    now = totals.drop("amount_then", "quantity_then")
+    return totals.where("quantity_then > 0").drop("total_sales", "total_quantity").toDF(*now.columns), now
 
 
 def sales_by_product(star: Star) -> DataFrame:

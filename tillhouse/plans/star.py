@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import parse_sale_date
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.cleaning import cast_columns, dedup_by_key, keep_positive, require_fields
-from tillhouse.operators.joins import Lookup, lookup, salted_lookup
+from tillhouse.operators.joins import HotKeys, Lookup, lookup, salted_lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.reshaping import compute_once
 from tillhouse.sources.tables import source_reader
@@ -71,6 +71,11 @@ def dated_sale_lines(fact: DataFrame) -> DataFrame:
     return dated.where(F.col("sold_on").isNotNull()).withColumn("amount", _amount())
 
 
+def order_counter() -> Column:
+    """The number within ``transaction_no``, which sources count up as they sell; null if there is none."""
+    return F.regexp_extract("transaction_no", "[0-9]{1,18}", 0).try_cast("bigint")
+
+
 def _amount() -> Column:
     return line_amount(F.col("quantity"), F.col("price"))
 
@@ -87,11 +92,14 @@ STAR_TABLES = {
 class Star:
     """The fact and its three dimensions, each fetched by name from ``load`` when it is first needed.
 
-    ``Star(database.read_table)`` works on the stored silver tables.
+    ``Star(database.read_table)`` works on the stored silver tables. ``line_lookup`` joins single lines to customers
+    or products. It looks for their hot keys at most once, in ``raw_lines`` if the fact still has to be parsed.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(self, load: Callable[[str], DataFrame], raw_lines: Callable[[], DataFrame] | None = None):
         self.table = cache(load)
+        hot = HotKeys(raw_lines or (lambda: self.fact), "customer_no", "product_no")
+        self.line_lookup: Lookup = partial(salted_lookup, hot=hot)
 
     @classmethod
     def from_sources(cls, read_source: Callable[[str], DataFrame]) -> "Star":
@@ -101,7 +109,7 @@ class Star:
             source, rule = STAR_TABLES[table]
             return rule(read_source(source))
 
-        return cls(clean)
+        return cls(clean, partial(read_source, "transactions"))
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -112,9 +120,10 @@ class Star:
         """The same star with each table computed only once, for jobs that come back to it batch after batch."""
         return Star(lambda table: materialize(self.table(table)))
 
-    def with_fact(self, fact: DataFrame) -> "Star":
-        """The same dimensions around other fact rows, such as those known at an earlier date."""
-        return Star(lambda table: fact if table == "fact_transactions" else self.table(table))
+    def around(self, raw_lines: DataFrame) -> "Star":
+        """The same dimensions around the valid ones of other order lines, such as those of one batch."""
+        fact = fact_transactions(raw_lines)
+        return Star(lambda table: fact if table == "fact_transactions" else self.table(table), lambda: raw_lines)
 
     @property
     def fact(self) -> DataFrame:
@@ -143,7 +152,7 @@ class Star:
     def with_customer(self, rows: DataFrame, join: Lookup = lookup) -> DataFrame:
         """Add the customer's attributes and ``country`` by ``customer_no``; null where a lookup fails.
 
-        Here and below, single lines rather than totals should be joined with ``salted_lookup``.
+        Here and below, single lines rather than totals should be joined with ``line_lookup``.
         """
         return lookup(join(rows, self.customers, "customer_no"), self.countries, "country_id")
 
@@ -163,8 +172,7 @@ class Star:
 
 def enrich_sales(star: Star) -> DataFrame:
     """Every fact row with its day, product name, country and amount. None is lost or multiplied."""
-    join = partial(salted_lookup, like=star.fact)
-    return star.with_product_name(star.with_customer(star.lines, join), join).select(
+    return star.with_product_name(star.with_customer(star.lines, star.line_lookup), star.line_lookup).select(
         "transaction_no",
         "sold_on",
         "product_no",

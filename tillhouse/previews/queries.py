@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, numbers, text
 from tillhouse.operators import cleaning, counting, reshaping
-from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.reshaping import money_as_double
 from tillhouse.plans.star import LINE_KEYS, Star
 from tillhouse.registers.harmonize import FLAT_CONSTANTS, FLAT_DROPS, FLAT_RENAMES, NESTED_PATHS
@@ -71,13 +70,13 @@ def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with its customer's details, null for unknown customers."""
     star = Star.from_extracts(spark, data_dir)
-    return star.with_customer(star.fact, salted_lookup)
+    return star.with_customer(star.fact, star.line_lookup)
 
 
 def sales_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that reach a country, which are all that the yearly and monthly marts count."""
     star = Star.from_extracts(spark, data_dir)
-    return star.with_known_country(star.fact, salted_lookup)
+    return star.with_known_country(star.fact, star.line_lookup)
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:

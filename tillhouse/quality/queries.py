@@ -9,7 +9,7 @@ from tillhouse.operators.changes import changed_rows
 from tillhouse.operators.reshaping import money_as_double
 from tillhouse.plans.extracts import EXTRACT_DATE, store_silver
 from tillhouse.plans.gold import CUSTOMER_MART, MONTHLY_MART, YEARLY_MART, build_gold
-from tillhouse.plans.marts import best_products, product_totals
+from tillhouse.plans.marts import best_products, product_totals_then_and_now
 from tillhouse.plans.star import Star, sales_and_returns
 from tillhouse.quality import completeness, keys, lines, profile, quarantine, reconcile, repairs
 from tillhouse.sources.catalog import CatalogDatabase
@@ -71,20 +71,20 @@ def monthly_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in each series of order numbers."""
+    """The gaps in each series of order numbers, and whether the series counts without gaps otherwise."""
     return completeness.missing_order_numbers(read_extract(spark, data_dir, "raw_transactions"))
 
 
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's size and shares of bad rows, with an alarm where they depart from the weeks before."""
+    """Each delivery's size and shares of bad rows, with an alarm where they are unusual or it never came."""
     return completeness.delivery_health(read_extract(spark, data_dir, "raw_transactions"))
 
 
 def top_products_changes(spark: SparkSession, data_dir: str, since: date = date(2023, 12, 1)) -> DataFrame:
     """The rows that the deliveries from ``since`` on have added to, changed in or pushed out of the top products."""
-    now = Star.from_extracts(spark, data_dir)
-    then = now.with_fact(now.fact.where(F.col("delivery_date") < since))
-    old, new = (best_products(star, product_totals(star)).drop("product_name") for star in (then, now))
+    star = Star.from_extracts(spark, data_dir)
+    totals = product_totals_then_and_now(star, known_then=F.col("delivery_date") < since)
+    old, new = (best_products(star, each).drop("product_name") for each in totals)
     return money_as_double(changed_rows(old, new, ["country", "product_no"]))
 
 

@@ -3,7 +3,7 @@
 import copy
 from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -11,7 +11,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -33,6 +34,17 @@ class Location:
         matches = self._system.globStatus(self._path) or []
         return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
 
+    def first_line(self) -> str:
+        """The first line of a UTF-8 file, which may be compressed, without its ending or a byte-order mark."""
+        stream = self._system.open(self._path)
+        try:
+            codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
+            codec = codec.getCodec(self._path)
+            text = self._jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return (self._jvm.java.io.BufferedReader(text).readLine() or "").removeprefix("\ufeff")
+        finally:
+            stream.close()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -47,6 +59,13 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
 
+def input_files(rows: DataFrame, at_most: int) -> list[Location] | None:
+    """The files that ``rows`` are read from, or None if there are more than ``at_most``."""
+    if len(rows._jdf.inputFiles()) > at_most:
+        return None
+    return [Location(rows.sparkSession, unquote(address)) for address in rows.inputFiles()]
+
+
 class TemporaryFolder:
     """A new folder that is removed with its content when the application ends, if not before."""
 
@@ -74,8 +93,28 @@ class Journal:
         self.folder = Location(spark, folder)
 
     def notes(self) -> list[str]:
-        """All notes, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in self.folder.names() if name[0].isdigit()]
-
-    def record(self, note: str) -> None:
-        (self.folder / f"{len(self.notes()):010d}-{quote(note, safe='')}").touch()
+        """All notes that have not been shelved, oldest first."""
+        return list(self.numbered_notes().values())
+
+    def numbered_notes(self) -> dict[int, str]:
+        names = (name.partition("-") for name in self.folder.names() if name[0].isdigit())
+        return {int(number): unquote(note) for number, _, note in names}
+
+    def record(self, note: str, number: int | None = None) -> None:
+        """Add a note. A caller who knows the next ``number`` saves the journal a listing."""
+        if number is None:
+            number = max(self.numbered_notes(), default=-1) + 1
+        self._file(number, note).touch()
+
+    def shelve(self, number: int, note: str, subject: str) -> None:
+        """Move a note, but never the latest, to where only :meth:`shelf` finds it. That keeps listings short."""
+        self._file(number, note).move_to(self.shelf(subject)._file(number, note))
+
+    def shelf(self, subject: str) -> "Journal":
+        """The shelved notes on one subject."""
+        shelf = copy.copy(self)
+        shelf.folder = self.folder / "shelved" / f"on-{quote(subject, safe='')}"
+        return shelf
+
+    def _file(self, number: int, note: str) -> Location:
+        return self.folder / f"{number:010d}-{quote(note, safe='')}"

@@ -12,6 +12,7 @@ from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw
 ORDER_LINE = (
     "transaction_no string, sale_date string, product_no string, customer_no string, quantity string, price string"
 )
+FACT_LINE = "transaction_no string, sale_date string, product_no string, customer_no string, quantity int, price double"
 CUSTOMER = "customer_no string, first_name string, last_name string, email string, country_id bigint"
 PREMISE = (
     "struct<id: string, premise_name: string, premise_address1: string, premise_address2: string,"

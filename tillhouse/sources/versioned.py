@@ -1,15 +1,21 @@
-"""Catalog tables that take batches exactly once and are never shuffled to do so.
+"""Catalog tables that take batches exactly once, at a cost that does not grow with the number of batches.
 
 Every write goes to a fresh ``version`` partition, which counts only once the table's journal names it.
 So readers never see half a batch, a write that fails is simply done again, and a batch id that the
 journal already holds is ignored. A table has one writer at a time.
 
-Rows are bucketed by a hash of their keys. To meet the stored rows, only the batch has to move.
+Every eighth version takes in the seven before it, every 64th the 63 before it, and so on. A few dozen
+versions then hold a table of any age, and a row is rewritten only a few times in its life. Rows are
+bucketed by a hash of their keys, so to meet the stored rows only the batch has to move.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,60 +25,130 @@ from tillhouse.operators.placement import cached, shuffle_partitions
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.filesystem import Journal
 
-# Every eighth version of a keyed table holds all its rows. Stored tables depend on this number.
-FULL_COPY_EVERY = 8
+# Stored tables depend on this number.
+FOLD_EVERY = 8
 
 # For tables with a row per country and calendar period, which stay small however much is sold.
 FEW_BUCKETS = 2
 
+# A batch looks for its keys in so many ranges of the locator, told apart to a thousandth of its value.
+_RANGES = 32
+_STEPS_PER_LOG = 1000
+
+
+class Version(NamedTuple):
+    """The partition that was written for the batch with this place in the order of arrival."""
+
+    number: int
+    batch_id: str
+    partition: str
+
+    @property
+    def first_number(self) -> int:
+        """The number of the earliest batch whose rows it holds."""
+        span = 1
+        while self.number and self.number % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        return 0 if span == self.number > 1 else self.number - span + 1
+
 
 class VersionedTable:
-    """Opens table ``name`` or creates it.
+    """Opens table ``name`` or creates it. With ``keys`` it gets, by default, one bucket per shuffle partition.
 
-    With ``keys`` it gets, by default, one bucket per shuffle partition, and its files are sorted by the first key.
+    ``locator`` derives from the keys a whole number that tends to grow with time, such as an order's counter.
+    Files are sorted by it, and a batch skips the parts of them in which it has no number.
     """
 
     def __init__(
-        self, database: CatalogDatabase, name: str, schema: str, keys: Sequence[str] = (), buckets: int | None = None
+        self,
+        database: CatalogDatabase,
+        name: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        buckets: int | None = None,
+        locator: Column | None = None,
     ):
         self.keys = list(keys)
+        self._locator = locator
         self._spark = database.spark
         self._name = database.qualified(name)
         self._fields = StructType.fromDDL(schema).fields
         layout = "USING parquet PARTITIONED BY (version)"
         if keys:
             buckets = buckets or shuffle_partitions(self._spark)
-            layout += f" CLUSTERED BY (key_hash) SORTED BY ({keys[0]}) INTO {buckets} BUCKETS"
+            layout += f" CLUSTERED BY (key_hash) SORTED BY (locator, {keys[0]}) INTO {buckets} BUCKETS"
         database.create()
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name} ({schema}, key_hash bigint, version string) {layout}")
+        columns = f"{schema}, key_hash bigint, locator bigint, batch_no bigint, version string"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name} ({columns}) {layout}")
         definition = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {self._name} AS JSON").first()[0])
         self.folder: str = definition["location"]
         self._buckets: int | None = definition.get("num_buckets")
         self._journal = Journal(self._spark, f"{self.folder}/_batches")
 
-    def versions(self) -> dict[str, str]:
-        """The version of each batch taken so far, oldest first."""
-        return dict(note.rsplit(" ", 1) for note in self._journal.notes())
+    def read(self) -> DataFrame:
+        return self._plain(self._current(self._stored(self.live_versions())))
 
-    def read_batch(self, batch_id: str) -> DataFrame:
-        """The rows that were written for one batch."""
-        return self._plain(self._stored([self.versions()[batch_id]]))
+    def live_versions(self) -> list[Version]:
+        """The versions that hold the table, oldest first. Retention may drop all other partitions."""
+        return _live(_versions(self._journal))
 
-    def _commit(self, batch_id: str, hashed_rows: DataFrame) -> None:
-        taken = self.versions()
-        if batch_id in taken:
-            return
-        version = f"{len(taken):010d}-{uuid.uuid4().hex}"
-        placed = hashed_rows.repartition(self._buckets, "key_hash") if self._buckets else hashed_rows
-        placed.withColumn("version", F.lit(version)).write.insertInto(self._name)
-        self._journal.record(f"{batch_id} {version}")
+    def has_taken(self, batch_id: str) -> bool:
+        return self._number_of(batch_id, _versions(self._journal)) is not None
 
-    def _stored(self, versions: Iterable[str]) -> DataFrame:
-        return self._spark.table(self._name).where(F.col("version").isin(*versions))
+    def _take(self, batch_id: str, prepare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+        """Unless the batch was taken before, write the hashed rows that ``prepare`` makes, given the stored ones.
+
+        Returns the stored rows afterwards, and the batch's number. The journal is listed once.
+        """
+        versions = _versions(self._journal)
+        number = self._number_of(batch_id, versions)
+        if number is None:
+            number = versions[-1].number + 1 if versions else 0
+            new = Version(number, batch_id, f"{number:010d}-{uuid.uuid4().hex}")
+            self._commit(new, prepare(self._stored(versions)).withColumn("batch_no", F.lit(number)), versions)
+            versions.append(new)
+        return self._stored(versions), number
+
+    def _commit(self, new: Version, rows: DataFrame, versions: list[Version]) -> None:
+        folded = [version for version in versions if version.number >= new.first_number]
+        if folded:
+            rows = self._stored(folded).unionByName(rows)
+        if self._buckets:
+            rows = rows.repartition(self._buckets, "key_hash")
+        if folded:
+            rows = self._current(rows)
+        rows.withColumn("version", F.lit(new.partition)).write.insertInto(self._name)
+        self._journal.record(_note(new), new.number)
+        for version in folded:
+            self._journal.shelve(version.number, _note(version), version.batch_id)
+
+    def _number_of(self, batch_id: str, versions: list[Version]) -> int | None:
+        known = (*versions, *_versions(self._journal.shelf(batch_id)))
+        return next((version.number for version in known if version.batch_id == batch_id), None)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """Those of the stored rows that no later ones replace."""
+        return stored
+
+    def _stored(self, versions: list[Version]) -> DataFrame:
+        partitions = [version.partition for version in _live(versions)]
+        return self._spark.table(self._name).where(F.col("version").isin(partitions)).drop("version")
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
-        return typed.withColumn("key_hash", F.xxhash64(F.struct(*self.keys)))
+        locator = F.lit(self._locator).cast("bigint")
+        return typed.withColumns({"key_hash": F.xxhash64(F.struct(*self.keys)), "locator": locator})
+
+    def _near(self, hashed_rows: DataFrame) -> Column:
+        """A filter that files can be skipped by, and that keeps every stored row with a key among ``hashed_rows``."""
+        if self._locator is None:
+            return F.lit(True)
+        locator = F.col("locator")
+        # The logarithm bounds the number of groups.
+        step = F.floor(F.signum(locator) * F.log1p(F.abs(locator.cast("double"))) * _STEPS_PER_LOG)
+        groups = hashed_rows.where(locator.isNotNull()).groupBy(step).agg(F.min(locator), F.max(locator))
+        ranges = _widest_apart(sorted((low, high) for _, low, high in groups.collect()))
+        return reduce(or_, (locator.between(low, high) for low, high in ranges), locator.isNull())
 
     def _join_on_keys(self, hashed_rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """A semi or anti join in which null matches null."""
@@ -83,70 +159,89 @@ class VersionedTable:
 
     @staticmethod
     def _plain(stored: DataFrame) -> DataFrame:
-        return stored.drop("key_hash", "version")
+        return stored.drop("key_hash", "locator", "batch_no")
 
 
 class AppendTable(VersionedTable):
-    """A table that only grows."""
-
-    def append(self, batch_id: str, rows: DataFrame) -> None:
-        self._commit(batch_id, self._hashed(rows))
-
-    def append_new(self, batch_id: str, rows: DataFrame, among: Column | None = None) -> None:
-        """Append the rows whose keys are not stored yet. ``among`` narrows down where they could be."""
-        stored = self._stored(self.versions().values())
-        if among is not None:
-            stored = stored.where(among)
-        self._commit(batch_id, self._join_on_keys(self._hashed(rows), stored, "left_anti"))
-
-    def read(self) -> DataFrame:
-        return self._plain(self._stored(self.versions().values()))
+    """A table that only grows. Its methods return the same rows when a batch comes again."""
+
+    def append(self, batch_id: str, rows: DataFrame) -> DataFrame:
+        """Returns the rows as stored."""
+        stored, number = self._take(batch_id, lambda _: self._hashed(rows))
+        return self._plain(stored.where(F.col("batch_no") == number))
+
+    def append_new(self, batch_id: str, rows: DataFrame) -> DataFrame:
+        """Append the rows whose keys are not stored yet, and return those."""
+        with cached(self._hashed(rows)) as arrived:
+            stored, number = self._take(
+                batch_id, lambda known: self._join_on_keys(arrived, known.where(self._near(arrived)), "left_anti")
+            )
+        return self._plain(stored.where(F.col("batch_no") == number))
+
+    def append_to_earlier(self, batch_id: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Returns the rows as stored, and the rows of earlier batches that have one of their keys."""
+        stored, number = self._take(batch_id, lambda _: self._hashed(rows))
+        arrived = stored.where(F.col("batch_no") == number)
+        earlier = stored.where((F.col("batch_no") < number) & self._near(arrived))
+        return self._plain(arrived), self._plain(self._join_on_keys(earlier, arrived, "left_semi"))
 
     def read_before(self, batch_id: str) -> DataFrame:
-        """The rows of earlier batches whose keys come again in this one."""
-        versions = self.versions()
-        earlier = self._stored(version for version in versions.values() if version < versions[batch_id])
-        return self._plain(self._join_on_keys(earlier, self._stored([versions[batch_id]]), "left_semi"))
+        """The rows of all batches that came before this one."""
+        versions = _versions(self._journal)
+        return self._plain(self._stored(versions).where(F.col("batch_no") < self._number_of(batch_id, versions)))
 
 
 class KeyedTable(VersionedTable):
     """A table in which a batch replaces all rows of the keys that it holds. Null is a key like any other.
 
-    Most batches write only their own keys, and readers take each key from its latest version. A full
-    copy now and then keeps the number of versions to read small.
+    A batch writes only its own keys, and readers take each key from its latest batch.
     """
 
-    def read(self) -> DataFrame:
-        return self._plain(self._latest(self._stored(self.live_versions())))
-
     def upsert(self, batch_id: str, rows: DataFrame) -> None:
         """Replace or insert the keys of ``rows``."""
-        rows, live = self._hashed(rows), self.live_versions()
-        if len(live) == FULL_COPY_EVERY:
-            # Any label will do that sorts after the stored versions.
-            newest = rows.withColumn("version", F.lit(f"{live[-1]}+"))
-            rows = self._latest(self._stored(live).unionByName(newest)).drop("version")
-        self._commit(batch_id, rows)
+        self.revise(batch_id, lambda _: rows)
+
+    def revise(self, batch_id: str, revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace or insert the keys of the rows that ``revision`` makes of the whole table."""
+        self._take(batch_id, lambda stored: self._hashed(revision(self._plain(self._current(stored)))))
 
-    def merge(self, batch_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold ``rows`` into the stored rows of the same keys.
+    def merge(self, batch_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Fold ``rows`` into the stored rows of the same keys. Returns the rows that changed then or since.
 
         ``combine`` reduces each key's rows to those that the table keeps. It is applied to the batch and then
         to that result together with the stored rows, so it must not care how its input was grouped before.
         """
-        taken = self.versions()
-        if not taken:
-            self.upsert(batch_id, combine(rows))
-        elif batch_id not in taken:
-            with cached(self._hashed(combine(rows))) as changes:
-                current = self._latest(self._join_on_keys(self._stored(self.live_versions()), changes, "left_semi"))
-                self.upsert(batch_id, combine(self._plain(changes).unionByName(self._plain(current))))
-
-    def live_versions(self) -> list[str]:
-        """The last full copy and what came after it. Retention may drop all other partitions."""
-        versions = list(self.versions().values())
-        return versions[max(len(versions) - 1, 0) // FULL_COPY_EVERY * FULL_COPY_EVERY :]
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        newest = F.max("version").over(Window.partitionBy("key_hash", *self.keys))
-        return stored.withColumn("newest", newest).where("version = newest").drop("newest")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            current = self._current(self._join_on_keys(stored.where(self._near(changes)), changes, "left_semi"))
+            return self._hashed(combine(self._plain(changes).unionByName(self._plain(current))))
+
+        with cached(self._hashed(combine(rows))) as changes:
+            stored, number = self._take(batch_id, merged)
+        return self._plain(self._current(stored.where(F.col("batch_no") >= number)))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        newest = F.max("batch_no").over(Window.partitionBy("key_hash", *self.keys))
+        return stored.withColumn("newest", newest).where("batch_no = newest").drop("newest")
+
+
+def _note(version: Version) -> str:
+    return f"{version.batch_id} {version.partition}"
+
+
+def _versions(journal: Journal) -> list[Version]:
+    return [Version(number, *note.rsplit(" ", 1)) for number, note in journal.numbered_notes().items()]
+
+
+def _live(versions: list[Version]) -> list[Version]:
+    """Leave out the versions that a later one took in. A stop can have kept them from being shelved."""
+    return [old for old in versions if not any(new.first_number <= old.number < new.number for new in versions)]
+
+
+def _widest_apart(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join ordered ranges across all but their widest gaps."""
+    if not ranges:
+        return []
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    borders = [0, *sorted(by_gap[: _RANGES - 1]), len(ranges)]
+    return [(ranges[first][0], ranges[after - 1][1]) for first, after in pairwise(borders)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start, parse_sale_date
+from tillhouse.plans.star import order_counter
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.layouts import LAYOUTS
 from tillhouse.sources.tables import ORDER_LINE
@@ -13,23 +13,19 @@ from tillhouse.sources.versioned import AppendTable
 class DistinctLines:
     """The distinct raw lines, compared as exact text, each appended by the batch that first brings it.
 
-    Copies share their sale date. So the stored files are sorted by month of sale, and a batch is compared
-    only with the lines of its own months rather than with the whole history.
+    Copies share their order number. So the stored files are sorted by its counter, and a batch is compared
+    only with the lines of about its own orders rather than with the whole history.
     """
 
     def __init__(self, database: CatalogDatabase):
         self._line = LAYOUTS["transactions"].columns
-        schema = f"{ORDER_LINE}, first_delivery date, sale_month int"
-        self._lines = AppendTable(database, "distinct_lines", schema, ["sale_month", *self._line])
+        schema = f"{ORDER_LINE}, first_delivery date"
+        self._lines = AppendTable(database, "distinct_lines", schema, self._line, locator=order_counter())
         self.folder = self._lines.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        sale_month = F.unix_date(month_start(parse_sale_date(F.col("sale_date")))).alias("sale_month")
-        # The calendar bounds this list.
-        months = [row.sale_month for row in raw_lines.select(sale_month).distinct().collect()]
-        same_months = F.col("sale_month").isin(months) | F.col("sale_month").isNull()
-        arrived = raw_lines.groupBy(*self._line).agg(F.min("delivery_date").alias("first_delivery"), sale_month)
-        self._lines.append_new(batch_id, arrived, among=same_months)
+        arrived = raw_lines.groupBy(*self._line).agg(F.min("delivery_date").alias("first_delivery"))
+        self._lines.append_new(batch_id, arrived)
 
     def read(self) -> DataFrame:
-        return self._lines.read().drop("sale_month")
+        return self._lines.read()

@@ -6,11 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.plans.star import fact_transactions
 from tillhouse.quality.quarantine import rejected_lines
 from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, LOAD_DATE_SCHEMA, stamp_delivery_date
-from tillhouse.sources.tables import SCHEMAS
+from tillhouse.sources.tables import FACT_LINE, SCHEMAS
 from tillhouse.streaming.arrivals import Inbox
 
-_FACT = "transaction_no string, sale_date string, product_no string, customer_no string, quantity int, price double"
-
 
 class StreamedFact:
     """A fact, partitioned by delivery date, and its quarantine, both under ``folder``.
@@ -38,7 +36,7 @@ class StreamedFact:
         ]
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(f"{_FACT}, {LOAD_DATE_SCHEMA}").parquet(f"{self._folder}/fact")
+        return self._spark.read.schema(f"{FACT_LINE}, {LOAD_DATE_SCHEMA}").parquet(f"{self._folder}/fact")
 
     def read_quarantine(self) -> DataFrame:
         schema = f"{SCHEMAS['raw_transactions']}, reason string"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY, sum_or_zero
 from tillhouse.operators.reshaping import money_as_double, union_by_name
 from tillhouse.plans.marts import sums_of
-from tillhouse.plans.star import ORDER_KEY, dated_sale_lines, fact_transactions
+from tillhouse.plans.star import ORDER_KEY, dated_sale_lines, fact_transactions, order_counter
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.versioned import AppendTable, KeyedTable
 
@@ -29,15 +29,15 @@ class BuyingSpells:
         spell = (
             f"customer_no string, first_day date, last_day date, seen_on date, total_orders bigint, total_sales {MONEY}"
         )
-        self._order_days = AppendTable(database, "order_days", order_day, ORDER_KEY)
+        self._order_days = AppendTable(database, "order_days", order_day, ORDER_KEY, locator=order_counter())
         self._spells = KeyedTable(database, "buying_spells", spell, ["customer_no"])
         self._max_gap_days = max_gap_days
         self.folder = self._spells.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
         lines = dated_sale_lines(fact_transactions(raw_lines))
-        self._order_days.append(batch_id, lines.groupBy(*ORDER_KEY, "sold_on").agg(*sums_of("amount")))
-        changes = _one_day_spells(self._order_days.read_batch(batch_id), self._order_days.read_before(batch_id))
+        order_days = lines.groupBy(*ORDER_KEY, "sold_on").agg(*sums_of("amount"))
+        changes = _one_day_spells(*self._order_days.append_to_earlier(batch_id, order_days))
         self._spells.merge(batch_id, changes, self._join_close_spells)
 
     def read(self) -> DataFrame:

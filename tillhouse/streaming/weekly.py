@@ -11,14 +11,12 @@ from tillhouse.operators.reshaping import compute_once, money_as_double
 from tillhouse.plans.marts import line_totals, sums_of
 from tillhouse.plans.star import Star, fact_transactions, sale_lines
 from tillhouse.sources.catalog import CatalogDatabase
+from tillhouse.sources.tables import FACT_LINE
 from tillhouse.sources.versioned import FEW_BUCKETS, AppendTable, KeyedTable
 
 GRACE_DAYS = 28
 
-_SET_ASIDE = (
-    "transaction_no string, sale_date string, product_no string, customer_no string, quantity int, price double,"
-    " delivery_date date, country string, reason string"
-)
+_SET_ASIDE = f"{FACT_LINE}, delivery_date date, country string, reason string"
 
 
 class WeeklySales:
