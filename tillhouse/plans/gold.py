@@ -21,6 +21,12 @@ YEARLY_MART = "gold_sales_country_year"
 MONTHLY_MART = "gold_monthly_sales"
 CUSTOMER_MART = "gold_customer_lifetime_value"
 
+# The columns of all marts together.
+MART_COLUMNS = (
+    *("year", "month", "country", "product_no", "product_name", "customer_no"),
+    *("rank", "total_orders", "total_quantity", "total_sales"),
+)
+
 
 def publish_top_products(silver: CatalogDatabase, sink: Sink) -> None:
     """Replace the mart of each country's five best products, from the stored ranking."""
@@ -64,5 +70,4 @@ def summarize_gold(sink: Sink, names: Iterable[str] = MARTS) -> DataFrame:
 def read_all_marts(sink: Sink) -> DataFrame:
     """Every published row as one table. Each ``mart`` fills its own columns and leaves the others null."""
     rows = union_by_name(*(sink.read_table(mart).withColumn("mart", F.lit(mart)) for mart in MARTS), fill_missing=True)
-    keys = ["mart", "year", "month", "country", "product_no", "product_name", "customer_no"]
-    return rows.select(*keys, "rank", "total_orders", "total_quantity", "total_sales")
+    return rows.select("mart", *MART_COLUMNS)

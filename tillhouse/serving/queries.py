@@ -1,15 +1,20 @@
 """Pages and chart series of marts that are computed from a folder of extracts."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.paging import PAGE_SIZE
+from tillhouse.operators.placement import run_together
 from tillhouse.operators.reshaping import union_by_name
-from tillhouse.plans.gold import CUSTOMER_MART, MONTHLY_MART, TOP_PRODUCTS_MART
+from tillhouse.plans.gold import CUSTOMER_MART, MART_COLUMNS, MONTHLY_MART, TOP_PRODUCTS_MART
 from tillhouse.plans.queries import customer_lifetime_value, monthly_sales, top_products
 from tillhouse.serving.views import VIEWS
 from tillhouse.sources.catalog import CatalogDatabase
+from tillhouse.sources.relational import RelationalDatabase
 
 FIRST_PAGES = (1, 2)
 
@@ -55,8 +60,21 @@ def paginate_whole_mart(spark: SparkSession, data_dir: str, size: int = PAGE_SIZ
     return VIEWS[CUSTOMER_MART].all_pages(customer_lifetime_value(spark, data_dir), size)
 
 
+def page_published_marts(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
+    """Publish the served marts to the relational database, which cuts each one's first, middle and last page."""
+    sink = RelationalDatabase.from_session_or_embedded(spark)
+    marts = {TOP_PRODUCTS_MART: top_products, MONTHLY_MART: monthly_sales, CUSTOMER_MART: customer_lifetime_value}
+    run_together(spark, [partial(sink.save_table, compute(spark, data_dir), name) for name, compute in marts.items()])
+    served = []
+    for name in marts:
+        last = max(math.ceil(sink.count_rows(name) / size), 1)
+        for page in sorted({1, math.ceil(last / 2), last}):
+            served.append(VIEWS[name].published_page(sink, page, size).withColumn("mart", F.lit(name)))
+    return union_by_name(*served, fill_missing=True).select("mart", "page", "row_no", *MART_COLUMNS)
+
+
 def _pages(mart: DataFrame, name: str, pages: Sequence[int], size: int) -> DataFrame:
     """Store the mart once, then request each page from the stored table on its own."""
     sink = CatalogDatabase.in_scratch(mart.sparkSession, "gold")
     sink.save_table(mart, name)
-    return union_by_name(*(VIEWS[name].page(sink.read_table(name), page, size) for page in pages))
+    return union_by_name(*(VIEWS[name].published_page(sink, page, size) for page in pages))

@@ -1,6 +1,7 @@
 """Tables in a relational database, reached over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,21 @@ SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 _ROWS_PER_TRIP = "10000"
 _ATTEMPTS = 3
 
+# What orders a text by code point, trailing spaces included. Derby pads and compares UTF-16, so it is given
+# functions that spell out the UTF-8 bytes, of as many characters as its longest string type then holds.
+_BYTE_ORDER = '{} COLLATE "C"'
+_DERBY_BYTE_ORDER = "HEX_DIGITS(UTF8_BYTES(CAST({} AS VARCHAR(5000))))"
+_DERBY_FUNCTIONS = {
+    "UTF8_BYTES(VARCHAR(5000)) RETURNS VARCHAR(15000) FOR BIT DATA": "StringUtils.getBytesUtf8",
+    "HEX_DIGITS(VARCHAR(15000) FOR BIT DATA) RETURNS VARCHAR(30000)": "Hex.encodeHexString",
+}
+
 
 @dataclass(frozen=True)
 class RelationalDatabase:
     """A database that marts are published to. ``connections`` caps the tasks that use a table at once.
 
-    It must understand ``MOD`` and double-quoted names, as PostgreSQL does, unless ``connections`` is 1.
+    It must understand double-quoted names, ``MOD``, ``FETCH NEXT`` and ``COLLATE "C"``, as PostgreSQL does.
     """
 
     spark: SparkSession
@@ -50,7 +60,7 @@ class RelationalDatabase:
         if runs_in_one_process(spark) and spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
             # Derby would otherwise leave a log file in the working directory.
             spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-            return cls(spark, f"jdbc:derby:memory:{unique_name('marts')};create=true")
+            return cls(spark, _new_embedded_database(spark))
         return cls.from_session(spark)
 
     def save_table(self, df: DataFrame, table: str) -> None:
@@ -96,8 +106,39 @@ class RelationalDatabase:
         end = max(highest + 1, lowest + slices)
         return self._read(table, column=column, lowerBound=lowest, upperBound=end, numPartitions=slices)
 
+    def read_range(
+        self, table: str, descending: Sequence[str], ascending: Sequence[str], skip: int, take: int
+    ) -> DataFrame:
+        """Have the database order a table and hand over only ``take`` rows after the first ``skip``.
+
+        Nulls come last and text is ordered by code point, as in Spark, whatever the database's defaults.
+        """
+        types = dict(self._read(table).dtypes)
+        text_order = _DERBY_BYTE_ORDER if self._is_derby else _BYTE_ORDER
+        order = ", ".join(
+            (text_order if types[name] == "string" else "{}").format(f'"{name}"') + f" {direction} NULLS LAST"
+            for names, direction in ((descending, "DESC"), (ascending, "ASC"))
+            for name in names
+        )
+        cut = f"OFFSET {skip:d} ROWS FETCH NEXT {take:d} ROWS ONLY"
+        return self._read(f"(SELECT * FROM {table} ORDER BY {order} {cut}) wanted_rows")
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _read(self, table: str, **partitioning: object) -> DataFrame:
         # Derby stores Spark's strings as CLOBs, which it cannot compare, so Spark has to filter them.
-        push_filters = not self.url.startswith("jdbc:derby:")
-        options = {"fetchsize": _ROWS_PER_TRIP, "pushDownPredicate": str(push_filters), **self.properties}
+        options = {"fetchsize": _ROWS_PER_TRIP, "pushDownPredicate": str(not self._is_derby), **self.properties}
         return self.spark.read.jdbc(self.url, table, properties=options, **partitioning)
+
+
+def _new_embedded_database(spark: SparkSession) -> str:
+    url = f"jdbc:derby:memory:{unique_name('marts')};create=true"
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for signature, method in _DERBY_FUNCTIONS.items():
+            connection.createStatement().execute(
+                f"CREATE FUNCTION {signature} LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL RETURNS NULL ON NULL INPUT"
+                f" EXTERNAL NAME 'org.apache.commons.codec.binary.{method}'"
+            )
+    return url
