@@ -59,6 +59,17 @@ def test_a_table_is_merged_streamed_and_published(spark, run, database, tmp_path
     assert_rows(database.read_table("current_customer_lifetime").select("total_orders", "total_sales"), [(2, 4.0)])
 
 
+def test_a_batch_updates_the_marts_without_customer_changes(spark, run, database, tmp_path):
+    silver, gold = ("--silver", database.name), ("--gold", database.name)
+    load = (*source_arguments(tmp_path), "--raw-root", tmp_path / "raw", "--bytes-per-file", 10**6)
+    with pytest.raises(SystemExit, match="either"):
+        run("ingest", *load, "--files", 2)
+    run("refresh", *load, *silver, *gold, "--until", "silver")
+    frame(spark, [line(customer="02", price="3")]).write.parquet(f"{tmp_path}/lines")
+    run("update", "--input", tmp_path / "lines", "--batch-id", "1", "--live", f"{database.name}_live", *silver, *gold)
+    assert_rows(database.read_table("gold_sales_country_year"), [(2023, "Beta", 3.0, 1)])
+
+
 def test_lines_are_landed_compacted_and_streamed_into_a_fact(spark, run, tmp_path):
     frame(spark, [line("A"), line("B", price="0")]).write.parquet(f"{tmp_path}/lines")
     run("land", "--input", tmp_path / "lines", "--folder", tmp_path / "raw")

@@ -2,11 +2,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, bag, final_plan, frame, line, partition_sizes
-from tillhouse.sources import files, raw_layer, scratch
+from tillhouse.operators.placement import materialize, release
+from tillhouse.sources import files, headers, raw_layer, scratch
 from tillhouse.sources.filesystem import Journal, Location, TemporaryFolder
 from tillhouse.sources.raw_layer import land_deliveries, read_raw, stamp_delivery_date
 from tillhouse.sources.relational import SETTINGS_PREFIX, RelationalDatabase
@@ -26,10 +27,36 @@ def test_without_a_schema_types_are_inferred(spark, tmp_path):
     assert files.read_nested_json(spark, f"{tmp_path}/a.json").dtypes == [("fields", "struct<at:array<double>>")]
 
 
-def test_a_reordered_header_fails_instead_of_swapping_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("b,a\n1,2\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        files.read_delimited(spark, str(tmp_path), schema="a string, b string").collect()
+def test_a_reordered_header_is_bound_by_name_and_a_broken_line_fails_a_plain_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("b,extra,a\n1,2,3\n")
+    assert_rows(files.read_delimited(spark, str(tmp_path), schema="a string, b int"), [("3", 1)])
+    (tmp_path / "b.csv").write_text("a,b\n4,50,1\n")
+    with pytest.raises(SparkRuntimeException, match="b.csv: malformed: 4,50,1"):
+        files.read_delimited(spark, str(tmp_path), schema="a string, b int").collect()
+
+
+@pytest.mark.parametrize("few_files", [headers.FEW_FILES, 0])
+def test_every_line_after_the_header_is_loaded_or_rejected_once(spark, tmp_path, settings, monkeypatch, few_files):
+    monkeypatch.setattr(headers, "FEW_FILES", few_files)
+    settings({"spark.sql.files.maxPartitionBytes": "20"})
+    # The broken lines are made up for the test.
+    malformed = ['1;"open', "1", "1;2;3", "1.0;x", " 1;x", "9" * 20 + ";x", " "]
+    lines = ["N;Name", "N;Name", '+7;"a;""b"""', "", ";", *malformed, "N;Name"]
+    (tmp_path / "a b+%.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    found = headers.HeadedFiles(spark, str(tmp_path), ";", "name string, n bigint")
+    assert_rows(found.records(), [('a;"b"', 7, "a b+%.csv"), (None, None, "a b+%.csv")])
+    rejects = [("malformed", text) for text in malformed] + [("repeated_header", "N;Name")] * 2
+    assert_rows(found.rejects().drop("file_name"), rejects)
+
+
+def test_a_bad_header_rejects_only_its_own_file(spark, tmp_path):
+    bad_headers = ["a", "a,b,A", "a, b", '"a,b', ""]
+    for number, header in enumerate([*bad_headers, "B,a"]):
+        (tmp_path / f"{number}.csv").write_text(f"{header}\nB,a\n1,2\n")
+    found = headers.HeadedFiles(spark, str(tmp_path), ",", "a string, b string")
+    assert_rows(found.records(), [("2", "1", "5.csv")])
+    assert_rows(found.repeated_headers(), [("a", "B", "5.csv")])
+    assert_rows(found.rejects().groupBy("outcome").count(), [("bad_header", 10), ("repeated_header", 1)])
 
 
 def test_table_from_rows_takes_nulls_and_no_rows(spark):
@@ -145,3 +172,11 @@ def test_a_journal_keeps_any_text_in_order(spark, tmp_path):
     for note in notes:
         Journal(spark, f"{tmp_path}/journal").record(note)
     assert Journal(spark, f"{tmp_path}/journal").notes() == notes
+
+
+def test_release_removes_a_table_of_its_own_and_no_other(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, own = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    release(given, own, own)
+    assert given.count() == 3
+    assert not any(Location(spark, path).exists() for path in own.inputFiles())

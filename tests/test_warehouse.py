@@ -1,17 +1,23 @@
 """The batch jobs from source files to published marts, run again and stopped halfway."""
 
+import gzip
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import small_shop
 from tests.small_shop import LOAD_DATE
-from tests.support import Interrupted, assert_rows, final_plan, interrupt
+from tests.support import Interrupted, assert_rows, final_plan, frame, interrupt, record_results
+from tillhouse.operators import joins
+from tillhouse.operators.placement import materialize
 from tillhouse.plans import gold, ingest, marts, refresh, silver
-from tillhouse.plans.ingest import Source
+from tillhouse.plans.ingest import FileCount, FileSize, Source
+from tillhouse.plans.queries import enrich_sales
 from tillhouse.plans.star import STAR_TABLES, Star
+from tillhouse.quality.queries import top_products_changes
 from tillhouse.quality.reconcile import reconcile_marts
 from tillhouse.serving.views import VIEWS
 from tillhouse.sources.catalog import CatalogDatabase
@@ -37,19 +43,36 @@ def cleaned(spark, tmp_path_factory):
 def test_ingesting_again_replaces_the_earlier_load_in_the_given_number_of_files(spark, tmp_path):
     sources = small_shop.deliver(tmp_path)
     ingest.ingest_sources(spark, sources, f"{tmp_path}/raw", date(2023, 12, 31))
-    ingest.ingest_sources(spark, sources, f"{tmp_path}/raw", LOAD_DATE, files=3)
+    ingest.ingest_sources(spark, sources, f"{tmp_path}/raw", LOAD_DATE, FileCount(3))
     landed = [path.parent.relative_to(tmp_path).as_posix() for path in tmp_path.glob("raw/transactions/**/*.parquet")]
     assert landed == ["raw/transactions/year=2024/month=1/day=15"] * 3
     counts = ingest.read_all_landed(spark, f"{tmp_path}/raw").groupBy("source_name").count()
     assert_rows(counts, [("countries", 5), ("customers", 6), ("products", 9), ("transactions", 17)])
 
 
-def test_a_large_source_gets_more_files_than_asked_for(spark, tmp_path, settings, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_BYTES_PER_FILE", 100)
-    settings({"spark.sql.files.maxPartitionBytes": "100"})
-    ingest.ingest_sources(spark, small_shop.deliver(tmp_path), f"{tmp_path}/raw", LOAD_DATE, files=2)
-    assert len(list(tmp_path.glob("raw/transactions/**/*.parquet"))) > 2
-    assert ingest.read_landed(spark, f"{tmp_path}/raw", "transactions").count() == 17
+@pytest.mark.parametrize("name", ["lines.csv", "lines.csv.gz"])
+@pytest.mark.parametrize("by_size", [False, True])
+def test_a_source_of_many_splits_or_one_gets_the_even_files_asked_for(database, tmp_path, settings, name, by_size):
+    settings({"spark.sql.files.maxPartitionBytes": "10000"})
+    header, first_line, *_ = small_shop.FILES["transactions"].splitlines(keepends=True)
+    content = (header + first_line * 3000).encode()
+    size = (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    spread = FileSize(size // 3 + 1) if by_size else FileCount(3)
+    sources = [Source("transactions", f"{tmp_path}/{name}")]
+    refresh.full_refresh(sources, f"{tmp_path}/raw", database, database, LOAD_DATE, "ingest", spread)
+    rows = [pq.read_metadata(path).num_rows for path in tmp_path.glob("raw/transactions/**/*.parquet")]
+    assert sum(rows) == 3000
+    assert rows == pytest.approx([1000] * 3, abs=10)
+
+
+def test_reordered_files_load_and_a_price_with_a_bare_comma_is_counted_and_kept_out(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("TransactionNo,Date,ProductNo,CustomerNo,Quantity,Price\nT1,1/1/2023,p,c,2,4,50")
+    (tmp_path / "in/b.csv").write_text("price,Till,Quantity,CustomerNo,ProductNo,Date,TransactionNo\n4.5,9,2,c,p,,T2")
+    ingest.ingest_sources(spark, [Source("transactions", f"{tmp_path}/in")], f"{tmp_path}/raw", LOAD_DATE)
+    counts = ingest.count_ingested_lines(spark, f"{tmp_path}/raw", ["transactions"])
+    assert_rows(counts, [("transactions", "loaded", 1), ("transactions", "malformed", 1)])
+    assert_rows(Star.from_extracts(spark, f"{tmp_path}/raw").fact, [("T2", None, "p", "c", 2, 4.5, LOAD_DATE)])
 
 
 def test_unknown_and_repeated_sources_are_refused(spark):
@@ -72,7 +95,7 @@ def test_the_marts_are_published_to_a_relational_database_and_paged_from_there(s
     for _ in range(2):
         gold.build_gold(cleaned, sink)
     assert_marts(sink)
-    page = VIEWS[gold.TOP_PRODUCTS_MART].page(sink.read_table(gold.TOP_PRODUCTS_MART), page=2, size=2)
+    page = VIEWS[gold.TOP_PRODUCTS_MART].published_page(sink, page=2, size=2)
     assert [(row.row_no, row.country, row.rank) for row in page.collect()] == [(3, None, 1), (4, "Alpha", 2)]
 
 
@@ -124,3 +147,29 @@ def test_a_refresh_starts_afresh_after_a_finished_run_or_with_other_arguments(da
     for _ in range(2):
         assert run_refresh(LOAD_DATE) == list(refresh.STAGES)
     assert_marts(database)
+
+
+@pytest.mark.parametrize("size", [4, 7])
+def test_the_database_cuts_the_same_pages_as_spark_and_sends_no_other_row(spark, monkeypatch, size):
+    names = [None, "", " ", "a", "a ", "a\t", "B", "é", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "😀"]
+    rows = [(name, 1, 1, sales) for name in names for sales in (None, 2.5)]
+    mart = frame(spark, rows, "customer_no string, total_orders bigint, total_quantity bigint, total_sales double")
+    sink, view = RelationalDatabase.from_session_or_embedded(spark), VIEWS[gold.CUSTOMER_MART]
+    sink.save_table(mart, view.mart)
+    fetched = record_results(monkeypatch, RelationalDatabase, "read_range")
+    for page in range(1, 20 // size + 2):
+        expected = view.page(mart, page, size).collect()
+        assert view.published_page(sink, page, size).collect() == expected
+        assert fetched[-1].count() == len(expected)
+    with pytest.raises(ValueError, match="at least 1"):
+        view.published_page(sink, page=0)
+
+
+@pytest.mark.parametrize("query", [enrich_sales, top_products_changes])
+def test_hot_keys_are_sought_once_and_without_parsing_the_lines(spark, awkward_dir, no_broadcasts, monkeypatch, query):
+    searches = record_results(monkeypatch, joins, "top_ranked")
+    stored = []
+    monkeypatch.setattr(marts, "materialize", lambda rows: stored.append(final_plan(rows)) or materialize(rows))
+    plans = final_plan(query(spark, awkward_dir)) + "".join(stored)
+    assert plans.count("FileScan parquet [transaction_no") == 1
+    assert ["quantity" in final_plan(search) for search in searches] == [False]

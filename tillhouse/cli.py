@@ -15,10 +15,20 @@ from tillhouse.deliveries.delimited import validate_source_files
 from tillhouse.deliveries.lines import read_lines
 from tillhouse.incremental.customers import CustomerDimension
 from tillhouse.incremental.marts import CustomerLifetime, MonthlySales, TopProducts
+from tillhouse.incremental.warehouse import LiveWarehouse
 from tillhouse.operators.paging import PAGE_SIZE
 from tillhouse.plans.compaction import MAX_FILES, compact_raw_layer
+from tillhouse.plans.erasure import erase_lapsed_customers
 from tillhouse.plans.gold import MARTS, Sink, build_gold, summarize_gold
-from tillhouse.plans.ingest import FILES_PER_SOURCE, Source, ingest_sources
+from tillhouse.plans.ingest import (
+    FILES_PER_SOURCE,
+    FileCount,
+    FileSize,
+    Source,
+    Spread,
+    count_ingested_lines,
+    ingest_sources,
+)
 from tillhouse.plans.refresh import STAGES, full_refresh
 from tillhouse.plans.side_files import count_words
 from tillhouse.plans.silver import build_silver, summarize_silver
@@ -46,8 +56,10 @@ _TABLES_BY_COUNTRY = {"monthly_sales": MonthlySales, "weekly_sales": WeeklySales
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Land CSV sources in the raw layer, replacing what it held."""
-    ingest_sources(spark, _sources(args), args.raw_root, args.load_date, args.files)
+    """Land CSV sources in the raw layer, replacing what it held, and count the lines loaded and set aside."""
+    sources = _sources(args)
+    ingest_sources(spark, sources, args.raw_root, args.load_date, _spread(args))
+    _print(count_ingested_lines(spark, args.raw_root, [source.name for source in sources]))
 
 
 def silver(spark: SparkSession, args: Namespace) -> None:
@@ -65,8 +77,21 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run everything from source files to published marts, resuming a run that was stopped."""
-    sink = _sink(spark, args)
-    full_refresh(_sources(args), args.raw_root, CatalogDatabase(spark, args.silver), sink, args.load_date, args.until)
+    database, sink = CatalogDatabase(spark, args.silver), _sink(spark, args)
+    full_refresh(_sources(args), args.raw_root, database, sink, args.load_date, args.until, _spread(args))
+
+
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Apply one named Parquet batch of order lines and customer changes, and publish the four marts."""
+    lines = spark.read.schema(SCHEMAS["raw_transactions"]).parquet(args.input)
+    changes = spark.read.schema(SCHEMAS["customer_deliveries"]).parquet(*args.changes)
+    star = Star(CatalogDatabase(spark, args.silver).read_table)
+    LiveWarehouse(CatalogDatabase(spark, args.live), star, _sink(spark, args)).apply(args.batch_id, lines, changes)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase for good the names and e-mails of customers of whom nothing was loaded since the cutoff."""
+    erase_lapsed_customers(args.raw_root, CatalogDatabase(spark, args.silver), args.cutoff)
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -77,12 +102,12 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 
 def page(spark: SparkSession, args: Namespace) -> None:
     """Print one page of a published mart."""
-    _print(VIEWS[args.mart].page(_sink(spark, args).read_table(args.mart), args.page, args.size))
+    _print(VIEWS[args.mart].published_page(_sink(spark, args), args.page, args.size))
 
 
 def chart(spark: SparkSession, args: Namespace) -> None:
     """Print the chart series of a published mart."""
-    _print(VIEWS[args.mart].chart(_sink(spark, args).read_table(args.mart)))
+    _print(VIEWS[args.mart].published_chart(_sink(spark, args)))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -146,11 +171,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _SINK = ("--gold", "--jdbc")
+_LOAD = ("--source", "--raw-root", "--load-date", "--files", "--bytes-per-file")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
-    ingest: ("--source", "--raw-root", "--load-date", "--files"),
+    ingest: _LOAD,
     silver: ("--raw-root", "--silver"),
     gold: ("--silver", *_SINK, "--only"),
-    refresh: ("--source", "--raw-root", "--load-date", "--silver", *_SINK, "--until"),
+    refresh: (*_LOAD, "--silver", *_SINK, "--until"),
+    update: ("--input", "--changes", "--batch-id", "--live", "--silver", *_SINK),
+    erase: ("--raw-root", "--silver", "--cutoff"),
     reconcile: ("--silver", *_SINK),
     page: ("mart", *_SINK, "--page", "--size"),
     chart: ("mart", *_SINK),
@@ -179,7 +207,10 @@ _ARGUMENTS = {
     },
     "--raw-root": {"required": True, "help": "folder of the raw layer"},
     "--load-date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
-    "--files": {"type": int, "default": FILES_PER_SOURCE, "help": "files per source (default: %(default)s)"},
+    "--files": {"type": int, "help": f"files per source (default: {FILES_PER_SOURCE})"},
+    "--bytes-per-file": {"type": int, "help": "instead, one file for so many delivered bytes"},
+    "--changes": {"nargs": "*", "default": [], "help": "Parquet files or folders of changed customer rows"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "YYYY-MM-DD"},
     "--silver": {"default": "silver", "help": "catalog database of the silver tables (default: %(default)s)"},
     "--gold": {"default": "gold", "help": "catalog database of the marts (default: %(default)s)"},
     "--live": {"default": "live", "help": "catalog database of the tables kept current (default: %(default)s)"},
@@ -226,6 +257,14 @@ def _sources(args: Namespace) -> list[Source]:
     return [Source(*given) for given in args.source]
 
 
+def _spread(args: Namespace) -> Spread:
+    if args.bytes_per_file is None:
+        return FileCount() if args.files is None else FileCount(args.files)
+    if args.files is not None:
+        raise SystemExit("give either --files or --bytes-per-file")
+    return FileSize(args.bytes_per_file)
+
+
 def _sink(spark: SparkSession, args: Namespace) -> Sink:
     return RelationalDatabase.from_session(spark) if args.jdbc else CatalogDatabase(spark, args.gold)
 
@@ -243,9 +282,10 @@ def _merge_target(spark: SparkSession, args: Namespace) -> tuple[MergeTarget, st
     return _TABLES_OF_LINES[args.table](live), SCHEMAS["raw_transactions"]
 
 
-def _print(few_rows: DataFrame) -> int:
-    """Print a page or a summary as JSON Lines and return the number of rows."""
-    lines = few_rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
-    for (line,) in lines:
+def _print(rows: DataFrame) -> int:
+    """Print a page or a summary as JSON Lines, a partition at a time, and return the number of rows."""
+    printed = 0
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
         print(line)
-    return len(lines)
+        printed += 1
+    return printed

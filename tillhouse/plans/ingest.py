@@ -1,7 +1,7 @@
 """Land delimited source files in the raw layer, unchanged but stamped with the load date."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,58 +11,112 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.placement import rebalance, run_together
 from tillhouse.operators.reshaping import union_by_name
-from tillhouse.sources.files import read_delimited
 from tillhouse.sources.filesystem import Location
+from tillhouse.sources.headers import HeadedFiles
 from tillhouse.sources.layouts import LAYOUTS
 from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw, stamp_load_date, write_raw
 
 FILES_PER_SOURCE = 4
 
-# One task writes each file, so no file is made from more CSV than this.
-MAX_BYTES_PER_FILE = 1 << 30
+_REJECT = "file_name string, outcome string, line_text string"
 
 
 @dataclass(frozen=True)
 class Source:
-    """A delivered CSV file or folder. Without a ``separator``, the source's usual one applies."""
+    """A delivered CSV file or folder. Without a ``separator``, the source's usual one applies.
+
+    A line that repeats the header is set aside, unless the files are known to have a ``single_header`` each.
+    """
 
     name: str
     path: str
     separator: str | None = None
+    single_header: bool = False
 
     def __post_init__(self) -> None:
         if self.name not in LAYOUTS:
             raise ValueError(f"unknown source {self.name!r}; expected one of {list(LAYOUTS)}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows under warehouse names. Keys and figures stay text, so leading zeros survive."""
+    def open(self, spark: SparkSession) -> HeadedFiles:
         layout = LAYOUTS[self.name]
-        rows = read_delimited(spark, self.path, self.separator or layout.separator, layout.file_schema)
-        return rows.toDF(*layout.columns)
+        return HeadedFiles(spark, self.path, self.separator or layout.separator, layout.file_schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows under warehouse names; a broken line fails. Keys stay text, so leading zeros survive."""
+        return self.open(spark).records_or_failure().toDF(*LAYOUTS[self.name].columns)
+
+
+@dataclass(frozen=True)
+class FileCount:
+    """Spread each source over so many files, whatever its size. One task writes each."""
+
+    files: int = FILES_PER_SOURCE
+
+    def __post_init__(self) -> None:
+        if self.files < 1:
+            raise ValueError(f"files must be at least 1, not {self.files}")
+
+    def files_for(self, source: Location) -> int:
+        return self.files
+
+
+@dataclass(frozen=True)
+class FileSize:
+    """Give each source one file for so many delivered bytes. Compressed input counts as delivered."""
+
+    delivered_bytes: int
+
+    def __post_init__(self) -> None:
+        if self.delivered_bytes < 1:
+            raise ValueError(f"delivered_bytes must be at least 1, not {self.delivered_bytes}")
+
+    def files_for(self, source: Location) -> int:
+        return max(math.ceil(source.size() / self.delivered_bytes), 1)
+
+
+Spread = FileCount | FileSize
 
 
 def ingest_sources(
-    spark: SparkSession, sources: Sequence[Source], raw_root: str, load_date: date, files: int = FILES_PER_SOURCE
+    spark: SparkSession, sources: Sequence[Source], raw_root: str, load_date: date, spread: Spread = FileCount()
 ) -> None:
-    """Replace ``raw_root/<source>`` with each source's rows, spread evenly over ``files`` files.
+    """Replace ``raw_root/<source>`` with each source's rows, evenly spread, and note the ``file_name`` of each.
 
-    A source that is too large for so few gets more. Its input splits are even already, so they are
-    packed into files as they are, without a shuffle.
+    Every file is read by its own header, as :class:`HeadedFiles` describes. The lines that cannot be loaded replace
+    ``raw_root/quarantine/<source>``, so a broken line or file never stops the job.
     """
 
     def ingest(source: Source) -> None:
-        rows = source.read(spark)
-        needed = math.ceil(Location(spark, source.path).size() / MAX_BYTES_PER_FILE)
-        rows = rows.coalesce(needed) if needed > files else rebalance(rows, files)
-        write_raw(stamp_load_date(rows, load_date), f"{raw_root}/{source.name}")
+        files, columns = source.open(spark), [*LAYOUTS[source.name].columns, "file_name"]
+        rows, rejects = files.records(), files.rejects()
+        if source.single_header:
+            rows, rejects = rows.union(files.repeated_headers()), rejects.where("outcome <> 'repeated_header'")
+        rows = rebalance(rows.toDF(*columns), spread.files_for(Location(spark, source.path)))
+        outputs = {f"{raw_root}/{source.name}": rows, f"{raw_root}/quarantine/{source.name}": rejects}
+        run_together(spark, [partial(write_raw, stamp_load_date(outputs[path], load_date), path) for path in outputs])
 
-    if files < 1:
-        raise ValueError(f"files must be at least 1, not {files}")
     if len({source.name for source in sources}) < len(sources):
         raise ValueError("each source may be listed only once")
     run_together(spark, [partial(ingest, source) for source in sources])
 
 
+def read_ingested_lines(spark: SparkSession, raw_root: str, sources: Iterable[str] = LAYOUTS) -> DataFrame:
+    """Every ingested line with its ``outcome``: a loaded one in its source's columns, any other as ``line_text``."""
+    loaded, rejected = [], []
+    for name in sources:
+        rows = read_raw(spark, f"{raw_root}/{name}", f"file_name string, {LAYOUTS[name].schema}")
+        labels = [F.lit(name).alias("source_name"), "file_name", F.lit("loaded").alias("outcome")]
+        loaded.append(rows.select(*labels, *LAYOUTS[name].columns))
+        rejected.append(read_raw(spark, f"{raw_root}/quarantine/{name}", _REJECT).select(labels[0], "*"))
+    return union_by_name(*loaded, *rejected, fill_missing=True).drop(*LOAD_DATE_COLUMNS)
+
+
+def count_ingested_lines(spark: SparkSession, raw_root: str, sources: Iterable[str] = LAYOUTS) -> DataFrame:
+    """The number of ``lines`` per source and outcome."""
+    lines = read_ingested_lines(spark, raw_root, sources)
+    return lines.groupBy("source_name", "outcome").agg(F.count("*").alias("lines")).orderBy("source_name", "outcome")
+
+
 def read_landed(spark: SparkSession, raw_root: str, source: str) -> DataFrame:
     """All rows of one source in the raw layer, with their load date."""
     return read_raw(spark, f"{raw_root}/{source}", LAYOUTS[source].schema)

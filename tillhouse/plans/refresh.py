@@ -8,7 +8,7 @@ from functools import partial
 from itertools import takewhile
 
 from tillhouse.plans.gold import MARTS, Sink
-from tillhouse.plans.ingest import Source, ingest_sources
+from tillhouse.plans.ingest import FileCount, Source, Spread, ingest_sources
 from tillhouse.plans.silver import build_silver
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.filesystem import Journal
@@ -25,6 +25,7 @@ def full_refresh(
     sink: Sink,
     load_date: date,
     until: str = STAGES[-1],
+    spread: Spread = FileCount(),
 ) -> list[str]:
     """Run the stages in order up to ``until`` and return the names of those that ran.
 
@@ -35,12 +36,12 @@ def full_refresh(
     if until not in STAGES:
         raise ValueError(f"unknown stage {until!r}; expected one of {list(STAGES)}")
     jobs = {
-        "ingest": partial(ingest_sources, silver.spark, sources, raw_root, load_date),
+        "ingest": partial(ingest_sources, silver.spark, sources, raw_root, load_date, spread),
         "silver": partial(build_silver, raw_root, silver),
         **{mart: partial(publish, silver, sink) for mart, publish in MARTS.items()},
     }
     journal = Journal(silver.spark, f"{raw_root}/_refresh")
-    finished = _resume_or_start(journal, _run_name(sources, silver, sink, load_date))
+    finished = _resume_or_start(journal, _run_name(sources, silver, sink, load_date, spread))
     pending = [stage for stage in STAGES[: STAGES.index(until) + 1] if stage not in finished]
     for stage in pending:
         log.info("refresh of %s: starting %s", load_date, stage)
@@ -49,10 +50,10 @@ def full_refresh(
     return pending
 
 
-def _run_name(sources: Sequence[Source], silver: CatalogDatabase, sink: Sink, load_date: date) -> str:
+def _run_name(sources: Sequence[Source], silver: CatalogDatabase, sink: Sink, load_date: date, spread: Spread) -> str:
     """Tells runs with different arguments apart, without writing a connection string to disk."""
     target = sink.name if isinstance(sink, CatalogDatabase) else sink.url
-    arguments = repr((list(sources), silver.name, target))
+    arguments = repr((list(sources), silver.name, target, spread))
     return f"run-{load_date}-{hashlib.sha256(arguments.encode()).hexdigest()[:16]}"
 
 

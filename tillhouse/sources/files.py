@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.headers import HeadedFiles
+
 # RFC 4180: a header line, quotes doubled inside quoted fields, and padding that belongs to the value.
 _CSV_DIALECT = {
     "header": True,
@@ -18,11 +20,13 @@ def read_delimited(
 ) -> DataFrame:
     """Read UTF-8 CSV files with a header and one record per line. An empty field is null.
 
-    With a ``schema``, a file whose header names other columns fails the job instead of being bound by
-    position. Without one, types are inferred, which costs a second pass and turns ``007`` into 7.
+    With a ``schema``, columns are bound by the names in each file's header, and a line that does not fit fails
+    the job instead of being guessed at; :class:`HeadedFiles` can set such lines aside. Without one, types are
+    inferred, which costs a second pass and turns ``007`` into 7.
     """
-    typing = {"inferSchema": True} if schema is None else {"schema": schema, "enforceSchema": False}
-    return spark.read.csv(path, sep=separator, **typing, **_CSV_DIALECT)
+    if schema is None:
+        return spark.read.csv(path, sep=separator, inferSchema=True, **_CSV_DIALECT)
+    return HeadedFiles(spark, path, separator, schema).records_or_failure()
 
 
 def write_delimited(df: DataFrame, path: str, separator: str = ",") -> None:
