@@ -101,10 +101,13 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _prune(rule: Rule, statistics: Mapping[str, np.ndarray], targets: np.ndarray, rows: np.ndarray) -> Rule:
-    """The shortest beginning of the rule with the best smoothed precision on ``rows``."""
+    """The shortest beginning of the rule whose precision on ``rows`` is within a standard error of the best."""
 
-    def precision(beginning: Rule) -> float:
+    def precision_and_error(beginning: Rule) -> tuple[float, float]:
         covered = targets[rows & _covers(beginning, statistics)]
-        return (covered.sum() + 1) / (len(covered) + 2)
+        precision = (covered.sum() + 1) / (len(covered) + 2)
+        return precision, np.sqrt(precision * (1 - precision) / (len(covered) + 2))
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=precision)
+    judged = {rule[:length]: precision_and_error(rule[:length]) for length in range(1, len(rule) + 1)}
+    best, error = max(judged.values())
+    return next(beginning for beginning, (precision, _) in judged.items() if precision >= best - error)
