@@ -1,6 +1,6 @@
 """Deletes later copies of repeated runs of lines, found in a suffix array of line ids. All of it runs in the JVM."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import distinct_documents, short_lived_shuffles
@@ -22,8 +22,9 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2, min_chars: int
 
     All copies of such a run form an interval of the suffix array, and its least common prefix is the ``length`` to
     which they all agree. A row has the ``doc_id`` and ``start`` of a later copy, that ``length``, the number of
-    ``copies`` and the ``source_doc_id`` and ``source_start`` of the first, which may be in the same document.
-    Lines compare by SHA-256, without the white space around them. Ids must be unique.
+    ``copies`` and the ``source_doc_id`` and ``source_start`` of the first, which may be in the same document. Runs
+    that lie inside another are left out. Lines compare by SHA-256, without the white space around them. Ids must
+    be unique.
     """
     if min_lines < 1:
         raise ValueError(f"min_lines must be at least 1, not {min_lines}")
@@ -31,7 +32,7 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2, min_chars: int
         lines = materialize(_digested_lines(documents, min_chars))
         # A line that occurs once can be in no repeat, so it is left out and ends its sequence.
         suffixes = suffix_array(rerank(lines, ["digest"], min_copies=2).drop("digest"))
-        runs = materialize(_later_copies(_intervals(suffixes, min_lines), min_lines))
+        runs = materialize(_maximal(_later_copies(_intervals(suffixes, min_lines), min_lines)))
         release(lines, suffixes)
     return runs
 
@@ -75,9 +76,7 @@ def _later_copies(members: DataFrame, min_lines: int) -> DataFrame:
         F.min(F.struct("doc_id", "position")).alias("source"),
     )
     copies = lookup(members, intervals.where("copies > 1"), ["depth", "interval"], "inner")
-    # A long line whose copies all go on alike is already reported with its run.
-    wanted = (F.col("depth") == min_lines) | (F.col("shared") < min_lines)
-    return copies.where(wanted & (F.struct("doc_id", "position") != F.col("source"))).select(
+    return copies.where(F.struct("doc_id", "position") != F.col("source")).select(
         "doc_id",
         F.col("position").alias("start"),
         F.when(F.col("depth") == min_lines, F.col("shared")).otherwise(1).alias("length"),
@@ -85,3 +84,9 @@ def _later_copies(members: DataFrame, min_lines: int) -> DataFrame:
         F.col("source.doc_id").alias("source_doc_id"),
         F.col("source.position").alias("source_start"),
     )
+
+
+def _maximal(runs: DataFrame) -> DataFrame:
+    end = F.col("start") + F.col("length")
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
+    return runs.withColumn("reached", F.max(end).over(before)).where(end > F.zeroifnull("reached")).drop("reached")
