@@ -1,7 +1,7 @@
 """Slow and obvious versions of the exact operators. Each takes texts by document id."""
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from hashlib import sha256
 from itertools import combinations, groupby
 
@@ -48,25 +48,6 @@ def near_duplicates(texts, width=5, percent=80):
     return [(doc_id, len(shingle_set(text, width)), min(groups[doc_id])) for doc_id, text in texts.items()]
 
 
-def benchmark_overlap(texts, items, window=10):
-    items_with = defaultdict(set)
-    for item_id, item in items:
-        words = plain_words(item)
-        for passage in windows(words, min(window, len(words))) if words else ():
-            items_with[passage].add(item_id)
-    rows = []
-    for doc_id, text in texts.items():
-        words, hit, found = plain_words(text), set(), set()
-        for width in set(map(len, items_with)):
-            for start, passage in enumerate(windows(words, width)):
-                if passage in items_with:
-                    hit.update(range(start, start + width))
-                    found |= items_with[passage] - {None}
-        listed = ",".join(sorted(map(str, found))).encode()
-        rows.append((doc_id, len(words), len(hit), len(found), digest(listed), bool(hit)))
-    return rows
-
-
 def longest_matches(text, item, window):
     """Start and length of the matches of one item in one text that lie in no longer one."""
     words, wanted, matches, reached = plain_words(text), plain_words(item), [], 0
@@ -90,15 +71,6 @@ def repeated_words(texts, window=50):
     return removed
 
 
-def passage_dedup(texts):
-    rows = []
-    for doc_id, removed in repeated_words(texts).items():
-        words = spaced_words(texts[doc_id])
-        kept = b" ".join(word for at, word in enumerate(words) if at not in removed)
-        rows.append((doc_id, len(words), len(removed), digest(kept)))
-    return rows
-
-
 def repeated_bytes(texts, width=400):
     """By document, the positions of bytes in a window that also starts elsewhere."""
 
@@ -142,3 +114,31 @@ def line_dedup(texts, min_lines=2, min_chars=30):
         kept = b"\n".join(line for at, line in enumerate(lines) if at not in removed).decode()
         rows.append((doc_id, len(removed), len(runs(removed)), kept if removed else texts[doc_id]))
     return rows
+
+
+def license_phrases(texts):
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    rows = []
+    for doc_id, text in texts.items():
+        words, found = plain_words(text), []
+        for phrase, label in phrases.items():
+            wanted = tuple(plain_words(phrase))
+            found += [(start, label) for start, each in enumerate(windows(words, len(wanted))) if each == wanted]
+        starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
+        rows.append((doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels))
+    return rows
+
+
+def text_statistics(texts):
+    rows = []
+    for doc_id, text in texts.items():
+        words = spaced_words(text)
+        lines = [line for line in (text or "").split("\n") if spaced_words(line)]
+        counts = Counter(windows(words, 5))
+        starts = [start for start, each in enumerate(windows(words, 5)) if counts[each] > 1]
+        repeated = len({start + offset for start in starts for offset in range(5)})
+        symbols = sum(character in "#*$%&|<>" for character in text or "")
+        failed = len(words) < 10 or 100 * repeated > 20 * len(words)
+        characters = len(b"".join(words).decode())
+        rows.append((doc_id, len(words), characters, symbols, len(lines) - len(set(lines)), repeated, failed))
+    return rows
