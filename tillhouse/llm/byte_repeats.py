@@ -38,10 +38,13 @@ def repeated_byte_runs(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     with short_lived_shuffles(documents.sparkSession):
         regions = candidate_regions(documents, BYTES, min_bytes, within_documents=True)
         parsed = materialize(regions.originals.withColumn("cuts", _cuts(F.col("body"), min_bytes)))
+        copies = materialize(_whole_copies(regions))
+        release(*regions)
         levels = _double_prefixes(parsed)
-        cores = _repeated_cores(levels, parsed, min_bytes)
-        runs = materialize(removals(_repeated_spans(cores, min_bytes).unionByName(_whole_copies(regions))))
-        release(parsed, *levels.values(), *regions)
+        cores = materialize(_repeated_cores(levels, parsed, min_bytes))
+        release(parsed, *levels.values())
+        runs = materialize(removals(_repeated_spans(cores, min_bytes).unionByName(copies)))
+        release(cores, copies)
     return runs
 
 

@@ -37,6 +37,14 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def held_by_tasks(findings: DataFrame) -> DataFrame:
+    """Prepare a table with one short row per document for a join to the texts.
+
+    Each task keeps its share in a hash table and the texts stream past, so the corpus is neither sorted nor spilled.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def distinct_documents(documents: DataFrame) -> DataFrame:
     """One row per ``doc_id``: that with the least text, nulls last. Of the rows without an id, one per text.
 

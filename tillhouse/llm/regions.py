@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import held_by_tasks
 from tillhouse.llm.scanning import SPACED, Words, scramble, slices, window_hashes
 from tillhouse.llm.spans import merged
 from tillhouse.operators.joins import lookup
@@ -94,7 +95,7 @@ def candidate_regions(documents: DataFrame, unit: Unit, window: int, within_docu
     repeated = seeds.groupBy("seed").agg(repeats.alias("repeats")).where("repeats").select("seed")
     hit = lookup(seeds, repeated, "seed", "left_semi").groupBy("doc_id")
     wanted = hit.agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    bodies = texts.join(wanted.withColumn("spans", merged(F.col("spans"))), "doc_id")
+    bodies = texts.join(held_by_tasks(wanted.withColumn("spans", merged(F.col("spans")))), "doc_id")
     bodies = bodies.mapInArrow(extract, f"{span}, body binary")
     occurrences = materialize(bodies.withColumn("digest", F.unhex(F.sha2("body", 256))))
     release(seeds)

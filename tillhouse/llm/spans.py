@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import held_by_tasks
 from tillhouse.llm.expressions import indexes, let
 
 _SPANS = "array<struct<start: bigint, length: bigint>>"
@@ -57,6 +58,6 @@ def removals(spans: DataFrame) -> DataFrame:
 
 def with_removals(documents: DataFrame, removed: DataFrame) -> DataFrame:
     """Give every document its ``removed`` runs, which may be none."""
-    rows = documents.drop("removed")
-    joined = rows.alias("document").join(removed.alias("cut"), F.col("document.doc_id") == F.col("cut.doc_id"), "left")
+    rows, cuts = documents.drop("removed").alias("document"), held_by_tasks(removed.alias("cut"))
+    joined = rows.join(cuts, F.col("document.doc_id") == F.col("cut.doc_id"), "left")
     return joined.select("document.*", F.coalesce("cut.removed", F.array().cast(_SPANS)).alias("removed"))
