@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ceil_div
-from tillhouse.llm.corpus import distinct_documents, short_lived_shuffles
+from tillhouse.llm.corpus import distinct_documents, held_by_tasks, short_lived_shuffles
 from tillhouse.llm.scanning import SPACED_LOWER, Words, scramble, slices, window_hashes
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -108,7 +108,7 @@ class JaccardJoin:
         counted = texts.dropna().mapInArrow(postings, "doc_id bigint, shingle bigint").groupBy("shingle")
         owners = counted.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets")).where("sets = 1")
         own = materialize(owners.groupBy("doc_id").agg(F.count("*").alias("own")))
-        return texts.join(own, "doc_id", "left").mapInArrow(screen, _SET)
+        return texts.join(held_by_tasks(own), "doc_id", "left").mapInArrow(screen, _SET)
 
     def _tile_members(self) -> DataFrame:
         """A set joins a tile for each shingle that can be its rarest common one with a partner.
@@ -197,7 +197,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     """Of each group of near duplicates, the row with the least id, unchanged. Rows that link with nothing stay."""
     documents = distinct_documents(documents)
     later = near_duplicate_groups(documents, shingle_words, percent).where("doc_id > component_id")
-    return documents.join(later, documents.doc_id == later.doc_id, "left_anti")
+    return documents.join(held_by_tasks(later), documents.doc_id == later.doc_id, "left_anti")
 
 
 def _shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
