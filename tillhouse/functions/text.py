@@ -37,16 +37,23 @@ def csv_fields(line: Column, separator: str) -> Column:
 
     ``from_csv`` would guess at broken quoting and needs to know the number of fields.
     """
+    fields = raw_csv_fields(line, separator)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(fields)
+
+
+def raw_csv_fields(line: Column, separator: str) -> Column:
+    """As :func:`csv_fields`, but still quoted. Having no lambda, it stays inside generated code."""
     mark = re.escape(separator)
     field = rf'("(?:[^"]++|"")*+"|[^"{mark}]*+){mark}'
     closed = F.concat(line, F.lit(separator))
+    quoted_fields = F.regexp_extract_all(closed, F.lit(field), 1)
+    return F.when(~line.contains('"'), F.split(line, mark)).when(closed.rlike(rf"\A(?:{field})++\z"), quoted_fields)
 
-    def unquoted(text: Column) -> Column:
-        inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"'), inner).otherwise(text)
 
-    quoted_fields = F.transform(F.regexp_extract_all(closed, F.lit(field), 1), unquoted)
-    return F.when(~line.contains('"'), F.split(line, mark)).when(closed.rlike(rf"\A(?:{field})++\z"), quoted_fields)
+def unquoted(field: Column) -> Column:
+    """The text that a well-formed CSV field stands for."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def trigrams(text: Column) -> Column:

@@ -3,6 +3,7 @@
 import copy
 from urllib.parse import quote, unquote
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -38,10 +39,11 @@ class Location:
         """The first line of a UTF-8 file, which may be compressed, without its ending or a byte-order mark."""
         stream = self._system.open(self._path)
         try:
-            codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
-            codec = codec.getCodec(self._path)
-            text = self._jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-            return (self._jvm.java.io.BufferedReader(text).readLine() or "").removeprefix("\ufeff")
+            codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._system.getConf())
+            if codec := codecs.getCodec(self._path):
+                stream = codec.createInputStream(stream)
+            text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+            return (self._java("java.io.BufferedReader")(text).readLine() or "").removeprefix("\ufeff")
         finally:
             stream.close()
 
@@ -58,6 +60,10 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def _java(self, name: str) -> JavaClass:
+        """One call, where walking the packages would take one for each."""
+        return getattr(self._jvm, name)
+
 
 def input_files(rows: DataFrame, at_most: int) -> list[Location] | None:
     """The files that ``rows`` are read from, or None if there are more than ``at_most``."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tillhouse.functions.text import ascii_lower, csv_fields
+from tillhouse.functions.text import ascii_lower, csv_fields, raw_csv_fields, unquoted
 from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.reshaping import compute_once
@@ -32,33 +32,43 @@ class HeadedFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str, separator: str, schema: str | StructType):
+        if len(separator.encode()) != 1:
+            raise ValueError(f"the separator must be one ASCII character, not {separator!r}")
         self._separator = separator
         self._columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         lines = spark.read.text(path).selectExpr(
             "_metadata.file_path AS file",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_name",
             "_metadata.file_block_start = 0 AS in_first_block",
             "value AS line",
         )
-        self._lines = self._with_header(lines).where("line <> ''")
+        name = F.expr("if(contains(file_name, '%'), url_decode(replace(file_name, '+', '%2B')), file_name)")
+        self._lines = self._with_header(lines).where("line <> ''").withColumn("file_name", name)
 
     def records(self) -> DataFrame:
         """The declared columns of the loaded lines, and their ``file_name``."""
-        return self._typed(self._judged.where("outcome IS NULL"))
+        return self._typed(self._judged(self._lines).where("outcome IS NULL"))
 
     def records_or_failure(self) -> DataFrame:
         """Just the declared columns. Reading them fails at a bad header or a malformed line, and says where."""
         complaint = F.concat_ws(": ", "file", "outcome", F.left("line", F.lit(200)))
         loaded = F.when(F.col("outcome").isNull(), True).when(F.col("line") == F.col("header"), False)
-        return self._typed(self._judged.where(loaded.otherwise(F.raise_error(complaint)))).drop("file_name")
+        checked = self._judged(self._lines).where(loaded.otherwise(F.raise_error(complaint)))
+        return self._typed(checked).drop("file_name")
 
     def repeated_headers(self) -> DataFrame:
         """The repeated headers as records, for a source in which a row may hold just the names of its columns."""
-        return self._typed(self._below_header(self._judged.where("line = header AND places IS NOT NULL")))
+        return self._typed(self._below_header(self._judged(self._lines.where("line = header AND places IS NOT NULL"))))
 
     def rejects(self) -> DataFrame:
         """``file_name``, ``outcome`` and unchanged ``line_text`` of the lines that are not loaded."""
-        rejected = self._below_header(self._judged.where("outcome IS NOT NULL"))
+        suspects = self._lines
+        if all(isinstance(column.dataType, StringType) for column in self._columns):
+            # Counting its separators clears nearly every line without splitting it.
+            width = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(self._separator))) + 1
+            unusual = F.expr("places IS NULL OR line = header OR contains(line, '\"')")
+            suspects = suspects.where(unusual | (width != F.col("width")))
+        rejected = self._below_header(self._judged(suspects).where("outcome IS NOT NULL"))
         return rejected.select("file_name", "outcome", F.col("line").alias("line_text"))
 
     def _with_header(self, lines: DataFrame) -> DataFrame:
@@ -80,20 +90,22 @@ class HeadedFiles:
         named = rows.withColumn("names", csv_fields(ascii_lower(F.col("header")), self._separator))
         return named.withColumns({"width": F.array_size(names), "places": F.when(reduce(operator.and_, once), places)})
 
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        split = compute_once(lines, {"fields": raw_csv_fields(F.col("line"), self._separator)})
+        return split.withColumn("outcome", self._outcome)
+
     @cached_property
-    def _judged(self) -> DataFrame:
+    def _outcome(self) -> Column:
         misfits = (
             _text(number).isNotNull() & _value(number, column).isNull()
             for number, column in enumerate(self._columns)
             if not isinstance(column.dataType, StringType)
         )
-        outcome = (
+        return (
             F.when(F.col("places").isNull(), "bad_header")
             .when(F.col("line") == F.col("header"), "repeated_header")
             .when(reduce(operator.or_, misfits, ~F.array_size("fields").eqNullSafe(F.col("width"))), "malformed")
         )
-        split = compute_once(self._lines, {"fields": csv_fields(F.col("line"), self._separator)})
-        return split.withColumn("outcome", outcome)
 
     def _typed(self, lines: DataFrame) -> DataFrame:
         values = (_value(number, column).alias(column.name) for number, column in enumerate(self._columns))
@@ -109,7 +121,8 @@ class HeadedFiles:
 
 
 def _text(number: int) -> Column:
-    return F.expr(f"nullif(get(fields, places[{number}]), '')")
+    field = F.expr(f"get(fields, places[{number}])")
+    return F.when(~field.isin("", '""'), unquoted(field))
 
 
 def _value(number: int, column: StructField) -> Column:
