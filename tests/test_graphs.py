@@ -42,10 +42,10 @@ def test_label_propagation_parts_weakly_joined_cliques_and_settles_a_lone_pair(s
     assert brute_force.groups(labels) == set(map(frozenset, groups))
 
 
-def test_label_propagation_runs_until_every_label_has_settled_and_keeps_one_round(spark, monkeypatch):
-    rounds = record_results(monkeypatch, graphs, "materialize")
+def test_label_propagation_runs_until_every_label_has_settled_and_keeps_one_table(spark, monkeypatch):
+    tables = record_results(monkeypatch, graphs, "materialize")
     ever_heavier = [(node, node + 1, node + 1) for node in range(13)]
     labels = label_propagation(frame(spark, ever_heavier, WEIGHTED))
     assert labels.select("label").distinct().count() == 1
-    assert len(rounds) > 12
-    assert sum(Location(spark, table.inputFiles()[0]).exists() for table in rounds) == 1
+    assert len(tables) > 12
+    assert sum(Location(spark, table.inputFiles()[0]).exists() for table in tables) == 1

@@ -39,11 +39,12 @@ def assert_report(report, types, rows):
 
 def test_the_rollup_keeps_unknown_countries_and_dates_apart_from_subtotals(spark, shop):
     january, february, year, undated = (35.0, 4, 2, 2), (40.0, 8, 1, 1), (75.0, 12, 3, 2), (7.0, 1, 1, 1)
+    levels = ("country_month", "country_year", "country", "month", "year")
     rows = [
         *(("country_month", "Alpha", 2023, 1, *january), ("country_month", "Alpha", 2023, 2, *february)),
         *(("country_year", "Alpha", 2023, None, *year), ("country", "Alpha", None, None, *year)),
         *(("month", None, 2023, 1, *january), ("month", None, 2023, 2, *february), ("year", None, 2023, None, *year)),
-        *((level, None, None, None, *undated) for level in ("country_month", "country_year", "country", "month", "year")),
+        *((level, None, None, None, *undated) for level in levels),
         ("all", None, None, None, 82.0, 13, 4, 3),
     ]
     assert_report(queries.sales_rollup(spark, shop), "string string int int double bigint bigint bigint", rows)
@@ -101,7 +102,8 @@ def test_a_late_delivery_swaps_two_leaders(spark, shop):
 
 def test_two_registers_meet_in_one_layout(spark):
     # The establishments are made up for the test.
-    flat = frame(spark, [{"hsisid": "01", "facility_name": "Inn", "state_code": "ZZ", "coord_x": 1.5}], FLAT_FILE_SCHEMA)
+    inn = {"hsisid": "01", "facility_name": "Inn", "state_code": "ZZ", "coord_x": 1.5}
+    flat = frame(spark, [inn], FLAT_FILE_SCHEMA)
     premise = {"id": "7", "premise_name": "Bar", "type_description": "1 - Pub - Old", "geolocation": [2.5]}
     merged = harmonize_sources(flat, frame(spark, [(premise,), (None,)], NESTED_FILE_SCHEMA))
     rows = [
