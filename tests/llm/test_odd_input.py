@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import prose
+from tests.llm.support import documents, prose
 from tests.support import bag, frame
 from tillhouse.llm.byte_repeats import remove_repeated_bytes
 from tillhouse.llm.decontamination import find_benchmark_matches
@@ -45,13 +45,17 @@ def as_urls(rows):
     return filter_urls(rows.withColumn("url", F.concat(F.lit("://"), "text")), starter_examples(rows.sparkSession))
 
 
+def by_quality(rows):
+    return apply_quality_rules(rows, learn_quality_rules(rows, labels(rows)))
+
+
 # Each operator that judges rows one by one, with something that holds for all of them.
 JUDGES = {
     "urls": (as_urls, "length(host) = ifnull(length(text), 0) AND verdict IN ('allow', 'block')"),
     "toxicity": (lambda rows: fit_toxicity(rows, labels(rows), trees=2).score(rows), "score BETWEEN 0 AND 1"),
     "benchmark": (lambda rows: find_benchmark_matches(rows, benchmark(rows)), "size(matches) = int(n_words > 1)"),
     "licenses": (scan_licenses, "notices.start = if(doc_id <=> 5, array(150000L), array())"),
-    "quality": (lambda rows: apply_quality_rules(rows, learn_quality_rules(rows, labels(rows))), "kept = (n_words > 1)"),
+    "quality": (by_quality, "kept = (n_words > 1)"),
 }
 REMOVERS = [remove_repeated_passages, remove_repeated_bytes, remove_repeated_lines]
 
@@ -87,6 +91,14 @@ def test_an_operator_that_removes_repeats_returns_each_id_once_and_leaves_rows_w
     assert remove(with_odd_columns(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("remove", REMOVERS)
+def test_a_repeat_of_megabytes_is_removed_from_end_to_end(spark, remove):
+    shared = "\n".join(prose(number, 10) for number in range(40_000))
+    rest = remove(documents(spark, {1: f"<\n{shared}\n>", 2: f"[\n{shared}\n]"})).where("doc_id = 2").first()
+    assert "".join(rest.text.split()) == "[]"
+    assert len(rest.removed) == 1
+
+
 def test_near_duplicates_go_but_neither_empty_texts_nor_rows_without_an_id(spark):
     rows = drop_near_duplicates(with_odd_columns(spark, [*ROWS, (6, ""), (7, f"{LONG} more")])).collect()
     expected = [(1, None), (2, ""), (3, TEXT), (5, LONG), (6, ""), (None, TEXT)]
