@@ -27,6 +27,8 @@ WANTED_TOPICS = (
     "docs manual tutorial software developer mathematics",
     "museum theatre literature music gallery poetry philosophy language",
     "recipes garden travel health family nature forum questions",
+    "cooking reading hiking painting cycling knitting fishing photography",
+    "teaching learning engineering nursing farming housing business careers",
     "council parliament statistics foundation",
 )
 
