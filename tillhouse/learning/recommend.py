@@ -89,10 +89,12 @@ def _owned(bought: DataFrame, customers: DataFrame, products: DataFrame) -> Data
 
 def _rules(baskets: Baskets, products: DataFrame) -> DataFrame:
     """``gain``: how much likelier than usual an order with the product at ``place`` is to hold ``suggested``."""
-    pairs = baskets.frequent_pairs(MIN_RULE_ORDERS)
-    pairs = pairs.select(both_ways("item_a", "item_b").alias("bought", "product_no"), "baskets")
-    pairs = lookup(pairs, products.toDF("bought", "bought_in", "place"), "bought")
-    pairs = lookup(pairs, products.withColumnRenamed("place", "suggested"), "product_no")
+    common = products.where(F.col("orders") >= MIN_RULE_ORDERS).select("product_no", "place")
+    pairs = baskets.renumbered(common.toDF("item", "number")).frequent_pairs(MIN_RULE_ORDERS)
+    pairs = pairs.select(both_ways("item_a", "item_b").alias("place", "suggested"), "baskets")
+    orders = products.select("place", "orders")
+    pairs = lookup(pairs, orders.toDF("place", "bought_in"), "place")
+    pairs = lookup(pairs, orders.toDF("suggested", "orders"), "suggested")
     gain = F.col("baskets") / (F.col("bought_in") + _PRIOR_ORDERS) - _popularity(F.col("orders"), baskets)
     return pairs.where(gain >= MIN_RULE_GAIN).select("place", "suggested", "orders", gain.alias("gain"))
 
