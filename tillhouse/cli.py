@@ -77,8 +77,9 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run everything from source files to published marts, resuming a run that was stopped."""
-    database, sink = CatalogDatabase(spark, args.silver), _sink(spark, args)
-    full_refresh(_sources(args), args.raw_root, database, sink, args.load_date, args.until, _spread(args))
+    sources, database, sink = _sources(args), CatalogDatabase(spark, args.silver), _sink(spark, args)
+    full_refresh(sources, args.raw_root, database, sink, args.load_date, args.until, _spread(args))
+    _print(count_ingested_lines(spark, args.raw_root, [source.name for source in sources]))
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
