@@ -44,10 +44,12 @@ def read_raw(
     columns besides the load date; with it, a dataset without rows can be read too.
     """
     reader = spark.read.schema(f"{schema}, {LOAD_DATE_SCHEMA}") if schema else spark.read
-    rows = reader.parquet(path)
-    if first is None and last is None:
-        return rows
-    return rows.where(F.make_date(*LOAD_DATE_COLUMNS).between(first or date.min, last or date.max))
+    rows, load_date = reader.parquet(path), F.make_date(*LOAD_DATE_COLUMNS)
+    if first:
+        rows = rows.where(load_date >= first)
+    if last:
+        rows = rows.where(load_date <= last)
+    return rows
 
 
 def _write(df: DataFrame, path: str, overwrite_mode: str) -> None:
