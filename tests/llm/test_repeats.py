@@ -80,8 +80,11 @@ def test_repeated_bytes_equal_brute_force(spark, many_partitions, monkeypatch, m
         assert row.text == bytes(255 if at in gone else byte for at, byte in enumerate(data)).decode(errors="ignore")
 
 
-def test_the_suffix_array_and_its_common_prefixes_equal_brute_force(spark, many_partitions):
-    texts = patchwork(5, "abc.", "", 30)
+def test_the_suffix_array_and_its_common_prefixes_equal_brute_force(spark, many_partitions, settings):
+    # As on large input, no two sorts of the same rows are cut in the same places.
+    settings({"spark.sql.execution.rangeExchange.sampleSizePerPartition": "1", "spark.sql.exchange.reuse": "false"})
+    many_symbols = "".join(map(chr, range(200, 600)))
+    texts = {1000: many_symbols, 1001: many_symbols} | patchwork(5, "abc.", "", 30)
     symbols = [(doc_id, *symbol) for doc_id, text in texts.items() for symbol in enumerate(text) if symbol[1] != "."]
     ranked = rerank(frame(spark, symbols, "doc_id bigint, position int, symbol string"), ["symbol"])
     rows = suffix_array(ranked).orderBy("place").collect()

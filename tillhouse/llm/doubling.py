@@ -19,7 +19,8 @@ def rerank(rows: DataFrame, keys: Sequence[str], min_copies: int = 1) -> DataFra
     """Set ``rank``, which compares as the keys do, and ``copies``, the number of rows with the same keys.
 
     Rows with fewer than ``min_copies`` are dropped. Only the distinct keys are sorted, and the join that hands
-    the ranks back splits hot ones, so any share of the rows may be equal. Ranks are not consecutive.
+    the ranks back splits hot ones, so any share of the rows may be equal. Ranks are not consecutive, and they
+    depend on where Spark's sample cuts the sort. So the result must be stored before it is read twice.
     """
     rows = rows.drop("copies")
     counted = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") >= min_copies)
@@ -33,6 +34,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     A sequence ends wherever a position is missing. Each row gets its ``place`` in the suffix array, from 1, and
     ``lcp``, the length of its longest common prefix with the suffix before. The result is stored.
     """
+    symbols = materialize(symbols)
     in_document = Window.partitionBy("doc_id").orderBy("position")
     in_sequence = Window.partitionBy("doc_id", "sequence")
     measured = symbols.withColumn("sequence", F.col("position") - F.row_number().over(in_document)).withColumns(
@@ -48,7 +50,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     ordered = with_row_number(suffixes, [], [F.col("ranks"), F.col("doc_id"), F.col("position")], "place")
     steps = _compare_neighbours(ordered, suffixes)
     result = materialize(union_by_name(*(step.where("NOT open").select(*carried, "place", "lcp") for step in steps)))
-    release(*levels, *steps)
+    release(symbols, *levels, *steps)
     return result
 
 
