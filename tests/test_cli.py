@@ -76,7 +76,8 @@ def test_lines_are_landed_compacted_and_streamed_into_a_fact(spark, run, tmp_pat
     run("compact", "--folder", tmp_path / "raw")
     assert read_raw(spark, f"{tmp_path}/raw").count() == 2
     run("stream-fact", "--input", tmp_path / "lines", "--folder", tmp_path / "streamed")
-    assert spark.read.parquet(f"{tmp_path}/streamed/fact").count() == 1
+    streamed = spark.read.parquet(f"{tmp_path}/streamed/lines")
+    assert_rows(streamed.select("transaction_no", "table"), [("A", "fact"), ("B", "quarantine")])
 
 
 def test_the_file_commands_write_parquet(spark, run, tmp_path, awkward_dir):

@@ -8,7 +8,7 @@ from tests.support import arrow_table, assert_rows, interrupt, line
 from tillhouse.incremental.marts import CustomerLifetime
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.sources.versioned import KeyedTable
-from tillhouse.streaming.arrivals import Inbox, await_all, keep_current
+from tillhouse.streaming.arrivals import Inbox, keep_current
 from tillhouse.streaming.fact import StreamedFact
 
 
@@ -25,18 +25,28 @@ def arrive(inbox, name, *rows):
 def test_the_streamed_fact_and_its_quarantine_take_each_line_once_across_a_failure(spark, inbox, tmp_path):
     fact = StreamedFact(spark, f"{tmp_path}/tables")
     arrive(inbox, "first", line("A"), line("A"), line("free", price="0"))
-    await_all(fact.follow(inbox))
+    fact.follow(inbox).awaitTermination()
     # Made-up damage, which fails the batch until the file is delivered properly.
     (tmp_path / "inbox/second.parquet").write_text("not Parquet")
     with pytest.raises(StreamingQueryException):
-        await_all(fact.follow(inbox))
+        fact.follow(inbox).awaitTermination()
     arrive(inbox, "second", line("B", day="?", delivered=date(2023, 2, 6)), line(None))
-    await_all(fact.follow(inbox))
+    fact.follow(inbox).awaitTermination()
     assert_rows(fact.read().select("transaction_no", "month", "day"), [("A", 1, 9), ("A", 1, 9), ("B", 2, 6)])
     rejected = fact.read_quarantine().select("transaction_no", "reason")
     assert_rows(rejected, [("free", "price_not_positive"), (None, "missing_key")])
 
 
+def test_one_pass_over_the_inbox_fills_both_tables_and_keeps_rejected_lines_as_they_came(spark, inbox, tmp_path):
+    fact, unreadable = StreamedFact(spark, f"{tmp_path}/tables"), line("B", price="4,50")
+    arrive(inbox, "first", line("A", price=" 2.50 "), unreadable)
+    job = fact.follow(inbox)
+    job.awaitTermination()
+    assert sum(progress.numInputRows for progress in job.recentProgress) == 2
+    assert_rows(fact.read().select("transaction_no", "price"), [("A", 2.5)])
+    assert_rows(fact.read_quarantine(), [(*unreadable, "unreadable_price")])
+
+
 def test_a_stream_that_dies_between_two_tables_counts_nothing_twice(inbox, database, monkeypatch):
     arrive(inbox, "first", line("A", "1/5/2023"))
     keep_current(inbox, CustomerLifetime(database)).awaitTermination()

@@ -41,7 +41,7 @@ from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.raw_layer import land_deliveries, stamp_delivery_date
 from tillhouse.sources.relational import RelationalDatabase
 from tillhouse.sources.tables import SCHEMAS
-from tillhouse.streaming.arrivals import Inbox, MergeTarget, await_all, keep_current
+from tillhouse.streaming.arrivals import Inbox, MergeTarget, keep_current
 from tillhouse.streaming.distinct_lines import DistinctLines
 from tillhouse.streaming.fact import StreamedFact
 from tillhouse.streaming.spells import BuyingSpells
@@ -143,7 +143,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def stream_fact(spark: SparkSession, args: Namespace) -> None:
     """Append the order lines that arrive in INPUT to a fact or its quarantine."""
     inbox = Inbox(spark, args.input, interval=args.interval, files_per_batch=args.files_per_batch)
-    await_all(StreamedFact(spark, args.folder).follow(inbox))
+    StreamedFact(spark, args.folder).follow(inbox).awaitTermination()
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:

@@ -17,10 +17,10 @@ from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, stamp_load_date
 QUARANTINE_TABLE = "quarantine_transactions"
 
 
-def with_rejection_reason(raw: DataFrame) -> DataFrame:
-    """Add the first ``reason`` why the fact does not take a line, null if it does."""
-    parsed = compute_once(raw, {"_quantity": parse_int(F.col("quantity")), "_price": parse_double(F.col("price"))})
-    quantity, price = F.col("_quantity"), F.col("_price")
+def judged_lines(raw: DataFrame) -> DataFrame:
+    """Add ``parsed_quantity``, ``parsed_price`` and the first ``reason`` why the fact does not take a line, if any."""
+    numbers = {"parsed_quantity": parse_int(F.col("quantity")), "parsed_price": parse_double(F.col("price"))}
+    quantity, price = map(F.col, numbers)
     reason = (
         F.when(reduce(operator.or_, (F.col(key).isNull() for key in LINE_KEYS)), "missing_key")
         .when(quantity.isNull(), "unreadable_quantity")
@@ -28,7 +28,12 @@ def with_rejection_reason(raw: DataFrame) -> DataFrame:
         .when(quantity <= 0, "quantity_not_positive")
         .when(price <= 0, "price_not_positive")
     )
-    return parsed.select(*raw.columns, reason.alias("reason"))
+    return compute_once(raw, numbers).withColumn("reason", reason)
+
+
+def with_rejection_reason(raw: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why the fact does not take a line, null if it does."""
+    return judged_lines(raw).select(*raw.columns, "reason")
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Reading an inbox of Parquet files as a stream, and merging it into a table as it arrives."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -56,14 +55,3 @@ def keep_current(inbox: Inbox, target: MergeTarget) -> StreamingQuery:
     """
     writer = inbox.read().writeStream.foreachBatch(lambda rows, number: target.merge(f"stream {number}", rows))
     return inbox.start(writer, f"{target.folder}/_stream")
-
-
-def await_all(jobs: Sequence[StreamingQuery]) -> None:
-    """Wait until all jobs have ended. If one fails, the others are stopped and its error is raised."""
-    running = list(jobs)
-    try:
-        while running:
-            running = [job for job in running if not job.awaitTermination(timeout=1)]
-    finally:
-        for job in running:
-            job.stop()

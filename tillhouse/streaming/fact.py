@@ -1,43 +1,54 @@
 """Validate order lines as they arrive and append each exactly once to the fact or the quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.star import fact_transactions
-from tillhouse.quality.quarantine import rejected_lines
+from tillhouse.quality.quarantine import judged_lines
 from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, LOAD_DATE_SCHEMA, stamp_delivery_date
 from tillhouse.sources.tables import FACT_LINE, SCHEMAS
 from tillhouse.streaming.arrivals import Inbox
 
+_REJECTED_LINE = f"{SCHEMAS['raw_transactions']}, reason string"
+_STORED = f"{FACT_LINE}, rejected struct<{_REJECTED_LINE}>, table string, {LOAD_DATE_SCHEMA}"
+
 
 class StreamedFact:
-    """A fact, partitioned by delivery date, and its quarantine, both under ``folder``.
+    """A fact and its quarantine, side by side under ``folder`` and each partitioned by delivery date.
 
-    Spark's file sink logs the files of each finished batch and readers follow that log, so files left
-    by a failed batch are never seen. Nothing is shuffled: an arriving file is expected to hold few
-    delivery dates, or it is cut into many small ones.
+    One job reads and parses each line once and fills both. Spark's file sink logs the files of each finished
+    batch and readers follow that log, so a batch appears in both tables at the same moment, and files left by
+    a failed one are never seen. Nothing is shuffled: an arriving file is expected to hold few delivery dates,
+    or it is cut into many small ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def follow(self, inbox: Inbox) -> list[StreamingQuery]:
-        """Start or resume the two jobs that fill the tables."""
-        lines = inbox.read()
-        accepted = stamp_delivery_date(fact_transactions(lines))
-        writers = {
-            "fact": accepted.writeStream.partitionBy(*LOAD_DATE_COLUMNS),
-            "quarantine": rejected_lines(lines).writeStream,
-        }
-        return [
-            inbox.start(writer.format("parquet").option("path", f"{self._folder}/{name}"), f"{self._folder}/_{name}")
-            for name, writer in writers.items()
-        ]
+    def follow(self, inbox: Inbox) -> StreamingQuery:
+        """Start or resume the job that fills the tables."""
+        raw = inbox.read()
+        is_rejected = F.col("reason").isNotNull()
+        lines = judged_lines(raw).withColumns(
+            {
+                "rejected": F.when(is_rejected, F.struct(*raw.columns, "reason")),
+                "table": F.when(is_rejected, "quarantine").otherwise("fact"),
+                "quantity": F.col("parsed_quantity"),
+                "price": F.col("parsed_price"),
+            }
+        )
+        writer = stamp_delivery_date(lines.select(*raw.columns, "rejected", "table")).writeStream.format("parquet")
+        writer = writer.partitionBy("table", *LOAD_DATE_COLUMNS).option("path", f"{self._folder}/lines")
+        return inbox.start(writer, f"{self._folder}/_stream")
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(f"{FACT_LINE}, {LOAD_DATE_SCHEMA}").parquet(f"{self._folder}/fact")
+        return self._read("fact").drop("rejected")
 
     def read_quarantine(self) -> DataFrame:
-        schema = f"{SCHEMAS['raw_transactions']}, reason string"
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/quarantine")
+        """The rejected lines as they came, each with its ``reason``."""
+        return self._read("quarantine").select("rejected.*")
+
+    def _read(self, table: str) -> DataFrame:
+        lines = self._spark.read.schema(_STORED).parquet(f"{self._folder}/lines")
+        return lines.where(F.col("table") == table).drop("table")
