@@ -54,6 +54,14 @@ def test_repeated_passages_cover_what_brute_force_removes_and_name_a_true_source
     assert covered == brute_force.repeated_words(texts, window)
 
 
+def test_a_borrowed_passage_goes_from_every_copy_of_a_paragraph_that_its_document_repeats(spark):
+    passage = prose("borrowed", 70)
+    paragraph = f"{prose('before', 100)} {passage} {prose('after', 100)}"
+    texts = {1: passage, 2: "\n".join([paragraph] * 3)}
+    removed = removed_runs(remove_repeated_passages(documents(spark, texts)))
+    assert removed == {1: [], 2: [(100, 70), (370, 70), (640, 70)]}
+
+
 def test_edges_whose_hashes_collide_remove_nothing_that_does_not_repeat(spark, monkeypatch):
     monkeypatch.setattr(passages, "window_hashes", lambda hashes, width: np.ones_like(hashes)[width - 1 :])
     texts = {number: f"own{number} {prose('shared', 7)} end{number}" for number in range(5)}

@@ -39,7 +39,7 @@ def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
         paths = materialize(_compact(edges))
         release(edges)
         traversals = materialize(_later_traversals(walks, paths))
-        passages = materialize(_verified(traversals, regions.originals, window).unionByName(_later_copies(regions)))
+        passages = materialize(_verified(traversals, regions, window).unionByName(_later_copies(regions)))
         release(paths, traversals, *regions)
     return passages
 
@@ -114,19 +114,25 @@ def _later_traversals(walks: DataFrame, paths: DataFrame) -> DataFrame:
     return stretches.agg(F.min("offset").alias("offset"), F.sum("edges").cast("int").alias("edges")).drop("skipped")
 
 
-def _verified(traversals: DataFrame, originals: DataFrame, window: int) -> DataFrame:
-    """The traversals whose words equal those at their source coordinates, as spans of their documents."""
+def _verified(traversals: DataFrame, regions: Regions, window: int) -> DataFrame:
+    """The traversals whose words equal those at their source coordinates, as spans of their documents.
+
+    A document can hold a region several times. It is walked once, and its spans apply at every one of those places.
+    """
     length = F.col("edges") + window - 1
 
     def passage(offset: Column) -> Column:
         return F.array_join(F.slice("words", offset + 1, length), " ")
 
-    texts = originals.select("region", "doc_id", "start", F.split(F.col("body").cast("string"), " ").alias("words"))
-    sources = texts.toDF("source_region", "source_doc_id", "source_start", "words")
+    words = F.split(F.col("body").cast("string"), " ").alias("words")
+    texts = regions.originals.select("region", "digest", "doc_id", words)
+    coordinates = (F.col(name).alias(f"source_{name}") for name in ("region", "doc_id", "start"))
+    sources = regions.originals.select(*coordinates, words)
     source_offset = F.col("offset") + F.col("shift")
     claimed = lookup(traversals, sources, "source_region", "inner").withColumn("passage", passage(source_offset))
     found = lookup(claimed.drop("words"), texts, "region", "inner").where(F.col("passage") == passage(F.col("offset")))
-    return found.select(
+    places = regions.occurrences.select("digest", "doc_id", "start")
+    return lookup(places, found, ["digest", "doc_id"], "inner").select(
         "doc_id",
         (F.col("start") + F.col("offset")).alias("start"),
         length.cast("bigint").alias("length"),
@@ -136,7 +142,7 @@ def _verified(traversals: DataFrame, originals: DataFrame, window: int) -> DataF
 
 
 def _later_copies(regions: Regions) -> DataFrame:
-    """Equal regions take the same walk, so only the first enters the graph. The others repeat it as a whole."""
+    """Equal regions take the same walk, so only the first enters the graph. Later documents repeat it whole."""
     firsts = regions.originals.where("copies > 1").select("digest", "doc_id", "start")
     copies = lookup(regions.occurrences, firsts.toDF("digest", "source_doc_id", "source_start"), "digest", "inner")
     return copies.where("doc_id > source_doc_id").drop("digest", "body")
