@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 from tests import brute_force
-from tests.support import assert_rows, frame, line, read_rows, stated_rows, write_extracts
+from tests.support import assert_rows, final_plan, frame, line, read_rows, stated_rows, write_extracts
 from tillhouse.analytics import queries
 from tillhouse.registers.matching import establishment_ids
 
@@ -71,3 +71,10 @@ def test_establishments_are_joined_by_name_and_house_but_a_chain_stays_apart(spa
     alone = [("flat", "4"), ("flat", "5"), ("nested", "2"), ("nested", "3")]
     expected = [(*listing, "flat_1") for listing in same] + [(*listing, "_".join(listing)) for listing in alone]
     assert_rows(establishment_ids(*registers), expected)
+
+
+def test_product_pairs_are_counted_after_their_shuffle_and_not_gathered_before_it(spark, tmp_path):
+    lines = [line(f"T{order}", product=product) for order in range(5) for product in "ABC"]
+    pairs = queries.basket_pairs(spark, write_extracts(tmp_path, raw_transactions=lines))
+    assert_rows(pairs, [(*pair, 5, 5, 5, 1.0, 1.0, 1.0) for pair in combinations("ABC", 2)])
+    assert not re.search(r"Exchange hashpartitioning\([^)]*item_b", final_plan(pairs))
