@@ -49,3 +49,20 @@ def test_label_propagation_runs_until_every_label_has_settled_and_keeps_one_tabl
     assert labels.select("label").distinct().count() == 1
     assert len(tables) > 12
     assert sum(Location(spark, table.inputFiles()[0]).exists() for table in tables) == 1
+
+
+def test_label_propagation_asks_settled_nodes_no_more_and_ends_as_if_it_did(spark, monkeypatch):
+    triangles = [(*pair, 5) for first in range(100, 400, 3) for pair in combinations(range(first, first + 3), 2)]
+    links = frame(spark, [*triangles, *((node, node + 1, node + 1) for node in range(7))], WEIGHTED)
+    wishes, votes_counted = graphs._wishes, []
+
+    def counting_wishes(votes):
+        votes_counted.append(votes.count())
+        return wishes(votes)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(graphs, "_wishes", counting_wishes)
+        labels = label_propagation(links).collect()
+    assert votes_counted[-1] < votes_counted[0] / 10
+    monkeypatch.setattr(graphs, "_FEW_MOVED_ONE_IN", 10**6)
+    assert_rows(label_propagation(links), labels)
