@@ -173,3 +173,19 @@ def test_hot_keys_are_sought_once_and_without_parsing_the_lines(spark, awkward_d
     plans = final_plan(query(spark, awkward_dir)) + "".join(stored)
     assert plans.count("FileScan parquet [transaction_no") == 1
     assert ["quantity" in final_plan(search) for search in searches] == [False]
+
+
+@pytest.mark.parametrize("name", ["lines.csv", "lines.csv.gz"])
+def test_a_large_source_fills_its_four_even_files_without_a_shuffle(database, tmp_path, settings, monkeypatch, name):
+    settings({"spark.sql.files.maxPartitionBytes": "10000"})
+    monkeypatch.setattr(ingest, "_LARGE_FILE_BYTES", 100)
+    shuffled = record_results(monkeypatch, ingest, "rebalance")
+    header = small_shop.FILES["transactions"].splitlines()[0]
+    content = "\n".join([header, *(f"T{number},1/1/2023,p,c,2,4" for number in range(3001))]).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    sources = [Source("transactions", f"{tmp_path}/{name}")]
+    refresh.full_refresh(sources, f"{tmp_path}/raw", database, database, LOAD_DATE, "ingest")
+    files = [pq.ParquetFile(path).read()["transaction_no"] for path in tmp_path.glob("raw/transactions/**/*.parquet")]
+    assert sorted(map(len, files)) == [750, 750, 750, 751]
+    assert {order for file in files for order in file.to_pylist()} == {f"T{number}" for number in range(3001)}
+    assert not shuffled

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.placement import rebalance, run_together
+from tillhouse.operators.placement import in_even_runs, rebalance, run_together
 from tillhouse.operators.reshaping import union_by_name
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.headers import HeadedFiles
@@ -18,6 +19,10 @@ from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, read_raw, stamp_load_
 
 FILES_PER_SOURCE = 4
 
+# Up to so many files, each made of more delivered bytes than this, are filled without a shuffle.
+_FEW_FILES = 64
+_LARGE_FILE_BYTES = 32 * 2**20
+
 _REJECT = "file_name string, outcome string, line_text string"
 
 
@@ -91,9 +96,15 @@ def ingest_sources(
         rows, rejects = files.records(), files.rejects()
         if source.single_header:
             rows, rejects = rows.union(files.repeated_headers()), rejects.where("outcome <> 'repeated_header'")
-        rows = rebalance(rows.toDF(*columns), spread.files_for(Location(spark, source.path)))
-        outputs = {f"{raw_root}/{source.name}": rows, f"{raw_root}/quarantine/{source.name}": rejects}
-        run_together(spark, [partial(write_raw, stamp_load_date(outputs[path], load_date), path) for path in outputs])
+        outputs = {
+            f"{raw_root}/{source.name}": _spread_out(rows.toDF(*columns), Location(spark, source.path), spread),
+            f"{raw_root}/quarantine/{source.name}": nullcontext(rejects),
+        }
+        run_together(spark, [partial(land, outputs[path], path) for path in outputs])
+
+    def land(output: AbstractContextManager[DataFrame], path: str) -> None:
+        with output as rows:
+            write_raw(stamp_load_date(rows, load_date), path)
 
     if len({source.name for source in sources}) < len(sources):
         raise ValueError("each source may be listed only once")
@@ -127,3 +138,11 @@ def read_all_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     sources = (read_landed(spark, raw_root, name).select(F.lit(name).alias("source_name"), "*") for name in LAYOUTS)
     landed = union_by_name(*sources, fill_missing=True)
     return landed.select(*landed.drop(*LOAD_DATE_COLUMNS).columns, *LOAD_DATE_COLUMNS)
+
+
+def _spread_out(rows: DataFrame, delivered: Location, spread: Spread) -> AbstractContextManager[DataFrame]:
+    """The rows of a source in one even partition per file."""
+    files = spread.files_for(delivered)
+    if files <= _FEW_FILES and delivered.size() > files * _LARGE_FILE_BYTES:
+        return in_even_runs(rows, files)
+    return nullcontext(rebalance(rows, files))
