@@ -1,10 +1,10 @@
 """Orders that depart from their customer's habits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import materialize
+from tillhouse.operators.joins import HOT_KEYS, HotKeys, lookup
+from tillhouse.operators.placement import deal_by, materialize, release
 from tillhouse.plans.star import ORDER_KEY
 
 # What is watched, and the least spread assumed for each, so that a very regular customer's small
@@ -14,6 +14,10 @@ _LEAST_SPREAD = {"value": 0.25, "lines": 0.25, "price": 0.1, "mix": 0.1}
 # A customer's habits start out as everybody's, with the weight of this many orders.
 _PRIOR_ORDERS = 5
 
+# These affect the balance of the work only, never its result.
+_SHARDS_PER_BEST_SELLER = 256
+_SAMPLED_SHARE = 0.01
+
 
 def unusual_orders(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The orders that lie at least ``threshold`` standard deviations from their customer's habits.
@@ -23,7 +27,9 @@ def unusual_orders(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     in no other order. ``score`` is the greatest departure and ``reason`` its trait. Each order is compared
     with the customer's *other* orders, so an extreme one cannot make itself look normal.
     """
+    lines = materialize(lines.select(*ORDER_KEY, "product_no", "sold_on", "amount", "price"))
     orders = materialize(_order_traits(lines))
+    release(lines)
     everybody = orders.agg(*(F.struct(F.avg(trait), F.var_pop(trait)).alias(trait) for trait in _LEAST_SPREAD)).first()
     habits = orders.groupBy("customer_no").agg(
         F.count("*").alias("customer_orders"),
@@ -56,24 +62,40 @@ def unusual_orders(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 
 def _order_traits(lines: DataFrame) -> DataFrame:
-    items = lines.groupBy(*ORDER_KEY, "product_no").agg(
-        F.min("sold_on").alias("sold_on"),
-        F.count("*").alias("line_count"),
-        F.sum("amount").alias("amount"),
-        F.ln(F.min("price")).alias("lowest"),
-        F.ln(F.max("price")).alias("highest"),
-    )
-    items = materialize(items)
-    prices = items.groupBy("product_no").agg(F.avg((F.col("lowest") + F.col("highest")) / 2).alias("usual"))
-    familiar = items.groupBy("customer_no", "product_no").count().where("count > 1")
-    compared = lookup(lookup(items, prices, "product_no"), familiar, ["customer_no", "product_no"])
+    """Usual prices and repeat purchases are both found where a product's lines lie. Only keys and prices go there."""
+    shard = ["product_no", "shard"]
+    items = deal_by(_sharded(lines), shard, lines.count()).groupBy(*shard, *ORDER_KEY)
+    items = items.agg(F.ln(F.min("price")).alias("lowest"), F.ln(F.max("price")).alias("highest"))
+    middle, product = (F.col("lowest") + F.col("highest")) / 2, Window.partitionBy("product_no")
+    prices = items.groupBy(*shard).agg(F.sum(middle).alias("total"), F.count(middle).alias("items"))
+    prices = prices.select(*shard, (F.sum("total").over(product) / F.sum("items").over(product)).alias("usual"))
+    bought_once = F.count("*").over(Window.partitionBy(*shard, "customer_no")) == 1
+    compared = items.join(prices.hint("shuffle_hash"), shard).withColumn("new", bought_once & (F.col("shard") >= 0))
     above, below = F.max(F.col("highest") - F.col("usual")), F.min(F.col("lowest") - F.col("usual"))
-    return compared.groupBy(*ORDER_KEY).agg(
+    contents = compared.groupBy(*ORDER_KEY).agg(
+        F.when(above >= -below, above).otherwise(below).alias("price"), F.avg(F.col("new").cast("double")).alias("mix")
+    )
+    sizes = lines.groupBy(*ORDER_KEY).agg(
         F.min("sold_on").alias("sold_on"),
-        F.sum("line_count").alias("line_count"),
+        F.count("*").alias("line_count"),
         F.sum("amount").alias("order_value"),
         F.log1p(F.sum("amount")).alias("value"),
-        F.ln(F.sum("line_count")).alias("lines"),
-        F.when(above >= -below, above).otherwise(below).alias("price"),
-        F.avg(F.col("count").isNull().cast("double")).alias("mix"),
+        F.ln(F.count("*")).alias("lines"),
     )
+    return sizes.join(contents, list(ORDER_KEY))
+
+
+def _sharded(lines: DataFrame) -> DataFrame:
+    """The keys and price of each line, with a ``shard`` of its product that has all such lines of its customer.
+
+    Best sellers are split by customer. The commonest repeat purchases in a sample need not stay together to be
+    known as such, so they are split by order, into negative shards.
+    """
+    purchase = ["customer_no", "product_no"]
+    sampled = lines.sample(_SAMPLED_SHARE, seed=0).groupBy(*purchase)
+    repeats = sampled.agg(F.count_distinct("transaction_no").alias("orders")).where("orders > 1")
+    repeats = materialize(repeats.orderBy(F.desc("orders"), *purchase).limit(HOT_KEYS))
+    by_order, by_customer = (F.pmod(F.xxhash64(*key), _SHARDS_PER_BEST_SELLER) for key in (ORDER_KEY, ["customer_no"]))
+    is_best_seller = HotKeys(lambda: lines, "product_no").holds("product_no")
+    shard = F.coalesce(F.when(F.col("orders").isNotNull(), -1 - by_order).when(is_best_seller, by_customer), F.lit(0))
+    return lookup(lines, F.broadcast(repeats), purchase).select(*ORDER_KEY, "product_no", "price", shard.alias("shard"))
