@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, line, write_extracts
+from tests.support import assert_rows, frame, line, record_results, write_extracts
 from tillhouse.learning import outlook, queries, recommend, seasons, segments, unusual
 from tillhouse.learning.queries import CUTOFF
 from tillhouse.plans.marts import monthly_sales
@@ -229,3 +229,12 @@ def test_models_give_a_finite_answer_for_customers_who_all_look_alike(spark, tmp
     answers = to_pandas(query(spark, write_extracts(tmp_path, raw_transactions=lines))).set_index("customer_no")
     assert len(answers) == customers
     assert np.isfinite(answers.to_numpy(float)).all()
+
+
+def test_candidates_travel_without_their_popularity_and_are_still_scored_by_it(spark, tmp_path, monkeypatch):
+    dealt = record_results(monkeypatch, recommend, "deal_by")
+    lines = [line(f"T{number}", product=product) for number, product in enumerate("AAABBCCD")]
+    folder = write_extracts(tmp_path, raw_transactions=[*lines, line(product="E", customer="C2")])
+    offers = queries.recommend_products(spark, folder).where("customer_no = 'C2'").drop("customer_no")
+    assert_rows(offers, [(1, "A", 3 / 9), (2, "B", 2 / 9), (3, "C", 2 / 9), (4, "D", 1 / 9)])
+    assert [rows.columns for rows in dealt] == [["customer", "place", "pull", "shard"]]

@@ -1,7 +1,9 @@
 """Products that a customer has not bought yet and is likely to buy."""
 
+import math
 from datetime import date
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillhouse.analytics.baskets import order_baskets
 from tillhouse.functions.numbers import ceil_div, sum_or_zero
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.placement import materialize
+from tillhouse.operators.placement import deal_by, materialize
 from tillhouse.operators.ranking import GROUP_ROWS, top_ranked, with_row_number
 from tillhouse.operators.reshaping import both_ways, union_by_name
 
@@ -24,8 +26,7 @@ _PRIOR_PURCHASES = 5
 _TASTE_WEIGHT = 2.0
 _PLACES_PER_ROW = 1_000
 _PRODUCTS_PER_SHARD = 1_000
-# Stands for the orders of a product that the customer already has, and is less than any true number.
-_OWNED = -1
+_PULL = "decimal(8,8)"
 
 
 def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
@@ -36,8 +37,9 @@ def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> Dat
     products are either named by a rule or among the most popular. Scoring just those gives the exact top
     ``k`` without pairing every customer with every product.
 
-    Rules multiply the rows, so customers and products travel as numbers. The rows are shuffled once, to where
-    their customer's scores are summed and the best are kept. A very large account is dealt out by product.
+    Rules multiply the rows, so customers and products travel as numbers, with nothing but what a rule adds. The rows
+    are shuffled once, to where their customer's scores are summed and the best are kept. A very large account is
+    dealt out by product.
     """
     baskets = order_baskets(dated_lines.where(F.col("sold_on") < cutoff))
     products = materialize(_by_popularity(baskets))
@@ -46,20 +48,25 @@ def recommend_products(dated_lines: DataFrame, cutoff: date, k: int = 10) -> Dat
     owned = materialize(_owned(bought, customers, products))
 
     # Summing decimals makes scores, and with them ties, independent of row order.
-    pull = (F.col("gain") * F.col("share")).cast("decimal(8,8)")
-    by_rule = lookup(owned, materialize(_rules(baskets, products)), "place", "inner")
+    pull = (F.col("gain") * F.col("share")).cast(_PULL)
+    rules = materialize(_rules(baskets, products))
+    by_rule = lookup(owned, rules, "place", "inner")
+    # An entry without a pull marks a product that the customer already has.
     entries = union_by_name(
-        by_rule.select("customer", "products", F.col("suggested").alias("place"), "orders", pull.alias("pull")),
-        _most_popular(owned, products, k),
-        owned.select("customer", "products", "place", F.lit(_OWNED).alias("orders")),
+        by_rule.select("customer", "products", F.col("suggested").alias("place"), pull.alias("pull")),
+        _most_popular(owned, products, k).withColumn("pull", F.lit(0).cast(_PULL)),
+        owned.select("customer", "products", "place"),
         fill_missing=True,
     )
+    at_most = rules.agg(sum_or_zero(F.col("bought_in"))).first()[0] + 2 * owned.count() + k * customers.count()
     shard = F.pmod("place", ceil_div(F.col("products"), _PRODUCTS_PER_SHARD))
-    dealt = entries.withColumn("shard", shard).drop("products").repartition("customer", "shard")
-    score = _popularity(F.min("orders"), baskets) + _TASTE_WEIGHT * sum_or_zero(F.col("pull")).cast("double")
-    scored = dealt.groupBy("customer", "shard", "place").agg(score.alias("score"), F.min("orders").alias("orders"))
+    dealt = deal_by(entries.withColumn("shard", shard).drop("products"), ["customer", "shard"], at_most)
+    is_new = F.every(F.col("pull").isNotNull()).alias("is_new")
+    pulled = dealt.groupBy("customer", "shard", "place").agg(F.sum("pull").alias("pull"), is_new).where("is_new")
+    score = _popularity(F.col("orders"), baskets) + _TASTE_WEIGHT * F.col("pull").cast("double")
+    scored = _with_orders(pulled, products).select("customer", "shard", "place", score.alias("score"))
     best_first = [F.desc("score"), F.col("place")]
-    best = top_ranked(scored.where(F.col("orders") != _OWNED), ["customer", "shard"], best_first, k)
+    best = top_ranked(scored, ["customer", "shard"], best_first, k)
     best = top_ranked(best.select("customer", "place", "score"), ["customer"], best_first, k)
     named = lookup(lookup(best, customers, "customer"), products, "place")
     return named.select("customer_no", "rank", "product_no", "score")
@@ -71,6 +78,17 @@ def _by_popularity(baskets: Baskets) -> DataFrame:
     return with_row_number(products, [], [F.desc("orders"), F.col("product_no")], "place").drop(GROUP_ROWS)
 
 
+def _with_orders(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``orders`` of the product at each ``place``, without a join.
+
+    Orders fall with the place in steps, which are few: n different counts take n * (n + 1) / 2 order lines.
+    """
+    steps = products.groupBy("orders").agg(F.min("place")).collect()
+    firsts, orders = zip((0, 0), *sorted((first, count) for count, first in steps), strict=True)
+    stepped = Bucketizer(splits=[-math.inf, *firsts, math.inf], inputCol="place", outputCol="step").transform(rows)
+    return stepped.withColumn("orders", F.element_at(F.lit(list(orders)), F.col("step").cast("int"))).drop("step")
+
+
 def _popularity(orders: Column, baskets: Baskets) -> Column:
     return orders / max(baskets.count, 1)
 
@@ -89,14 +107,14 @@ def _owned(bought: DataFrame, customers: DataFrame, products: DataFrame) -> Data
 
 def _rules(baskets: Baskets, products: DataFrame) -> DataFrame:
     """``gain``: how much likelier than usual an order with the product at ``place`` is to hold ``suggested``."""
-    common = products.where(F.col("orders") >= MIN_RULE_ORDERS).select("product_no", "place")
+    common = products.where(F.col("orders") >= MIN_RULE_ORDERS).select("product_no", F.col("place").cast("int"))
     pairs = baskets.renumbered(common.toDF("item", "number")).frequent_pairs(MIN_RULE_ORDERS)
     pairs = pairs.select(both_ways("item_a", "item_b").alias("place", "suggested"), "baskets")
     orders = products.select("place", "orders")
     pairs = lookup(pairs, orders.toDF("place", "bought_in"), "place")
     pairs = lookup(pairs, orders.toDF("suggested", "orders"), "suggested")
     gain = F.col("baskets") / (F.col("bought_in") + _PRIOR_ORDERS) - _popularity(F.col("orders"), baskets)
-    return pairs.where(gain >= MIN_RULE_GAIN).select("place", "suggested", "orders", gain.alias("gain"))
+    return pairs.where(gain >= MIN_RULE_GAIN).select("place", "suggested", "bought_in", gain.alias("gain"))
 
 
 def _most_popular(owned: DataFrame, products: DataFrame, k: int) -> DataFrame:
@@ -107,4 +125,4 @@ def _most_popular(owned: DataFrame, products: DataFrame, k: int) -> DataFrame:
     first, depth = F.col("first"), F.col("depth")
     runs = depths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
     places = runs.withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, depth))))
-    return lookup(places, products, "place", "inner").select("customer", "products", "place", "orders")
+    return places.where(F.col("place") <= products.count()).select("customer", "products", "place")
