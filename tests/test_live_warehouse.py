@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import Interrupted, assert_rows, frame, interrupt, line, write_extracts
+from tests.support import Interrupted, assert_rows, frame, interrupt, line, record_results, write_extracts
+from tillhouse.incremental import marts
 from tillhouse.incremental.warehouse import LiveWarehouse
 from tillhouse.plans import gold
 from tillhouse.plans.star import Star
@@ -53,3 +54,13 @@ def test_earlier_sales_follow_their_customers_once_despite_a_stop(database, appl
     assert_rows(database.read_table(gold.TOP_PRODUCTS_MART), leaders)
     customers = [("mover", 1, 2, 11.0), ("leaver", 1, 1, 20.0), ("newcomer", 1, 1, 40.0)]
     assert_rows(database.read_table(gold.CUSTOMER_MART), customers)
+
+
+def test_a_batch_is_parsed_once_and_booked_per_product_and_per_month_not_per_both(database, apply, monkeypatch):
+    bookings = record_results(monkeypatch, LiveWarehouse, "_bookings")
+    parsed_again = record_results(monkeypatch, marts, "fact_transactions")
+    months = range(1, 5)
+    apply("first", [line("T1", f"{month}/1/2023", product, "mover") for month in months for product in "ABC"], {})
+    assert_rows(database.read_table(gold.MONTHLY_MART), [(2023, month, "Alpha", 3.0, 3) for month in months])
+    assert bookings[0].count() == 4 + 3
+    assert not parsed_again

@@ -58,7 +58,11 @@ class CustomerLifetime:
         self.folder = self._customers.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        lines = sale_lines(fact_transactions(raw_lines))
+        self.merge_fact(batch_id, fact_transactions(raw_lines))
+
+    def merge_fact(self, batch_id: str, fact: DataFrame) -> None:
+        """As :meth:`merge`, for lines that are already typed and validated."""
+        lines = sale_lines(fact)
         new_orders = self._orders.append_new(batch_id, lines.select(*ORDER_KEY).distinct())
         new_orders = new_orders.select("customer_no", F.lit(1).alias("total_orders"))
         sales = lines.select(

@@ -61,7 +61,7 @@ class LiveWarehouse:
         bookings = materialize(self._bookings(arrived, self._fact.read_before(batch_id), former_homes))
         spark = raw_lines.sparkSession
         merges = [partial(self._book, table, batch_id, bookings) for table in (self._months, self._products)]
-        run_together(spark, [*merges, partial(self._lifetime.merge, batch_id, raw_lines)])
+        run_together(spark, [*merges, partial(self._lifetime.merge_fact, batch_id, arrived)])
         release(bookings)
         run_together(spark, [partial(self._sink.save_table, rows, mart) for mart, rows in self.marts().items()])
         self._published.append(batch_id, arrived.agg(F.count("*").alias("line_count")))
@@ -81,7 +81,7 @@ class LiveWarehouse:
         return Star(lambda table: self._customers.read() if table == "dim_customers" else self._star.table(table))
 
     def _bookings(self, arrived: DataFrame, earlier: DataFrame, former_homes: DataFrame) -> DataFrame:
-        """What the batch adds to and takes from the sums of each country, month and product."""
+        """What the batch adds to and takes from each country's sums per product and, without a product, per month."""
         star = self._current_star()
         join = partial(salted_lookup, hot=HotKeys(lambda: arrived, "customer_no"))
         lines = star.with_country(arrived, join).withColumn("sign", F.lit(1))
@@ -89,12 +89,16 @@ class LiveWarehouse:
         if not moves.isEmpty():
             out_and_in = moves.selectExpr("customer_no", "stack(2, former, -1, country, 1) AS (country, sign)")
             lines = lines.unionByName(lookup(earlier, out_and_in, "customer_no", "inner"))
-        period, sign = [date_part(F.col("sold_on"), part) for part in ("year", "month")], F.col("sign")
+        dated = sale_lines(lines).select("*", *(date_part(F.col("sold_on"), part) for part in ("year", "month")))
+        sign = F.col("sign")
         signed = (sign * F.col("amount"), sign * F.col("quantity"), sign)
         sums = (F.sum(value).alias(name) for name, value in zip(_SUMS, signed, strict=True))
-        return sale_lines(lines).groupBy("country", "product_no", *period).agg(*sums)
+        # Grouping by product and month at once would leave nearly a row per line.
+        grains = [self._products.keys, self._months.keys]
+        return dated.groupingSets(grains, "country", "product_no", "year", "month").agg(*sums)
 
     @staticmethod
     def _book(table: KeyedTable, batch_id: str, bookings: DataFrame) -> None:
-        rows = bookings if "product_no" in table.keys else bookings.where("country IS NOT NULL")
+        by_product = F.col("product_no").isNotNull()
+        rows = bookings.where(by_product if "product_no" in table.keys else ~by_product & F.col("country").isNotNull())
         table.merge(batch_id, rows, lambda some: some.groupBy(*table.keys).agg(*sums_of(*_SUMS)))
