@@ -171,8 +171,13 @@ class Star:
 
 
 def enrich_sales(star: Star) -> DataFrame:
-    """Every fact row with its day, product name, country and amount. None is lost or multiplied."""
-    return star.with_product_name(star.with_customer(star.lines, star.line_lookup), star.line_lookup).select(
+    """Every fact row with its day, product name, country and amount. None is lost or multiplied.
+
+    Large dimensions cost the lines a shuffle each, so the country's name and the amount are added only afterwards.
+    """
+    lines = star.line_lookup(star.lines, star.customers.select("customer_no", "country_id"), "customer_no")
+    lines = lookup(star.with_product_name(lines, star.line_lookup), star.countries, "country_id")
+    return lines.withColumn("amount", _amount()).select(
         "transaction_no",
         "sold_on",
         "product_no",
