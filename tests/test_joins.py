@@ -4,8 +4,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, bag, final_plan, frame, partition_sizes
+from tests.support import assert_rows, bag, final_plan, frame, line, partition_sizes, write_extracts
 from tillhouse.operators.joins import as_of_join, lookup, salted_lookup
+from tillhouse.plans.star import Star
 
 ROWS = 90_000
 
@@ -75,3 +76,11 @@ def test_as_of_join_equals_a_search_of_all_versions(spark):
         "since",
     )
     assert_rows(joined, [(*row, *in_force(*row)) for row in rows])
+
+
+def test_lines_stream_past_a_large_dimension_without_being_sorted(spark, tmp_path, no_broadcasts):
+    tables = {"raw_transactions": [line(), line(), line(customer="C2")], "raw_customers": [("C1", None, None, "", 7)]}
+    star = Star.from_extracts(spark, write_extracts(tmp_path, **tables))
+    joined = star.line_lookup(star.fact, star.customers, "customer_no").select("customer_no", "country_id")
+    assert_rows(joined, [("C1", 7), ("C1", 7), ("C2", None)])
+    assert "SortMergeJoin" not in final_plan(joined)

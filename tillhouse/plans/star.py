@@ -99,7 +99,7 @@ class Star:
     def __init__(self, load: Callable[[str], DataFrame], raw_lines: Callable[[], DataFrame] | None = None):
         self.table = cache(load)
         hot = HotKeys(raw_lines or (lambda: self.fact), "customer_no", "product_no")
-        self.line_lookup: Lookup = partial(salted_lookup, hot=hot)
+        self.line_lookup: Lookup = partial(salted_lookup, hot=hot, unique=True)
 
     @classmethod
     def from_sources(cls, read_source: Callable[[str], DataFrame]) -> "Star":
