@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import HotKeys
 from tillhouse.operators.placement import cached, shuffle_partitions
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.filesystem import Journal
@@ -95,9 +96,12 @@ class VersionedTable:
     def has_taken(self, batch_id: str) -> bool:
         return self._number_of(batch_id, _versions(self._journal)) is not None
 
-    def _take(self, batch_id: str, prepare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    def _take(
+        self, batch_id: str, prepare: Callable[[DataFrame], DataFrame], in_buckets: bool = False
+    ) -> tuple[DataFrame, int]:
         """Unless the batch was taken before, write the hashed rows that ``prepare`` makes, given the stored ones.
 
+        Rows that it leaves ``in_buckets``, one to a partition, are not moved again.
         Returns the stored rows afterwards, and the batch's number. The journal is listed once.
         """
         versions = _versions(self._journal)
@@ -105,15 +109,16 @@ class VersionedTable:
         if number is None:
             number = versions[-1].number + 1 if versions else 0
             new = Version(number, batch_id, f"{number:010d}-{uuid.uuid4().hex}")
-            self._commit(new, prepare(self._stored(versions)).withColumn("batch_no", F.lit(number)), versions)
+            rows = prepare(self._stored(versions)).withColumn("batch_no", F.lit(number))
+            self._commit(new, rows, versions, in_buckets)
             versions.append(new)
         return self._stored(versions), number
 
-    def _commit(self, new: Version, rows: DataFrame, versions: list[Version]) -> None:
+    def _commit(self, new: Version, rows: DataFrame, versions: list[Version], in_buckets: bool) -> None:
         folded = [version for version in versions if version.number >= new.first_number]
         if folded:
             rows = self._stored(folded).unionByName(rows)
-        if self._buckets:
+        if self._buckets and (folded or not in_buckets):
             rows = rows.repartition(self._buckets, "key_hash")
         if folded:
             rows = self._current(rows)
@@ -134,10 +139,15 @@ class VersionedTable:
         partitions = [version.partition for version in _live(versions)]
         return self._spark.table(self._name).where(F.col("version").isin(partitions)).drop("version")
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.struct(*self.keys))
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
         locator = F.lit(self._locator).cast("bigint")
-        return typed.withColumns({"key_hash": F.xxhash64(F.struct(*self.keys)), "locator": locator})
+        return self._typed(rows).withColumns({"key_hash": self._key_hash(), "locator": locator})
 
     def _near(self, hashed_rows: DataFrame) -> Column:
         """A filter that files can be skipped by, and that keeps every stored row with a key among ``hashed_rows``."""
@@ -178,6 +188,30 @@ class AppendTable(VersionedTable):
             )
         return self._plain(stored.where(F.col("batch_no") == number))
 
+    def append_least(self, batch_id: str, rows: DataFrame) -> None:
+        """Append one row for each key that is not stored yet: the least by its other columns, nulls last.
+
+        For batches in which most keys come once, so that combining them before a shuffle would spare nothing.
+        Rows move a single time, straight to their bucket, where one sort serves to drop copies and to meet the
+        stored rows. Only the commonest keys are reduced beforehand, which keeps mass copies out of one task.
+        """
+        order = [F.asc_nulls_last(field.name) for field in self._fields if field.name not in self.keys] or self.keys
+
+        def least(copies: DataFrame, *keys: str) -> DataFrame:
+            place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+            return copies.withColumn("_place", place).where("_place = 1").drop("_place")
+
+        def unknown(known: DataFrame) -> DataFrame:
+            typed = self._typed(rows)
+            is_hot = HotKeys(lambda: typed, self.keys).holds(self.keys)
+            thinned = typed.where(~is_hot).union(typed.where(is_hot).distinct())
+            # Hashes do not compress, so they are added after the shuffle.
+            arrived = self._hashed(thinned.repartition(self._buckets, self._key_hash()))
+            near = known.where(self._near(self._hashed(rows))).hint("merge")
+            return self._join_on_keys(least(arrived, "key_hash", *self.keys), near, "left_anti")
+
+        self._take(batch_id, unknown, in_buckets=True)
+
     def append_to_earlier(self, batch_id: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Returns the rows as stored, and the rows of earlier batches that have one of their keys."""
         stored, number = self._take(batch_id, lambda _: self._hashed(rows))

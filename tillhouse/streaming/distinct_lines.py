@@ -18,14 +18,13 @@ class DistinctLines:
     """
 
     def __init__(self, database: CatalogDatabase):
-        self._line = LAYOUTS["transactions"].columns
+        line = LAYOUTS["transactions"].columns
         schema = f"{ORDER_LINE}, first_delivery date"
-        self._lines = AppendTable(database, "distinct_lines", schema, self._line, locator=order_counter())
+        self._lines = AppendTable(database, "distinct_lines", schema, line, locator=order_counter())
         self.folder = self._lines.folder
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> None:
-        arrived = raw_lines.groupBy(*self._line).agg(F.min("delivery_date").alias("first_delivery"))
-        self._lines.append_new(batch_id, arrived)
+        self._lines.append_least(batch_id, raw_lines.withColumn("first_delivery", F.col("delivery_date")))
 
     def read(self) -> DataFrame:
         return self._lines.read()
