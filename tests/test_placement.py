@@ -1,8 +1,11 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, partition_sizes
+from tillhouse.operators import placement
 from tillhouse.operators.placement import in_even_runs
 from tillhouse.sources.raw_layer import LOAD_DATE_COLUMNS, stamp_load_date
 
@@ -15,3 +18,12 @@ def test_even_runs_hold_every_row_once_and_need_no_sort_by_load_date(spark, rows
         assert sorted(partition_sizes(runs)) == sizes
         stamped = stamp_load_date(runs, date(2024, 1, 15))
         assert "Sort" not in final_plan(stamped.sortWithinPartitions(*LOAD_DATE_COLUMNS))
+
+
+def test_a_run_reads_little_more_than_its_share_of_rows_that_came_from_one_task(spark, monkeypatch):
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 30)
+    with in_even_runs(spark.range(1000, numPartitions=1), 4) as runs:
+        assert_rows(runs, [(number,) for number in range(1000)])
+        opened = set(runs.select(F.spark_partition_id(), F.input_file_name()).collect())
+        scanned = [sum(pq.read_metadata(file).num_rows for task, file in opened if task == run) for run in range(4)]
+    assert all(250 <= rows <= 250 + 2 * 30 for rows in scanned)
