@@ -54,6 +54,27 @@ def test_append_new_compares_whole_keys_with_null_equal_to_null(spark, database,
     assert_rows(new, [(None, "x", 2)])
 
 
+@pytest.mark.parametrize("rows_per_task", [1, 1000], ids=["split buckets", "whole buckets"])
+def test_append_least_keeps_the_least_row_of_each_new_key(spark, database, monkeypatch, rows_per_task):
+    monkeypatch.setattr(versioned, "ROWS_PER_TASK", rows_per_task)
+    table = AppendTable(database, "t", SCHEMA, KEYS, buckets=2)
+    first = [("x", None, 3), ("x", None, None), ("x", None, 2), (None, None, 1)]
+    second = [("x", None, 0), (None, "x", 5), (None, "x", 5), (None, None, 0), ("y", "", None)]
+    for batch_id, rows in (("first", first), ("second", second), ("second", second)):
+        table.append_least(batch_id, frame(spark, rows, SCHEMA))
+    assert_rows(table.read(), [("x", None, 2), (None, None, 1), (None, "x", 5), ("y", "", None)])
+
+
+def test_a_batch_too_large_for_its_buckets_is_sorted_in_more_tasks(spark, database, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_TASK", 100)
+    table = AppendTable(database, "t", SCHEMA, KEYS, buckets=2, locator=F.col("a").try_cast("bigint"))
+    for start in (0, 400):
+        rows = [(str(key), "", start) for key in range(start, start + 800)]
+        table.append_least(str(start), frame(spark, rows + rows[-1:] * 500, SCHEMA))
+    assert_rows(table.read(), [(str(key), "", 0 if key < 800 else 400) for key in range(1200)])
+    assert max(Counter(table.read().select(F.input_file_name()).collect()).values()) < 100
+
+
 def test_stored_rows_are_not_shuffled_even_by_a_session_with_more_partitions(spark, database, no_broadcasts, settings):
     AppendTable(database, "t", SCHEMA, KEYS).append("first", frame(spark, [("x", "y", 1), ("z", "z", 2)], SCHEMA))
     settings({"spark.sql.shuffle.partitions": "20"})

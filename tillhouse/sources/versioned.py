@@ -10,6 +10,7 @@ bucketed by a hash of their keys, so to meet the stored rows only the batch has
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import HotKeys
-from tillhouse.operators.placement import cached, shuffle_partitions
+from tillhouse.operators.placement import ROWS_PER_TASK, cached, shuffle_partitions
 from tillhouse.sources.catalog import CatalogDatabase
 from tillhouse.sources.filesystem import Journal
 
@@ -101,7 +102,7 @@ class VersionedTable:
     ) -> tuple[DataFrame, int]:
         """Unless the batch was taken before, write the hashed rows that ``prepare`` makes, given the stored ones.
 
-        Rows that it leaves ``in_buckets``, one to a partition, are not moved again.
+        Rows that it leaves ``in_buckets``, no two buckets in a partition, are not moved again.
         Returns the stored rows afterwards, and the batch's number. The journal is listed once.
         """
         versions = _versions(self._journal)
@@ -194,6 +195,9 @@ class AppendTable(VersionedTable):
         For batches in which most keys come once, so that combining them before a shuffle would spare nothing.
         Rows move a single time, straight to their bucket, where one sort serves to drop copies and to meet the
         stored rows. Only the commonest keys are reduced beforehand, which keeps mass copies out of one task.
+
+        If a bucket's share of the batch is more than a task can sort in memory, every bucket is split over several
+        tasks. The stored rows near the batch then move too, which costs less than spilling both.
         """
         order = [F.asc_nulls_last(field.name) for field in self._fields if field.name not in self.keys] or self.keys
 
@@ -201,14 +205,21 @@ class AppendTable(VersionedTable):
             place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
             return copies.withColumn("_place", place).where("_place = 1").drop("_place")
 
+        def dealt(moving: DataFrame, tasks: int) -> DataFrame:
+            # Hashes do not compress, so they are added after the shuffle.
+            return self._hashed(moving.repartition(tasks, self._key_hash()))
+
         def unknown(known: DataFrame) -> DataFrame:
             typed = self._typed(rows)
             is_hot = HotKeys(lambda: typed, self.keys).holds(self.keys)
             thinned = typed.where(~is_hot).union(typed.where(is_hot).distinct())
-            # Hashes do not compress, so they are added after the shuffle.
-            arrived = self._hashed(thinned.repartition(self._buckets, self._key_hash()))
-            near = known.where(self._near(self._hashed(rows))).hint("merge")
-            return self._join_on_keys(least(arrived, "key_hash", *self.keys), near, "left_anti")
+            near = known.where(self._near(self._hashed(rows)))
+            tasks, size, capacity = self._buckets, typed.count(), self._buckets * ROWS_PER_TASK
+            if size > capacity:
+                tasks *= math.ceil((size + near.count()) / capacity)
+                near = dealt(near, tasks)
+            arrived = least(dealt(thinned, tasks), "key_hash", *self.keys)
+            return self._join_on_keys(arrived, near.hint("merge"), "left_anti")
 
         self._take(batch_id, unknown, in_buckets=True)
 
