@@ -51,6 +51,21 @@ def test_neither_many_near_copies_nor_a_common_passage_are_compared_pair_by_pair
     assert sum(compared) < 3 * len(texts)
 
 
+def test_texts_reach_python_in_small_batches_and_the_session_keeps_its_setting(spark, monkeypatch, settings):
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    texts, slices = {number: prose(number % 390, 3000) for number in range(400)}, jaccard.slices
+
+    def bounded(batch):
+        if batch.nbytes > 3_000_000:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return slices(batch)
+
+    monkeypatch.setattr(jaccard, "slices", bounded)
+    groups = near_duplicate_groups(documents(spark, texts).coalesce(1))
+    assert_rows(groups, [(number, 2996, number % 390) for number in texts])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64m"
+
+
 def test_senseless_settings_are_refused(spark):
     with pytest.raises(ValueError, match="percent"):
         JaccardJoin(documents(spark, {}), percent=0)
