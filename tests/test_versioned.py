@@ -54,6 +54,17 @@ def test_append_new_compares_whole_keys_with_null_equal_to_null(spark, database,
     assert_rows(new, [(None, "x", 2)])
 
 
+def test_append_new_meets_the_stored_keys_in_tasks_of_bounded_size(spark, database, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(versioned, "ROWS_PER_TASK", 100)
+    table = AppendTable(database, "t", SCHEMA, KEYS, buckets=2, locator=F.col("a").try_cast("bigint"))
+    for start in (0, 400):
+        rows = [(None, None, start), *((str(key), "", start) for key in range(start, start + 800))]
+        new = table.append_new(str(start), frame(spark, rows, SCHEMA))
+    assert_rows(new, [(str(key), "", 400) for key in range(800, 1200)])
+    assert_rows(table.read(), [(None, None, 0), *((str(key), "", 0 if key < 800 else 400) for key in range(1200))])
+    assert max(Counter(table.read().select(F.input_file_name()).collect()).values()) < 120
+
+
 @pytest.mark.parametrize("rows_per_task", [1, 1000], ids=["split buckets", "whole buckets"])
 def test_append_least_keeps_the_least_row_of_each_new_key(spark, database, monkeypatch, rows_per_task):
     monkeypatch.setattr(versioned, "ROWS_PER_TASK", rows_per_task)

@@ -183,10 +183,13 @@ class AppendTable(VersionedTable):
 
     def append_new(self, batch_id: str, rows: DataFrame) -> DataFrame:
         """Append the rows whose keys are not stored yet, and return those."""
+
+        def unknown(known: DataFrame) -> DataFrame:
+            near = known.where(self._near(arrived))
+            return self._join_on_keys(*self._side_by_side(arrived, arrived.count(), near), "left_anti")
+
         with cached(self._hashed(rows)) as arrived:
-            stored, number = self._take(
-                batch_id, lambda known: self._join_on_keys(arrived, known.where(self._near(arrived)), "left_anti")
-            )
+            stored, number = self._take(batch_id, unknown, in_buckets=True)
         return self._plain(stored.where(F.col("batch_no") == number))
 
     def append_least(self, batch_id: str, rows: DataFrame) -> None:
@@ -195,9 +198,6 @@ class AppendTable(VersionedTable):
         For batches in which most keys come once, so that combining them before a shuffle would spare nothing.
         Rows move a single time, straight to their bucket, where one sort serves to drop copies and to meet the
         stored rows. Only the commonest keys are reduced beforehand, which keeps mass copies out of one task.
-
-        If a bucket's share of the batch is more than a task can sort in memory, every bucket is split over several
-        tasks. The stored rows near the batch then move too, which costs less than spilling both.
         """
         order = [F.asc_nulls_last(field.name) for field in self._fields if field.name not in self.keys] or self.keys
 
@@ -205,21 +205,12 @@ class AppendTable(VersionedTable):
             place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
             return copies.withColumn("_place", place).where("_place = 1").drop("_place")
 
-        def dealt(moving: DataFrame, tasks: int) -> DataFrame:
-            # Hashes do not compress, so they are added after the shuffle.
-            return self._hashed(moving.repartition(tasks, self._key_hash()))
-
         def unknown(known: DataFrame) -> DataFrame:
             typed = self._typed(rows)
             is_hot = HotKeys(lambda: typed, self.keys).holds(self.keys)
             thinned = typed.where(~is_hot).union(typed.where(is_hot).distinct())
-            near = known.where(self._near(self._hashed(rows)))
-            tasks, size, capacity = self._buckets, typed.count(), self._buckets * ROWS_PER_TASK
-            if size > capacity:
-                tasks *= math.ceil((size + near.count()) / capacity)
-                near = dealt(near, tasks)
-            arrived = least(dealt(thinned, tasks), "key_hash", *self.keys)
-            return self._join_on_keys(arrived, near.hint("merge"), "left_anti")
+            arrived, near = self._side_by_side(thinned, typed.count(), known.where(self._near(self._hashed(rows))))
+            return self._join_on_keys(least(arrived, "key_hash", *self.keys), near.hint("merge"), "left_anti")
 
         self._take(batch_id, unknown, in_buckets=True)
 
@@ -235,6 +226,23 @@ class AppendTable(VersionedTable):
         versions = _versions(self._journal)
         return self._plain(self._stored(versions).where(F.col("batch_no") < self._number_of(batch_id, versions)))
 
+    def _side_by_side(self, rows: DataFrame, size: int, near: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch of ``size`` rows and the stored rows ``near`` it, hashed and laid out alike by bucket.
+
+        If a bucket's share of the batch is more than a task can sort in memory, every bucket is split over several
+        tasks. The stored rows then move too, which costs less than spilling both.
+        """
+
+        def dealt(moving: DataFrame, tasks: int) -> DataFrame:
+            # Hashes do not compress, so they are added after the shuffle.
+            return self._hashed(moving.repartition(tasks, self._key_hash()))
+
+        tasks, capacity = self._buckets, self._buckets * ROWS_PER_TASK
+        if size > capacity:
+            tasks *= math.ceil((size + near.count()) / capacity)
+            near = dealt(near, tasks)
+        return dealt(rows, tasks), near
+
 
 class KeyedTable(VersionedTable):
     """A table in which a batch replaces all rows of the keys that it holds. Null is a key like any other.
