@@ -1,7 +1,8 @@
 """Removal of repeated words, bytes and lines against brute force, on texts of few symbols that repeat everywhere."""
 
 import random
-from itertools import takewhile
+from itertools import pairwise, takewhile
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import PYTHON_STEPS, documents, prose, removed_runs
 from tests.support import assert_rows, final_plan, frame
-from tillhouse.llm import byte_repeats, passages, regions
+from tillhouse.llm import byte_repeats, doubling, passages, regions
 from tillhouse.llm.byte_repeats import remove_repeated_bytes
 from tillhouse.llm.doubling import rerank, suffix_array
 from tillhouse.llm.lines import remove_repeated_lines, repeated_line_runs
@@ -103,6 +104,34 @@ def test_the_suffix_array_and_its_common_prefixes_equal_brute_force(spark, many_
     assert [row.lcp for row in rows] == [len(list(takewhile(lambda two: two[0] == two[1], n))) for n in neighbours]
 
 
+@pytest.mark.parametrize(("width", "longest"), [(3, 81), (16, 257)])
+def test_suffixes_that_end_or_part_at_the_edges_of_keys_equal_brute_force(spark, monkeypatch, width, longest):
+    monkeypatch.setattr(doubling, "KEY_WIDTH", width)
+    stem = "".join(random.Random(width).choices("ab", k=longest))
+    lengths = [longest, *(width**level + off for level in (1, 2) for off in (-1, 0, 1))]
+    shapes = [(stem[:n], stem[-n:], f"{stem[:n]}c{stem[n + 1 :]}"[:longest], f"{'a' * n}.{stem}") for n in lengths]
+    texts = [text for shape in shapes for text in shape]
+    symbols = [(doc_id, *symbol) for doc_id, text in enumerate(texts) for symbol in enumerate(text) if symbol[1] != "."]
+    ranked = rerank(frame(spark, symbols, "doc_id bigint, position int, symbol string"), ["symbol"])
+    rows = suffix_array(ranked).orderBy("place").collect()
+    suffixes = [texts[row.doc_id][row.position :].split(".")[0] for row in rows]
+    assert suffixes == sorted(texts[doc_id][position:].split(".")[0] for doc_id, position, _ in symbols)
+    assert [row.lcp for row in rows] == [len(commonprefix(two)) for two in pairwise(["", *suffixes])]
+
+
+def test_long_runs_of_lines_take_few_jobs(spark, no_broadcasts):
+    lines = [f"line {number}" for number in range(600)]
+    texts = {1: "\n".join(lines), 2: "\n".join(lines), 3: "\n".join([*lines[:511], lines[0]])}
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "long runs")
+    try:
+        runs = repeated_line_runs(documents(spark, texts))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(runs, [(2, 0, 511, 3, 1, 0), (2, 510, 90, 2, 1, 510), (3, 0, 511, 3, 1, 0)])
+    assert len(context.statusTracker().getJobIdsForGroup("long runs")) <= 70
+
+
 def test_repeated_lines_equal_brute_force(spark, many_partitions):
     texts = patchwork(6, ["a", " a\r", "b", "}", "", "\t", "é", "a long line", "another long one"], "\n", 9)
     result = remove_repeated_lines(documents(spark, texts), min_lines=3, min_chars=10)
